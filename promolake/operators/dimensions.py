@@ -1,0 +1,40 @@
+"""Joining a large fact to small dimensions.
+
+A dimension is broadcast only after a bounded count proves it small: the check
+reads at most ``max_rows + 1`` rows, so it stays cheap however large the table
+is.  A dimension above the bound joins by shuffle instead, and adaptive query
+execution may still pick a broadcast at run time from real sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is broadcast to every executor.  The joins
+# broadcast two to six narrow columns, so this bound keeps a broadcast table
+# well below a hundred megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows, reading no more than one extra."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its size is proven small, else unchanged."""
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def join_dimension(
+    fact: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Equi-join ``fact`` to ``dimension`` on ``key``, broadcasting a small dimension."""
+    return fact.join(sized_broadcast(dimension, max_rows), on=key, how=how)
