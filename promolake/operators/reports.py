@@ -48,7 +48,7 @@ def promotion_totals_report(split: DataFrame) -> DataFrame:
     )
 
 
-def _top_per_region(df: DataFrame, total: str, k: int) -> DataFrame:
+def top_per_region(df: DataFrame, total: str, k: int) -> DataFrame:
     """Rows of ``df`` ranked at most ``k`` by ``total`` within each non-null region.
 
     The rank is 1 plus the number of rows of the region with a strictly greater
@@ -64,7 +64,7 @@ def _top_per_region(df: DataFrame, total: str, k: int) -> DataFrame:
 
 def top_promotion_month(split: DataFrame) -> DataFrame:
     """Report 2 as coded: per region, the promotion-months equal to its best month."""
-    top = _top_per_region(with_total(split), "total", 1)
+    top = top_per_region(with_total(split), "total", 1)
     return top.select(
         *_ids("region_id", "promotion_id"),
         F.col("total").cast("double").alias("highest_sales"),
@@ -76,7 +76,7 @@ def top_promotion(split: DataFrame) -> DataFrame:
     totals = promotion_totals(split).withColumn(
         "total_sales", add_or_null("total_weekday_sales", "total_weekend_sales")
     )
-    top = _top_per_region(totals, "total_sales", 1)
+    top = top_per_region(totals, "total_sales", 1)
     return top.select(*_ids("region_id", "promotion_id"), *_doubles("cost", "total_sales"))
 
 
@@ -85,7 +85,7 @@ def top_k_promotions_per_region(split: DataFrame, k: int = 5) -> DataFrame:
     totals = promotion_totals(split).withColumn(
         "total_sales", add_or_null("total_weekday_sales", "total_weekend_sales")
     )
-    top = _top_per_region(totals, "total_sales", k)
+    top = top_per_region(totals, "total_sales", k)
     return top.select(
         *_ids("region_id", "promotion_id"),
         F.col("total_sales").cast("double").alias("total_sales"),

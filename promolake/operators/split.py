@@ -44,6 +44,23 @@ def split_partials(rows: DataFrame) -> DataFrame:
     )
 
 
+def split_sums(rows: DataFrame) -> DataFrame:
+    """Per split key, the nullable weekday and weekend sums without the cost.
+
+    Used where the promotion is attached later (a stream whose promotions may
+    arrive after their sales).
+    """
+    sales = as_money("store_sales")
+    return (
+        rows.where(is_known_day("the_day"))
+        .groupBy(*SPLIT_KEY)
+        .agg(
+            F.sum(F.when(is_weekday("the_day"), sales)).alias("weekday_sum"),
+            F.sum(F.when(is_weekend("the_day"), sales)).alias("weekend_sum"),
+        )
+    )
+
+
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Add up partial sums that share a split key (NULL + NULL stays NULL)."""
     return partials.groupBy(*SPLIT_KEY).agg(
