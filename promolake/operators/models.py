@@ -45,17 +45,12 @@ def day_of_week_profiles(star: DataFrame) -> DataFrame:
 
 def _nearest(centres: list[list[float]]) -> F.Column:
     """Index of the nearest centre by squared distance; ties go to the lower index."""
-    dists = [
+    dists = F.array(*[
         sum(((F.col(s) - F.lit(c[i])) ** 2 for i, s in enumerate(SHARE_COLUMNS)), F.lit(0.0))
         for c in centres
-    ]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return best
+    ])
+    # array_position finds the first (lowest) index holding the minimum
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
 def store_segments_kmeans(star: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
@@ -71,17 +66,24 @@ def store_segments_kmeans(star: DataFrame, k: int = 4, max_rounds: int = 100) ->
     seeds = profiles.orderBy("store_id").limit(k).collect()
     centres = [[float(r[s]) for s in SHARE_COLUMNS] for r in seeds]
     if not centres:
-        return profiles.select("store_id", F.lit(0).alias("cluster")).where(F.lit(False))
-    for _ in range(max_rounds):
-        assigned = profiles.withColumn("cluster", _nearest(centres))
-        means = assigned.groupBy("cluster").agg(*[F.avg(s).alias(s) for s in SHARE_COLUMNS]).collect()
-        moved = [list(c) for c in centres]
-        for r in means:
-            moved[int(r["cluster"])] = [float(r[s]) for s in SHARE_COLUMNS]
-        changed = profiles.where(_nearest(centres) != _nearest(moved)).limit(1).count()
-        centres = moved
-        if changed == 0:
+        return profiles.select(F.col("store_id").cast("bigint"), F.lit(0).alias("cluster")).where(F.lit(False))
+    previous = None
+    for round_no in range(max_rounds):
+        # one job per round: the members' means under the current centres and
+        # how many stores moved since the previous round's assignment
+        cluster = _nearest(centres)
+        moved = (cluster != _nearest(previous)).cast("int") if previous else F.lit(1)
+        stats = (
+            profiles.groupBy(cluster.alias("cluster"))
+            .agg(*[F.avg(s).alias(s) for s in SHARE_COLUMNS], F.sum(moved).alias("moved"))
+            .collect()
+        )
+        if previous is not None and sum(int(r["moved"]) for r in stats) == 0:
             break
+        updated = [list(c) for c in centres]
+        for r in stats:
+            updated[int(r["cluster"])] = [float(r[s]) for s in SHARE_COLUMNS]
+        previous, centres = centres, updated
     return profiles.select(F.col("store_id").cast("bigint"), _nearest(centres).cast("int").alias("cluster"))
 
 
@@ -119,8 +121,10 @@ def forecast_monthly_sales(star: DataFrame, horizon: int = 3) -> DataFrame:
     seasonal = ratios.groupBy("region_id", "month_of_year").agg(
         F.avg(F.col("sales") / trend).alias("seasonal_factor")
     )
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    future = fit.select("region_id", "slope", "intercept", (F.col("last_index") + steps).alias("month_index"))
+    steps = fit.select(
+        "region_id", "slope", "intercept", "last_index", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+    )
+    future = steps.select("region_id", "slope", "intercept", (F.col("last_index") + F.col("step")).alias("month_index"))
     future = future.withColumn("the_year", (F.col("month_index") / 12).cast("int")).withColumn(
         "month_of_year", (F.col("month_index") % 12 + 1).cast("int")
     )

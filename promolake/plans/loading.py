@@ -54,6 +54,15 @@ def land_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], root:
     return _result(spark, commits)
 
 
+# What a bootstrap lands: every source row as batch 0, with each table's greatest stamp.
+INITIAL_LOAD_SQL = """
+SELECT 'sales_fact_all' AS table_name, CAST(0 AS BIGINT) AS batch_id, count(*) AS row_count,
+       max(last_update) AS mark FROM sales_fact_all
+UNION ALL SELECT 'promotion', 0, count(*), max(last_update) FROM promotion
+UNION ALL SELECT 'store', 0, count(*), CAST(NULL AS TIMESTAMPTZ) FROM store
+UNION ALL SELECT 'time_by_day', 0, count(*), CAST(NULL AS TIMESTAMPTZ) FROM time_by_day"""
+
+
 def initial_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Bootstrap the landing zone at ``root`` (a new folder when not given)."""
     return land_snapshots(spark, read_sources(spark, source_dir), root or job_dir(spark, "initial_load"))

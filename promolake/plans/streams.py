@@ -15,6 +15,15 @@ from promolake.sources.tables import read_table, stream_source_path
 from promolake.streaming import jobs
 
 
+# Changed sale rows and their sales per whole UTC hour of change time.
+HOURLY_CHANGE_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, last_update) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, last_update) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS change_rows, CAST(sum(store_sales) AS DECIMAL(22,4)) AS total_sales
+FROM sales_fact_all WHERE last_update IS NOT NULL
+GROUP BY 1, 2"""
+
+
 def sales_stream(spark: SparkSession, source_dir: str, table: str = "sales_fact_all", max_files_per_trigger=None):
     schema = read_table(spark, source_dir, table).schema
     return jobs.file_stream(spark, stream_source_path(source_dir, table), schema, max_files_per_trigger)
