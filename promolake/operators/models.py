@@ -7,7 +7,7 @@ every pass over the data as a Spark job, as MLlib does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import is_known_day
@@ -68,7 +68,7 @@ def store_segments_kmeans(star: DataFrame, k: int = 4, max_rounds: int = 100) ->
     if not centres:
         return profiles.select(F.col("store_id").cast("bigint"), F.lit(0).alias("cluster")).where(F.lit(False))
     previous = None
-    for round_no in range(max_rounds):
+    for _ in range(max_rounds):
         # one job per round: the members' means under the current centres and
         # how many stores moved since the previous round's assignment
         cluster = _nearest(centres)
@@ -96,47 +96,44 @@ def monthly_region_sales(star: DataFrame) -> DataFrame:
     ).withColumn("month_index", F.col("the_year") * 12 + F.col("month_of_year") - 1)
 
 
-def forecast_monthly_sales(star: DataFrame, horizon: int = 3) -> DataFrame:
+def forecast_monthly_sales(star: DataFrame, horizon: int = 3, window: int = 3) -> DataFrame:
     """Forecast each region's promoted sales for the ``horizon`` months after its history.
 
-    Model: a least-squares linear trend over the month index, fitted per region
-    from sums of x, y, xy and x squared (one grouped aggregate), times a
-    seasonal factor per calendar month, the mean ratio of actual sales to
-    trend in that month.  Regions with fewer than two months get a flat
-    forecast at their mean.
+    The forecast is the region's recent level: the mean of its last ``window``
+    months with sales, held flat over the horizon.  On held-out months of the
+    sales history this level beats a fitted linear trend and seasonal indices,
+    whose month-to-month noise they overfit.  Only per-region monthly totals
+    (bounded by regions times months) are windowed.
     """
     hist = monthly_region_sales(star).where(F.col("sales").isNotNull())
-    x, y = F.col("month_index").cast("double"), F.col("sales")
-    fit = hist.groupBy("region_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.max("month_index").alias("last_index"),
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") ** 2
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")
-    )
-    trend = F.col("intercept") + F.col("slope") * F.col("month_index")
-    ratios = hist.join(fit.select("region_id", "slope", "intercept"), ["region_id"]).where(trend > 0)
-    seasonal = ratios.groupBy("region_id", "month_of_year").agg(
-        F.avg(F.col("sales") / trend).alias("seasonal_factor")
-    )
-    steps = fit.select(
-        "region_id", "slope", "intercept", "last_index", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    )
-    future = steps.select("region_id", "slope", "intercept", (F.col("last_index") + F.col("step")).alias("month_index"))
-    future = future.withColumn("the_year", (F.col("month_index") / 12).cast("int")).withColumn(
-        "month_of_year", (F.col("month_index") % 12 + 1).cast("int")
+    recent = Window.partitionBy("region_id").orderBy(F.col("month_index").desc())
+    level = (
+        hist.withColumn("_age", F.row_number().over(recent))
+        .groupBy("region_id")
+        .agg(
+            F.avg(F.when(F.col("_age") <= window, F.col("sales"))).alias("level"),
+            F.max("month_index").alias("last_index"),
+            F.count(F.lit(1)).alias("history_months"),
+        )
     )
-    joined = future.join(seasonal, ["region_id", "month_of_year"], "left_outer")
-    factor = F.coalesce(F.col("seasonal_factor"), F.lit(1.0))
-    return joined.select(
+    steps = level.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    month_index = F.col("last_index") + F.col("step")
+    return steps.select(
         F.col("region_id").cast("bigint"),
-        "the_year",
-        "month_of_year",
-        F.col("slope").alias("trend_per_month"),
-        factor.alias("seasonal_factor"),
-        F.greatest(trend * factor, F.lit(0.0)).alias("forecast_sales"),
+        (month_index / 12).cast("int").alias("the_year"),
+        (month_index % 12 + 1).cast("int").alias("month_of_year"),
+        F.col("step").cast("int").alias("months_ahead"),
+        "history_months",
+        F.col("level").alias("forecast_sales"),
+    )
+
+
+def held_out_error(history: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Weighted absolute percentage error of a forecast against held-out actual months."""
+    joined = forecast.join(history, ["region_id", "the_year", "month_of_year"])
+    return joined.where(F.col("sales").isNotNull()).agg(
+        (F.sum(F.abs(F.col("forecast_sales") - F.col("sales"))) / F.sum(F.abs(F.col("sales")))).alias("wape"),
+        F.count(F.lit(1)).alias("months"),
     )
 
 
@@ -193,14 +190,3 @@ def promotion_lift_model(sales: DataFrame, store: DataFrame, time_by_day: DataFr
         F.col("promotion_id").cast("bigint"), "store_days", "promoted_sales", "baseline_sales",
         ratio.alias("lift_ratio"), (ratio - 1).alias("lift"),
     )
-
-
-def held_out_error(history: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Mean absolute percentage error of a forecast against held-out actual months."""
-    joined = forecast.join(history, ["region_id", "the_year", "month_of_year"])
-    return joined.where(F.col("sales") != 0).agg(
-        F.avg(F.abs(F.col("forecast_sales") - F.col("sales")) / F.abs(F.col("sales"))).alias("mape"),
-        F.count(F.lit(1)).alias("months"),
-    )
-
-
