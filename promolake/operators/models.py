@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolake.functions.columns import is_known_day
+from promolake.functions.columns import is_known_day, utc_date
 from promolake.operators.dimensions import join_dimension
 from promolake.schemas import DAY_NAMES, NO_PROMOTION
 from promolake.session import shared_root
@@ -147,7 +147,7 @@ def store_days(sales: DataFrame, store: DataFrame, time_by_day: DataFrame) -> Da
     rows = join_dimension(rows, time_by_day.select("time_id", "the_date", "month_of_year"), "time_id")
     return rows.groupBy("store_id", "region_id", "the_date", "month_of_year", "promotion_id").agg(
         F.sum("store_sales").cast("double").alias("sales")
-    ).withColumn("weekday", F.weekday(F.to_date("the_date")))
+    ).withColumn("weekday", F.weekday(utc_date("the_date")))
 
 
 def promotion_lift_model(sales: DataFrame, store: DataFrame, time_by_day: DataFrame, promotion: DataFrame) -> DataFrame:
