@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import is_known_day, is_weekday, is_weekend
-from promolake.schemas import MONEY_TYPE, SALES_AGG_COLUMNS, SPLIT_KEY
+from promolake.schemas import MONEY_TYPE, SALES_AGG_COLUMNS, SPLIT_KEY, WEEKDAY_NAMES, WEEKEND_NAMES
 
 
 def as_money(c) -> F.Column:
@@ -111,3 +111,44 @@ def split_from_published(published: DataFrame) -> DataFrame:
         F.col("weekday_sales").cast("decimal(22,4)").alias("weekday_sales"),
         F.col("weekend_sales").cast("decimal(22,4)").alias("weekend_sales"),
     )
+
+
+def day_class_sales(rows: DataFrame, day_names, measure: str) -> DataFrame:
+    """Per split key over rows whose ``the_day`` is one of ``day_names``: cost and summed sales."""
+    return (
+        rows.where(F.col("the_day").isin(*day_names))
+        .groupBy(*SPLIT_KEY)
+        .agg(F.max(as_money("cost")).alias("cost"), F.sum(as_money("store_sales")).alias(measure))
+    )
+
+
+def weekday_sales(rows: DataFrame) -> DataFrame:
+    """Per split key: cost and the sum of sales on Monday to Friday."""
+    return day_class_sales(rows, WEEKDAY_NAMES, "weekday_sales")
+
+
+def weekend_sales(rows: DataFrame) -> DataFrame:
+    """Per split key: cost and the sum of sales on Saturday and Sunday."""
+    return day_class_sales(rows, WEEKEND_NAMES, "weekend_sales")
+
+
+def zero_fill(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target`` as ``source * 0``: zero, or NULL where ``source`` is NULL."""
+    return df.withColumn(target, F.col(source) * F.lit(0))
+
+
+def split_from_parts(rows: DataFrame) -> DataFrame:
+    """The monthly split assembled from separate weekday and weekend aggregates.
+
+    Each side is padded with the other measure as ``x * 0``, the two are
+    stacked and merged per key.  It equals :func:`monthly_split` and serves as
+    the stepwise form of the same rules (three aggregates instead of one).
+    """
+    columns = [*SPLIT_KEY, "cost", "weekday_sales", "weekend_sales"]
+    wd = zero_fill(weekday_sales(rows), "weekday_sales", "weekend_sales").select(*columns)
+    we = zero_fill(weekend_sales(rows), "weekend_sales", "weekday_sales").select(*columns)
+    return wd.unionByName(we).groupBy(*SPLIT_KEY).agg(
+        F.max("cost").alias("cost"),
+        F.sum("weekday_sales").cast("decimal(22,4)").alias("weekday_sales"),
+        F.sum("weekend_sales").cast("decimal(22,4)").alias("weekend_sales"),
+    )

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from promolake.operators import reports
 from promolake.operators.enrich import enrich_sales as enrich_operator
 from promolake.operators.enrich import promoted_star, read_enriched, write_enriched
-from promolake.operators.split import merge_partials, finish_split, monthly_split, published_split, split_partials
+from promolake.operators import split as split_ops
+from promolake.operators.split import finish_split, monthly_split, published_split, split_partials
 from promolake.plans.sql import MONTHLY_SPLIT_CTE, PROMOTED_STAR_CTE, PROMOTION_TOTALS_CTE, PUBLISHED_SPLIT_SELECT
 from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL
 from promolake.session import job_dir
 from promolake.sources.csv_files import export_csv, load_csv
-from promolake.sources.serving import publish_csv_to_table, read_serving
+from promolake.sources.serving import publish_csv_to_table
 from promolake.sources.tables import read_star
 
 
@@ -139,7 +140,7 @@ def fold_into_state(spark: SparkSession, delta_rows: DataFrame, state: str, stag
     delta = _bucket(split_partials(delta_rows))
     touched = delta.select("state_bucket").distinct()
     old = spark.read.parquet(state).join(touched, "state_bucket", "left_semi")
-    merged = _bucket(merge_partials(old.drop("state_bucket").unionByName(delta.drop("state_bucket"))))
+    merged = _bucket(split_ops.merge_partials(old.drop("state_bucket").unionByName(delta.drop("state_bucket"))))
     merged.write.mode("overwrite").partitionBy("state_bucket").parquet(staging)
     (
         spark.read.parquet(staging)
@@ -175,6 +176,45 @@ def incremental_monthly_split(spark: SparkSession, source_dir: str, cutoff) -> D
     return read_state_split(spark, f"{root}/state")
 
 
+# --- the split, step by step ---------------------------------------------------
+
+WEEKDAY_SALES_SQL = "WITH " + PROMOTED_STAR_CTE + """
+SELECT CAST(region_id AS INT) AS region_id, CAST(promotion_id AS INT) AS promotion_id,
+       CAST(the_year AS INT) AS the_year, the_month, CAST(max(cost) AS DOUBLE) AS cost,
+       CAST(sum(store_sales) AS DOUBLE) AS weekday_sales
+FROM star WHERE the_day IN ('Monday','Tuesday','Wednesday','Thursday','Friday')
+GROUP BY region_id, promotion_id, the_year, the_month"""
+
+WEEKEND_SALES_SQL = "WITH " + PROMOTED_STAR_CTE + """
+SELECT CAST(region_id AS INT) AS region_id, CAST(promotion_id AS INT) AS promotion_id,
+       CAST(the_year AS INT) AS the_year, the_month, CAST(max(cost) AS DOUBLE) AS cost,
+       CAST(sum(store_sales) AS DOUBLE) AS weekend_sales
+FROM star WHERE the_day IN ('Saturday','Sunday')
+GROUP BY region_id, promotion_id, the_year, the_month"""
+
+
+def _day_class_report(df: DataFrame, measure: str) -> DataFrame:
+    return df.select(
+        F.col("region_id").cast("int"), F.col("promotion_id").cast("int"), F.col("the_year").cast("int"),
+        "the_month", F.col("cost").cast("double"), F.col(measure).cast("double"),
+    )
+
+
+def weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, promotion, year and month: cost and sales on Monday to Friday."""
+    return _day_class_report(split_ops.weekday_sales(star(spark, source_dir)), "weekday_sales")
+
+
+def weekend_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, promotion, year and month: cost and sales on Saturday and Sunday."""
+    return _day_class_report(split_ops.weekend_sales(star(spark, source_dir)), "weekend_sales")
+
+
+def merge_partials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly split built step by step: weekday and weekend aggregates padded, stacked, merged."""
+    return published_split(split_ops.split_from_parts(star(spark, source_dir)))
+
+
 # --- reports ----------------------------------------------------------------
 
 PROMOTION_TOTALS_SQL = "WITH " + PROMOTION_TOTALS_CTE + """
@@ -319,9 +359,3 @@ def promotion_sales_to_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 def region_month_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekday and weekend totals with region-year, region and grand subtotals."""
     return reports.region_month_rollup(split(spark, source_dir))
-
-
-def stored_split_root(spark: SparkSession, job: str) -> str:
-    return job_dir(spark, job)
-
-

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType
 
 from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL
 

@@ -74,6 +74,7 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commit_cache: dict[str, dict[str, list[BatchCommit]]] = {}
 
     # generations -----------------------------------------------------------
     def current_generation(self) -> str | None:
@@ -105,16 +106,38 @@ class LandingZone:
     def table_dir(self, generation: str, table: str) -> str:
         return f"{self.root}/generation={generation}/{table}"
 
+    def _generation_commits(self, generation: str) -> dict[str, list[BatchCommit]]:
+        """Commit records of every table of a generation, read in one small job and cached.
+
+        The cache is dropped whenever this zone commits a batch.
+        """
+        if generation not in self._commit_cache:
+            pattern = f"{self.root}/generation={generation}/*/_commits/batch_id=*"
+            try:
+                df = self.spark.read.schema(COMMIT_DDL).json(pattern).select(
+                    "*", F.input_file_name().alias("_file")
+                )
+                rows = df.collect()
+            except AnalysisException as exc:
+                if not (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
+                    raise
+                rows = []
+            by_table: dict[str, list[BatchCommit]] = {}
+            for r in rows:
+                parts = r["_file"].split("/")
+                table = parts[-4]
+                batch = int(parts[-2].split("=", 1)[1])
+                by_table.setdefault(table, []).append(
+                    BatchCommit(table, batch, r["attempt"], int(r["row_count"]), r["mark_micros"])
+                )
+            self._commit_cache[generation] = {
+                t: sorted(cs, key=lambda c: c.batch_id) for t, cs in by_table.items()
+            }
+        return self._commit_cache[generation]
+
     def commits(self, generation: str, table: str) -> list[BatchCommit]:
         """Committed batches of ``table``, oldest first."""
-        rows = _read_records(self.spark, f"{self.table_dir(generation, table)}/_commits", COMMIT_DDL)
-        return sorted(
-            (
-                BatchCommit(table, int(r["batch_id"]), r["attempt"], int(r["row_count"]), r["mark_micros"])
-                for r in rows
-            ),
-            key=lambda c: c.batch_id,
-        )
+        return list(self._generation_commits(generation).get(table, []))
 
     def mark_micros(self, generation: str, table: str) -> int | None:
         """The table's high-water mark: the greatest mark of its committed batches."""
@@ -158,6 +181,7 @@ class LandingZone:
             COMMIT_DDL,
             (attempt, row_count, mark),
         )
+        self._commit_cache.pop(generation, None)
         return BatchCommit(table, batch_id, attempt, row_count, mark)
 
     def land_batches(self, df: DataFrame, generation: str, table: str, batch_column: str = "batch_id") -> list[BatchCommit]:
@@ -177,6 +201,7 @@ class LandingZone:
             .select(F.col(batch_column).alias("batch_id"), F.lit(attempt).alias("attempt"), "row_count", "mark_micros")
         )
         records.write.partitionBy("batch_id").mode("append").json(f"{tdir}/_commits")
+        self._commit_cache.pop(generation, None)
         return self.commits(generation, table)
 
     def read(self, generation: str, table: str) -> DataFrame:

@@ -11,6 +11,9 @@ CASES = [
     (reporting.publish_sales_agg, reporting.MONTHLY_SALES_SPLIT_SQL),
     (reporting.csv_export, reporting.MONTHLY_SALES_SPLIT_SQL),
     (reporting.csv_bulk_load, reporting.MONTHLY_SALES_SPLIT_SQL),
+    (reporting.weekday_sales, reporting.WEEKDAY_SALES_SQL),
+    (reporting.weekend_sales, reporting.WEEKEND_SALES_SQL),
+    (reporting.merge_partials, reporting.MONTHLY_SALES_SPLIT_SQL),
     (reporting.promotion_totals, reporting.PROMOTION_TOTALS_SQL),
     (reporting.top_promotion_month, reporting.TOP_PROMOTION_MONTH_SQL),
     (reporting.top_promotion, reporting.TOP_PROMOTION_SQL),
