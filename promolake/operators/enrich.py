@@ -33,29 +33,36 @@ def promoted_only(sales: DataFrame) -> DataFrame:
     return sales.where(pid.isNotNull() & (pid != F.lit(NO_PROMOTION)))
 
 
+def located_sales(sales: DataFrame, store: DataFrame, time_by_day: DataFrame, keep=()) -> DataFrame:
+    """Promoted sale rows with their store's region and their calendar attributes.
+
+    ``keep`` names extra sales columns to carry along (a landing batch id).
+    """
+    fact = promoted_only(sales.select(*SALES_COLUMNS, *keep))
+    joined = join_dimension(fact, store.select(*STORE_COLUMNS), "store_id")
+    return join_dimension(joined, time_by_day.select(*CALENDAR_COLUMNS), "time_id")
+
+
 def promoted_star(
     sales: DataFrame,
     store: DataFrame,
     time_by_day: DataFrame,
     promotion: DataFrame,
+    keep=(),
 ) -> DataFrame:
     """Promoted sale rows with their store, calendar and promotion attributes.
 
-    Returns every sales column plus ``region_id``, the calendar columns and the
-    promotion's ``cost``, ``media_type``, ``start_date`` and ``end_date``.
-    Catalyst prunes whatever a caller does not select, down to the scans.
+    Returns every sales column (plus ``keep``) with ``region_id``, the calendar
+    columns and the promotion's ``cost``, ``media_type``, ``start_date`` and
+    ``end_date``.  Catalyst prunes whatever a caller does not select, down to
+    the scans.
     """
-    fact = promoted_only(sales.select(*SALES_COLUMNS))
-    stores = store.select(*STORE_COLUMNS)
-    days = time_by_day.select(*CALENDAR_COLUMNS)
-    promos = promotion.select(*PROMOTION_DETAIL_COLUMNS)
-    joined = join_dimension(fact, stores, "store_id")
-    joined = join_dimension(joined, days, "time_id")
-    return join_dimension(joined, promos, "promotion_id")
+    located = located_sales(sales, store, time_by_day, keep)
+    return join_dimension(located, promotion.select(*PROMOTION_DETAIL_COLUMNS), "promotion_id")
 
 
-def enriched_rows(star: DataFrame) -> DataFrame:
-    """The eight-column enriched fact from a :func:`promoted_star` frame.
+def enriched_rows(star: DataFrame, keep=()) -> DataFrame:
+    """The eight-column enriched fact (plus ``keep``) from a :func:`promoted_star` frame.
 
     ``last_update`` becomes whole epoch seconds; money becomes double.
     """
@@ -68,6 +75,7 @@ def enriched_rows(star: DataFrame) -> DataFrame:
         epoch_seconds("last_update").alias("last_update"),
         money_to_double("cost").alias("cost"),
         money_to_double("store_sales").alias("store_sales"),
+        *keep,
     )
 
 

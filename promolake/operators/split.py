@@ -44,16 +44,16 @@ def split_partials(rows: DataFrame) -> DataFrame:
     )
 
 
-def split_sums(rows: DataFrame) -> DataFrame:
-    """Per split key, the nullable weekday and weekend sums without the cost.
+def split_sums(rows: DataFrame, extra_keys=()) -> DataFrame:
+    """Per split key (and ``extra_keys``), the nullable weekday and weekend sums, no cost.
 
-    Used where the promotion is attached later (a stream whose promotions may
-    arrive after their sales).
+    Used where the promotion is attached later: a stream or an incremental
+    refresh whose promotions may arrive after their sales.
     """
     sales = as_money("store_sales")
     return (
         rows.where(is_known_day("the_day"))
-        .groupBy(*SPLIT_KEY)
+        .groupBy(*extra_keys, *SPLIT_KEY)
         .agg(
             F.sum(F.when(is_weekday("the_day"), sales)).alias("weekday_sum"),
             F.sum(F.when(is_weekend("the_day"), sales)).alias("weekend_sum"),
@@ -61,6 +61,21 @@ def split_sums(rows: DataFrame) -> DataFrame:
     )
 
 
+def attach_cost(sums: DataFrame, promotion: DataFrame) -> DataFrame:
+    """Merge weekday and weekend sums per split key and attach each known promotion's cost.
+
+    Keys whose promotion is unknown drop out, as in the star join.  The
+    promotion table is small and broadcast once its size is checked.
+    """
+    from promolake.operators.dimensions import sized_broadcast
+
+    merged = sums.groupBy(*SPLIT_KEY).agg(
+        F.sum("weekday_sum").alias("weekday_sum"), F.sum("weekend_sum").alias("weekend_sum")
+    )
+    costs = sized_broadcast(promotion.select("promotion_id", as_money("cost").alias("cost")))
+    return merged.join(costs, "promotion_id").select(*SPLIT_KEY, "cost", "weekday_sum", "weekend_sum")
+
+
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Add up partial sums that share a split key (NULL + NULL stays NULL)."""
     return partials.groupBy(*SPLIT_KEY).agg(

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolake.functions.columns import from_epoch_micros
 from promolake.operators.changes import changed_between, high_water_mark
-from promolake.operators.enrich import enrich_sales, read_enriched, write_enriched
-from promolake.operators.split import monthly_split
+from promolake.operators.enrich import enriched_rows, located_sales, promoted_star, read_enriched
+from promolake.operators.split import attach_cost, finish_split, split_sums
 from promolake.operators.versions import latest_version
 from promolake.plans.reporting import publish_split
 from promolake.session import job_dir, run_id
@@ -112,32 +112,75 @@ def high_water_marks(spark: SparkSession, source_dir: str, marks: Mapping[str, o
 
 # --- refresh ----------------------------------------------------------------
 
-def rebuild_from_landing(spark: SparkSession, zone: LandingZone, generation: str, root: str) -> DataFrame:
-    """Enrich every landed sale with the newest landed promotion versions; return the split.
+def _parse_batches(text: str) -> dict[str, int | None]:
+    out = {}
+    for item in text.split(","):
+        if item:
+            table, batch = item.split(":")
+            out[table] = None if batch == "None" else int(batch)
+    return out
+
+
+def update_published_data(spark: SparkSession, zone: LandingZone, generation: str, done: dict, out: str) -> DataFrame:
+    """Bring the enriched fact and the per-batch partial sums up to date; return the split.
 
-    The enriched fact is written as Parquet (replacing the previous one) and
-    the split is computed from it, exactly, in decimals.
+    * Sales batches not yet processed are enriched and summed on their own.
+      Both outputs are written per ``batch_id`` with dynamic partition
+      overwrite, so processing a batch again after a crash replaces it.
+    * When promotion versions changed, the enriched fact is rewritten whole
+      with the newest version of each promotion (its cost is on every row).
+      The partial sums do not depend on the promotion and stay.
+    * The split merges the partial sums of all batches and attaches the cost
+      of each known promotion.
     """
-    sales = zone.read(generation, "sales_fact_all").drop("batch_id")
     store = zone.read(generation, "store").drop("batch_id")
     days = zone.read(generation, "time_by_day").drop("batch_id")
     promotion = latest_version(zone.read(generation, "promotion")).drop("batch_id")
-    enriched_path = f"{root}/enriched"
-    write_enriched(enrich_sales(sales, store, days, promotion), enriched_path)
-    return monthly_split(read_enriched(spark, enriched_path))
+    sales_batches = [c.batch_id for c in zone.commits(generation, "sales_fact_all")]
+    seen = done.get("sales_fact_all")
+    fresh = [b for b in sales_batches if seen is None or b > seen]
+    promotions_changed = not done or done.get("promotion") != zone.last_batch_id(generation, "promotion")
+
+    def batch_sums(sales: DataFrame) -> DataFrame:
+        located = located_sales(sales, store, days, keep=("batch_id",))
+        return split_sums(located, extra_keys=("batch_id",))
+
+    if fresh:
+        (
+            batch_sums(zone.read(generation, "sales_fact_all", fresh))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(f"{out}/partials")
+        )
+    if promotions_changed or fresh:
+        which = None if promotions_changed else fresh
+        sales = zone.read(generation, "sales_fact_all", which)
+        keep = ("batch_id",)
+        enriched = enriched_rows(promoted_star(sales, store, days, promotion, keep), keep)
+        writer = enriched.write.partitionBy("batch_id", "the_year")
+        if promotions_changed:
+            writer.mode("overwrite").parquet(f"{out}/enriched")
+        else:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out}/enriched")
+    schema = batch_sums(zone.read(generation, "sales_fact_all").limit(0)).schema
+    partials = spark.read.schema(schema).parquet(f"{out}/partials").drop("batch_id")
+    return finish_split(attach_cost(partials, promotion))
 
 
 def refresh_from(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, serving: str) -> DataFrame:
-    """One scheduled run: bootstrap or increment, then rebuild and publish if needed.
+    """One scheduled run: bootstrap or increment, then bring the published split up to date.
 
     * No complete initial load below ``root``: run the initial load.
     * Otherwise run the incremental load; any error other than a missing
       bootstrap propagates and leaves landed data untouched.
     * When nothing new landed and the last publish used exactly the landed
       batches, stop and return the serving table as it is.
-    * Otherwise rebuild from all landed batches, publish (CSV and serving
+    * Otherwise process the batches not yet published (see
+      :func:`update_published_data`), publish the split (CSV and serving
       table), then record which batches were used.  A run that failed after
       landing is finished by the next run even without new rows.
+
+    Each run costs work in proportion to the new sales batches, plus a
+    rewrite of the enriched fact when promotion versions changed.
     """
     zone = LandingZone(spark, root)
     if zone.current_generation() is None:
@@ -146,15 +189,23 @@ def refresh_from(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
         land_changes(spark, sources, root)
     generation = zone.require_generation()
     batches = zone.landed_batches(generation, SOURCE_TABLES)
-    if zone.last_publish() == (generation, LandingZone.batches_text(batches)):
+    last = zone.last_publish()
+    if last == (generation, LandingZone.batches_text(batches)):
         return read_serving(spark, serving)
-    work = f"{root}/_work/run={run_id()}"
-    split_df = rebuild_from_landing(spark, zone, generation, f"{root}/published")
-    publish_split(spark, split_df, work, table_path=serving)
+    done = _parse_batches(last[1]) if last and last[0] == generation else {}
+    out = f"{root}/published/generation={generation}"
+    split_df = update_published_data(spark, zone, generation, done, out)
+    publish_split(spark, split_df, f"{root}/_work/run={run_id()}", table_path=serving)
     zone.record_publish(generation, batches)
     return read_serving(spark, serving)
 
 
+def read_published_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched fact maintained by :func:`refresh_from` for the current generation."""
+    generation = LandingZone(spark, root).require_generation()
+    return read_enriched(spark, f"{root}/published/generation={generation}/enriched")
+
+
 def refresh(spark: SparkSession, source_dir: str, root: str, serving: str) -> DataFrame:
     """:func:`refresh_from` with the four source tables read from ``source_dir``."""
     return refresh_from(spark, read_sources(spark, source_dir), root, serving)

@@ -204,13 +204,17 @@ class LandingZone:
         self._commit_cache.pop(generation, None)
         return self.commits(generation, table)
 
-    def read(self, generation: str, table: str) -> DataFrame:
+    def read(self, generation: str, table: str, batch_ids=None) -> DataFrame:
         """Every committed batch of ``table`` as one table with a ``batch_id`` column.
 
         Repeated rows and old versions are kept; attempts without a commit
-        record are never read.  One scan covers all batches.
+        record are never read.  One scan covers all batches, or only
+        ``batch_ids`` when given.
         """
         commits = self.commits(generation, table)
+        if batch_ids is not None:
+            wanted = set(batch_ids)
+            commits = [c for c in commits if c.batch_id in wanted]
         if not commits:
             raise LandingError(f"table {table!r} has no committed batch in generation {generation}")
         tdir = self.table_dir(generation, table)

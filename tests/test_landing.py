@@ -153,3 +153,32 @@ def test_landing_scan_fails_without_batches(spark, scratch):
     zone = LandingZone(spark, f"{scratch}/landing")
     with pytest.raises(LandingError):
         zone.read("nothing", "promotion_versions")
+
+
+def test_crash_after_partials_does_not_double_count(spark, base, scratch):
+    root, serving = f"{scratch}/landing", f"{scratch}/serving"
+    loading.refresh_from(spark, base, root, serving)
+    probe = sale(spark, [(1, 855, 1089, 14, "10000", T0 + dt.timedelta(seconds=1))])
+    src = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(probe))
+    loading.land_changes(spark, src, root)
+    zone = LandingZone(spark, root)
+    gen = zone.current_generation()
+    done = {"sales_fact_all": 0, "promotion": 0}
+    # a run that processed the new batch and then died before publishing
+    loading.update_published_data(spark, zone, gen, done, f"{root}/published/generation={gen}")
+    assert totals(loading.refresh_from(spark, src, root, serving))[(1, 1089)] == (10060.0, 40.0)
+
+
+def test_maintained_enriched_fact_follows_promotion_edits(spark, base, scratch):
+    from promolake.operators.enrich import ENRICHED_COLUMNS, enrich_sales
+
+    root, serving = f"{scratch}/landing", f"{scratch}/serving"
+    loading.refresh_from(spark, base, root, serving)
+    more = sale(spark, [(8, 860, 2, 14, "11", T0 + dt.timedelta(seconds=2))])
+    edited = promos(spark, [(0, "0", T0), (2, "250", T0 + dt.timedelta(seconds=1)), (1089, "500", T0)])
+    final = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(more), promotion=edited)
+    loading.refresh_from(spark, dict(base, sales_fact_all=final["sales_fact_all"]), root, serving)
+    loading.refresh_from(spark, final, root, serving)
+    got = loading.read_published_enriched(spark, root).select(*ENRICHED_COLUMNS)
+    want = enrich_sales(final["sales_fact_all"], final["store"], final["time_by_day"], final["promotion"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
