@@ -123,9 +123,26 @@ def read_stored_split(spark: SparkSession, stored: str) -> DataFrame:
 STATE_BUCKETS = 64
 
 
+STATE_SUM_TYPE = "decimal(38,4)"
+
+
 def _bucket(df: DataFrame) -> DataFrame:
+    """Fix the state's sum type (folding must not widen it) and add the hash bucket."""
     key = F.xxhash64("region_id", "promotion_id", "the_year", "the_month")
-    return df.withColumn("state_bucket", F.pmod(key, F.lit(STATE_BUCKETS)).cast("int"))
+    return df.withColumns({
+        "weekday_sum": F.col("weekday_sum").cast(STATE_SUM_TYPE),
+        "weekend_sum": F.col("weekend_sum").cast(STATE_SUM_TYPE),
+        "state_bucket": F.pmod(key, F.lit(STATE_BUCKETS)).cast("int"),
+    })
+
+
+def state_schema(rows: DataFrame):
+    """Schema of the stored split state built from rows like ``rows`` (planning only)."""
+    return _bucket(split_partials(rows.limit(0))).schema
+
+
+def read_state(spark: SparkSession, state: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(state)
 
 
 def fold_into_state(spark: SparkSession, delta_rows: DataFrame, state: str, staging: str) -> None:
@@ -135,15 +152,16 @@ def fold_into_state(spark: SparkSession, delta_rows: DataFrame, state: str, stag
     partitioned into hash buckets of the key.  Only buckets the delta touches
     are read, merged and rewritten (dynamic partition overwrite); the merged
     buckets are staged first because a dataset cannot be overwritten while it
-    is being read.
+    is being read.  An empty delta rewrites nothing.
     """
+    schema = state_schema(delta_rows)
     delta = _bucket(split_partials(delta_rows))
     touched = delta.select("state_bucket").distinct()
-    old = spark.read.parquet(state).join(touched, "state_bucket", "left_semi")
+    old = read_state(spark, state, schema).join(touched, "state_bucket", "left_semi")
     merged = _bucket(split_ops.merge_partials(old.drop("state_bucket").unionByName(delta.drop("state_bucket"))))
     merged.write.mode("overwrite").partitionBy("state_bucket").parquet(staging)
     (
-        spark.read.parquet(staging)
+        read_state(spark, staging, schema)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("state_bucket")
@@ -156,9 +174,9 @@ def build_state(rows: DataFrame, state: str) -> None:
     _bucket(split_partials(rows)).write.mode("overwrite").partitionBy("state_bucket").parquet(state)
 
 
-def read_state_split(spark: SparkSession, state: str) -> DataFrame:
+def read_state_split(spark: SparkSession, state: str, schema) -> DataFrame:
     """The published split from the stored partial sums."""
-    return published_split(finish_split(spark.read.parquet(state).drop("state_bucket")))
+    return published_split(finish_split(read_state(spark, state, schema).drop("state_bucket")))
 
 
 def incremental_monthly_split(spark: SparkSession, source_dir: str, cutoff) -> DataFrame:
@@ -173,7 +191,7 @@ def incremental_monthly_split(spark: SparkSession, source_dir: str, cutoff) -> D
     mark = timestamp_literal(cutoff)
     build_state(rows.where(F.col("last_update") <= mark), f"{root}/state")
     fold_into_state(spark, rows.where(F.col("last_update") > mark), f"{root}/state", f"{root}/staging")
-    return read_state_split(spark, f"{root}/state")
+    return read_state_split(spark, f"{root}/state", state_schema(rows))
 
 
 # --- the split, step by step ---------------------------------------------------
