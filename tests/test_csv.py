@@ -24,6 +24,8 @@ def test_round_trip_is_exact_and_plain(spark, sf001, scratch):
     assert back.exceptAll(pub).count() == 0 and pub.exceptAll(back).count() == 0
 
 
+# deliberately malformed lines, made up for the test: a missing field, a
+# non-numeric id and an extra field
 @pytest.mark.parametrize("bad_line", ["1,2,1998,May,200.5,70", "1,x,1998,May,200.5,70,0", "1,2,1998,May,200.5,70,0,9"])
 def test_malformed_line_fails_and_keeps_serving_table(spark, sf001, scratch, bad_line):
     table = f"{scratch}/serving"

@@ -1,4 +1,7 @@
-"""Landing-zone state: bootstrap, deltas, marks, crashes and the refresh decisions."""
+"""Landing-zone state: bootstrap, deltas, marks, crashes and the refresh decisions.
+
+All tables here are small made-up stand-ins for the source tables.
+"""
 
 import datetime as dt
 from decimal import Decimal
