@@ -29,6 +29,18 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def sized_broadcasts(dfs, max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
+    """:func:`sized_broadcast` for several dimensions, their bounded counts run concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    dfs = list(dfs)
+    static = [df for df in dfs if not df.isStreaming]
+    if len(static) <= 1:
+        return [sized_broadcast(df, max_rows) for df in dfs]
+    with ThreadPoolExecutor(max_workers=len(dfs)) as pool:
+        return list(pool.map(lambda df: sized_broadcast(df, max_rows), dfs))
+
+
 def join_dimension(
     fact: DataFrame,
     dimension: DataFrame,

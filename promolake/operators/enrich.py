@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import epoch_seconds, money_to_double
-from promolake.operators.dimensions import join_dimension
+from promolake.operators.dimensions import sized_broadcasts
 from promolake.schemas import NO_PROMOTION, SALES_COLUMNS
 
 # Columns each dimension contributes to the star join.
@@ -38,9 +38,9 @@ def located_sales(sales: DataFrame, store: DataFrame, time_by_day: DataFrame, ke
 
     ``keep`` names extra sales columns to carry along (a landing batch id).
     """
+    stores, days = sized_broadcasts([store.select(*STORE_COLUMNS), time_by_day.select(*CALENDAR_COLUMNS)])
     fact = promoted_only(sales.select(*SALES_COLUMNS, *keep))
-    joined = join_dimension(fact, store.select(*STORE_COLUMNS), "store_id")
-    return join_dimension(joined, time_by_day.select(*CALENDAR_COLUMNS), "time_id")
+    return fact.join(stores, "store_id").join(days, "time_id")
 
 
 def promoted_star(
@@ -57,8 +57,13 @@ def promoted_star(
     ``end_date``.  Catalyst prunes whatever a caller does not select, down to
     the scans.
     """
-    located = located_sales(sales, store, time_by_day, keep)
-    return join_dimension(located, promotion.select(*PROMOTION_DETAIL_COLUMNS), "promotion_id")
+    stores, days, promos = sized_broadcasts([
+        store.select(*STORE_COLUMNS),
+        time_by_day.select(*CALENDAR_COLUMNS),
+        promotion.select(*PROMOTION_DETAIL_COLUMNS),
+    ])
+    fact = promoted_only(sales.select(*SALES_COLUMNS, *keep))
+    return fact.join(stores, "store_id").join(days, "time_id").join(promos, "promotion_id")
 
 
 def enriched_rows(star: DataFrame, keep=()) -> DataFrame:
