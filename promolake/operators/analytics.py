@@ -238,6 +238,36 @@ def media_type_sales(star: DataFrame, promotion: DataFrame) -> DataFrame:
     )
 
 
+def channel_sales_to_cost(star: DataFrame, promotion: DataFrame) -> DataFrame:
+    """Per advertising channel: promoted sales, the cost of its promotions and sales per unit of cost.
+
+    A promotion counts once in each of its channels, for its sales and for its
+    cost; promotions without sales add nothing.  Sales are reduced to one row
+    per promotion before they meet the small promotion-to-channel bridge.
+    """
+    per_promo = star.groupBy("promotion_id").agg(F.sum("store_sales").alias("sales"))
+    bridge = promotion.select(
+        "promotion_id", "cost",
+        F.explode_outer(F.when(F.size(channels(F.col("media_type"))) > 0, channels(F.col("media_type")))).alias("channel"),
+    )
+    joined = per_promo.join(sized_broadcast(bridge), "promotion_id")
+    per_channel = joined.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("promotions"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("cost").alias("total_cost"),
+    )
+    ratio = F.when(
+        F.col("total_cost").isNotNull() & (F.col("total_cost") != 0),
+        F.col("total_sales").cast("double") / F.col("total_cost").cast("double"),
+    )
+    return per_channel.select(
+        "channel", "promotions",
+        F.col("total_sales").cast("double").alias("total_sales"),
+        F.col("total_cost").cast("double").alias("total_cost"),
+        ratio.alias("sales_per_cost"),
+    )
+
+
 def sales_anomaly_flags(star: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Store-days whose promoted sales lie far from the store's typical day.
 

@@ -122,6 +122,26 @@ SELECT c.channel, count(DISTINCT s.promotion_id) AS promotions, count(*) AS sale
 FROM star s JOIN channelled c ON s.promotion_id = c.promotion_id
 GROUP BY c.channel"""
 
+CHANNEL_SALES_TO_COST_SQL = "WITH " + PROMOTED_STAR_CTE + """,
+bridge AS (
+  SELECT DISTINCT p.promotion_id,
+         nullif(lower(regexp_replace(trim(part), '\\s+', ' ', 'g')), '') AS channel
+  FROM promotion p, unnest(string_split(coalesce(p.media_type, ''), ',')) AS u(part)
+), named AS (
+  SELECT promotion_id, channel FROM bridge WHERE channel IS NOT NULL
+), channelled AS (
+  SELECT p.promotion_id, p.cost, n.channel
+  FROM promotion p LEFT JOIN named n ON p.promotion_id = n.promotion_id
+), per_promo AS (
+  SELECT promotion_id, sum(store_sales) AS sales FROM star GROUP BY promotion_id
+)
+SELECT c.channel, count(*) AS promotions, CAST(sum(s.sales) AS DOUBLE) AS total_sales,
+       CAST(sum(c.cost) AS DOUBLE) AS total_cost,
+       CASE WHEN sum(c.cost) <> 0 THEN CAST(sum(s.sales) AS DOUBLE) / CAST(sum(c.cost) AS DOUBLE) END
+         AS sales_per_cost
+FROM per_promo s JOIN channelled c ON s.promotion_id = c.promotion_id
+GROUP BY c.channel"""
+
 SALES_ANOMALY_FLAGS_SQL = "WITH " + PROMOTED_STAR_CTE + """,
 daily AS (
   SELECT store_id, the_date, CAST(coalesce(sum(store_sales), 0) AS DOUBLE) AS day_sales
@@ -234,6 +254,11 @@ def media_type_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.media_type_sales(star(spark, source_dir), read_table(spark, source_dir, "promotion"))
 
 
+def channel_sales_to_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per unit of promotion cost for each advertising channel."""
+    return analytics.channel_sales_to_cost(star(spark, source_dir), read_table(spark, source_dir, "promotion"))
+
+
 def sales_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store-days far from the store's typical promoted sales."""
     return analytics.sales_anomaly_flags(star(spark, source_dir))

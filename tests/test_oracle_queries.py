@@ -34,6 +34,7 @@ CASES = [
     (analysis.sales_by_day_name, analysis.SALES_BY_DAY_NAME_SQL),
     (analysis.running_promotion_sales, analysis.RUNNING_PROMOTION_SALES_SQL),
     (analysis.media_type_sales, analysis.MEDIA_TYPE_SALES_SQL),
+    (analysis.channel_sales_to_cost, analysis.CHANNEL_SALES_TO_COST_SQL),
     (analysis.sales_anomaly_flags, analysis.SALES_ANOMALY_FLAGS_SQL),
     (analysis.promotion_overlap_groups, analysis.PROMOTION_OVERLAP_GROUPS_SQL),
     (quality.validate_sales_fact, quality.VALIDATE_SALES_FACT_SQL),
