@@ -20,17 +20,11 @@ from pyspark.sql.types import StructType
 
 from promolake.functions.columns import add_or_null, is_known_day, is_weekday, is_weekend
 from promolake.operators import reports
-from promolake.operators.dimensions import join_dimension
-from promolake.operators.enrich import (
-    CALENDAR_COLUMNS,
-    STORE_COLUMNS,
-    enrich_sales,
-    promoted_only,
-)
+from promolake.operators.enrich import enrich_sales, located_sales
 from promolake.operators.quality import validate_sales
 from promolake.operators.split import finish_split, published_split, split_sums
 from promolake.operators.versions import version_order
-from promolake.schemas import SALES_COLUMNS, SPLIT_KEY
+from promolake.schemas import SPLIT_KEY
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,13 +46,6 @@ def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True):
     return query
 
 
-def _located_sales(sales_stream: DataFrame, store: DataFrame, time_by_day: DataFrame) -> DataFrame:
-    """Promoted stream rows with region and calendar attached (stream-static broadcast joins)."""
-    rows = promoted_only(sales_stream.select(*SALES_COLUMNS))
-    rows = join_dimension(rows, store.select(*STORE_COLUMNS), "store_id")
-    return join_dimension(rows, time_by_day.select(*CALENDAR_COLUMNS), "time_id")
-
-
 # --- monthly split -----------------------------------------------------------
 
 def stream_monthly_sales_split(
@@ -76,7 +63,7 @@ def stream_monthly_sales_split(
     promotion is joined when publishing, so a sale whose promotion is not yet
     known is kept in state and appears once the promotion does.
     """
-    sums = split_sums(_located_sales(sales_stream, store, time_by_day))
+    sums = split_sums(located_sales(sales_stream, store, time_by_day))
     costs = promotion.select("promotion_id", "cost")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +90,7 @@ def stream_top_promotion(
     A promotion's all-time weekday total is 0 when it has other sales and NULL
     when it has no non-null sales at all, as in the monthly reports.
     """
-    rows = _located_sales(sales_stream, store, time_by_day)
+    rows = located_sales(sales_stream, store, time_by_day)
     sales = F.col("store_sales")
     state = (
         rows.where(is_known_day("the_day"))
