@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from promolake.functions.columns import epoch_seconds, money_to_double
 from promolake.operators.dimensions import sized_broadcasts
 from promolake.schemas import NO_PROMOTION, SALES_COLUMNS
+from promolake.sources.versioned import VersionedDataset
 
 # Columns each dimension contributes to the star join.
 STORE_COLUMNS = ("store_id", "region_id")
@@ -95,13 +96,13 @@ def enrich_sales(
 
 
 def write_enriched(enriched: DataFrame, path: str) -> None:
-    """Replace the enriched Parquet dataset at ``path``, partitioned by sale year.
+    """Replace the enriched Parquet dataset at ``path`` by a new version, partitioned by sale year.
 
     Partitioning by ``the_year`` lets later reports and backfills prune years.
     """
-    enriched.write.mode("overwrite").partitionBy("the_year").parquet(path)
+    VersionedDataset(enriched.sparkSession, path, "the_year").write(enriched)
 
 
-def read_enriched(spark, path: str) -> DataFrame:
+def read_enriched(spark, path: str, partition_column: str = "the_year") -> DataFrame:
     """Read the enriched dataset back with its columns in their published order."""
-    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+    return VersionedDataset(spark, path, partition_column).read().select(*ENRICHED_COLUMNS)

@@ -22,6 +22,7 @@ from promolake.session import job_dir, run_id
 from promolake.sources.landing import BatchCommit, LandingError, LandingZone
 from promolake.sources.serving import read_serving
 from promolake.sources.tables import read_table
+from promolake.sources.versioned import VersionedDataset
 
 SOURCE_TABLES = ("sales_fact_all", "promotion", "store", "time_by_day")
 CHANGING_TABLES = ("sales_fact_all", "promotion")
@@ -125,8 +126,9 @@ def update_published_data(spark: SparkSession, zone: LandingZone, generation: st
     """Bring the enriched fact and the per-batch partial sums up to date; return the split.
 
     * Sales batches not yet processed are enriched and summed on their own.
-      Both outputs are written per ``batch_id`` with dynamic partition
-      overwrite, so processing a batch again after a crash replaces it.
+      Both outputs are versioned datasets partitioned by ``batch_id``; a new
+      version replaces exactly the processed batches, so processing a batch
+      again after a crash replaces it instead of adding it twice.
     * When promotion versions changed, the enriched fact is rewritten whole
       with the newest version of each promotion (its cost is on every row).
       The partial sums do not depend on the promotion and stay.
@@ -145,25 +147,19 @@ def update_published_data(spark: SparkSession, zone: LandingZone, generation: st
         located = located_sales(sales, store, days, keep=("batch_id",))
         return split_sums(located, extra_keys=("batch_id",))
 
+    partials = VersionedDataset(spark, f"{out}/partials", "batch_id")
+    enriched_table = VersionedDataset(spark, f"{out}/enriched", "batch_id")
     if fresh:
-        (
-            batch_sums(zone.read(generation, "sales_fact_all", fresh))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{out}/partials")
-        )
+        partials.write(batch_sums(zone.read(generation, "sales_fact_all", fresh)), replace=fresh)
     if promotions_changed or fresh:
         which = None if promotions_changed else fresh
         sales = zone.read(generation, "sales_fact_all", which)
         keep = ("batch_id",)
         enriched = enriched_rows(promoted_star(sales, store, days, promotion, keep), keep)
-        writer = enriched.write.partitionBy("batch_id", "the_year")
-        if promotions_changed:
-            writer.mode("overwrite").parquet(f"{out}/enriched")
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out}/enriched")
+        enriched_table.write(enriched, replace="all" if promotions_changed else fresh)
     schema = batch_sums(zone.read(generation, "sales_fact_all").limit(0)).schema
-    partials = spark.read.schema(schema).parquet(f"{out}/partials").drop("batch_id")
-    return finish_split(attach_cost(partials, promotion))
+    sums = partials.read(schema).drop("batch_id")
+    return finish_split(attach_cost(sums, promotion))
 
 
 def refresh_from(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, serving: str) -> DataFrame:
@@ -203,7 +199,7 @@ def refresh_from(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
 def read_published_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched fact maintained by :func:`refresh_from` for the current generation."""
     generation = LandingZone(spark, root).require_generation()
-    return read_enriched(spark, f"{root}/published/generation={generation}/enriched")
+    return read_enriched(spark, f"{root}/published/generation={generation}/enriched", "batch_id")
 
 
 def refresh(spark: SparkSession, source_dir: str, root: str, serving: str) -> DataFrame:

@@ -9,6 +9,7 @@ from promolake.operators import quality
 from promolake.schemas import SALES_COLUMNS
 from promolake.session import job_dir
 from promolake.sources.tables import read_table
+from promolake.sources.versioned import VersionedDataset
 
 REJECT_REASONS_SQL_EXPR = """
 list_sort(list_filter([
@@ -86,14 +87,19 @@ def validate_sales_fact(spark: SparkSession, source_dir: str, output: str | None
         read_table(spark, source_dir, "promotion"),
     )
     path = output or f"{job_dir(spark, 'validate_sales_fact')}/validated"
-    write_routed(validated, path)
-    return spark.read.parquet(path).select(*SALES_COLUMNS, "reject_reasons")
+    return write_routed(validated, path).select(*SALES_COLUMNS, "reject_reasons")
 
 
-def write_routed(validated: DataFrame, path: str) -> None:
-    """Write clean and rejected rows below ``path`` as two partitions in one pass."""
+def write_routed(validated: DataFrame, path: str) -> DataFrame:
+    """Write clean and rejected rows below ``path`` as two partitions in one pass.
+
+    ``route=clean`` is the validated table and ``route=quarantine`` the
+    quarantine table; both are replaced together by one new version.
+    """
     route = F.when(F.size("reject_reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-    validated.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(path)
+    routed = VersionedDataset(validated.sparkSession, path, "route")
+    routed.write(validated.withColumn("route", route))
+    return routed.read()
 
 
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from promolake.session import job_dir
 from promolake.sources.csv_files import export_csv, load_csv
 from promolake.sources.serving import publish_csv_to_table
 from promolake.sources.tables import read_star
+from promolake.sources.versioned import VersionedDataset
 
 
 def star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +60,6 @@ def publish_split(spark: SparkSession, split_df: DataFrame, root: str, table_pat
         spark,
         published_split(split_df),
         csv_path=f"{root}/csv",
-        staging_path=f"{root}/staging",
         table_path=table_path or f"{root}/serving",
     )
 
@@ -77,45 +77,41 @@ def publish_sales_agg(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the split as headerless CSV and return the files parsed back by position."""
     root = job_dir(spark, "csv_export")
-    export_csv(published_split(split(spark, source_dir)), f"{root}/csv")
-    return load_csv(spark, f"{root}/csv", f"{root}/parsed")
+    folder = export_csv(published_split(split(spark, source_dir)), f"{root}/csv")
+    return load_csv(spark, folder, f"{root}/parsed")
 
 
 def csv_bulk_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bulk-load headerless CSV made from the split into a typed table, failing on bad lines."""
     root = job_dir(spark, "csv_bulk_load")
-    export_csv(published_split(split(spark, source_dir)), f"{root}/csv")
-    return load_csv(spark, f"{root}/csv", f"{root}/table", SALES_AGG_DDL)
+    folder = export_csv(published_split(split(spark, source_dir)), f"{root}/csv")
+    return load_csv(spark, folder, f"{root}/table", SALES_AGG_DDL)
 
 
 def backfill_year(spark: SparkSession, source_dir: str, year: int, stored: str) -> DataFrame:
-    """Recompute the split of one sale year and overwrite only that year's partition.
+    """Recompute the split of one sale year and replace only that year's partition.
 
-    ``stored`` is a Parquet dataset of the published split partitioned by
-    ``the_year``; dynamic partition overwrite replaces ``the_year = year`` and
-    leaves every other year's files untouched.  The sources are pruned to the
-    year through the calendar join, so only that year's sales are aggregated.
+    ``stored`` is a versioned Parquet dataset of the published split
+    partitioned by ``the_year``; the new version takes fresh files for
+    ``the_year = year`` and keeps every other year's files as they are.  The
+    sources are pruned to the year through the calendar join, so only that
+    year's sales are aggregated.
     """
     t = read_star(spark, source_dir)
     days = t["time_by_day"].where(F.col("the_year") == year)
     rows = promoted_star(t["sales_fact_all"], t["store"], days, t["promotion"])
     fresh = published_split(monthly_split(rows))
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("the_year")
-        .parquet(stored)
-    )
+    VersionedDataset(spark, stored, "the_year").write(fresh, replace=[year])
     return read_stored_split(spark, stored)
 
 
 def write_stored_split(split_df: DataFrame, stored: str) -> None:
     """Store the published split partitioned by sale year."""
-    published_split(split_df).write.mode("overwrite").partitionBy("the_year").parquet(stored)
+    VersionedDataset(split_df.sparkSession, stored, "the_year").write(published_split(split_df))
 
 
 def read_stored_split(spark: SparkSession, stored: str) -> DataFrame:
-    return spark.read.schema(SALES_AGG_DDL).parquet(stored).select(*SALES_AGG_COLUMNS)
+    return VersionedDataset(spark, stored, "the_year").read(SALES_AGG_DDL).select(*SALES_AGG_COLUMNS)
 
 
 # --- incremental folding ----------------------------------------------------
@@ -141,42 +137,34 @@ def state_schema(rows: DataFrame):
     return _bucket(split_partials(rows.limit(0))).schema
 
 
-def read_state(spark: SparkSession, state: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(state)
+def _state(spark: SparkSession, state: str) -> VersionedDataset:
+    return VersionedDataset(spark, state, "state_bucket")
 
 
-def fold_into_state(spark: SparkSession, delta_rows: DataFrame, state: str, staging: str) -> None:
+def fold_into_state(spark: SparkSession, delta_rows: DataFrame, state: str) -> None:
     """Fold the partial sums of ``delta_rows`` into the split state stored at ``state``.
 
     The state holds nullable weekday and weekend partial sums per split key,
     partitioned into hash buckets of the key.  Only buckets the delta touches
-    are read, merged and rewritten (dynamic partition overwrite); the merged
-    buckets are staged first because a dataset cannot be overwritten while it
-    is being read.  An empty delta rewrites nothing.
+    are read, merged and written as the state's new version; every other
+    bucket keeps its files.  An empty delta changes nothing.
     """
     schema = state_schema(delta_rows)
     delta = _bucket(split_partials(delta_rows))
     touched = delta.select("state_bucket").distinct()
-    old = read_state(spark, state, schema).join(touched, "state_bucket", "left_semi")
+    old = _state(spark, state).read(schema).join(touched, "state_bucket", "left_semi")
     merged = _bucket(split_ops.merge_partials(old.drop("state_bucket").unionByName(delta.drop("state_bucket"))))
-    merged.write.mode("overwrite").partitionBy("state_bucket").parquet(staging)
-    (
-        read_state(spark, staging, schema)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("state_bucket")
-        .parquet(state)
-    )
+    _state(spark, state).write(merged.select(*schema.fieldNames()), replace="partitions")
 
 
 def build_state(rows: DataFrame, state: str) -> None:
-    """Store the partial sums of ``rows`` as a fresh bucketed split state."""
-    _bucket(split_partials(rows)).write.mode("overwrite").partitionBy("state_bucket").parquet(state)
+    """Store the partial sums of ``rows`` as the split state's new, complete version."""
+    _state(rows.sparkSession, state).write(_bucket(split_partials(rows)))
 
 
 def read_state_split(spark: SparkSession, state: str, schema) -> DataFrame:
     """The published split from the stored partial sums."""
-    return published_split(finish_split(read_state(spark, state, schema).drop("state_bucket")))
+    return published_split(finish_split(_state(spark, state).read(schema).drop("state_bucket")))
 
 
 def incremental_monthly_split(spark: SparkSession, source_dir: str, cutoff) -> DataFrame:
@@ -190,7 +178,7 @@ def incremental_monthly_split(spark: SparkSession, source_dir: str, cutoff) -> D
     rows = star(spark, source_dir)
     mark = timestamp_literal(cutoff)
     build_state(rows.where(F.col("last_update") <= mark), f"{root}/state")
-    fold_into_state(spark, rows.where(F.col("last_update") > mark), f"{root}/state", f"{root}/staging")
+    fold_into_state(spark, rows.where(F.col("last_update") > mark), f"{root}/state")
     return read_state_split(spark, f"{root}/state", state_schema(rows))
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL
+from promolake.sources.versioned import VersionedDataset
+
+CSV_OPTIONS = {"header": "false", "nullValue": ""}
 
 
 def _as_text(df: DataFrame, columns) -> DataFrame:
@@ -24,20 +27,17 @@ def _as_text(df: DataFrame, columns) -> DataFrame:
     return df.select(*out)
 
 
-def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS) -> None:
-    """Replace the CSV folder at ``path`` with one line per row, no header.
+def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS) -> str:
+    """Write a new CSV export below ``path``, one line per row, no header; return its folder.
 
     Fields follow ``columns``; NULL is an empty field and numbers are plain
-    decimals.  The file count follows the data's partitions, so the export
-    scales; a warehouse bulk load reads the whole folder.
+    decimals.  Each export is a new committed version that replaces the
+    previous one for readers; the file count follows the data's partitions, so
+    the export scales, and a warehouse bulk load reads the whole folder.
     """
-    (
-        _as_text(df, columns)
-        .write.mode("overwrite")
-        .option("header", "false")
-        .option("nullValue", "")
-        .csv(path)
-    )
+    export = VersionedDataset(df.sparkSession, path, fmt="csv", options=CSV_OPTIONS)
+    version = export.write(_as_text(df, columns))
+    return f"{export.root}/v={version}"
 
 
 def read_csv_strict(spark: SparkSession, path: str, ddl: str = SALES_AGG_DDL) -> DataFrame:
@@ -56,11 +56,14 @@ def read_csv_strict(spark: SparkSession, path: str, ddl: str = SALES_AGG_DDL) ->
     )
 
 
-def load_csv(spark: SparkSession, path: str, staging: str, ddl: str = SALES_AGG_DDL) -> DataFrame:
-    """Parse the whole CSV into a staging Parquet dataset and return it.
+def load_csv(spark: SparkSession, path: str, table: str, ddl: str = SALES_AGG_DDL) -> DataFrame:
+    """Parse the whole CSV folder at ``path`` into the Parquet table at ``table``.
 
-    Writing every column forces every field of every line through the parser,
-    so a malformed line fails here, before anything downstream is touched.
+    Writing every column forces every field of every line through the parser.
+    The parsed rows become the table's new version only after all of them
+    were written, so a malformed line fails the load and leaves the table as
+    it was.  Returns the table.
     """
-    read_csv_strict(spark, path, ddl).write.mode("overwrite").parquet(staging)
-    return spark.read.schema(ddl).parquet(staging)
+    target = VersionedDataset(spark, table)
+    target.write(read_csv_strict(spark, path, ddl))
+    return target.read(ddl)

@@ -6,31 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL
 from promolake.sources.csv_files import export_csv, load_csv
-
-
-def replace_table(rows: DataFrame, table_path: str) -> None:
-    """Replace the whole content of the Parquet table at ``table_path`` with ``rows``."""
-    rows.write.mode("overwrite").parquet(table_path)
+from promolake.sources.versioned import VersionedDataset
 
 
 def read_serving(spark: SparkSession, table_path: str, ddl: str = SALES_AGG_DDL) -> DataFrame:
-    return spark.read.schema(ddl).parquet(table_path).select(*SALES_AGG_COLUMNS)
+    """The serving table's current content (empty before its first load)."""
+    return VersionedDataset(spark, table_path).read(ddl).select(*SALES_AGG_COLUMNS)
 
 
-def publish_csv_to_table(
-    spark: SparkSession,
-    published: DataFrame,
-    csv_path: str,
-    staging_path: str,
-    table_path: str,
-) -> DataFrame:
+def publish_csv_to_table(spark: SparkSession, published: DataFrame, csv_path: str, table_path: str) -> DataFrame:
     """Export ``published`` as headerless CSV and truncate-and-reload the serving table.
 
-    The CSV is parsed whole into staging first, so a malformed line fails the
-    publish and leaves the serving table as it was.  The final replacement
-    copies an already validated dataset.
+    The CSV is bulk-loaded by position into a new version of the table, which
+    replaces the old content only once every line parsed; a malformed line
+    fails the publish and leaves the serving table as it was.
     """
-    export_csv(published, csv_path)
-    staged = load_csv(spark, csv_path, staging_path)
-    replace_table(staged, table_path)
+    folder = export_csv(published, csv_path)
+    load_csv(spark, folder, table_path)
     return read_serving(spark, table_path)

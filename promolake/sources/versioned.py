@@ -1,0 +1,131 @@
+"""Datasets replaced by committing new versions, never by deleting files.
+
+A write adds new folders and then commits a small snapshot record naming, for
+each partition value, the folder that holds it.  Readers take the newest
+snapshot, so a replacement appears atomically, a failed write stays invisible,
+and earlier versions remain on storage until an operator's retention job
+removes them.  Replacing only some partitions (one sale year, the hash buckets
+a delta touched, the batches processed by a run) reuses the folders of every
+other partition untouched.
+
+Layout below ``root``::
+
+    <col>=<value>/v=<version>/part-*     data of one partition in one version
+    v=<version>/part-*                   data of an unpartitioned version
+    _snapshots/s=<version>/part-*.json   partition value -> version, one row each
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from promolake.session import run_id
+
+SNAPSHOT_DDL = "value STRING, version STRING"
+WHOLE = "__whole__"
+
+
+class VersionedDataset:
+    """A Parquet (or CSV) dataset at ``root``, optionally partitioned by one column."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_column: str | None = None,
+        fmt: str = "parquet",
+        options: dict | None = None,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_column = partition_column
+        self.fmt = fmt
+        self.options = dict(options or {})
+
+    # snapshots -----------------------------------------------------------
+    def _snapshot_files(self) -> list[str]:
+        try:
+            return self.spark.read.schema(SNAPSHOT_DDL).json(f"{self.root}/_snapshots").inputFiles()
+        except AnalysisException as exc:
+            if (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
+                return []
+            raise
+
+    def snapshot(self) -> dict[str, str] | None:
+        """The newest committed mapping from partition value to version, or None."""
+        names = sorted({f.split("/_snapshots/s=")[1].split("/")[0] for f in self._snapshot_files()})
+        if not names:
+            return None
+        rows = self.spark.read.schema(SNAPSHOT_DDL).json(f"{self.root}/_snapshots/s={names[-1]}").collect()
+        return {r["value"]: r["version"] for r in rows if r["value"] is not None}
+
+    def _commit(self, mapping: dict[str, str], version: str) -> None:
+        rows = [(k, v) for k, v in sorted(mapping.items())] or [(None, version)]
+        (
+            self.spark.createDataFrame(rows, SNAPSHOT_DDL)
+            .coalesce(1)
+            .write.mode("errorifexists")
+            .json(f"{self.root}/_snapshots/s={version}")
+        )
+
+    # writing -------------------------------------------------------------
+    def write(self, df: DataFrame, replace="all", version: str | None = None) -> str:
+        """Write ``df`` as a new version and commit it.
+
+        ``replace="all"`` makes ``df`` the whole content; ``"partitions"``
+        replaces only the partition values present in ``df`` and keeps the
+        others; a list of values replaces exactly those partitions (a value
+        absent from ``df`` is emptied).  Returns the committed version name.
+        """
+        version = version or run_id()
+        writer_df = df.withColumn("v", F.lit(version))
+        col = self.partition_column
+        if col is None:
+            self._writer(writer_df.drop("v")).save(f"{self.root}/v={version}")
+            mapping = {WHOLE: version}
+        else:
+            seen = Observation(f"partitions-{version}")
+            observed = writer_df.observe(seen, F.collect_set(F.col(col).cast("string")).alias("values"))
+            self._writer(observed).partitionBy(col, "v").mode("append").save(self.root)
+            written = {str(v): version for v in (seen.get.get("values") or [])}
+            if replace == "all":
+                previous = {}
+            else:
+                previous = self.snapshot() or {}
+                if replace != "partitions":
+                    dropped = {str(v) for v in replace}
+                    previous = {k: v for k, v in previous.items() if k not in dropped}
+            mapping = {**previous, **written}
+        self._commit(mapping, version)
+        return version
+
+    def _writer(self, df: DataFrame):
+        w = df.write.format(self.fmt)
+        for k, v in self.options.items():
+            w = w.option(k, v)
+        return w
+
+    # reading -------------------------------------------------------------
+    def paths(self) -> list[str]:
+        mapping = self.snapshot() or {}
+        if self.partition_column is None:
+            return [f"{self.root}/v={v}" for v in mapping.values()]
+        return [f"{self.root}/{self.partition_column}={k}/v={v}" for k, v in sorted(mapping.items())]
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current content; empty (with ``schema``) when nothing was committed yet."""
+        paths = self.paths()
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"nothing committed at {self.root}")
+            return self.spark.createDataFrame([], schema)
+        if schema is not None:
+            reader = reader.schema(schema)
+        if self.partition_column is None:
+            return reader.load(paths[0])
+        loaded = reader.option("basePath", self.root).load(paths)
+        return loaded.drop("v")

@@ -7,9 +7,10 @@ watermark drops late rows: old sale days arrive with new change stamps, so
 every month stays open.  Aggregate state is bounded by the dimensions (one row
 per region, promotion and month, or per hour of change time).
 
-Published results are written by ``foreachBatch``: a complete aggregate
-replaces the previous one, and per-batch outputs go to a folder named by the
-batch id, so replaying a batch after a crash rewrites the same folder.
+Published results are written by ``foreachBatch`` into versioned datasets: a
+complete aggregate becomes the output's new version, and per-batch outputs
+replace the partition of their batch id, so replaying a batch after a crash
+replaces what the first attempt wrote instead of adding to it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from promolake.operators.quality import validate_sales
 from promolake.operators.split import finish_split, published_split, split_sums
 from promolake.operators.versions import version_order
 from promolake.schemas import SPLIT_KEY
+from promolake.session import run_id
+from promolake.sources.versioned import VersionedDataset
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,6 +38,21 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
+def batch_version(batch_id: int) -> str:
+    """Version name of a micro-batch's output: ordered by batch, unique per attempt."""
+    return f"b{batch_id:012d}-{run_id()}"
+
+
+def publish_version(df: DataFrame, output: str, batch_id: int) -> None:
+    """Make ``df`` the new complete content of the versioned dataset at ``output``."""
+    VersionedDataset(df.sparkSession, output).write(df, version=batch_version(batch_id))
+
+
+def read_output(spark: SparkSession, output: str, partition_column: str | None = None) -> DataFrame:
+    """The current content of a streaming job's published output."""
+    return VersionedDataset(spark, output, partition_column).read()
+
+
 def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True):
     """Start the query with its checkpoint and, when ``once``, process everything available and stop."""
     writer = stream_writer.option("checkpointLocation", checkpoint)
@@ -68,7 +86,7 @@ def stream_monthly_sales_split(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with_cost = batch.join(F.broadcast(costs), "promotion_id").select(*SPLIT_KEY, "cost", "weekday_sum", "weekend_sum")
-        published_split(finish_split(with_cost)).write.mode("overwrite").parquet(output)
+        publish_version(published_split(finish_split(with_cost)), output, batch_id)
 
     return run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
 
@@ -111,10 +129,10 @@ def stream_top_promotion(
             F.when(none, None).otherwise(F.coalesce("weekend_sum", zero)).alias("total_weekend_sales"),
         ).withColumn("total_sales", add_or_null("total_weekday_sales", "total_weekend_sales"))
         top = reports.top_per_region(totals, "total_sales", 1)
-        top.select(
+        publish_version(top.select(
             F.col("region_id").cast("int"), F.col("promotion_id").cast("int"),
             F.col("cost").cast("double"), F.col("total_sales").cast("double"),
-        ).write.mode("overwrite").parquet(output)
+        ), output, batch_id)
 
     return run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
 
@@ -154,16 +172,19 @@ def stream_validate_sales(
 ):
     """Route each arriving sale row to the clean or the quarantine sink, with reasons.
 
-    Each micro-batch is written to ``batch_id=<n>`` below each sink; a replay
-    of batch n after a crash overwrites exactly those folders.
+    Each sink is a versioned dataset partitioned by micro-batch id; a replay
+    of batch n after a crash replaces exactly partition n.
     """
     validated = validate_sales(sales_stream, store, time_by_day, promotion)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         clean = F.size("reject_reasons") == 0
-        batch.where(clean).write.mode("overwrite").parquet(f"{clean_output}/batch_id={batch_id}")
-        batch.where(~clean).write.mode("overwrite").parquet(f"{quarantine_output}/batch_id={batch_id}")
+        tagged = batch.withColumn("batch_id", F.lit(batch_id))
+        version = batch_version(batch_id)
+        sink = lambda path: VersionedDataset(batch.sparkSession, path, "batch_id")
+        sink(clean_output).write(tagged.where(clean), replace=[batch_id], version=version)
+        sink(quarantine_output).write(tagged.where(~clean), replace=[batch_id], version=version)
         batch.unpersist()
 
     return run_until_caught_up(validated.writeStream.foreachBatch(route), checkpoint, once)
@@ -184,12 +205,12 @@ def stream_hourly_change_counts(sales_stream: DataFrame, checkpoint: str, output
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        publish_version(batch.select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "change_rows",
             F.col("total_sales").cast("decimal(22,4)").alias("total_sales"),
-        ).write.mode("overwrite").parquet(output)
+        ), output, batch_id)
 
     return run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
 
@@ -208,6 +229,6 @@ def stream_promotion_latest(versions_stream: DataFrame, checkpoint: str, output:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("promotion_id", *[F.col(f"v.{c}").alias(c) for c in payload]).write.mode("overwrite").parquet(output)
+        publish_version(batch.select("promotion_id", *[F.col(f"v.{c}").alias(c) for c in payload]), output, batch_id)
 
     return run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)

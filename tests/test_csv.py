@@ -13,14 +13,14 @@ from promolake.sources.serving import publish_csv_to_table, read_serving
 
 def test_round_trip_is_exact_and_plain(spark, sf001, scratch):
     pub = published_split(split(spark, sf001))
-    export_csv(pub, f"{scratch}/csv")
-    text = "".join(open(os.path.join(f"{scratch}/csv", f)).read() for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv"))
+    folder = export_csv(pub, f"{scratch}/csv")
+    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".csv"))
     plain = re.compile(r"^(-?\d+(\.\d+)?)?$")
     for line in text.splitlines():
         fields = line.split(",")
         assert len(fields) == 7
         assert all(plain.match(f) for f in fields[:3] + fields[4:]), line
-    back = load_csv(spark, f"{scratch}/csv", f"{scratch}/staged")
+    back = load_csv(spark, folder, f"{scratch}/staged")
     assert back.exceptAll(pub).count() == 0 and pub.exceptAll(back).count() == 0
 
 
@@ -35,13 +35,23 @@ def test_malformed_line_fails_and_keeps_serving_table(spark, sf001, scratch, bad
     with open(os.path.join(bad, "part-0.csv"), "w") as f:
         f.write("1,2,1998,May,200.5,70,0\n" + bad_line + "\n")
     with pytest.raises(Exception):
-        load_csv(spark, bad, f"{scratch}/staging")
+        load_csv(spark, bad, table)
     assert read_serving(spark, table).count() == before
 
 
 def test_empty_input_empties_serving_table(spark, sf001, scratch):
     table = f"{scratch}/serving"
     pub = published_split(split(spark, sf001))
-    publish_csv_to_table(spark, pub, f"{scratch}/a", f"{scratch}/sa", table)
-    publish_csv_to_table(spark, pub.limit(0), f"{scratch}/b", f"{scratch}/sb", table)
+    publish_csv_to_table(spark, pub, f"{scratch}/a", table)
+    publish_csv_to_table(spark, pub.limit(0), f"{scratch}/b", table)
     assert read_serving(spark, table).count() == 0
+
+
+def test_replacing_keeps_earlier_versions_on_storage(spark, sf001, scratch):
+    table = f"{scratch}/serving"
+    pub = published_split(split(spark, sf001))
+    publish_csv_to_table(spark, pub, f"{scratch}/a", table)
+    publish_csv_to_table(spark, pub.limit(5), f"{scratch}/b", table)
+    assert read_serving(spark, table).count() == 5
+    versions = [d for d in os.listdir(table) if d.startswith("v=")]
+    assert len(versions) == 2

@@ -59,7 +59,7 @@ def test_split_survives_restart(spark, parts, scratch):
     arrive(spark, folders, inbox, 6)
     jobs.stream_monthly_sales_split(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck, out)
     expected = reporting.monthly_sales_split(spark, src)
-    assert bag(spark.read.parquet(out)) == bag(expected)
+    assert bag(jobs.read_output(spark, out)) == bag(expected)
 
 
 def test_enrich_appends_exactly_once(spark, parts, scratch):
@@ -84,8 +84,8 @@ def test_validation_routes_every_row_once(spark, parts, scratch):
     jobs.stream_validate_sales(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck,
                                f"{scratch}/clean", f"{scratch}/quarantine")
     cols = [*SALES_COLUMNS, "reject_reasons"]
-    clean = spark.read.parquet(f"{scratch}/clean").select(*cols)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine").select(*cols)
+    clean = jobs.read_output(spark, f"{scratch}/clean", "batch_id").select(*cols)
+    quarantine = jobs.read_output(spark, f"{scratch}/quarantine", "batch_id").select(*cols)
     assert clean.where(F.size("reject_reasons") > 0).count() == 0
     assert quarantine.where(F.size("reject_reasons") == 0).count() == 0
     expected = quality.validate_sales_fact(spark, src)
@@ -103,7 +103,7 @@ def test_latest_promotion_ignores_older_late_versions(spark, data_root, scratch)
         part.coalesce(1).write.parquet(f"{inbox}/a{i}")
     jobs.stream_promotion_latest(jobs.file_stream(spark, f"{inbox}/*", versions.schema, 1), f"{scratch}/ck",
                                  f"{scratch}/out")
-    got = spark.read.parquet(f"{scratch}/out").select(*versions.columns)
+    got = jobs.read_output(spark, f"{scratch}/out").select(*versions.columns)
     assert bag(got) == bag(versioning.latest_version(spark, src).select(*versions.columns))
 
 
@@ -112,7 +112,7 @@ def test_hourly_counts_count_late_rows(spark, parts, scratch):
     inbox, ck, out = f"{scratch}/inbox", f"{scratch}/ck", f"{scratch}/out"
     arrive(spark, folders, inbox, 6)
     jobs.stream_hourly_change_counts(jobs.file_stream(spark, inbox, schema, 1), ck, out)
-    got = spark.read.parquet(out)
+    got = jobs.read_output(spark, out)
     sales = read_table(spark, src, "sales_fact_all")
     assert got.agg(F.sum("change_rows")).first()[0] == sales.where(F.col("last_update").isNotNull()).count()
 
@@ -124,4 +124,4 @@ def test_top_promotion_stream_matches_batch(spark, parts, scratch):
     jobs.stream_top_promotion(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck, out)
     arrive(spark, folders, inbox, 6)
     jobs.stream_top_promotion(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck, out)
-    assert bag(spark.read.parquet(out)) == bag(reporting.top_promotion(spark, src))
+    assert bag(jobs.read_output(spark, out)) == bag(reporting.top_promotion(spark, src))
