@@ -59,6 +59,9 @@ class VersionedDataset:
         names = sorted({f.split("/_snapshots/s=")[1].split("/")[0] for f in self._snapshot_files()})
         if not names:
             return None
+        if self.partition_column is None:
+            # an unpartitioned version is named by its snapshot alone
+            return {WHOLE: names[-1]}
         rows = self.spark.read.schema(SNAPSHOT_DDL).json(f"{self.root}/_snapshots/s={names[-1]}").collect()
         return {r["value"]: r["version"] for r in rows if r["value"] is not None}
 
