@@ -53,6 +53,49 @@ def read_jdbc_ranges(
     )
 
 
+def stamp_window(column: str, low_micros: int | None, high_micros: int) -> str:
+    """SQL condition ``low < column <= high`` on a timestamp column, bounds in epoch microseconds.
+
+    ``low`` None means no lower bound; NULL stamps never qualify.  The
+    literals are written in UTC, so the database session must compare
+    timestamps in UTC, as the extract assumes throughout.
+    """
+    def literal(micros: int) -> str:
+        import datetime as dt
+
+        ts = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        return f"TIMESTAMP '{ts.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
+
+    cond = f"{column} IS NOT NULL AND {column} <= {literal(high_micros)}"
+    if low_micros is not None:
+        cond = f"{column} > {literal(low_micros)} AND " + cond
+    return cond
+
+
+def change_predicates(
+    key_column: str, lower: int, upper: int, partitions: int,
+    stamp_column: str, low_micros: int | None, high_micros: int,
+) -> list[str]:
+    """Range predicates restricted to stamps in (low, high].
+
+    Fixing the upper bound before the parallel read makes every connection
+    extract the same window, although they see different database snapshots:
+    a row committed during the read with a later stamp waits for the next
+    load instead of being taken by some ranges only.
+    """
+    window = stamp_window(stamp_column, low_micros, high_micros)
+    return [f"({p}) AND ({window})" for p in range_predicates(key_column, lower, upper, partitions)]
+
+
+def read_jdbc_changes(
+    spark: SparkSession, url: str, table: str, key_column: str, lower: int, upper: int, partitions: int,
+    stamp_column: str, low_micros: int | None, high_micros: int, properties=None,
+) -> DataFrame:
+    """Read the rows of ``table`` changed in (low, high] in parallel key ranges."""
+    preds = change_predicates(key_column, lower, upper, partitions, stamp_column, low_micros, high_micros)
+    return spark.read.jdbc(url, table, predicates=preds, properties=dict(properties or {}))
+
+
 def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties=None) -> tuple[int, int]:
     """The least and greatest key, computed by the database (one small query)."""
     bounds = spark.read.jdbc(

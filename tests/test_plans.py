@@ -31,3 +31,17 @@ def test_range_predicates_cover_every_row_once(spark, sf001):
     hits = sum(F.coalesce(F.expr(p), F.lit(False)).cast("int") for p in preds)
     assert sales.where(hits != 1).count() == 0
     assert len(preds) == 7
+
+
+def test_change_predicates_take_each_changed_row_once(spark, sf001):
+    from promolake.sources.jdbc import change_predicates
+
+    sales = read_table(spark, sf001, "sales_fact_all")
+    low = 1_551_665_587_000_000   # 2019-03-04 02:13:07 UTC
+    high = 1_565_827_200_000_000  # 2019-08-15 00:00:00 UTC
+    preds = change_predicates("time_id", 1000, 1500, 5, "last_update", low, high)
+    hits = sum(F.coalesce(F.expr(p), F.lit(False)).cast("int") for p in preds)
+    window = (F.unix_micros("last_update") > low) & (F.unix_micros("last_update") <= high)
+    expected = F.coalesce(window, F.lit(False)).cast("int")
+    assert sales.where(hits != expected).count() == 0
+    assert sales.where(hits == 1).count() > 0
