@@ -42,7 +42,7 @@ def stream_monthly_sales_split(spark: SparkSession, source_dir: str, root: str |
     root = root or job_dir(spark, "stream_monthly_sales_split")
     jobs.stream_monthly_sales_split(sales_stream(spark, source_dir), *_dims(spark, source_dir),
                                     checkpoint=f"{root}/checkpoint", output=f"{root}/split")
-    return jobs.read_output(spark, f"{root}/split")
+    return jobs.read_output(spark, f"{root}/split", "bucket").drop("bucket")
 
 
 def stream_top_promotion(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -66,6 +66,14 @@ def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True):
 
 # --- monthly split -----------------------------------------------------------
 
+OUTPUT_BUCKETS = 64
+
+
+def _key_bucket(df: DataFrame, buckets: int = OUTPUT_BUCKETS) -> DataFrame:
+    key = F.xxhash64(*SPLIT_KEY)
+    return df.withColumn("bucket", F.pmod(key, F.lit(buckets)).cast("int"))
+
+
 def stream_monthly_sales_split(
     sales_stream: DataFrame,
     store: DataFrame,
@@ -77,7 +85,10 @@ def stream_monthly_sales_split(
 ):
     """Keep the published monthly split at ``output`` current as sales arrive.
 
-    State is the weekday and weekend partial sums per split key.  The
+    State is the weekday and weekend partial sums per split key.  In update
+    mode each micro-batch hands over only the keys it changed, with their
+    full current sums; they replace their rows in the hash buckets they fall
+    into, and every other bucket of the published split keeps its files.  The
     promotion is joined when publishing, so a sale whose promotion is not yet
     known is kept in state and appears once the promotion does.
     """
@@ -85,10 +96,20 @@ def stream_monthly_sales_split(
     costs = promotion.select("promotion_id", "cost")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         with_cost = batch.join(F.broadcast(costs), "promotion_id").select(*SPLIT_KEY, "cost", "weekday_sum", "weekend_sum")
-        publish_version(published_split(finish_split(with_cost)), output, batch_id)
-
-    return run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
+        fresh = _key_bucket(published_split(finish_split(with_cost)))
+        table = VersionedDataset(spark, output, "bucket")
+        touched = fresh.select("bucket").distinct()
+        old = table.read(fresh.schema).join(touched, "bucket", "left_semi")
+        same_key = None
+        for k in SPLIT_KEY:
+            term = old[k].eqNullSafe(fresh[k])
+            same_key = term if same_key is None else same_key & term
+        kept = old.join(fresh, same_key, "left_anti")
+        table.write(kept.unionByName(fresh), replace="partitions", version=batch_version(batch_id))
+
+    return run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, once)
 
 
 # --- top promotion -----------------------------------------------------------

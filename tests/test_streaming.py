@@ -59,7 +59,7 @@ def test_split_survives_restart(spark, parts, scratch):
     arrive(spark, folders, inbox, 6)
     jobs.stream_monthly_sales_split(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck, out)
     expected = reporting.monthly_sales_split(spark, src)
-    assert bag(jobs.read_output(spark, out)) == bag(expected)
+    assert bag(jobs.read_output(spark, out, "bucket").drop("bucket")) == bag(expected)
 
 
 def test_enrich_appends_exactly_once(spark, parts, scratch):
