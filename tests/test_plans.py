@@ -45,3 +45,20 @@ def test_change_predicates_take_each_changed_row_once(spark, sf001):
     expected = F.coalesce(window, F.lit(False)).cast("int")
     assert sales.where(hits != expected).count() == 0
     assert sales.where(hits == 1).count() > 0
+
+
+def test_change_filter_is_pushed_into_the_scan(spark, sf001):
+    from promolake.operators.changes import changed_between
+
+    sales = read_table(spark, sf001, "sales_fact_all")
+    p = plan(changed_between(sales, 1_551_665_587_000_000, None))
+    scan = [line for line in p.splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThan(last_update" in scan and "IsNotNull(last_update)" in scan
+
+
+def test_latest_version_aggregates_partially_before_its_shuffle(spark, sf001):
+    from promolake.operators.versions import latest_version
+
+    p = plan(latest_version(read_table(spark, sf001, "promotion_versions")))
+    assert "Window" not in p
+    assert p.count("partial_max_by") == 1
