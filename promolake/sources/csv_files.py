@@ -27,16 +27,19 @@ def _as_text(df: DataFrame, columns) -> DataFrame:
     return df.select(*out)
 
 
-def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS) -> str:
+def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS, files: int | None = None) -> str:
     """Write a new CSV export below ``path``, one line per row, no header; return its folder.
 
     Fields follow ``columns``; NULL is an empty field and numbers are plain
     decimals.  Each export is a new committed version that replaces the
-    previous one for readers; the file count follows the data's partitions, so
-    the export scales, and a warehouse bulk load reads the whole folder.
+    previous one for readers.  By default the file count follows the data's
+    partitions, so the export scales and a warehouse bulk load reads the whole
+    folder; ``files`` merges the output into at most that many files (one, for
+    a loader that takes a single file), without a shuffle.
     """
     export = VersionedDataset(df.sparkSession, path, fmt="csv", options=CSV_OPTIONS)
-    version = export.write(_as_text(df, columns))
+    text = _as_text(df, columns)
+    version = export.write(text.coalesce(files) if files else text)
     return f"{export.root}/v={version}"
 
 

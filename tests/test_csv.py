@@ -55,3 +55,10 @@ def test_replacing_keeps_earlier_versions_on_storage(spark, sf001, scratch):
     assert read_serving(spark, table).count() == 5
     versions = [d for d in os.listdir(table) if d.startswith("v=")]
     assert len(versions) == 2
+
+
+def test_single_file_export(spark, sf001, scratch):
+    pub = published_split(split(spark, sf001))
+    folder = export_csv(pub, f"{scratch}/csv", files=1)
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 1
+    assert load_csv(spark, folder, f"{scratch}/t").count() == pub.count()
