@@ -71,11 +71,14 @@ def customer_promotion_reach(star: DataFrame) -> DataFrame:
     )
 
 
-def approx_customer_reach(star: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def approx_customer_reach(star: DataFrame, relative_sd: float = 0.04) -> DataFrame:
     """Estimated distinct customers per region and promotion (HyperLogLog++).
 
     Each group keeps a fixed-size sketch that merges map-side, so the cost does
-    not grow with the number of customers.
+    not grow with the number of customers.  A relative standard deviation of
+    0.04 means 1,024 registers (under 1 KB) per group and about 3.3% standard
+    error, so nearly all groups land within 10%; small counts are estimated
+    almost exactly by linear counting.
     """
     return star.groupBy("region_id", "promotion_id").agg(
         F.approx_count_distinct("customer_id", relative_sd).alias("est_customers"),
