@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promolake.functions.columns import from_epoch_micros
 from promolake.operators.changes import changed_between, high_water_mark
@@ -18,6 +19,7 @@ from promolake.operators.enrich import enriched_rows, located_sales, promoted_st
 from promolake.operators.split import attach_cost, finish_split, split_sums
 from promolake.operators.versions import latest_version
 from promolake.plans.reporting import publish_split
+from promolake.schemas import SPLIT_KEY
 from promolake.session import job_dir, run_id
 from promolake.sources.landing import BatchCommit, LandingError, LandingZone
 from promolake.sources.serving import read_serving
@@ -158,10 +160,43 @@ def update_published_data(spark: SparkSession, zone: LandingZone, generation: st
         enriched = enriched_rows(promoted_star(sales, store, days, promotion, keep), keep)
         enriched_table.write(enriched, replace="all" if promotions_changed else fresh)
     schema = batch_sums(zone.read(generation, "sales_fact_all").limit(0)).schema
+    compact_partials(partials, schema, upto=seen)
     sums = partials.read(schema).drop("batch_id")
     return finish_split(attach_cost(sums, promotion))
 
 
+BASE_BATCH = -1
+COMPACT_AFTER = 32
+
+
+def compact_partials(partials: VersionedDataset, schema, upto: int | None, threshold: int | None = None) -> bool:
+    """Merge the partial sums of published batches into one base partition once there are many.
+
+    Only batches up to ``upto`` (the last published sales batch) are
+    absorbed, so a batch processed again after a crash is never also in the
+    base.  The new version maps the base partition (``batch_id = -1``) in
+    place of every batch it absorbed; later publishes read one partition per
+    batch since the last compaction.  Nothing is deleted; absorbed folders are
+    no longer read.  Returns whether it compacted.
+    """
+    if upto is None:
+        return False
+    eligible = [k for k in (partials.snapshot() or {}) if int(k) <= upto]
+    if len(eligible) <= (COMPACT_AFTER if threshold is None else threshold):
+        return False
+    absorbed = [int(k) for k in eligible]
+    merged = (
+        partials.read(schema)
+        .where(F.col("batch_id").isin(absorbed))
+        .groupBy(*SPLIT_KEY)
+        .agg(F.sum("weekday_sum").alias("weekday_sum"), F.sum("weekend_sum").alias("weekend_sum"))
+        .withColumn("batch_id", F.lit(BASE_BATCH).cast("bigint"))
+    )
+    typed = merged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    partials.write(typed, replace=absorbed)
+    return True
+
+
 def refresh_from(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, serving: str) -> DataFrame:
     """One scheduled run: bootstrap or increment, then bring the published split up to date.
 

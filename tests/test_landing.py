@@ -185,3 +185,26 @@ def test_maintained_enriched_fact_follows_promotion_edits(spark, base, scratch):
     got = loading.read_published_enriched(spark, root).select(*ENRICHED_COLUMNS)
     want = enrich_sales(final["sales_fact_all"], final["store"], final["time_by_day"], final["promotion"])
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_compacted_partials_give_the_same_split(spark, base, scratch, monkeypatch):
+    root, serving = f"{scratch}/landing", f"{scratch}/serving"
+    monkeypatch.setattr(loading, "COMPACT_AFTER", 1)
+    src = dict(base)
+    loading.refresh_from(spark, src, root, serving)
+    for i in range(1, 5):
+        more = sale(spark, [(10 + i, 855, 1089, 14, str(i), T0 + dt.timedelta(seconds=i))])
+        src = dict(src, sales_fact_all=src["sales_fact_all"].unionByName(more))
+        loading.refresh_from(spark, src, root, serving)
+    gen = LandingZone(spark, root).current_generation()
+    from promolake.sources.versioned import VersionedDataset
+
+    partitions = VersionedDataset(spark, f"{root}/published/generation={gen}/partials", "batch_id").snapshot()
+    assert "-1" in partitions and len(partitions) <= 3
+    assert totals(read_serving_table(spark, serving))[(1, 1089)] == (70.0, 40.0)
+
+
+def read_serving_table(spark, path):
+    from promolake.sources.serving import read_serving
+
+    return read_serving(spark, path)
