@@ -45,3 +45,14 @@ def test_split_measures_add_up_to_enriched_sales_on_valid_days(spark, sf001):
     split = reporting.split(spark, sf001)
     got = split.agg(F.sum(F.coalesce("weekday_sales", F.lit(0)) + F.coalesce("weekend_sales", F.lit(0)))).first()[0]
     assert got == expected
+
+
+def test_reports_from_the_serving_table_equal_reports_from_sources(spark, sf001):
+    from promolake.operators import reports
+    from promolake.operators.split import split_from_published
+
+    published = reporting.monthly_sales_split(spark, sf001)  # the serving table read back
+    from_serving = split_from_published(published)
+    assert bag(reports.top_promotion(from_serving)) == bag(reporting.top_promotion(spark, sf001))
+    assert bag(reports.top_promotion_month(from_serving)) == bag(reporting.top_promotion_month(spark, sf001))
+    assert bag(reports.promotion_totals_report(from_serving)) == bag(reporting.promotion_totals(spark, sf001))
