@@ -52,11 +52,20 @@ def land_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], root:
     """
     zone = LandingZone(spark, root)
     generation = zone.new_generation()
-    commits = [zone.land(sources[t], generation, t, 0, commit_empty=True) for t in SOURCE_TABLES]
+    commits = _in_parallel([lambda t=t: zone.land(sources[t], generation, t, 0, commit_empty=True) for t in SOURCE_TABLES])
     zone.complete_generation(generation)
     return _result(spark, commits)
 
 
+def _in_parallel(tasks):
+    """Run independent Spark actions from threads so their jobs share the cluster; keep order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 # What a bootstrap lands: every source row as batch 0, with each table's greatest stamp.
 INITIAL_LOAD_SQL = """
 SELECT 'sales_fact_all' AS table_name, CAST(0 AS BIGINT) AS batch_id, count(*) AS row_count,
@@ -83,17 +92,17 @@ def land_changes(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
     """
     zone = LandingZone(spark, root)
     generation = zone.require_generation()
-    landed = []
+    plans = []
     for table in CHANGING_TABLES:
         mark = zone.mark_micros(generation, table)
         last = zone.last_batch_id(generation, table)
         if last is None:
             raise LandingError(f"table {table!r} was not bootstrapped in generation {generation}")
-        delta = changed_between(sources[table], mark)
-        commit = zone.land(delta, generation, table, last + 1, commit_empty=False)
-        if commit is not None:
-            landed.append(commit)
-    return _result(spark, landed)
+        plans.append((table, changed_between(sources[table], mark), last + 1))
+    commits = _in_parallel([
+        lambda p=p: zone.land(p[1], generation, p[0], p[2], commit_empty=False) for p in plans
+    ])
+    return _result(spark, [c for c in commits if c is not None])
 
 
 def incremental_load(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
@@ -151,14 +160,18 @@ def update_published_data(spark: SparkSession, zone: LandingZone, generation: st
 
     partials = VersionedDataset(spark, f"{out}/partials", "batch_id")
     enriched_table = VersionedDataset(spark, f"{out}/enriched", "batch_id")
+    writes = []
     if fresh:
-        partials.write(batch_sums(zone.read(generation, "sales_fact_all", fresh)), replace=fresh)
+        new_sums = batch_sums(zone.read(generation, "sales_fact_all", fresh))
+        writes.append(lambda: partials.write(new_sums, replace=fresh))
     if promotions_changed or fresh:
         which = None if promotions_changed else fresh
         sales = zone.read(generation, "sales_fact_all", which)
         keep = ("batch_id",)
         enriched = enriched_rows(promoted_star(sales, store, days, promotion, keep), keep)
-        enriched_table.write(enriched, replace="all" if promotions_changed else fresh)
+        writes.append(lambda: enriched_table.write(enriched, replace="all" if promotions_changed else fresh))
+    if writes:
+        _in_parallel(writes)
     schema = batch_sums(zone.read(generation, "sales_fact_all").limit(0)).schema
     compact_partials(partials, schema, upto=seen)
     sums = partials.read(schema).drop("batch_id")
