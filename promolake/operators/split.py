@@ -25,6 +25,29 @@ def as_money(c) -> F.Column:
     return F.col(c).cast(MONEY_TYPE) if isinstance(c, str) else c.cast(MONEY_TYPE)
 
 
+# Money has four decimal places, so 10^4 times an amount is a whole number.
+MONEY_SCALE = 4
+
+
+def unscaled(c) -> F.Column:
+    """An amount as a whole number of 1/10^4 units (a long), exactly.
+
+    decimal(12,4) times decimal(5,0) fits in 18 digits, so the product stays
+    in Spark's fast 64-bit decimal path; summing longs keeps the aggregation
+    buffer a plain long instead of a wide decimal.
+    """
+    return (as_money(c) * F.lit(10 ** MONEY_SCALE).cast("decimal(5,0)")).cast("bigint")
+
+
+def rescaled(total) -> F.Column:
+    """A sum of :func:`unscaled` amounts back as an exact decimal(22,4).
+
+    Exact while a group's total stays below 922 trillion; beyond that Spark's
+    ANSI mode (the default) raises an overflow error instead of wrapping.
+    """
+    return (total.cast("decimal(22,0)") * F.lit("0.0001").cast("decimal(5,4)")).cast("decimal(22,4)")
+
+
 def split_partials(rows: DataFrame) -> DataFrame:
     """Per split key: the promotion's cost and the nullable weekday and weekend sums.
 
@@ -32,14 +55,14 @@ def split_partials(rows: DataFrame) -> DataFrame:
     store_sales (decimal, or double converted from decimal).  Partial sums of
     several inputs can be added up again with :func:`merge_partials`.
     """
-    sales = as_money("store_sales")
+    sales = unscaled("store_sales")
     return (
         rows.where(is_known_day("the_day"))
         .groupBy(*SPLIT_KEY)
         .agg(
             F.max(as_money("cost")).alias("cost"),
-            F.sum(F.when(is_weekday("the_day"), sales)).alias("weekday_sum"),
-            F.sum(F.when(is_weekend("the_day"), sales)).alias("weekend_sum"),
+            rescaled(F.sum(F.when(is_weekday("the_day"), sales))).alias("weekday_sum"),
+            rescaled(F.sum(F.when(is_weekend("the_day"), sales))).alias("weekend_sum"),
         )
     )
 
@@ -50,13 +73,13 @@ def split_sums(rows: DataFrame, extra_keys=()) -> DataFrame:
     Used where the promotion is attached later: a stream or an incremental
     refresh whose promotions may arrive after their sales.
     """
-    sales = as_money("store_sales")
+    sales = unscaled("store_sales")
     return (
         rows.where(is_known_day("the_day"))
         .groupBy(*extra_keys, *SPLIT_KEY)
         .agg(
-            F.sum(F.when(is_weekday("the_day"), sales)).alias("weekday_sum"),
-            F.sum(F.when(is_weekend("the_day"), sales)).alias("weekend_sum"),
+            rescaled(F.sum(F.when(is_weekday("the_day"), sales))).alias("weekday_sum"),
+            rescaled(F.sum(F.when(is_weekend("the_day"), sales))).alias("weekend_sum"),
         )
     )
 
