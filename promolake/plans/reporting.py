@@ -116,7 +116,7 @@ def read_stored_split(spark: SparkSession, stored: str) -> DataFrame:
 
 # --- incremental folding ----------------------------------------------------
 
-STATE_BUCKETS = 64
+STATE_BUCKETS = 16
 
 
 STATE_SUM_TYPE = "decimal(38,4)"
@@ -154,12 +154,12 @@ def fold_into_state(spark: SparkSession, delta_rows: DataFrame, state: str) -> N
     touched = delta.select("state_bucket").distinct()
     old = _state(spark, state).read(schema).join(touched, "state_bucket", "left_semi")
     merged = _bucket(split_ops.merge_partials(old.drop("state_bucket").unionByName(delta.drop("state_bucket"))))
-    _state(spark, state).write(merged.select(*schema.fieldNames()), replace="partitions")
+    _state(spark, state).write(merged.select(*schema.fieldNames()), replace="partitions", cluster=True)
 
 
 def build_state(rows: DataFrame, state: str) -> None:
     """Store the partial sums of ``rows`` as the split state's new, complete version."""
-    _state(rows.sparkSession, state).write(_bucket(split_partials(rows)))
+    _state(rows.sparkSession, state).write(_bucket(split_partials(rows)), cluster=True)
 
 
 def read_state_split(spark: SparkSession, state: str, schema) -> DataFrame:

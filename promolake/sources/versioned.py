@@ -75,13 +75,17 @@ class VersionedDataset:
         )
 
     # writing -------------------------------------------------------------
-    def write(self, df: DataFrame, replace="all", version: str | None = None) -> str:
+    def write(self, df: DataFrame, replace="all", version: str | None = None, cluster: bool = False) -> str:
         """Write ``df`` as a new version and commit it.
 
         ``replace="all"`` makes ``df`` the whole content; ``"partitions"``
         replaces only the partition values present in ``df`` and keeps the
         others; a list of values replaces exactly those partitions (a value
-        absent from ``df`` is emptied).  Returns the committed version name.
+        absent from ``df`` is emptied).  ``cluster`` first gathers each
+        partition's rows into one task, so a small aggregate spread over many
+        tasks writes one file per partition instead of one per task and
+        partition; large data should not be clustered.  Returns the committed
+        version name.
         """
         version = version or run_id()
         writer_df = df.withColumn("v", F.lit(version))
@@ -91,6 +95,8 @@ class VersionedDataset:
             mapping = {WHOLE: version}
         else:
             seen = Observation(f"partitions-{version}")
+            if cluster:
+                writer_df = writer_df.repartition(col)
             observed = writer_df.observe(seen, F.collect_set(F.col(col).cast("string")).alias("values"))
             self._writer(observed).partitionBy(col, "v").mode("append").save(self.root)
             written = {str(v): version for v in (seen.get.get("values") or [])}

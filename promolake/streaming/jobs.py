@@ -66,7 +66,7 @@ def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True):
 
 # --- monthly split -----------------------------------------------------------
 
-OUTPUT_BUCKETS = 64
+OUTPUT_BUCKETS = 16
 
 
 def _key_bucket(df: DataFrame, buckets: int = OUTPUT_BUCKETS) -> DataFrame:
@@ -98,16 +98,18 @@ def stream_monthly_sales_split(
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with_cost = batch.join(F.broadcast(costs), "promotion_id").select(*SPLIT_KEY, "cost", "weekday_sum", "weekend_sum")
-        fresh = _key_bucket(published_split(finish_split(with_cost)))
+        # used three times below; keep it instead of re-running the micro-batch
+        fresh = _key_bucket(published_split(finish_split(with_cost))).persist()
         table = VersionedDataset(spark, output, "bucket")
-        touched = fresh.select("bucket").distinct()
-        old = table.read(fresh.schema).join(touched, "bucket", "left_semi")
+        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        old = table.read(fresh.schema).where(F.col("bucket").isin(touched))
         same_key = None
         for k in SPLIT_KEY:
             term = old[k].eqNullSafe(fresh[k])
             same_key = term if same_key is None else same_key & term
         kept = old.join(fresh, same_key, "left_anti")
-        table.write(kept.unionByName(fresh), replace="partitions", version=batch_version(batch_id))
+        table.write(kept.unionByName(fresh), replace="partitions", version=batch_version(batch_id), cluster=True)
+        fresh.unpersist()
 
     return run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, once)
 
