@@ -1,0 +1,52 @@
+"""Versioned datasets: replacement by commit, partial replacement, empty writes, no deletion."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from promolake.sources.versioned import VersionedDataset
+
+DDL = "k int, part int, x string"
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.select("k", "part", "x").collect())
+
+
+def test_replace_all_and_keep_old_files(spark, scratch):
+    ds = VersionedDataset(spark, f"{scratch}/t")
+    ds.write(spark.createDataFrame([(1, 1, "a")], DDL))
+    ds.write(spark.createDataFrame([(2, 1, "b")], DDL))
+    assert rows(ds.read()) == [(2, 1, "b")]
+    assert len([d for d in os.listdir(f"{scratch}/t") if d.startswith("v=")]) == 2
+
+
+def test_partial_replacement_keeps_other_partitions(spark, scratch):
+    ds = VersionedDataset(spark, f"{scratch}/t", "part")
+    ds.write(spark.createDataFrame([(1, 1, "a"), (2, 2, "b"), (3, 3, "c")], DDL))
+    ds.write(spark.createDataFrame([(4, 2, "B")], DDL), replace="partitions")
+    assert rows(ds.read(DDL)) == [(1, 1, "a"), (3, 3, "c"), (4, 2, "B")]
+    # an explicit list empties a partition that gets no rows
+    ds.write(spark.createDataFrame([(5, 1, "A")], DDL), replace=[1, 3])
+    assert rows(ds.read(DDL)) == [(4, 2, "B"), (5, 1, "A")]
+
+
+def test_empty_and_missing(spark, scratch):
+    ds = VersionedDataset(spark, f"{scratch}/t", "part")
+    assert ds.read(DDL).count() == 0
+    with pytest.raises(FileNotFoundError):
+        ds.read()
+    ds.write(spark.createDataFrame([], DDL))
+    assert ds.read(DDL).count() == 0
+
+
+def test_failed_write_is_invisible(spark, scratch):
+    ds = VersionedDataset(spark, f"{scratch}/t")
+    ds.write(spark.createDataFrame([(1, 1, "a")], DDL))
+    bad = spark.createDataFrame([(1, 1, "x")], DDL).withColumn(
+        "k", F.when(F.col("x") == "x", F.raise_error("failing write, made up for the test")).otherwise(F.col("k"))
+    )
+    with pytest.raises(Exception):
+        ds.write(bad)
+    assert rows(ds.read()) == [(1, 1, "a")]
