@@ -17,9 +17,36 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+_PROVEN: dict = {}
+_PROVEN_LIMIT = 512
+
+
+def _proof_key(df: DataFrame, max_rows: int):
+    """The plan and the exact files it reads: the same key means the same rows.
+
+    Spark writes new data under new file names, so an append or rewrite of a
+    dimension changes the key and forces a new check.
+    """
+    try:
+        return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        return None
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, reading no more than one extra."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows, reading no more than one extra.
+
+    A verdict is remembered for the same plan over the same input files.
+    """
+    key = _proof_key(df, max_rows)
+    if key is not None and key in _PROVEN:
+        return _PROVEN[key]
+    verdict = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None and key[1]:
+        if len(_PROVEN) >= _PROVEN_LIMIT:
+            _PROVEN.clear()
+        _PROVEN[key] = verdict
+    return verdict
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
