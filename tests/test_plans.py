@@ -62,3 +62,37 @@ def test_latest_version_aggregates_partially_before_its_shuffle(spark, sf001):
     p = plan(latest_version(read_table(spark, sf001, "promotion_versions")))
     assert "Window" not in p
     assert p.count("partial_max_by") == 1
+
+
+def _executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validation_and_orphans_broadcast_their_lookups(spark, sf001):
+    from promolake.plans import quality
+
+    for df in (quality.orphan_key_report(spark, sf001), quality.duplicate_sales_report(spark, sf001)):
+        assert "SortMergeJoin" not in _executed(df)
+    from promolake.operators.quality import validate_sales
+
+    t = {n: read_table(spark, sf001, n) for n in ("sales_fact_all", "store", "time_by_day", "promotion")}
+    p = plan(validate_sales(t["sales_fact_all"], t["store"], t["time_by_day"], t["promotion"]))
+    assert p.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in p
+
+
+def test_as_of_join_matches_within_broadcast_intervals(spark, sf001):
+    from promolake.plans import versioning
+
+    p = plan(versioning.sales_as_of_promotion(spark, sf001))
+    assert "BroadcastHashJoin" in p and "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
+def test_duplicates_and_reach_aggregate_partially_before_shuffling(spark, sf001):
+    from promolake.plans import analysis, quality
+
+    dup = plan(quality.duplicate_sales_report(spark, sf001))
+    assert "partial_count" in dup
+    reach = plan(analysis.customer_promotion_reach(spark, sf001))
+    # distinct customers: partial aggregation keyed by (group, customer) before any exchange
+    assert reach.count("HashAggregate") >= 4
