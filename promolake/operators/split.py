@@ -87,8 +87,11 @@ def split_sums(rows: DataFrame, extra_keys=()) -> DataFrame:
 def attach_cost(sums: DataFrame, promotion: DataFrame) -> DataFrame:
     """Merge weekday and weekend sums per split key and attach each known promotion's cost.
 
-    Keys whose promotion is unknown drop out, as in the star join.  The
-    promotion table is small and broadcast once its size is checked.
+    Keys whose promotion is unknown drop out, as in the star join.  When
+    ``promotion`` holds several rows for an id (every landed version, kept on
+    purpose), each matching row counts the key's sales once more, exactly as
+    joining the sales to those rows would, and the greatest cost is kept.
+    The promotion table is small and broadcast once its size is checked.
     """
     from promolake.operators.dimensions import sized_broadcast
 
@@ -96,7 +99,11 @@ def attach_cost(sums: DataFrame, promotion: DataFrame) -> DataFrame:
         F.sum("weekday_sum").alias("weekday_sum"), F.sum("weekend_sum").alias("weekend_sum")
     )
     costs = sized_broadcast(promotion.select("promotion_id", as_money("cost").alias("cost")))
-    return merged.join(costs, "promotion_id").select(*SPLIT_KEY, "cost", "weekday_sum", "weekend_sum")
+    return merged.join(costs, "promotion_id").groupBy(*SPLIT_KEY).agg(
+        F.max("cost").alias("cost"),
+        F.sum("weekday_sum").alias("weekday_sum"),
+        F.sum("weekend_sum").alias("weekend_sum"),
+    )
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

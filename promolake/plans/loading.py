@@ -133,7 +133,26 @@ def _parse_batches(text: str) -> dict[str, int | None]:
     return out
 
 
-def update_published_data(spark: SparkSession, zone: LandingZone, generation: str, done: dict, out: str) -> DataFrame:
+PROMOTION_MODES = ("latest", "append")
+
+
+def landed_promotions(zone: LandingZone, generation: str, mode: str = "latest") -> DataFrame:
+    """The promotion dimension from the landing log.
+
+    ``latest`` keeps the newest landed version of each promotion, so an edited
+    promotion counts once with its current cost.  ``append`` keeps every
+    landed version, as the original pipeline did: an edited promotion's
+    sales then count once per landed version.
+    """
+    if mode not in PROMOTION_MODES:
+        raise ValueError(f"promotion mode must be one of {PROMOTION_MODES}")
+    landed = zone.read(generation, "promotion")
+    return (latest_version(landed) if mode == "latest" else landed).drop("batch_id")
+
+
+def update_published_data(
+    spark: SparkSession, zone: LandingZone, generation: str, done: dict, out: str, promotion_mode: str = "latest"
+) -> DataFrame:
     """Bring the enriched fact and the per-batch partial sums up to date; return the split.
 
     * Sales batches not yet processed are enriched and summed on their own.
@@ -148,7 +167,7 @@ def update_published_data(spark: SparkSession, zone: LandingZone, generation: st
     """
     store = zone.read(generation, "store").drop("batch_id")
     days = zone.read(generation, "time_by_day").drop("batch_id")
-    promotion = latest_version(zone.read(generation, "promotion")).drop("batch_id")
+    promotion = landed_promotions(zone, generation, promotion_mode)
     sales_batches = [c.batch_id for c in zone.commits(generation, "sales_fact_all")]
     seen = done.get("sales_fact_all")
     fresh = [b for b in sales_batches if seen is None or b > seen]
@@ -210,7 +229,9 @@ def compact_partials(partials: VersionedDataset, schema, upto: int | None, thres
     return True
 
 
-def refresh_from(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, serving: str) -> DataFrame:
+def refresh_from(
+    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, serving: str, promotion_mode: str = "latest"
+) -> DataFrame:
     """One scheduled run: bootstrap or increment, then bring the published split up to date.
 
     * No complete initial load below ``root``: run the initial load.
@@ -225,6 +246,8 @@ def refresh_from(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
 
     Each run costs work in proportion to the new sales batches, plus a
     rewrite of the enriched fact when promotion versions changed.
+    ``promotion_mode`` chooses the promotion dimension (see
+    :func:`landed_promotions`); keep one mode per landing root.
     """
     zone = LandingZone(spark, root)
     if zone.current_generation() is None:
@@ -238,7 +261,7 @@ def refresh_from(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
         return read_serving(spark, serving)
     done = _parse_batches(last[1]) if last and last[0] == generation else {}
     out = f"{root}/published/generation={generation}"
-    split_df = update_published_data(spark, zone, generation, done, out)
+    split_df = update_published_data(spark, zone, generation, done, out, promotion_mode)
     publish_split(spark, split_df, f"{root}/_work/run={run_id()}", table_path=serving)
     zone.record_publish(generation, batches)
     return read_serving(spark, serving)
@@ -250,6 +273,6 @@ def read_published_enriched(spark: SparkSession, root: str) -> DataFrame:
     return read_enriched(spark, f"{root}/published/generation={generation}/enriched", "batch_id")
 
 
-def refresh(spark: SparkSession, source_dir: str, root: str, serving: str) -> DataFrame:
+def refresh(spark: SparkSession, source_dir: str, root: str, serving: str, promotion_mode: str = "latest") -> DataFrame:
     """:func:`refresh_from` with the four source tables read from ``source_dir``."""
-    return refresh_from(spark, read_sources(spark, source_dir), root, serving)
+    return refresh_from(spark, read_sources(spark, source_dir), root, serving, promotion_mode)

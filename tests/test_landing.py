@@ -208,3 +208,13 @@ def read_serving_table(spark, path):
     from promolake.sources.serving import read_serving
 
     return read_serving(spark, path)
+
+
+def test_append_mode_counts_each_landed_promotion_version(spark, base, scratch):
+    root, serving = f"{scratch}/landing", f"{scratch}/serving"
+    loading.refresh_from(spark, base, root, serving, promotion_mode="append")
+    edited = promos(spark, [(0, "0", T0), (2, "250", T0 + dt.timedelta(seconds=1)), (1089, "500", T0)])
+    out = loading.refresh_from(spark, dict(base, promotion=edited), root, serving, promotion_mode="append")
+    rows = {(r["region_id"], r["promotion_id"]): r for r in out.collect()}
+    assert rows[(2, 2)]["weekday_sales"] == 150.0 and rows[(2, 2)]["cost"] == 250.0
+    assert rows[(1, 1089)]["weekday_sales"] == 60.0
