@@ -67,11 +67,14 @@ def promoted_star(
     return fact.join(stores, "store_id").join(days, "time_id").join(promos, "promotion_id")
 
 
-def enriched_rows(star: DataFrame, keep=()) -> DataFrame:
+def enriched_rows(star: DataFrame, keep=(), money_type: str = "double") -> DataFrame:
     """The eight-column enriched fact (plus ``keep``) from a :func:`promoted_star` frame.
 
-    ``last_update`` becomes whole epoch seconds; money becomes double.
+    ``last_update`` becomes whole epoch seconds; money becomes double, or
+    ``money_type="float"`` for the 32-bit amounts of the original pipeline
+    (sums and ties over floats are then approximate).
     """
+    money = money_to_double if money_type == "double" else (lambda c: F.col(c).cast(money_type))
     return star.select(
         F.col("promotion_id").cast("int").alias("promotion_id"),
         F.col("region_id").cast("int").alias("region_id"),
@@ -79,8 +82,8 @@ def enriched_rows(star: DataFrame, keep=()) -> DataFrame:
         F.col("the_month"),
         F.col("the_day"),
         epoch_seconds("last_update").alias("last_update"),
-        money_to_double("cost").alias("cost"),
-        money_to_double("store_sales").alias("store_sales"),
+        money("cost").alias("cost"),
+        money("store_sales").alias("store_sales"),
         *keep,
     )
 

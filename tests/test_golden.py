@@ -107,3 +107,11 @@ def test_rollup_levels(tables):
     assert len(grand) == 1 and grand[0]["weekday_sales"] == 231.0 and grand[0]["weekend_sales"] == 75.0
     null_region = [r for r in rows if r["region_id"] is None and r["level"] == 2]
     assert len(null_region) == 1 and null_region[0]["weekday_sales"] == 6.0
+
+
+def test_float_money_on_request(tables):
+    from promolake.operators.enrich import enriched_rows
+
+    out = enriched_rows(promoted_star(*tables), money_type="float")
+    assert dict(out.dtypes)["store_sales"] == "float" and dict(out.dtypes)["cost"] == "float"
+    assert out.count() == 13
