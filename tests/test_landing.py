@@ -218,3 +218,41 @@ def test_append_mode_counts_each_landed_promotion_version(spark, base, scratch):
     rows = {(r["region_id"], r["promotion_id"]): r for r in out.collect()}
     assert rows[(2, 2)]["weekday_sales"] == 150.0 and rows[(2, 2)]["cost"] == 250.0
     assert rows[(1, 1089)]["weekday_sales"] == 60.0
+
+
+def test_probe_promotion_moves_only_the_promotion_mark(spark, base, scratch):
+    from promolake.operators.maintenance import assign_surrogate_keys
+
+    root, serving = f"{scratch}/landing", f"{scratch}/serving"
+    before = totals(loading.refresh_from(spark, base, root, serving))
+    # a made-up probe promotion without an id, stamped one second later
+    probe = promos(spark, [(None, "100", T0 + dt.timedelta(seconds=1))]).drop("promotion_id")
+    with_probe = assign_surrogate_keys(base["promotion"], probe)
+    assert with_probe.where("promotion_id = 1090").count() == 1
+    landed = {r["table_name"]: r["batch_id"] for r in loading.land_changes(spark, dict(base, promotion=with_probe), root).collect()}
+    assert landed == {"promotion": 1}
+    assert totals(loading.refresh_from(spark, dict(base, promotion=with_probe), root, serving)) == before
+
+
+def test_deleted_source_row_stays_until_next_initial_load(spark, base, scratch):
+    root, serving = f"{scratch}/landing", f"{scratch}/serving"
+    before = totals(loading.refresh_from(spark, base, root, serving))
+    fewer = dict(base, sales_fact_all=base["sales_fact_all"].where("product_id <> 1"))
+    assert totals(loading.refresh_from(spark, fewer, root, serving)) == before
+    loading.land_snapshots(spark, fewer, root)
+    assert totals(loading.refresh_from(spark, fewer, root, serving))[(1, 1089)] == (0.0, 40.0)
+
+
+def test_unreachable_source_raises_and_leaves_landing_untouched(spark, base, scratch):
+    root, serving = f"{scratch}/landing", f"{scratch}/serving"
+    loading.refresh_from(spark, base, root, serving)
+    zone = LandingZone(spark, root)
+    gen = zone.current_generation()
+    before = zone.landed_batches(gen, loading.SOURCE_TABLES)
+    # stands in for a database that cannot be reached: reading it fails
+    broken = base["sales_fact_all"].where(F.raise_error("source unreachable (made up for the test)").isNull())
+    with pytest.raises(Exception):
+        loading.refresh_from(spark, dict(base, sales_fact_all=broken), root, serving)
+    fresh_zone = LandingZone(spark, root)
+    assert fresh_zone.current_generation() == gen
+    assert fresh_zone.landed_batches(gen, loading.SOURCE_TABLES) == before
