@@ -27,7 +27,7 @@ def _as_text(df: DataFrame, columns) -> DataFrame:
     return df.select(*out)
 
 
-def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS, files: int | None = None) -> str:
+def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS, files: int | None = None, sep: str = ",") -> str:
     """Write a new CSV export below ``path``, one line per row, no header; return its folder.
 
     Fields follow ``columns``; NULL is an empty field and numbers are plain
@@ -37,13 +37,13 @@ def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS, files: int |
     folder; ``files`` merges the output into at most that many files (one, for
     a loader that takes a single file), without a shuffle.
     """
-    export = VersionedDataset(df.sparkSession, path, fmt="csv", options=CSV_OPTIONS)
+    export = VersionedDataset(df.sparkSession, path, fmt="csv", options={**CSV_OPTIONS, "sep": sep})
     text = _as_text(df, columns)
     version = export.write(text.coalesce(files) if files else text)
     return f"{export.root}/v={version}"
 
 
-def read_csv_strict(spark: SparkSession, path: str, ddl: str = SALES_AGG_DDL) -> DataFrame:
+def read_csv_strict(spark: SparkSession, path: str, ddl: str = SALES_AGG_DDL, sep: str = ",") -> DataFrame:
     """Headerless CSV bound to ``ddl`` by position; a malformed line fails the read.
 
     Lines with the wrong number of fields or unparsable values raise when the
@@ -55,11 +55,12 @@ def read_csv_strict(spark: SparkSession, path: str, ddl: str = SALES_AGG_DDL) ->
         .option("header", "false")
         .option("mode", "FAILFAST")
         .option("nullValue", "")
+        .option("sep", sep)
         .csv(path)
     )
 
 
-def load_csv(spark: SparkSession, path: str, table: str, ddl: str = SALES_AGG_DDL) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, table: str, ddl: str = SALES_AGG_DDL, sep: str = ",") -> DataFrame:
     """Parse the whole CSV folder at ``path`` into the Parquet table at ``table``.
 
     Writing every column forces every field of every line through the parser.
@@ -68,5 +69,5 @@ def load_csv(spark: SparkSession, path: str, table: str, ddl: str = SALES_AGG_DD
     it was.  Returns the table.
     """
     target = VersionedDataset(spark, table)
-    target.write(read_csv_strict(spark, path, ddl))
+    target.write(read_csv_strict(spark, path, ddl, sep))
     return target.read(ddl)

@@ -62,3 +62,10 @@ def test_single_file_export(spark, sf001, scratch):
     folder = export_csv(pub, f"{scratch}/csv", files=1)
     assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 1
     assert load_csv(spark, folder, f"{scratch}/t").count() == pub.count()
+
+
+def test_other_delimiter_round_trip(spark, sf001, scratch):
+    pub = published_split(split(spark, sf001))
+    folder = export_csv(pub, f"{scratch}/csv", sep="|")
+    back = load_csv(spark, folder, f"{scratch}/t", sep="|")
+    assert back.exceptAll(pub).count() == 0 and pub.exceptAll(back).count() == 0
