@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.operators import reports
+from promolake.operators import split as split_ops
 from promolake.operators.enrich import enrich_sales as enrich_operator
 from promolake.operators.enrich import promoted_star, read_enriched, write_enriched
-from promolake.operators import split as split_ops
 from promolake.operators.split import finish_split, monthly_split, published_split, split_partials
 from promolake.plans.sql import MONTHLY_SPLIT_CTE, PROMOTED_STAR_CTE, PROMOTION_TOTALS_CTE, PUBLISHED_SPLIT_SELECT
 from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL
@@ -116,9 +116,8 @@ def read_stored_split(spark: SparkSession, stored: str) -> DataFrame:
 
 # --- incremental folding ----------------------------------------------------
 
+# Hash buckets of the split key in the stored state, and the state's sum type.
 STATE_BUCKETS = 16
-
-
 STATE_SUM_TYPE = "decimal(38,4)"
 
 
