@@ -88,12 +88,12 @@ class VersionedDataset:
         version name.
         """
         version = version or run_id()
-        writer_df = df.withColumn("v", F.lit(version))
         col = self.partition_column
         if col is None:
-            self._writer(writer_df.drop("v")).save(f"{self.root}/v={version}")
+            self._writer(df).save(f"{self.root}/v={version}")
             mapping = {WHOLE: version}
         else:
+            writer_df = df.withColumn("v", F.lit(version))
             seen = Observation(f"partitions-{version}")
             if cluster:
                 writer_df = writer_df.repartition(col)
