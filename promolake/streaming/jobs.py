@@ -255,3 +255,45 @@ def stream_promotion_latest(versions_stream: DataFrame, checkpoint: str, output:
         publish_version(batch.select("promotion_id", *[F.col(f"v.{c}").alias(c) for c in payload]), output, batch_id)
 
     return run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
+
+
+# --- split from the landing zone ----------------------------------------------
+
+def stream_landed_split(spark: SparkSession, root: str, checkpoint: str, output: str, once: bool = True):
+    """Keep the published monthly split current from sales batches as they are committed.
+
+    The stream reads the commit records of the landed sales, never the data
+    folders, so a batch is processed only once it is committed and an
+    uncommitted attempt is never seen.  Each micro-batch reads the newly
+    committed batches, stores their partial sums per ``batch_id`` (a replay
+    replaces them) and republishes the split with the newest landed version of
+    each promotion.  Store and calendar come from the generation's landed
+    snapshots.
+    """
+    from promolake.operators.enrich import located_sales
+    from promolake.operators.split import attach_cost
+    from promolake.operators.versions import latest_version
+    from promolake.sources.landing import COMMIT_DDL, LandingZone
+
+    zone = LandingZone(spark, root)
+    generation = zone.require_generation()
+    commits = spark.readStream.schema(COMMIT_DDL + ", batch_id INT").json(
+        f"{zone.table_dir(generation, 'sales_fact_all')}/_commits"
+    )
+    partials = VersionedDataset(spark, f"{output}_partials", "batch_id")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ids = sorted({int(r["batch_id"]) for r in batch.select("batch_id").distinct().collect()})
+        current = LandingZone(spark, root)
+        store = current.read(generation, "store").drop("batch_id")
+        days = current.read(generation, "time_by_day").drop("batch_id")
+        sums_of = lambda sales: split_sums(located_sales(sales, store, days, keep=("batch_id",)), extra_keys=("batch_id",))
+        schema = sums_of(current.read(generation, "sales_fact_all").limit(0)).schema
+        if ids:
+            partials.write(sums_of(current.read(generation, "sales_fact_all", ids)), replace=ids,
+                           version=batch_version(batch_id))
+        promotion = latest_version(current.read(generation, "promotion")).drop("batch_id")
+        split = finish_split(attach_cost(partials.read(schema).drop("batch_id"), promotion))
+        publish_version(published_split(split), output, batch_id)
+
+    return run_until_caught_up(commits.writeStream.foreachBatch(process), checkpoint, once)

@@ -125,3 +125,31 @@ def test_top_promotion_stream_matches_batch(spark, parts, scratch):
     arrive(spark, folders, inbox, 6)
     jobs.stream_top_promotion(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck, out)
     assert bag(jobs.read_output(spark, out)) == bag(reporting.top_promotion(spark, src))
+
+
+def test_landed_split_stream_reads_only_committed_batches(spark, data_root, scratch):
+    import datetime as dt
+
+    from promolake.operators.maintenance import timestamp_literal
+    from promolake.plans import loading
+    from promolake.sources.landing import AVRO_FORMAT, LandingZone
+
+    src = f"{data_root}/sf0.01"
+    full = loading.read_sources(spark, src)
+    cutoff = timestamp_literal(dt.datetime(2019, 6, 30, tzinfo=dt.timezone.utc))
+    early = {
+        name: (df.where(F.col("last_update").isNull() | (F.col("last_update") <= cutoff)) if "last_update" in df.columns else df)
+        for name, df in full.items()
+    }
+    landing, ck, out = f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/split"
+    loading.land_snapshots(spark, early, landing)
+    zone = LandingZone(spark, landing)
+    gen = zone.current_generation()
+    # an attempt that crashed before its commit: its rows must never be counted
+    full["sales_fact_all"].write.format(AVRO_FORMAT).save(
+        f"{zone.table_dir(gen, 'sales_fact_all')}/batch_id=7/attempt=crashed"
+    )
+    jobs.stream_landed_split(spark, landing, ck, out)
+    loading.land_changes(spark, full, landing)
+    jobs.stream_landed_split(spark, landing, ck, out)
+    assert bag(jobs.read_output(spark, out)) == bag(reporting.monthly_sales_split(spark, src))
