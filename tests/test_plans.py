@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="simple")
+    return out.getvalue()
 
 
 def test_star_join_broadcasts_dimensions_and_pushes_promotion_filter(spark, sf001):
@@ -66,7 +73,7 @@ def test_latest_version_aggregates_partially_before_its_shuffle(spark, sf001):
 
 def _executed(df) -> str:
     df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan(df)
 
 
 def test_validation_and_orphans_broadcast_their_lookups(spark, sf001):
