@@ -117,6 +117,28 @@ class VersionedDataset:
             w = w.option(k, v)
         return w
 
+    # retention -----------------------------------------------------------
+    def unreferenced_folders(self) -> list[str]:
+        """Data folders the current snapshot does not read (earlier or failed versions).
+
+        The library never removes them; an operator's retention job can,
+        once no reader still uses an older snapshot.
+        """
+        from urllib.parse import urlparse
+
+        def path_of(uri: str) -> str:
+            return urlparse(uri).path.rstrip("/")
+
+        try:
+            files = self.spark.read.format(self.fmt).options(**self.options).option(
+                "recursiveFileLookup", "true"
+            ).load(self.root).inputFiles()
+        except AnalysisException:
+            return []
+        live = {path_of(p) for p in self.paths()}
+        folders = {path_of(f.rsplit("/", 1)[0]) for f in files if "/_snapshots/" not in f}
+        return sorted(folders - live)
+
     # reading -------------------------------------------------------------
     def paths(self) -> list[str]:
         mapping = self.snapshot() or {}

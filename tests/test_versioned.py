@@ -50,3 +50,13 @@ def test_failed_write_is_invisible(spark, scratch):
     with pytest.raises(Exception):
         ds.write(bad)
     assert rows(ds.read()) == [(1, 1, "a")]
+
+
+def test_unreferenced_folders_are_listed_not_removed(spark, scratch):
+    ds = VersionedDataset(spark, f"{scratch}/t", "part")
+    ds.write(spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], DDL))
+    ds.write(spark.createDataFrame([(3, 2, "c")], DDL), replace="partitions")
+    stale = ds.unreferenced_folders()
+    assert len(stale) == 1 and "/part=2/" in stale[0] + "/"
+    assert all(os.path.isdir(d) for d in stale)
+    assert rows(ds.read(DDL)) == [(1, 1, "a"), (3, 2, "c")]
