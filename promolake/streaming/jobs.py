@@ -53,11 +53,19 @@ def read_output(spark: SparkSession, output: str, partition_column: str | None =
     return VersionedDataset(spark, output, partition_column).read()
 
 
-def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True):
-    """Start the query with its checkpoint and, when ``once``, process everything available and stop."""
+def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True, interval: str | None = None):
+    """Start the query with its checkpoint.
+
+    With ``once`` it processes everything available, stops and returns the
+    finished query; otherwise it keeps running, on a processing-time trigger
+    of ``interval`` (for example ``"1 minute"``) when given, and the running
+    query is returned for the caller to stop.
+    """
     writer = stream_writer.option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     query = writer.start()
     if once:
         query.awaitTermination()
@@ -82,6 +90,7 @@ def stream_monthly_sales_split(
     checkpoint: str,
     output: str,
     once: bool = True,
+    interval: str | None = None,
 ):
     """Keep the published monthly split at ``output`` current as sales arrive.
 
@@ -111,7 +120,7 @@ def stream_monthly_sales_split(
         table.write(kept.unionByName(fresh), replace="partitions", version=batch_version(batch_id), cluster=True)
         fresh.unpersist()
 
-    return run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, once)
+    return run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, once, interval)
 
 
 # --- top promotion -----------------------------------------------------------
@@ -124,6 +133,7 @@ def stream_top_promotion(
     checkpoint: str,
     output: str,
     once: bool = True,
+    interval: str | None = None,
 ):
     """Keep each region's best-selling promotion(s) at ``output`` current.
 
@@ -157,7 +167,7 @@ def stream_top_promotion(
             F.col("cost").cast("double"), F.col("total_sales").cast("double"),
         ), output, batch_id)
 
-    return run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
+    return run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once, interval)
 
 
 # --- enrichment --------------------------------------------------------------
@@ -170,6 +180,7 @@ def stream_enrich_sales(
     checkpoint: str,
     output: str,
     once: bool = True,
+    interval: str | None = None,
 ):
     """Append enriched rows to the Parquet dataset at ``output``, exactly once.
 
@@ -178,7 +189,7 @@ def stream_enrich_sales(
     """
     enriched = enrich_sales(sales_stream, store, time_by_day, promotion)
     writer = enriched.writeStream.format("parquet").outputMode("append").partitionBy("the_year").option("path", output)
-    return run_until_caught_up(writer, checkpoint, once)
+    return run_until_caught_up(writer, checkpoint, once, interval)
 
 
 # --- validation --------------------------------------------------------------
@@ -192,6 +203,7 @@ def stream_validate_sales(
     clean_output: str,
     quarantine_output: str,
     once: bool = True,
+    interval: str | None = None,
 ):
     """Route each arriving sale row to the clean or the quarantine sink, with reasons.
 
@@ -210,12 +222,14 @@ def stream_validate_sales(
         sink(quarantine_output).write(tagged.where(~clean), replace=[batch_id], version=version)
         batch.unpersist()
 
-    return run_until_caught_up(validated.writeStream.foreachBatch(route), checkpoint, once)
+    return run_until_caught_up(validated.writeStream.foreachBatch(route), checkpoint, once, interval)
 
 
 # --- hourly change counts ----------------------------------------------------
 
-def stream_hourly_change_counts(sales_stream: DataFrame, checkpoint: str, output: str, once: bool = True):
+def stream_hourly_change_counts(
+    sales_stream: DataFrame, checkpoint: str, output: str, once: bool = True, interval: str | None = None
+):
     """Changed sale rows and their sales per whole UTC hour of change time.
 
     Tumbling one-hour windows on ``last_update``; no watermark, so a row
@@ -235,12 +249,14 @@ def stream_hourly_change_counts(sales_stream: DataFrame, checkpoint: str, output
             F.col("total_sales").cast("decimal(22,4)").alias("total_sales"),
         ), output, batch_id)
 
-    return run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
+    return run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once, interval)
 
 
 # --- current promotions ------------------------------------------------------
 
-def stream_promotion_latest(versions_stream: DataFrame, checkpoint: str, output: str, once: bool = True):
+def stream_promotion_latest(
+    versions_stream: DataFrame, checkpoint: str, output: str, once: bool = True, interval: str | None = None
+):
     """Maintain the current promotion table at ``output`` from landed versions in any order.
 
     State keeps the newest version per promotion by the landing order (stamp,
@@ -254,12 +270,14 @@ def stream_promotion_latest(versions_stream: DataFrame, checkpoint: str, output:
     def publish(batch: DataFrame, batch_id: int) -> None:
         publish_version(batch.select("promotion_id", *[F.col(f"v.{c}").alias(c) for c in payload]), output, batch_id)
 
-    return run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
+    return run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once, interval)
 
 
 # --- split from the landing zone ----------------------------------------------
 
-def stream_landed_split(spark: SparkSession, root: str, checkpoint: str, output: str, once: bool = True):
+def stream_landed_split(
+    spark: SparkSession, root: str, checkpoint: str, output: str, once: bool = True, interval: str | None = None
+):
     """Keep the published monthly split current from sales batches as they are committed.
 
     The stream reads the commit records of the landed sales, never the data
@@ -296,4 +314,4 @@ def stream_landed_split(spark: SparkSession, root: str, checkpoint: str, output:
         split = finish_split(attach_cost(partials.read(schema).drop("batch_id"), promotion))
         publish_version(published_split(split), output, batch_id)
 
-    return run_until_caught_up(commits.writeStream.foreachBatch(process), checkpoint, once)
+    return run_until_caught_up(commits.writeStream.foreachBatch(process), checkpoint, once, interval)

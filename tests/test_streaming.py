@@ -153,3 +153,22 @@ def test_landed_split_stream_reads_only_committed_batches(spark, data_root, scra
     loading.land_changes(spark, full, landing)
     jobs.stream_landed_split(spark, landing, ck, out)
     assert bag(jobs.read_output(spark, out)) == bag(reporting.monthly_sales_split(spark, src))
+
+
+def test_continuous_run_on_a_trigger_interval(spark, parts, scratch):
+    src, schema, folders = parts
+    inbox, ck, out = f"{scratch}/inbox", f"{scratch}/ck", f"{scratch}/out"
+    arrive(spark, folders, inbox, 2)
+    query = jobs.stream_hourly_change_counts(
+        jobs.file_stream(spark, inbox, schema, 1), ck, out, once=False, interval="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        first = jobs.read_output(spark, out).agg(F.sum("change_rows")).first()[0]
+        arrive(spark, folders, inbox, 6)
+        query.processAllAvailable()
+        total = jobs.read_output(spark, out).agg(F.sum("change_rows")).first()[0]
+    finally:
+        query.stop()
+    sales = read_table(spark, src, "sales_fact_all")
+    assert 0 < first < total == sales.where(F.col("last_update").isNotNull()).count()
