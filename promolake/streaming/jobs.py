@@ -7,9 +7,11 @@ watermark drops late rows: old sale days arrive with new change stamps, so
 every month stays open.  Aggregate state is bounded by the dimensions (one row
 per region, promotion and month, or per hour of change time).
 
-Published results are written by ``foreachBatch`` into versioned datasets: a
-complete aggregate becomes the output's new version, and per-batch outputs
-replace the partition of their batch id, so replaying a batch after a crash
+Published results are written by ``foreachBatch`` into versioned datasets.
+The monthly split runs in update mode and rewrites only the hash buckets of
+the keys a micro-batch changed; the other aggregates are small and publish
+their complete result as the output's new version; per-batch outputs replace
+the partition of their batch id.  Replaying a batch after a crash therefore
 replaces what the first attempt wrote instead of adding to it.
 """
 
