@@ -17,8 +17,8 @@ from promolake.streaming import jobs
 
 # Changed sale rows and their sales per whole UTC hour of change time.
 HOURLY_CHANGE_COUNTS_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, last_update) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, last_update) + INTERVAL 1 HOUR AS window_end,
+SELECT to_timestamp(floor(epoch(last_update) / 3600) * 3600) AS window_start,
+       to_timestamp(floor(epoch(last_update) / 3600) * 3600 + 3600) AS window_end,
        count(*) AS change_rows, CAST(sum(store_sales) AS DECIMAL(22,4)) AS total_sales
 FROM sales_fact_all WHERE last_update IS NOT NULL
 GROUP BY 1, 2"""
