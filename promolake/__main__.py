@@ -35,6 +35,7 @@ def jobs() -> dict:
             if (
                 callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
                 and code is not None and code.co_varnames[:2] == ("spark", "source_dir")
+                and getattr(fn, "__annotations__", {}).get("return") == "DataFrame"
             ):
                 found[name] = fn
     return found
