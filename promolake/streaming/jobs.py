@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promolake.functions.columns import add_or_null, is_known_day, is_weekday, is_weekend
+from promolake.functions.columns import add_or_null, is_known_day, is_weekday, is_weekend, null_safe_join_condition
 from promolake.operators import reports
 from promolake.operators.enrich import enrich_sales, located_sales
 from promolake.operators.quality import validate_sales
@@ -114,11 +114,7 @@ def stream_monthly_sales_split(
         table = VersionedDataset(spark, output, "bucket")
         touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
         old = table.read(fresh.schema).where(F.col("bucket").isin(touched))
-        same_key = None
-        for k in SPLIT_KEY:
-            term = old[k].eqNullSafe(fresh[k])
-            same_key = term if same_key is None else same_key & term
-        kept = old.join(fresh, same_key, "left_anti")
+        kept = old.join(fresh, null_safe_join_condition(old, fresh, SPLIT_KEY), "left_anti")
         table.write(kept.unionByName(fresh), replace="partitions", version=batch_version(batch_id), cluster=True)
         fresh.unpersist()
 
