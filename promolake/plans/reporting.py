@@ -326,6 +326,11 @@ def top_promotion_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_promotion_month(split(spark, source_dir))
 
 
+def join_group_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report 2 as coded, written as the SQL self-join to each region's maximum."""
+    return reports.join_group_max(split(spark, source_dir))
+
+
 def top_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 2 as described: each region's best-selling promotion(s) over all months."""
     return reports.top_promotion(split(spark, source_dir))
