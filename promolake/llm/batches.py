@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,11 @@ def other_columns(df: DataFrame, text: str = "text") -> Column:
     return F.struct(*(F.col(f"`{c}`") for c in df.columns if c != text))
 
 
+def text_blocks(*columns: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts take up ``limit`` bytes at most, or one row with more."""
+    return blocks(sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(int) for c in columns), limit)
+
+
 def blocks(sizes: Iterable[int], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive items whose sizes add up to ``limit`` at most, or one larger item."""
     start, total, i = 0, 0, 0
@@ -35,6 +41,13 @@ def blocks(sizes: Iterable[int], limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         yield start, i
 
 
+def id_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    """The first column's ids with the second column's texts, few of which are held at a time."""
+    for lo, hi in text_blocks(batch.column(1)):
+        part = batch.slice(lo, hi - lo)
+        yield from zip(part.column(0).to_pylist(), text_bytes(part.column(1)), strict=True)
+
+
 def map_texts(df: DataFrame, text: str, make: Callable, fields: list[T.StructField]) -> DataFrame:
     """Replace column ``text`` by the columns computed from it.
 
@@ -47,10 +60,10 @@ def map_texts(df: DataFrame, text: str, make: Callable, fields: list[T.StructFie
         function = make()
         for batch in batches:
             at = batch.schema.get_field_index(text)
-            texts = text_bytes(batch.column(at))
             kept = [c for i, c in enumerate(batch.columns) if i != at]
-            for lo, hi in blocks(map(len, texts)):
-                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in function(texts[lo:hi])]
+            for lo, hi in text_blocks(batch.column(at)):
+                made = function(text_bytes(batch.column(at).slice(lo, hi - lo)))
+                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in made]
                 yield pa.RecordBatch.from_arrays([c.slice(lo, hi - lo) for c in kept] + made, names=schema.names)
 
     return df.mapInArrow(run, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promolake.llm.batches import blocks, text_bytes
+from promolake.llm.batches import text_blocks, text_bytes
 from promolake.llm.words import U64, hash_shingles, hash_words, lower_bytes, mix, numbers
 
 BINS = 512
@@ -76,14 +76,13 @@ def fingerprint_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = [text_bytes(batch.column(name)) for name in columns]
-            sizes = [sum(map(len, row)) for row in zip(*texts, strict=True)]
-            for lo, hi in blocks(sizes):
-                distinct = list(dict.fromkeys(t for column in texts for t in column[lo:hi]))
+            for lo, hi in text_blocks(*(batch.column(name) for name in columns)):
+                texts = [text_bytes(batch.column(name).slice(lo, hi - lo)) for name in columns]
+                distinct = list(dict.fromkeys(t for column in texts for t in column))
                 made = dict(zip(distinct, map(packed, fingerprint_texts(distinct)), strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(f.name).slice(lo, hi - lo) for f in kept]
-                    + [pa.array([made[t] for t in column[lo:hi]]) for column in texts], names=schema.names)
+                    + [pa.array([made[t] for t in column]) for column in texts], names=schema.names)
 
     return df.mapInArrow(run, schema)
 

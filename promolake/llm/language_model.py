@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from promolake.llm.batches import blocks, map_texts, sorted_groups, text_bytes
+from promolake.llm.batches import map_texts, sorted_groups, text_blocks, text_bytes
 from promolake.llm.words import NOT_SPACE, U64, hash_words, mix
 from promolake.session import job_dir
 
@@ -28,7 +28,6 @@ from promolake.session import job_dir
 WORD_BITS, SHARD_BITS = 48, 20
 END = U64((1 << WORD_BITS) - 1)
 COUNT_BYTES = 24 << 20
-LOOKUP_BYTES = 8 << 20
 
 
 def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +101,9 @@ def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
     def run(batches):
         waiting, size = [], 0
         for batch in batches:
-            texts = text_bytes(batch.column(0))
-            for lo, hi in blocks(map(len, texts)):
-                waiting += texts[lo:hi]
-                size += sum(map(len, texts[lo:hi]))
+            for lo, hi in text_blocks(batch.column(0)):
+                waiting += text_bytes(batch.column(0).slice(lo, hi - lo))
+                size += sum(map(len, waiting[lo - hi :]))
                 if size >= COUNT_BYTES:
                     yield from as_batch(packed(waiting), PAIRS)
                     waiting, size = [], 0

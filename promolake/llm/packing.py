@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolake.llm.batches import text_bytes
+from promolake.llm.batches import id_texts
 from promolake.session import job_dir
 
 #: Words of Latin letters, whose tokens the model gives without the tokenizer's normalizer.
@@ -93,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
+            for doc_id, text in id_texts(batch):
                 ids = table.encode(text.decode()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promolake.llm.batches import blocks, map_texts, text_bytes
+from promolake.llm.batches import map_texts, text_blocks, text_bytes
 from promolake.llm.words import BYTE_CODES, NOT_SPACE, SHINGLE_STEPS, U64, hash_words, mix
 
 BUCKETS = 1 << 17
@@ -106,12 +106,11 @@ def score_texts(df: DataFrame, model: np.ndarray, text: str = "text", score: str
 
     def run(batches):
         for batch in batches:
-            texts = text_bytes(batch.column(batch.schema.get_field_index(text)))
-            for lo, hi in blocks(map(len, texts)):
-                grams, owner = ngrams(texts[lo:hi])
+            for lo, hi in text_blocks(batch.column(text)):
+                own = batch.slice(lo, hi - lo)
+                grams, owner = ngrams(text_bytes(own.column(text)))
                 total = np.bincount(owner, model[grams], hi - lo)
                 odds = total / np.maximum(1, np.bincount(owner, minlength=hi - lo)) + model[-1]
-                own = batch.slice(lo, hi - lo)
                 yield pa.RecordBatch.from_arrays([*own.columns, pa.array(1 / (1 + np.exp(-odds)))], names=schema.names)
 
     return df.mapInArrow(run, schema)

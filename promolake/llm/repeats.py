@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promolake.llm.batches import other_columns, sorted_groups, text_bytes
+from promolake.llm.batches import id_texts, other_columns, sorted_groups, text_blocks, text_bytes
 from promolake.llm.suffix_array import suffix_array
 from promolake.llm.words import BYTE_CODES, STEP, U64, mix, powers
 from promolake.session import job_dir
@@ -101,7 +101,7 @@ def find_stretches(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
+            for doc_id, text in id_texts(batch):
                 if len(text) < LENGTH:
                     continue
                 anchor, stretch, start, count, lead = (np.concatenate(c) for c in zip(*stretches(text), strict=True))
@@ -253,10 +253,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = repeated_ranges(docs.select("doc_id", "text").where("doc_id is not null")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("ranges"))
 
     def run(batches):
-        for batch in batches:
-            rows = []
-            texts = text_bytes(batch.column(1))
-            for text, ranges_ in zip(texts, batch.column(2), strict=True):
+        for batch, rows in ((b.slice(lo, hi - lo), []) for b in batches for lo, hi in text_blocks(b.column(1))):
+            for text, ranges_ in zip(text_bytes(batch.column(1)), batch.column(2), strict=True):
                 kept, removed, spans = text, 0, 0
                 if ranges_.is_valid:
                     start, strings = (ranges_.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
