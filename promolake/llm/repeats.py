@@ -166,8 +166,8 @@ def search(stretches_: list[tuple]) -> Iterator[tuple[int, int, int]]:
     starts, own = starts[hit], own[hit]
     o = np.argsort(starts)
     starts, own = starts[o], own[o]
-    new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(own, prepend=-1) != 0))
-    for lo, hi in zip(new, np.append(new[1:], len(starts)), strict=True):
+    edges = np.flatnonzero((np.diff(starts, prepend=-2, append=-2) != 1) | (np.diff(own, prepend=-1, append=-1) != 0))
+    for lo, hi in zip(edges, edges[1:], strict=False):
         s = stretches_[own[lo]]
         yield s[0], int(s[1] + starts[lo] - base[own[lo]]), int(hi - lo)
 
