@@ -71,12 +71,12 @@ def train(examples: list[tuple], size: int = 8, epochs: int = 5, rate: float = 0
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    rows = [(int(y), np.asarray(b, np.int64), np.asarray(s, np.float32)) for y, b, s in examples]
-    for step in range(epochs * len(rows)):
-        if step % len(rows) == 0:
-            order = rng.permutation(len(rows))
-        label, buckets, shares = rows[order[step % len(rows)]]
-        now = np.float32(rate * (1 - step / (epochs * len(rows))))
+    steps = epochs * len(examples)
+    for step in range(steps):
+        if step % len(examples) == 0:
+            order = rng.permutation(len(examples))
+        label, buckets, shares = examples[order[step % len(examples)]]
+        now = np.float32(rate * (1 - step / steps))
         text = shares @ vectors[buckets]
         odds = np.exp((z := text @ output + bias) - z.max())
         error = odds / odds.sum()
@@ -87,7 +87,7 @@ def train(examples: list[tuple], size: int = 8, epochs: int = 5, rate: float = 0
     return np.append(vectors @ (output[:, 1] - output[:, 0]), bias[1] - bias[0]).astype(np.float32)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 4000) -> np.ndarray:
+def fit_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 3000) -> np.ndarray:
     """Train on documents with a label (``doc_id``, ``label`` 0 or 1).
 
     At most ``most_examples`` labelled documents are used, chosen by a hash of their id.
@@ -95,8 +95,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 4000) -
     """
     chosen = labels.where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # most_examples rows
-    rows = text_features(examples).toArrow()
-    return train(sorted(zip(*(c.to_pylist() for c in rows.columns), strict=True))) if len(rows) else np.zeros(BUCKETS + 1, np.float32)
+    label, buckets, shares = (c.combine_chunks() for c in text_features(examples).toArrow().columns)
+    edges = buckets.offsets.to_numpy()[1:-1]
+    rows = zip(label.to_numpy(), *(np.split(c.values.to_numpy(), edges) for c in (buckets, shares)), strict=True)
+    # in an order of their own, however Spark returned them
+    return train(sorted(rows, key=lambda r: (r[0], r[1].tobytes()))) if len(label) else np.zeros(BUCKETS + 1, np.float32)
 
 
 def score_texts(df: DataFrame, model: np.ndarray, text: str = "text", score: str = "score") -> DataFrame:
