@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
@@ -52,7 +52,7 @@ def map_texts(df: DataFrame, text: str, make: Callable, fields: list[T.StructFie
     """Replace column ``text`` by the columns computed from it.
 
     ``make()`` runs once in each task and returns a function from a list of texts
-    (UTF-8 bytes, a few MB at a time) to one list or array for each of ``fields``.
+    (UTF-8 bytes, about a MB at a time) to one list or array for each of ``fields``.
     """
     schema = T.StructType([f for f in df.schema.fields if f.name != text] + fields)
 

@@ -3,7 +3,7 @@
 Spark counts the pairs of neighbouring tokens, each pair once for a task's share of the
 text before anything is shuffled.  Shards of the counts are written as sorted arrays of
 hashes to a shared folder, where the scoring tasks map them into memory and look up all
-tokens of a few MB of text at a time.
+tokens of a MB of text at a time.
 
 Tokens are the words between ASCII white space, A to Z in lower case, and one end after
 each text.  The end also stands before the first word.
