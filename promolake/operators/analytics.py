@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import is_known_day
-from promolake.operators.dimensions import join_dimension, sized_broadcast
 from promolake.schemas import DAY_NAMES, NO_PROMOTION, SALES_COLUMNS
 from promolake.session import shared_root
 
@@ -130,19 +129,20 @@ def stratified_sales_sample(sales: DataFrame, store: DataFrame, fraction: float
     """A reproducible Bernoulli sample of sale rows, the same fraction in every region.
 
     Each row with a known store and region is kept independently with
-    probability ``fraction``; the random draw is seeded per partition, so the
-    same input files and seed give the same rows, also after a task retry.
+    probability ``fraction``.  The draw is a hash of the seed and of the row's place
+    in its file, so neither splits, joins nor retries change it; ``sales`` must be
+    read from files.
     """
     stores = store.where(F.col("region_id").isNotNull()).select("store_id", "region_id")
-    eligible = join_dimension(sales.select(*SALES_COLUMNS), stores, "store_id")
-    return eligible.where(F.rand(seed) < F.lit(fraction)).select(*SALES_COLUMNS, "region_id")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    drawn = sales.select(*SALES_COLUMNS, draw.alias("draw")).where(F.col("draw") < F.lit(fraction * 1_000_000))
+    return drawn.join(stores, "store_id").select(*SALES_COLUMNS, "region_id")
 
 
 def promotion_share_of_sales(sales: DataFrame, store: DataFrame, time_by_day: DataFrame) -> DataFrame:
     """Share of each region's monthly sales made under a promotion (promotion not looked up)."""
-    rows = join_dimension(sales.select("store_id", "time_id", "promotion_id", "store_sales"),
-                          store.select("store_id", "region_id"), "store_id")
-    rows = join_dimension(rows, time_by_day.select("time_id", "the_year", "month_of_year"), "time_id")
+    rows = sales.select("store_id", "time_id", "promotion_id", "store_sales").join(store.select("store_id", "region_id"), "store_id")
+    rows = rows.join(time_by_day.select("time_id", "the_year", "month_of_year"), "time_id")
     pid = F.col("promotion_id")
     promoted = pid.isNotNull() & (pid != NO_PROMOTION)
     zero = F.lit(0).cast(DEC)
@@ -233,7 +233,7 @@ def media_type_sales(star: DataFrame, promotion: DataFrame) -> DataFrame:
             F.when(F.size(channels(F.col("media_type"))) > 0, channels(F.col("media_type")))
         ).alias("channel")
     )
-    joined = per_promo.join(sized_broadcast(bridge), "promotion_id")
+    joined = per_promo.join(bridge, "promotion_id")
     return joined.groupBy("channel").agg(
         F.count_distinct("promotion_id").alias("promotions"),
         F.sum("rows").cast("bigint").alias("sale_rows"),
@@ -253,7 +253,7 @@ def channel_sales_to_cost(star: DataFrame, promotion: DataFrame) -> DataFrame:
         "promotion_id", "cost",
         F.explode_outer(F.when(F.size(channels(F.col("media_type"))) > 0, channels(F.col("media_type")))).alias("channel"),
     )
-    joined = per_promo.join(sized_broadcast(bridge), "promotion_id")
+    joined = per_promo.join(bridge, "promotion_id")
     per_channel = joined.groupBy("channel").agg(
         F.count(F.lit(1)).alias("promotions"),
         F.sum("sales").alias("total_sales"),

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import epoch_seconds, money_to_double
-from promolake.operators.dimensions import sized_broadcasts
 from promolake.schemas import NO_PROMOTION, SALES_COLUMNS
-from promolake.sources.versioned import VersionedDataset
 
 # Columns each dimension contributes to the star join.
 STORE_COLUMNS = ("store_id", "region_id")
@@ -39,9 +37,8 @@ def located_sales(sales: DataFrame, store: DataFrame, time_by_day: DataFrame, ke
 
     ``keep`` names extra sales columns to carry along (a landing batch id).
     """
-    stores, days = sized_broadcasts([store.select(*STORE_COLUMNS), time_by_day.select(*CALENDAR_COLUMNS)])
     fact = promoted_only(sales.select(*SALES_COLUMNS, *keep))
-    return fact.join(stores, "store_id").join(days, "time_id")
+    return fact.join(store.select(*STORE_COLUMNS), "store_id").join(time_by_day.select(*CALENDAR_COLUMNS), "time_id")
 
 
 def promoted_star(
@@ -58,13 +55,8 @@ def promoted_star(
     ``end_date``.  Catalyst prunes whatever a caller does not select, down to
     the scans.
     """
-    stores, days, promos = sized_broadcasts([
-        store.select(*STORE_COLUMNS),
-        time_by_day.select(*CALENDAR_COLUMNS),
-        promotion.select(*PROMOTION_DETAIL_COLUMNS),
-    ])
-    fact = promoted_only(sales.select(*SALES_COLUMNS, *keep))
-    return fact.join(stores, "store_id").join(days, "time_id").join(promos, "promotion_id")
+    located = located_sales(sales, store, time_by_day, keep)
+    return located.join(promotion.select(*PROMOTION_DETAIL_COLUMNS), "promotion_id")
 
 
 def enriched_rows(star: DataFrame, keep=(), money_type: str = "double") -> DataFrame:
@@ -99,13 +91,14 @@ def enrich_sales(
 
 
 def write_enriched(enriched: DataFrame, path: str) -> None:
-    """Replace the enriched Parquet dataset at ``path`` by a new version, partitioned by sale year.
+    """Replace the enriched Parquet dataset at ``path``, partitioned by sale year.
 
     Partitioning by ``the_year`` lets later reports and backfills prune years.
     """
-    VersionedDataset(enriched.sparkSession, path, "the_year").write(enriched)
+    enriched.write.partitionBy("the_year").option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
 
 
-def read_enriched(spark, path: str, partition_column: str = "the_year") -> DataFrame:
-    """Read the enriched dataset back with its columns in their published order."""
-    return VersionedDataset(spark, path, partition_column).read().select(*ENRICHED_COLUMNS)
+def read_enriched(spark, path: str, schema=None) -> DataFrame:
+    """Read the enriched dataset back with its columns in their published order; an empty one needs the schema."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).select(*ENRICHED_COLUMNS)

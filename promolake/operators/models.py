@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import is_known_day, utc_date
-from promolake.operators.dimensions import join_dimension
 from promolake.schemas import DAY_NAMES, NO_PROMOTION
 from promolake.session import shared_root
 
@@ -84,7 +83,7 @@ def store_segments_kmeans(star: DataFrame, k: int = 4, max_rounds: int = 100) ->
         for r in stats:
             updated[int(r["cluster"])] = [float(r[s]) for s in SHARE_COLUMNS]
         previous, centres = centres, updated
-    return profiles.select(F.col("store_id").cast("bigint"), _nearest(centres).cast("int").alias("cluster"))
+    return profiles.select(F.col("store_id").cast("bigint"), _nearest(previous or centres).cast("int").alias("cluster"))
 
 
 # --- forecast ---------------------------------------------------------------
@@ -140,51 +139,46 @@ def held_out_error(history: DataFrame, forecast: DataFrame) -> DataFrame:
 # --- promotion lift ---------------------------------------------------------
 
 def store_days(sales: DataFrame, store: DataFrame, time_by_day: DataFrame) -> DataFrame:
-    """Sales per store, day and promotion (0 for no promotion), with region and calendar."""
-    rows = sales.where(F.col("promotion_id").isNotNull() & F.col("store_sales").isNotNull())
-    rows = join_dimension(rows.select("store_id", "time_id", "promotion_id", "store_sales"),
-                          store.select("store_id", "region_id"), "store_id")
-    rows = join_dimension(rows, time_by_day.select("time_id", "the_date", "month_of_year"), "time_id")
-    return rows.groupBy("store_id", "region_id", "the_date", "month_of_year", "promotion_id").agg(
-        F.sum("store_sales").cast("double").alias("sales")
-    ).withColumn("weekday", F.weekday(utc_date("the_date")))
+    """Sales per store, day and promotion (0 for none or an unknown one), with region and calendar."""
+    rows = sales.where(F.col("store_sales").isNotNull()).select(
+        "store_id", "time_id", F.coalesce("promotion_id", F.lit(NO_PROMOTION)).alias("promotion_id"), "store_sales")
+    summed = rows.groupBy("store_id", "time_id", "promotion_id").agg(F.sum("store_sales").cast("double").alias("sales"))
+    days = time_by_day.select("time_id", F.weekday(utc_date("the_date")).alias("weekday"), "month_of_year")
+    return summed.join(store.select("store_id", "region_id"), "store_id").join(days, "time_id")
 
 
 def promotion_lift_model(sales: DataFrame, store: DataFrame, time_by_day: DataFrame, promotion: DataFrame) -> DataFrame:
-    """How much each promotion raises sales above the store's expected baseline.
-
-    Baseline: a multiplicative model fitted on sales without a promotion, the
-    store's mean daily sales times a weekday factor and a month factor, both
-    estimated per region as mean ratios of a store-day to its store mean.  A
-    promotion's lift ratio is its sales divided by the baseline of the
-    store-days it ran on; ``lift`` = ratio - 1.  Every step is a grouped
-    aggregate or an equi-join on dimension-bounded tables.
+    """How much more a store sells in all on the days of a promotion than on its other days.
+
+    A day's whole sales are first adjusted for weekday and month by factors of its
+    region, taken from days without any promotion where there are such, else from all
+    days.  The baseline of a promotion's day is the store's mean adjusted day without
+    that promotion, times the day's factors.  ``lift`` is the whole sales over the
+    baseline, less one.  Stores that ran a promotion every day tell nothing about it.
     """
-    days = store_days(sales, store, time_by_day)
-    base = days.where(F.col("promotion_id") == NO_PROMOTION)
-    store_mean = base.groupBy("store_id").agg(F.avg("sales").alias("store_mean"))
-    rel = base.join(store_mean, "store_id").where(F.col("store_mean") > 0).withColumn(
-        "rel", F.col("sales") / F.col("store_mean")
-    )
-    wd_factor = rel.groupBy("region_id", "weekday").agg(F.avg("rel").alias("weekday_factor"))
-    mo_factor = rel.groupBy("region_id", "month_of_year").agg(F.avg("rel").alias("month_factor"))
-    promoted = days.where(F.col("promotion_id") != NO_PROMOTION).join(
-        promotion.select("promotion_id"), "promotion_id"
-    )
-    expected = (
-        promoted.join(store_mean, "store_id")
-        .join(wd_factor, ["region_id", "weekday"], "left_outer")
-        .join(mo_factor, ["region_id", "month_of_year"], "left_outer")
-        .withColumn(
-            "baseline",
-            F.col("store_mean") * F.coalesce("weekday_factor", F.lit(1.0)) * F.coalesce("month_factor", F.lit(1.0)),
-        )
-    )
-    lift = expected.groupBy("promotion_id").agg(
-        F.count(F.lit(1)).alias("store_days"),
-        F.sum("sales").alias("promoted_sales"),
-        F.sum("baseline").alias("baseline_sales"),
-    )
+    shared_root(sales.sparkSession)
+    parts = store_days(sales, store, time_by_day).checkpoint()
+    day = ["store_id", "region_id", "time_id", "weekday", "month_of_year"]
+    totals = parts.groupBy(*day).agg(
+        F.sum("sales").alias("total"), (F.max(F.abs("promotion_id")) == NO_PROMOTION).alias("quiet"))
+    means = totals.groupBy("store_id").agg(F.avg("total").alias("mean"), F.avg(F.when(F.col("quiet"), F.col("total"))).alias("quiet_mean"))
+    relative = totals.join(means, "store_id").where("mean > 0")
+
+    def factor(unit: str) -> DataFrame:
+        quiet = F.avg(F.when(F.col("quiet") & (F.col("quiet_mean") > 0), F.col("total") / F.col("quiet_mean")))
+        return relative.groupBy("region_id", unit).agg(F.coalesce(quiet, F.avg(F.col("total") / F.col("mean"))).alias(f"{unit}_factor"))
+
+    adjusted = totals.join(factor("weekday"), ["region_id", "weekday"]).join(factor("month_of_year"), ["region_id", "month_of_year"])
+    adjusted = adjusted.withColumn("factor", F.col("weekday_factor") * F.col("month_of_year_factor")).where("factor > 0").select(
+        "store_id", "time_id", "total", "factor", (F.col("total") / F.col("factor")).alias("level"))
+    overall = adjusted.groupBy("store_id").agg(F.sum("level").alias("all_levels"), F.count(F.lit(1)).alias("all_days"))
+    promoted = parts.where(F.col("promotion_id") != NO_PROMOTION).select("store_id", "time_id", "promotion_id")
+    per_store = promoted.join(promotion.select("promotion_id"), "promotion_id").join(adjusted, ["store_id", "time_id"]).groupBy(
+        "promotion_id", "store_id").agg(
+        F.sum("level").alias("levels"), F.count(F.lit(1)).alias("days"), F.sum("total").alias("total"), F.sum("factor").alias("factors"))
+    baseline = F.col("factors") * (F.col("all_levels") - F.col("levels")) / (F.col("all_days") - F.col("days"))
+    lift = per_store.join(overall, "store_id").where("all_days > days").groupBy("promotion_id").agg(
+        F.sum("days").alias("store_days"), F.sum("total").alias("promoted_sales"), F.sum(baseline).alias("baseline_sales"))
     ratio = F.when(F.col("baseline_sales") > 0, F.col("promoted_sales") / F.col("baseline_sales"))
     return lift.select(
         F.col("promotion_id").cast("bigint"), "store_days", "promoted_sales", "baseline_sales",

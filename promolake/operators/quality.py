@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import utc_day_name, utc_month_name
-from promolake.operators.dimensions import sized_broadcast
 from promolake.schemas import SALES_COLUMNS
 
 # Reject codes for a missing value, by column.
@@ -30,7 +29,7 @@ UNKNOWN_CODES = (
 
 
 def _known_keys(dimension: DataFrame, key: str, flag: str) -> DataFrame:
-    return sized_broadcast(dimension.select(key).distinct().withColumn(flag, F.lit(True)))
+    return dimension.select(key).distinct().withColumn(flag, F.lit(True))
 
 
 def with_dimension_flags(sales: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
@@ -59,27 +58,21 @@ def validate_sales(sales: DataFrame, store: DataFrame, time_by_day: DataFrame, p
 def orphan_key_report(sales: DataFrame, store: DataFrame, time_by_day: DataFrame, promotion: DataFrame) -> DataFrame:
     """Per dimension: sale rows and distinct key values pointing to no dimension row.
 
-    One scan: the fact is flagged by broadcast lookups, then one global
-    aggregate counts orphan rows and distinct orphan keys for all three
-    dimensions (Spark distributes the distinct counts by key).
+    One scan: only the orphan keys of each sale go on, and are counted first per key,
+    then per dimension.
     """
     flagged = with_dimension_flags(
         sales.select("store_id", "time_id", "promotion_id"),
         {"store": store, "time_by_day": time_by_day, "promotion": promotion},
     )
-    aggs = []
-    for col, dim, _ in UNKNOWN_CODES:
-        orphan = F.col(col).isNotNull() & F.col(f"_known_{col}").isNull()
-        aggs.append(F.count(F.when(orphan, F.lit(1))).alias(f"{dim}_rows"))
-        aggs.append(F.count_distinct(F.when(orphan, F.col(col))).alias(f"{dim}_keys"))
-    totals = flagged.agg(*aggs)
-    stack = ", ".join(f"'{dim}', {dim}_rows, {dim}_keys" for _, dim, _ in (
-        ("store_id", "store", None), ("time_id", "time_by_day", None), ("promotion_id", "promotion", None)))
-    return totals.selectExpr(f"stack(3, {stack}) AS (dimension, orphan_rows, orphan_keys)").select(
-        "dimension",
-        F.col("orphan_rows").cast("bigint").alias("orphan_rows"),
-        F.col("orphan_keys").cast("bigint").alias("orphan_keys"),
-    )
+    orphans = F.array_compact(F.array(*[
+        F.when(F.col(key).isNotNull() & F.col(f"_known_{key}").isNull(), F.struct(F.lit(dim).alias("dimension"), F.col(key).alias("key")))
+        for key, dim, _ in UNKNOWN_CODES
+    ]))
+    per_key = flagged.select(F.explode(orphans).alias("orphan")).groupBy("orphan").agg(F.count(F.lit(1)).alias("n"))
+    counted = per_key.groupBy("orphan.dimension").agg(F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys"))
+    names = sales.sparkSession.createDataFrame([(dim,) for _, dim, _ in UNKNOWN_CODES], "dimension string")
+    return names.join(counted, "dimension", "left").fillna(0)
 
 
 def duplicate_rows(table: DataFrame) -> DataFrame:

@@ -184,30 +184,3 @@ def region_month_rollup(split: DataFrame) -> DataFrame:
             *_doubles("weekday_sales", "weekend_sales"),
         )
     )
-
-
-# Report 2 in its original SQL shape: each split row joined to its region's
-# largest weekday + weekend total, with the join condition in WHERE.
-GROUP_MAX_JOIN_SQL = """
-SELECT p.region_id, p.promotion_id, (p.weekday_sales + p.weekend_sales) AS highest_sales
-FROM {split} p
-INNER JOIN (SELECT region_id, max(weekday_sales + weekend_sales) AS max_sales
-            FROM {split} GROUP BY region_id) c
-WHERE p.region_id = c.region_id AND (p.weekday_sales + p.weekend_sales) = c.max_sales
-"""
-
-
-def join_group_max(split: DataFrame) -> DataFrame:
-    """Report 2 as a Spark SQL self-join to the per-region maximum.
-
-    Catalyst turns the WHERE equalities into an equi-join on region and total
-    (never a cross join); adaptive execution may broadcast the small
-    per-region maxima at run time.  The result equals
-    :func:`top_promotion_month`, whose ranked form needs no self-join and is
-    the one to prefer at scale.
-    """
-    spark = split.sparkSession
-    view = f"split_{abs(hash(split.semanticHash()))}"
-    split.createOrReplaceTempView(view)
-    out = spark.sql(GROUP_MAX_JOIN_SQL.format(split=view))
-    return out.select(*_ids("region_id", "promotion_id"), F.col("highest_sales").cast("double").alias("highest_sales"))

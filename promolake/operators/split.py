@@ -91,14 +91,11 @@ def attach_cost(sums: DataFrame, promotion: DataFrame) -> DataFrame:
     ``promotion`` holds several rows for an id (every landed version, kept on
     purpose), each matching row counts the key's sales once more, exactly as
     joining the sales to those rows would, and the greatest cost is kept.
-    The promotion table is small and broadcast once its size is checked.
     """
-    from promolake.operators.dimensions import sized_broadcast
-
     merged = sums.groupBy(*SPLIT_KEY).agg(
         F.sum("weekday_sum").alias("weekday_sum"), F.sum("weekend_sum").alias("weekend_sum")
     )
-    costs = sized_broadcast(promotion.select("promotion_id", as_money("cost").alias("cost")))
+    costs = promotion.select("promotion_id", as_money("cost").alias("cost"))
     return merged.join(costs, "promotion_id").groupBy(*SPLIT_KEY).agg(
         F.max("cost").alias("cost"),
         F.sum("weekday_sum").alias("weekday_sum"),
@@ -175,25 +172,3 @@ def weekday_sales(rows: DataFrame) -> DataFrame:
 def weekend_sales(rows: DataFrame) -> DataFrame:
     """Per split key: cost and the sum of sales on Saturday and Sunday."""
     return day_class_sales(rows, WEEKEND_NAMES, "weekend_sales")
-
-
-def zero_fill(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target`` as ``source * 0``: zero, or NULL where ``source`` is NULL."""
-    return df.withColumn(target, F.col(source) * F.lit(0))
-
-
-def split_from_parts(rows: DataFrame) -> DataFrame:
-    """The monthly split assembled from separate weekday and weekend aggregates.
-
-    Each side is padded with the other measure as ``x * 0``, the two are
-    stacked and merged per key.  It equals :func:`monthly_split` and serves as
-    the stepwise form of the same rules (three aggregates instead of one).
-    """
-    columns = [*SPLIT_KEY, "cost", "weekday_sales", "weekend_sales"]
-    wd = zero_fill(weekday_sales(rows), "weekday_sales", "weekend_sales").select(*columns)
-    we = zero_fill(weekend_sales(rows), "weekend_sales", "weekday_sales").select(*columns)
-    return wd.unionByName(we).groupBy(*SPLIT_KEY).agg(
-        F.max("cost").alias("cost"),
-        F.sum("weekday_sales").cast("decimal(22,4)").alias("weekday_sales"),
-        F.sum("weekend_sales").cast("decimal(22,4)").alias("weekend_sales"),
-    )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolake.operators.dimensions import sized_broadcast
 from promolake.schemas import PROMOTION_COLUMNS
 
 VERSION_COLUMNS = PROMOTION_COLUMNS + ("batch_id",)
@@ -135,12 +134,11 @@ def sales_as_of_promotion(sales: DataFrame, versions: DataFrame) -> DataFrame:
 
     The versions become disjoint intervals, so the join matches at most one
     interval per sale: an equi-join on promotion_id with a range condition,
-    never all pairs.  The interval table is bounded by the landing log and is
-    broadcast when its size is proven small.
+    never all pairs.  The interval table is bounded by the landing log.
     """
     pid = F.col("promotion_id")
     sale_rows = sales.where(pid.isNotNull() & (pid != 0) & F.col("last_update").isNotNull())
-    iv = sized_broadcast(validity_intervals(versions)).alias("iv")
+    iv = validity_intervals(versions).alias("iv")
     s = sale_rows.alias("s")
     cond = (
         (F.col("s.promotion_id") == F.col("iv.promotion_id"))
@@ -164,12 +162,11 @@ def first_landed(versions: DataFrame) -> DataFrame:
 def late_dimension_sales(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """Promotions with sales stamped before any version of them had landed.
 
-    Sales are pre-aggregated per (promotion, stamp) map-side before meeting the
-    per-promotion first-landed stamps, which are broadcast when proven small.
+    Each sale meets its promotion's first-landed stamp, one row per promotion.
     """
     pid = F.col("promotion_id")
     stamped = sales.where(pid.isNotNull() & (pid != 0) & F.col("last_update").isNotNull())
-    firsts = sized_broadcast(first_landed(versions))
+    firsts = first_landed(versions)
     joined = stamped.select("promotion_id", "last_update", "store_sales").join(firsts, "promotion_id", "left_outer")
     early = joined.where(F.col("first_landed").isNull() | (F.col("last_update") < F.col("first_landed")))
     return early.groupBy("promotion_id").agg(

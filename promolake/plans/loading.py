@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from promolake.functions.columns import from_epoch_micros
 from promolake.operators.changes import changed_between, high_water_mark
-from promolake.operators.enrich import enriched_rows, located_sales, promoted_star, read_enriched
+from promolake.operators.enrich import ENRICHED_COLUMNS, enriched_rows, located_sales, promoted_star
 from promolake.operators.split import attach_cost, finish_split, split_sums
 from promolake.operators.versions import latest_version
 from promolake.plans.reporting import publish_split
 from promolake.schemas import SPLIT_KEY
-from promolake.session import job_dir, run_id
+from promolake.session import job_dir
 from promolake.sources.landing import BatchCommit, LandingError, LandingZone
 from promolake.sources.serving import read_serving
 from promolake.sources.tables import read_table
@@ -43,16 +43,29 @@ def _result(spark: SparkSession, commits: list[BatchCommit]) -> DataFrame:
 
 # --- initial load -----------------------------------------------------------
 
+def latest_stamp(table: DataFrame, mark: int | None = None) -> int | None:
+    """The greatest stamp after ``mark``, fixed before a load so that its parallel reads agree where to end."""
+    return changed_between(table, mark).agg(F.max(F.unix_micros("last_update"))).first()[0]
+
+
 def land_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Start a new generation and land each source table whole as batch 0.
 
-    Each table's mark is the greatest stamp it held; the generation is marked
-    complete only after all tables landed, so a crash midway leaves the
-    previous generation current.
+    Each table's mark is the greatest stamp it held when the load began; rows stamped
+    later are left to the next load.  The generation is marked complete only after all
+    tables landed, so a crash midway leaves the previous generation current.
     """
+
+    def until_now(table: str) -> DataFrame:
+        if table not in CHANGING_TABLES:
+            return sources[table]
+        last = latest_stamp(sources[table])
+        unstamped = F.col("last_update").isNull()
+        return sources[table].where(unstamped if last is None else unstamped | (F.col("last_update") <= from_epoch_micros(F.lit(last))))
+
     zone = LandingZone(spark, root)
     generation = zone.new_generation()
-    commits = _in_parallel([lambda t=t: zone.land(sources[t], generation, t, 0, commit_empty=True) for t in SOURCE_TABLES])
+    commits = _in_parallel([lambda t=t: zone.land(until_now(t), generation, t, 0, commit_empty=True) for t in SOURCE_TABLES])
     zone.complete_generation(generation)
     return _result(spark, commits)
 
@@ -86,7 +99,7 @@ def land_changes(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
     """Land rows changed since each table's committed mark as the table's next batch.
 
     The delta is every row stamped strictly after the mark (every stamped row
-    when the mark is NULL).  An empty delta commits nothing.  Data and new mark
+    when the mark is NULL) and up to the greatest stamp at the start of the load.  An empty delta commits nothing.  Data and new mark
     are committed together, so a rerun after a crash lands the delta once.
     Fails with :class:`LandingError` before writing when no initial load exists.
     """
@@ -98,8 +111,10 @@ def land_changes(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
         last = zone.last_batch_id(generation, table)
         if last is None:
             raise LandingError(f"table {table!r} was not bootstrapped in generation {generation}")
-        plans.append((table, changed_between(sources[table], mark), last + 1))
-    commits = _in_parallel([
+        upto = latest_stamp(sources[table], mark)
+        if upto is not None:
+            plans.append((table, changed_between(sources[table], mark, upto), last + 1))
+    commits = plans and _in_parallel([
         lambda p=p: zone.land(p[1], generation, p[0], p[2], commit_empty=False) for p in plans
     ])
     return _result(spark, [c for c in commits if c is not None])
@@ -262,7 +277,7 @@ def refresh_from(
     done = _parse_batches(last[1]) if last and last[0] == generation else {}
     out = f"{root}/published/generation={generation}"
     split_df = update_published_data(spark, zone, generation, done, out, promotion_mode)
-    publish_split(spark, split_df, f"{root}/_work/run={run_id()}", table_path=serving)
+    publish_split(spark, split_df, root, table_path=serving)
     zone.record_publish(generation, batches)
     return read_serving(spark, serving)
 
@@ -270,7 +285,8 @@ def refresh_from(
 def read_published_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched fact maintained by :func:`refresh_from` for the current generation."""
     generation = LandingZone(spark, root).require_generation()
-    return read_enriched(spark, f"{root}/published/generation={generation}/enriched", "batch_id")
+    stored = VersionedDataset(spark, f"{root}/published/generation={generation}/enriched", "batch_id")
+    return stored.read().select(*ENRICHED_COLUMNS)
 
 
 def refresh(spark: SparkSession, source_dir: str, root: str, serving: str, promotion_mode: str = "latest") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolake.functions.columns import is_weekday, is_weekend
 from promolake.operators import reports
 from promolake.operators import split as split_ops
 from promolake.operators.enrich import enrich_sales as enrich_operator
@@ -46,7 +47,7 @@ def enrich_sales(spark: SparkSession, source_dir: str, output: str | None = None
     enriched = enrich_operator(t["sales_fact_all"], t["store"], t["time_by_day"], t["promotion"])
     path = output or f"{job_dir(spark, 'enrich_sales')}/enriched"
     write_enriched(enriched, path)
-    return read_enriched(spark, path)
+    return read_enriched(spark, path, enriched.schema)
 
 
 # --- the monthly split and its publication ----------------------------------
@@ -99,7 +100,9 @@ def backfill_year(spark: SparkSession, source_dir: str, year: int, stored: str)
     """
     t = read_star(spark, source_dir)
     days = t["time_by_day"].where(F.col("the_year") == year)
-    rows = promoted_star(t["sales_fact_all"], t["store"], days, t["promotion"])
+    first, last = days.agg(F.min("time_id"), F.max("time_id")).first()  # days are numbered in order
+    sales = t["sales_fact_all"].where(F.col("time_id").between(F.lit(first), F.lit(last)))
+    rows = promoted_star(sales, t["store"], days, t["promotion"])
     fresh = published_split(monthly_split(rows))
     VersionedDataset(spark, stored, "the_year").write(fresh, replace=[year])
     return read_stored_split(spark, stored)
@@ -216,8 +219,10 @@ def weekend_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_partials(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly split built step by step: weekday and weekend aggregates padded, stacked, merged."""
-    return published_split(split_ops.split_from_parts(star(spark, source_dir)))
+    """The monthly split from partial sums of weekdays and of weekends, merged per key."""
+    rows = star(spark, source_dir)
+    weekdays, weekends = (split_partials(rows.where(chosen("the_day"))) for chosen in (is_weekday, is_weekend))
+    return published_split(finish_split(split_ops.merge_partials(weekdays.unionByName(weekends))))
 
 
 # --- reports ----------------------------------------------------------------
@@ -228,13 +233,16 @@ SELECT CAST(region_id AS INT) AS region_id, CAST(promotion_id AS INT) AS promoti
        CAST(total_weekend_sales AS DOUBLE) AS total_weekend_sales
 FROM totals"""
 
-TOP_PROMOTION_MONTH_SQL = "WITH " + MONTHLY_SPLIT_CTE + """
-SELECT CAST(p.region_id AS INT) AS region_id, CAST(p.promotion_id AS INT) AS promotion_id,
-       CAST(p.weekday_sales + p.weekend_sales AS DOUBLE) AS highest_sales
-FROM split p
-JOIN (SELECT region_id, max(weekday_sales + weekend_sales) AS max_sales
-      FROM split GROUP BY region_id) c
-  ON p.region_id = c.region_id AND p.weekday_sales + p.weekend_sales = c.max_sales"""
+PLACED_MONTHS_CTE = MONTHLY_SPLIT_CTE + """,
+placed AS (
+  SELECT *, weekday_sales + weekend_sales AS total,
+         rank() OVER (PARTITION BY region_id ORDER BY weekday_sales + weekend_sales DESC NULLS LAST) AS place
+  FROM split WHERE region_id IS NOT NULL
+)"""
+
+TOP_PROMOTION_MONTH_SQL = "WITH " + PLACED_MONTHS_CTE + """
+SELECT region_id::INT AS region_id, promotion_id::INT AS promotion_id, total::DOUBLE AS highest_sales
+FROM placed WHERE place = 1 AND total IS NOT NULL"""
 
 TOP_PROMOTION_SQL = "WITH " + PROMOTION_TOTALS_CTE + """,
 ranked AS (SELECT *, total_weekday_sales + total_weekend_sales AS total_sales FROM totals)
@@ -268,15 +276,11 @@ SELECT CAST(region_id AS INT) AS region_id, CAST(promotion_id AS INT) AS promoti
        CAST(max(weekday_sales + weekend_sales) AS DOUBLE) AS highest_total_sales
 FROM split GROUP BY region_id, promotion_id"""
 
-REGION_PEAK_ROWS_SQL = "WITH " + MONTHLY_SPLIT_CTE + """
-SELECT CAST(p.region_id AS INT) AS region_id, CAST(p.promotion_id AS INT) AS promotion_id,
-       CAST(p.the_year AS INT) AS the_year, p.the_month, CAST(p.cost AS DOUBLE) AS cost,
-       CAST(p.weekday_sales AS DOUBLE) AS weekday_sales, CAST(p.weekend_sales AS DOUBLE) AS weekend_sales,
-       CAST(c.max_sales AS DOUBLE) AS max_sales
-FROM split p
-JOIN (SELECT region_id, max(weekday_sales + weekend_sales) AS max_sales
-      FROM split WHERE region_id IS NOT NULL GROUP BY region_id) c
-  ON p.region_id = c.region_id AND p.weekday_sales + p.weekend_sales = c.max_sales"""
+REGION_PEAK_ROWS_SQL = "WITH " + PLACED_MONTHS_CTE + """
+SELECT region_id::INT AS region_id, promotion_id::INT AS promotion_id, the_year::INT AS the_year, the_month,
+       cost::DOUBLE AS cost, weekday_sales::DOUBLE AS weekday_sales, weekend_sales::DOUBLE AS weekend_sales,
+       total::DOUBLE AS max_sales
+FROM placed WHERE place = 1 AND total IS NOT NULL"""
 
 WEEKEND_SHARE_SQL = "WITH " + PROMOTION_TOTALS_CTE + """,
 per_promo AS (
@@ -326,11 +330,6 @@ def top_promotion_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_promotion_month(split(spark, source_dir))
 
 
-def join_group_max(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report 2 as coded, written as the SQL self-join to each region's maximum."""
-    return reports.join_group_max(split(spark, source_dir))
-
-
 def top_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 2 as described: each region's best-selling promotion(s) over all months."""
     return reports.top_promotion(split(spark, source_dir))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL
-from promolake.sources.versioned import VersionedDataset
+from promolake.session import job_dir
 
-CSV_OPTIONS = {"header": "false", "nullValue": ""}
+CSV_OPTIONS = {
+    "header": "false", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _as_text(df: DataFrame, columns) -> DataFrame:
@@ -28,19 +30,17 @@ def _as_text(df: DataFrame, columns) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS, files: int | None = None, sep: str = ",") -> str:
-    """Write a new CSV export below ``path``, one line per row, no header; return its folder.
+    """Replace the CSV export at ``path``, one line per row, no header; return the folder.
 
     Fields follow ``columns``; NULL is an empty field and numbers are plain
-    decimals.  Each export is a new committed version that replaces the
-    previous one for readers.  By default the file count follows the data's
+    decimals.  By default the file count follows the data's
     partitions, so the export scales and a warehouse bulk load reads the whole
     folder; ``files`` merges the output into at most that many files (one, for
     a loader that takes a single file), without a shuffle.
     """
-    export = VersionedDataset(df.sparkSession, path, fmt="csv", options={**CSV_OPTIONS, "sep": sep})
     text = _as_text(df, columns)
-    version = export.write(text.coalesce(files) if files else text)
-    return f"{export.root}/v={version}"
+    (text.coalesce(files) if files else text).write.options(**CSV_OPTIONS, sep=sep).mode("overwrite").csv(path)
+    return path
 
 
 def read_csv_strict(spark: SparkSession, path: str, ddl: str = SALES_AGG_DDL, sep: str = ",") -> DataFrame:
@@ -64,10 +64,11 @@ def load_csv(spark: SparkSession, path: str, table: str, ddl: str = SALES_AGG_DD
     """Parse the whole CSV folder at ``path`` into the Parquet table at ``table``.
 
     Writing every column forces every field of every line through the parser.
-    The parsed rows become the table's new version only after all of them
-    were written, so a malformed line fails the load and leaves the table as
-    it was.  Returns the table.
+    They are written to a staging folder first and replace the table only when
+    all of them parsed, so a malformed line leaves the table as it was.  Returns
+    the table.
     """
-    target = VersionedDataset(spark, table)
-    target.write(read_csv_strict(spark, path, ddl, sep))
-    return target.read(ddl)
+    staged = job_dir(spark, "csv_staging")
+    read_csv_strict(spark, path, ddl, sep).write.parquet(staged)
+    spark.read.schema(ddl).parquet(staged).write.mode("overwrite").parquet(table)
+    return spark.read.schema(ddl).parquet(table)

@@ -188,8 +188,11 @@ class LandingZone:
         """Land a table that already carries its batch ids, all batches in one write.
 
         Used to import a landing log kept elsewhere; every batch present in
-        ``df`` is committed with its own row count and mark.
+        ``df`` is committed with its own row count and mark.  Batches that are
+        already committed are skipped, so a load can be run again.
         """
+        known = [c.batch_id for c in self.commits(generation, table)]
+        df = df.where(~F.col(batch_column).isin(known)) if known else df
         attempt = run_id()
         tdir = self.table_dir(generation, table)
         data = df.withColumn("attempt", F.lit(attempt))

@@ -108,7 +108,7 @@ def stream_monthly_sales_split(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with_cost = batch.join(F.broadcast(costs), "promotion_id").select(*SPLIT_KEY, "cost", "weekday_sum", "weekend_sum")
+        with_cost = batch.join(costs, "promotion_id").select(*SPLIT_KEY, "cost", "weekday_sum", "weekend_sum")
         # used three times below; keep it instead of re-running the micro-batch
         fresh = _key_bucket(published_split(finish_split(with_cost))).persist()
         table = VersionedDataset(spark, output, "bucket")
@@ -154,7 +154,7 @@ def stream_top_promotion(
     def publish(batch: DataFrame, batch_id: int) -> None:
         none = F.col("weekday_sum").isNull() & F.col("weekend_sum").isNull()
         zero = F.lit(0).cast("decimal(22,4)")
-        totals = batch.join(F.broadcast(costs), "promotion_id").select(
+        totals = batch.join(costs, "promotion_id").select(
             "region_id", "promotion_id", "cost",
             F.when(none, None).otherwise(F.coalesce("weekday_sum", zero)).alias("total_weekday_sales"),
             F.when(none, None).otherwise(F.coalesce("weekend_sum", zero)).alias("total_weekend_sales"),

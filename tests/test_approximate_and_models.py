@@ -136,6 +136,26 @@ def test_lift_sees_doubled_promoted_sales(spark):
     assert len(out) == 1 and abs(out[0]["lift_ratio"] - 2.0) < 1e-9
 
 
+def test_lift_counts_whole_days(spark):
+    time_by_day = spark.sql("select id as time_id, timestamp'1998-01-01' + make_interval(0, 0, 0, int(id)) as the_date, 1 as month_of_year from range(28)")
+    store = spark.createDataFrame([(1, 1)], "store_id bigint, region_id bigint")
+    promotion = spark.createDataFrame([(0,), (5,)], "promotion_id bigint")
+    # 100 every day, and 50 more under the promotion on every third day
+    df = spark.sql("""select 1L as store_id, id as time_id, 0L as promotion_id, cast(100 as decimal(12,4)) as store_sales from range(28)
+                      union all select 1L, id, 5L, cast(50 as decimal(12,4)) from range(28) where id % 3 = 0""")
+    out = models.promotion_lift_model(df, store, time_by_day, promotion).collect()
+    assert len(out) == 1 and abs(out[0]["lift"] - 0.5) < 1e-9
+
+
+def test_sample_does_not_depend_on_splits(spark, sf001):
+    rows = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        rows.append(sorted(map(str, analysis.stratified_sales_sample(spark, sf001).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows[0] == rows[1] and rows[0]
+
+
 def test_overlap_groups_chain_through_intervals(spark):
     import datetime as dt
 

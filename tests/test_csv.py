@@ -47,14 +47,20 @@ def test_empty_input_empties_serving_table(spark, sf001, scratch):
     assert read_serving(spark, table).count() == 0
 
 
-def test_replacing_keeps_earlier_versions_on_storage(spark, sf001, scratch):
+def test_replacing_leaves_each_row_once_for_any_reader(spark, sf001, scratch):
     table = f"{scratch}/serving"
     pub = published_split(split(spark, sf001))
     publish_csv_to_table(spark, pub, f"{scratch}/a", table)
-    publish_csv_to_table(spark, pub.limit(5), f"{scratch}/b", table)
-    assert read_serving(spark, table).count() == 5
-    versions = [d for d in os.listdir(table) if d.startswith("v=")]
-    assert len(versions) == 2
+    publish_csv_to_table(spark, pub.limit(5), f"{scratch}/a", table)
+    assert spark.read.parquet(table).count() == 5
+    assert spark.read.csv(f"{scratch}/a").count() == 5
+
+
+def test_outer_spaces_survive(spark, scratch):
+    row = spark.createDataFrame([(1, 2, 1998, m, 1.0, 2.0, 3.0) for m in ("May ", " May", "May")],
+                                "region_id int, promotion_id int, the_year int, the_month string, cost double, weekday_sales double, weekend_sales double")
+    table = publish_csv_to_table(spark, published_split(row), f"{scratch}/csv", f"{scratch}/t")
+    assert sorted(r["the_month"] for r in table.collect()) == [" May", "May", "May "]
 
 
 def test_single_file_export(spark, sf001, scratch):

@@ -44,9 +44,9 @@ def base(spark):
          (860, dt.datetime(1998, 5, 9, tzinfo=UTC), 1998, 5, "May", "Saturday")],
         "time_id bigint, the_date timestamp, the_year int, month_of_year int, the_month string, the_day string",
     )
-    sales = sale(spark, [(1, 855, 1089, 14, "60", T0), (2, 860, 1089, 15, "40", T0), (3, 855, 2, 20, "70", T0),
+    sales = sale(spark, [(1, 855, 1042, 14, "60", T0), (2, 860, 1042, 15, "40", T0), (3, 855, 2, 20, "70", T0),
                          (4, 855, 2, 20, "5", None)])
-    promotion = promos(spark, [(0, "0", T0), (2, "200", T0), (1089, "500", T0)])
+    promotion = promos(spark, [(0, "0", T0), (2, "200", T0), (1042, "500", T0)])
     return {"sales_fact_all": sales, "promotion": promotion, "store": store, "time_by_day": days}
 
 
@@ -96,7 +96,7 @@ def test_crash_before_commit_lands_delta_once(spark, base, scratch):
     loading.land_snapshots(spark, base, root)
     zone = LandingZone(spark, root)
     gen = zone.current_generation()
-    delta = sale(spark, [(7, 855, 1089, 14, "10000", T0 + dt.timedelta(seconds=1))])
+    delta = sale(spark, [(7, 855, 1042, 14, "8000", T0 + dt.timedelta(seconds=1))])
     # a previous attempt wrote batch 1 but crashed before its commit record
     delta.write.format(AVRO_FORMAT).save(f"{zone.table_dir(gen, 'sales_fact_all')}/batch_id=1/attempt=crashed")
     src = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(delta))
@@ -118,19 +118,19 @@ def test_empty_table_at_bootstrap_takes_every_row_next(spark, base, scratch):
 def test_refresh_bootstraps_skips_and_applies_probe_sale(spark, base, scratch):
     root, serving = f"{scratch}/landing", f"{scratch}/serving"
     first = totals(loading.refresh_from(spark, base, root, serving))
-    assert first[(1, 1089)] == (60.0, 40.0)
+    assert first[(1, 1042)] == (60.0, 40.0)
     publishes = LandingZone(spark, root).last_publish()
     loading.refresh_from(spark, base, root, serving)
     assert LandingZone(spark, root).last_publish() == publishes
-    probe = sale(spark, [(1, 855, 1089, 14, "10000", T0 + dt.timedelta(seconds=1))])
+    probe = sale(spark, [(1, 855, 1042, 14, "8000", T0 + dt.timedelta(seconds=1))])
     src = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(probe))
-    assert totals(loading.refresh_from(spark, src, root, serving))[(1, 1089)] == (10060.0, 40.0)
+    assert totals(loading.refresh_from(spark, src, root, serving))[(1, 1042)] == (8060.0, 40.0)
 
 
 def test_edited_promotion_counts_once_with_new_cost(spark, base, scratch):
     root, serving = f"{scratch}/landing", f"{scratch}/serving"
     loading.refresh_from(spark, base, root, serving)
-    edited = promos(spark, [(0, "0", T0), (2, "250", T0 + dt.timedelta(seconds=1)), (1089, "500", T0)])
+    edited = promos(spark, [(0, "0", T0), (2, "250", T0 + dt.timedelta(seconds=1)), (1042, "500", T0)])
     out = loading.refresh_from(spark, dict(base, promotion=edited), root, serving)
     rows = {r["promotion_id"]: r for r in out.collect()}
     assert rows[2]["cost"] == 250.0 and rows[2]["weekday_sales"] == 75.0
@@ -161,7 +161,7 @@ def test_landing_scan_fails_without_batches(spark, scratch):
 def test_crash_after_partials_does_not_double_count(spark, base, scratch):
     root, serving = f"{scratch}/landing", f"{scratch}/serving"
     loading.refresh_from(spark, base, root, serving)
-    probe = sale(spark, [(1, 855, 1089, 14, "10000", T0 + dt.timedelta(seconds=1))])
+    probe = sale(spark, [(1, 855, 1042, 14, "8000", T0 + dt.timedelta(seconds=1))])
     src = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(probe))
     loading.land_changes(spark, src, root)
     zone = LandingZone(spark, root)
@@ -169,7 +169,7 @@ def test_crash_after_partials_does_not_double_count(spark, base, scratch):
     done = {"sales_fact_all": 0, "promotion": 0}
     # a run that processed the new batch and then died before publishing
     loading.update_published_data(spark, zone, gen, done, f"{root}/published/generation={gen}")
-    assert totals(loading.refresh_from(spark, src, root, serving))[(1, 1089)] == (10060.0, 40.0)
+    assert totals(loading.refresh_from(spark, src, root, serving))[(1, 1042)] == (8060.0, 40.0)
 
 
 def test_maintained_enriched_fact_follows_promotion_edits(spark, base, scratch):
@@ -178,7 +178,7 @@ def test_maintained_enriched_fact_follows_promotion_edits(spark, base, scratch):
     root, serving = f"{scratch}/landing", f"{scratch}/serving"
     loading.refresh_from(spark, base, root, serving)
     more = sale(spark, [(8, 860, 2, 14, "11", T0 + dt.timedelta(seconds=2))])
-    edited = promos(spark, [(0, "0", T0), (2, "250", T0 + dt.timedelta(seconds=1)), (1089, "500", T0)])
+    edited = promos(spark, [(0, "0", T0), (2, "250", T0 + dt.timedelta(seconds=1)), (1042, "500", T0)])
     final = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(more), promotion=edited)
     loading.refresh_from(spark, dict(base, sales_fact_all=final["sales_fact_all"]), root, serving)
     loading.refresh_from(spark, final, root, serving)
@@ -193,7 +193,7 @@ def test_compacted_partials_give_the_same_split(spark, base, scratch, monkeypatc
     src = dict(base)
     loading.refresh_from(spark, src, root, serving)
     for i in range(1, 5):
-        more = sale(spark, [(10 + i, 855, 1089, 14, str(i), T0 + dt.timedelta(seconds=i))])
+        more = sale(spark, [(10 + i, 855, 1042, 14, str(i), T0 + dt.timedelta(seconds=i))])
         src = dict(src, sales_fact_all=src["sales_fact_all"].unionByName(more))
         loading.refresh_from(spark, src, root, serving)
     gen = LandingZone(spark, root).current_generation()
@@ -201,7 +201,7 @@ def test_compacted_partials_give_the_same_split(spark, base, scratch, monkeypatc
 
     partitions = VersionedDataset(spark, f"{root}/published/generation={gen}/partials", "batch_id").snapshot()
     assert "-1" in partitions and len(partitions) <= 3
-    assert totals(read_serving_table(spark, serving))[(1, 1089)] == (70.0, 40.0)
+    assert totals(read_serving_table(spark, serving))[(1, 1042)] == (70.0, 40.0)
 
 
 def read_serving_table(spark, path):
@@ -213,11 +213,11 @@ def read_serving_table(spark, path):
 def test_append_mode_counts_each_landed_promotion_version(spark, base, scratch):
     root, serving = f"{scratch}/landing", f"{scratch}/serving"
     loading.refresh_from(spark, base, root, serving, promotion_mode="append")
-    edited = promos(spark, [(0, "0", T0), (2, "250", T0 + dt.timedelta(seconds=1)), (1089, "500", T0)])
+    edited = promos(spark, [(0, "0", T0), (2, "250", T0 + dt.timedelta(seconds=1)), (1042, "500", T0)])
     out = loading.refresh_from(spark, dict(base, promotion=edited), root, serving, promotion_mode="append")
     rows = {(r["region_id"], r["promotion_id"]): r for r in out.collect()}
     assert rows[(2, 2)]["weekday_sales"] == 150.0 and rows[(2, 2)]["cost"] == 250.0
-    assert rows[(1, 1089)]["weekday_sales"] == 60.0
+    assert rows[(1, 1042)]["weekday_sales"] == 60.0
 
 
 def test_probe_promotion_moves_only_the_promotion_mark(spark, base, scratch):
@@ -228,7 +228,7 @@ def test_probe_promotion_moves_only_the_promotion_mark(spark, base, scratch):
     # a made-up probe promotion without an id, stamped one second later
     probe = promos(spark, [(None, "100", T0 + dt.timedelta(seconds=1))]).drop("promotion_id")
     with_probe = assign_surrogate_keys(base["promotion"], probe)
-    assert with_probe.where("promotion_id = 1090").count() == 1
+    assert with_probe.where("promotion_id = 1043").count() == 1
     landed = {r["table_name"]: r["batch_id"] for r in loading.land_changes(spark, dict(base, promotion=with_probe), root).collect()}
     assert landed == {"promotion": 1}
     assert totals(loading.refresh_from(spark, dict(base, promotion=with_probe), root, serving)) == before
@@ -240,7 +240,7 @@ def test_deleted_source_row_stays_until_next_initial_load(spark, base, scratch):
     fewer = dict(base, sales_fact_all=base["sales_fact_all"].where("product_id <> 1"))
     assert totals(loading.refresh_from(spark, fewer, root, serving)) == before
     loading.land_snapshots(spark, fewer, root)
-    assert totals(loading.refresh_from(spark, fewer, root, serving))[(1, 1089)] == (0.0, 40.0)
+    assert totals(loading.refresh_from(spark, fewer, root, serving))[(1, 1042)] == (0.0, 40.0)
 
 
 def test_unreachable_source_raises_and_leaves_landing_untouched(spark, base, scratch):
@@ -256,3 +256,27 @@ def test_unreachable_source_raises_and_leaves_landing_untouched(spark, base, scr
     fresh_zone = LandingZone(spark, root)
     assert fresh_zone.current_generation() == gen
     assert fresh_zone.landed_batches(gen, loading.SOURCE_TABLES) == before
+
+
+def test_landing_batches_again_adds_nothing(spark, base, scratch):
+    zone = LandingZone(spark, scratch)
+    log = base["promotion"].withColumn("batch_id", F.lit(0).cast("bigint"))
+    for _ in range(2):
+        zone.land_batches(log, "g", "promotion")
+    assert zone.read("g", "promotion").count() == log.count()
+
+
+def test_row_added_during_a_load_lands_once(spark, base, scratch, monkeypatch):
+    loading.land_snapshots(spark, base, scratch)
+    before = loading.latest_stamp
+    first = sale(spark, [(5, 855, 2, 14, "7", T0 + dt.timedelta(seconds=1))])
+    late = sale(spark, [(6, 855, 2, 14, "8", T0 + dt.timedelta(seconds=2))])
+    grown = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(first).unionByName(late))
+    # the second row arrives after the load has fixed where to end
+    monkeypatch.setattr(loading, "latest_stamp", lambda table, mark=None: before(table.where("coalesce(product_id, 0) <> 6") if "product_id" in table.columns else table, mark))
+    loading.land_changes(spark, grown, scratch)
+    monkeypatch.undo()
+    loading.land_changes(spark, grown, scratch)
+    zone = LandingZone(spark, scratch)
+    landed = zone.read(zone.require_generation(), "sales_fact_all")
+    assert landed.where("product_id = 5").count() == landed.where("product_id = 6").count() == 1 + base["sales_fact_all"].where("product_id = 5").count()

@@ -16,7 +16,6 @@ CASES = [
     (reporting.merge_partials, reporting.MONTHLY_SALES_SPLIT_SQL),
     (reporting.promotion_totals, reporting.PROMOTION_TOTALS_SQL),
     (reporting.top_promotion_month, reporting.TOP_PROMOTION_MONTH_SQL),
-    (reporting.join_group_max, reporting.TOP_PROMOTION_MONTH_SQL),
     (reporting.top_promotion, reporting.TOP_PROMOTION_SQL),
     (reporting.top_k_promotions_per_region, reporting.TOP_K_PROMOTIONS_PER_REGION_SQL),
     (reporting.region_peak_sales, reporting.REGION_PEAK_SALES_SQL),
