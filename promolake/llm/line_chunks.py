@@ -1,8 +1,9 @@
 """Remove runs of lines that many documents share.
 
-Each document is cut into chunks of lines.  A chunk begins wherever a hash over a
-window of two lines has a certain remainder, so a run of lines that moves to another
-place, or another document, is cut at the same lines.  A chunk met in several places is
+Each document is cut into chunks of lines.  A chunk begins wherever a hash that rolls
+over two lines at a time is lower than at the lines before and after, so a run of lines
+that moves to another place, or another document, is cut at the same lines, and no cuts
+are adjacent.  A chunk met in several places is
 kept at the first of them only.
 """
 
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from promolake.llm.batches import other_columns
 
-MEAN_LINES = 3
 LEAST_CHARS = 100
 
 
@@ -27,13 +27,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def line_chunks(text: Column) -> Column:
     """The chunks of a text in order; joined by line feeds they are the text again."""
 
+    def rolled(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
+
     def cut(lines: Column, hashes: Column) -> Column:
         begins = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | (
-            F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(MEAN_LINES)) == 0))
+            (F.get(hashes, i) < F.get(hashes, i - 1)) & (F.get(hashes, i) < F.get(hashes, i + 1))))
         return let(begins, lambda b: F.transform(b, lambda start, i: F.array_join(
             F.slice(lines, start + 1, F.coalesce(F.get(b, i + 1), F.size(lines)) - start), "\n")))
 
-    return let(F.split(text, "\n"), lambda lines: let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: cut(lines, h)))
+    return let(F.split(text, "\n"), lambda lines: let(
+        let(F.transform(lines, lambda x: F.xxhash64(x)), rolled), lambda hashes: cut(lines, hashes)))
 
 
 def removable(chunk: Column) -> Column:

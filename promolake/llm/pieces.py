@@ -12,6 +12,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -65,7 +66,7 @@ def encode_texts(df: DataFrame, text: str = "text", model: str | None = None) ->
 
     def make():
         table = piece_ids(path)
-        return lambda texts: [[table.encode(t.decode()) for t in texts]]
+        return lambda texts: [pa.array([table.encode(t.decode()) for t in texts], pa.list_(pa.int32()))]
 
     return map_texts(df, text, make, [T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
