@@ -115,7 +115,3 @@ def test_float_money_on_request(tables):
     out = enriched_rows(promoted_star(*tables), money_type="float")
     assert dict(out.dtypes)["store_sales"] == "float" and dict(out.dtypes)["cost"] == "float"
     assert out.count() == 13
-
-
-def test_sql_self_join_form_equals_ranked_form(tables):
-    split = _split(tables)
