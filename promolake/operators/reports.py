@@ -48,6 +48,16 @@ def promotion_totals_report(split: DataFrame) -> DataFrame:
     )
 
 
+def promotion_totals_with_top(split: DataFrame) -> DataFrame:
+    """Report 1 with each total and whether it is its region's greatest (ties all are; a NULL region has none)."""
+    totals = promotion_totals(split).withColumn("total_sales", add_or_null("total_weekday_sales", "total_weekend_sales"))
+    best = F.max("total_sales").over(Window.partitionBy("region_id"))
+    top = F.col("region_id").isNotNull() & F.coalesce(F.col("total_sales") == best, F.lit(False))
+    return totals.withColumn("is_top", top).select(
+        *_ids("region_id", "promotion_id"),
+        *_doubles("cost", "total_weekday_sales", "total_weekend_sales", "total_sales"), "is_top")
+
+
 def top_per_region(df: DataFrame, total: str, k: int) -> DataFrame:
     """Rows of ``df`` ranked at most ``k`` by ``total`` within each non-null region.
 

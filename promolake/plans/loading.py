@@ -9,18 +9,21 @@ during the same write.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import from_epoch_micros
 from promolake.operators.changes import changed_between, high_water_mark
-from promolake.operators.enrich import ENRICHED_COLUMNS, enriched_rows, located_sales, promoted_star
+from promolake.operators.enrich import enriched_rows, located_sales
+from promolake.operators.maintenance import timestamp_literal
 from promolake.operators.split import attach_cost, finish_split, split_sums
 from promolake.operators.versions import latest_version
 from promolake.plans.reporting import publish_split
 from promolake.schemas import SPLIT_KEY
 from promolake.session import job_dir
+from promolake.sources.jdbc import snapshot_scan
 from promolake.sources.landing import BatchCommit, LandingError, LandingZone
 from promolake.sources.serving import read_serving
 from promolake.sources.tables import read_table
@@ -35,6 +38,15 @@ def read_sources(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES) ->
     return {t: read_table(spark, source_dir, t) for t in tables}
 
 
+#: The whole-number column by which each table is read in ranges.
+RANGE_KEYS = {"sales_fact_all": "time_id", "promotion": "promotion_id", "store": "store_id", "time_by_day": "time_id"}
+
+
+def read_database(spark: SparkSession, url: str, partitions: int, properties: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """The source tables behind a JDBC connection, each read in ``partitions`` parallel ranges."""
+    return {t: snapshot_scan(spark, url, t, RANGE_KEYS[t], partitions, properties) for t in SOURCE_TABLES}
+
+
 def _result(spark: SparkSession, commits: list[BatchCommit]) -> DataFrame:
     rows = [(c.table, c.batch_id, c.row_count, c.mark_micros) for c in commits]
     df = spark.createDataFrame(rows, LOAD_RESULT_DDL)
@@ -48,20 +60,19 @@ def latest_stamp(table: DataFrame, mark: int | None = None) -> int | None:
     return changed_between(table, mark).agg(F.max(F.unix_micros("last_update"))).first()[0]
 
 
-def land_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+def land_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, upto: datetime | None = None) -> DataFrame:
     """Start a new generation and land each source table whole as batch 0.
 
-    Each table's mark is the greatest stamp it held when the load began; rows stamped
-    later are left to the next load.  The generation is marked complete only after all
+    Rows stamped after ``upto`` are left to the next load; by default that is the
+    greatest stamp each table held when the load began.  The generation is marked complete only after all
     tables landed, so a crash midway leaves the previous generation current.
     """
 
     def until_now(table: str) -> DataFrame:
         if table not in CHANGING_TABLES:
             return sources[table]
-        last = latest_stamp(sources[table])
-        unstamped = F.col("last_update").isNull()
-        return sources[table].where(unstamped if last is None else unstamped | (F.col("last_update") <= from_epoch_micros(F.lit(last))))
+        last = from_epoch_micros(F.lit(latest_stamp(sources[table])).cast("long")) if upto is None else timestamp_literal(upto)
+        return sources[table].where(F.col("last_update").isNull() | (F.col("last_update") <= last))
 
     zone = LandingZone(spark, root)
     generation = zone.new_generation()
@@ -150,6 +161,9 @@ def _parse_batches(text: str) -> dict[str, int | None]:
 
 PROMOTION_MODES = ("latest", "append")
 
+#: What the refreshed fact keeps of each promoted sale; the promotion's own columns are joined on reading.
+LOCATED_COLUMNS = ("promotion_id", "region_id", "the_year", "the_month", "the_day", "last_update", "store_sales")
+
 
 def landed_promotions(zone: LandingZone, generation: str, mode: str = "latest") -> DataFrame:
     """The promotion dimension from the landing log.
@@ -168,48 +182,31 @@ def landed_promotions(zone: LandingZone, generation: str, mode: str = "latest")
 def update_published_data(
     spark: SparkSession, zone: LandingZone, generation: str, done: dict, out: str, promotion_mode: str = "latest"
 ) -> DataFrame:
-    """Bring the enriched fact and the per-batch partial sums up to date; return the split.
-
-    * Sales batches not yet processed are enriched and summed on their own.
-      Both outputs are versioned datasets partitioned by ``batch_id``; a new
-      version replaces exactly the processed batches, so processing a batch
-      again after a crash replaces it instead of adding it twice.
-    * When promotion versions changed, the enriched fact is rewritten whole
-      with the newest version of each promotion (its cost is on every row).
-      The partial sums do not depend on the promotion and stay.
-    * The split merges the partial sums of all batches and attaches the cost
-      of each known promotion.
+    """Bring the located sales and the per-batch partial sums up to date; return the split.
+
+    Sales batches not yet processed are joined to store and calendar and written once;
+    their partial sums come from the rows just written.  Both outputs are versioned
+    datasets partitioned by ``batch_id``, so processing a batch again after a crash
+    replaces it instead of adding it twice.  Neither holds anything of the promotion:
+    its cost is attached on reading, and an edited promotion rewrites no sales.
     """
     store = zone.read(generation, "store").drop("batch_id")
     days = zone.read(generation, "time_by_day").drop("batch_id")
     promotion = landed_promotions(zone, generation, promotion_mode)
-    sales_batches = [c.batch_id for c in zone.commits(generation, "sales_fact_all")]
     seen = done.get("sales_fact_all")
-    fresh = [b for b in sales_batches if seen is None or b > seen]
-    promotions_changed = not done or done.get("promotion") != zone.last_batch_id(generation, "promotion")
-
-    def batch_sums(sales: DataFrame) -> DataFrame:
-        located = located_sales(sales, store, days, keep=("batch_id",))
-        return split_sums(located, extra_keys=("batch_id",))
+    fresh = [c.batch_id for c in zone.commits(generation, "sales_fact_all") if seen is None or c.batch_id > seen]
 
+    keep = ("batch_id",)
+    located = located_sales(zone.read(generation, "sales_fact_all", fresh or None), store, days, keep).select(*LOCATED_COLUMNS, *keep)
+    sales = VersionedDataset(spark, f"{out}/sales", "batch_id")
     partials = VersionedDataset(spark, f"{out}/partials", "batch_id")
-    enriched_table = VersionedDataset(spark, f"{out}/enriched", "batch_id")
-    writes = []
+    schema = split_sums(located, extra_keys=keep).schema
     if fresh:
-        new_sums = batch_sums(zone.read(generation, "sales_fact_all", fresh))
-        writes.append(lambda: partials.write(new_sums, replace=fresh))
-    if promotions_changed or fresh:
-        which = None if promotions_changed else fresh
-        sales = zone.read(generation, "sales_fact_all", which)
-        keep = ("batch_id",)
-        enriched = enriched_rows(promoted_star(sales, store, days, promotion, keep), keep)
-        writes.append(lambda: enriched_table.write(enriched, replace="all" if promotions_changed else fresh))
-    if writes:
-        _in_parallel(writes)
-    schema = batch_sums(zone.read(generation, "sales_fact_all").limit(0)).schema
+        sales.write(located, replace=fresh)
+        written = sales.read(located.schema).where(F.col("batch_id").isin(fresh))
+        partials.write(split_sums(written, extra_keys=keep), replace=fresh)
     compact_partials(partials, schema, upto=seen)
-    sums = partials.read(schema).drop("batch_id")
-    return finish_split(attach_cost(sums, promotion))
+    return finish_split(attach_cost(partials.read(schema).drop("batch_id"), promotion))
 
 
 BASE_BATCH = -1
@@ -259,8 +256,7 @@ def refresh_from(
       table), then record which batches were used.  A run that failed after
       landing is finished by the next run even without new rows.
 
-    Each run costs work in proportion to the new sales batches, plus a
-    rewrite of the enriched fact when promotion versions changed.
+    Each run costs work in proportion to the new sales batches.
     ``promotion_mode`` chooses the promotion dimension (see
     :func:`landed_promotions`); keep one mode per landing root.
     """
@@ -282,11 +278,12 @@ def refresh_from(
     return read_serving(spark, serving)
 
 
-def read_published_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched fact maintained by :func:`refresh_from` for the current generation."""
-    generation = LandingZone(spark, root).require_generation()
-    stored = VersionedDataset(spark, f"{root}/published/generation={generation}/enriched", "batch_id")
-    return stored.read().select(*ENRICHED_COLUMNS)
+def read_published_enriched(spark: SparkSession, root: str, promotion_mode: str = "latest") -> DataFrame:
+    """The enriched fact of the current generation: the sales :func:`refresh_from` keeps, with their promotion as landed now."""
+    zone = LandingZone(spark, root)
+    generation = zone.require_generation()
+    sales = VersionedDataset(spark, f"{root}/published/generation={generation}/sales", "batch_id").read()
+    return enriched_rows(sales.join(landed_promotions(zone, generation, promotion_mode), "promotion_id").select(sales["*"], "cost"))
 
 
 def refresh(spark: SparkSession, source_dir: str, root: str, serving: str, promotion_mode: str = "latest") -> DataFrame:

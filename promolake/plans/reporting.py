@@ -9,13 +9,14 @@ from promolake.functions.columns import is_weekday, is_weekend
 from promolake.operators import reports
 from promolake.operators import split as split_ops
 from promolake.operators.enrich import enrich_sales as enrich_operator
-from promolake.operators.enrich import promoted_star, read_enriched, write_enriched
+from promolake.operators.enrich import located_sales, promoted_star, read_enriched, write_enriched
+from promolake.operators.maintenance import timestamp_literal
 from promolake.operators.split import finish_split, monthly_split, published_split, split_partials
 from promolake.plans.sql import MONTHLY_SPLIT_CTE, PROMOTED_STAR_CTE, PROMOTION_TOTALS_CTE, PUBLISHED_SPLIT_SELECT
-from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL
+from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL, SPLIT_KEY
 from promolake.session import job_dir
 from promolake.sources.csv_files import export_csv, load_csv
-from promolake.sources.serving import publish_csv_to_table
+from promolake.sources.serving import publish_csv_to_table, read_serving
 from promolake.sources.tables import read_star
 from promolake.sources.versioned import VersionedDataset
 
@@ -26,8 +27,10 @@ def star(spark: SparkSession, source_dir: str) -> DataFrame:
     return promoted_star(t["sales_fact_all"], t["store"], t["time_by_day"], t["promotion"])
 
 
-def split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly split with exact decimal measures."""
+def split(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
+    """The monthly split with exact decimal measures, from the sales or, when given, from the serving table."""
+    if serving:
+        return split_ops.split_from_published(read_serving(spark, serving))
     return monthly_split(star(spark, source_dir))
 
 
@@ -134,39 +137,43 @@ def _bucket(df: DataFrame) -> DataFrame:
     })
 
 
-def state_schema(rows: DataFrame):
-    """Schema of the stored split state built from rows like ``rows`` (planning only)."""
-    return _bucket(split_partials(rows.limit(0))).schema
-
-
 def _state(spark: SparkSession, state: str) -> VersionedDataset:
     return VersionedDataset(spark, state, "state_bucket")
 
 
+def _keep_sums(sums: DataFrame) -> DataFrame:
+    """Write small partial sums once, so that finding their buckets and merging them doesn't compute them twice."""
+    folder = job_dir(sums.sparkSession, "split_delta")
+    sums.write.parquet(folder)
+    return sums.sparkSession.read.schema(sums.schema).parquet(folder)
+
+
 def fold_into_state(spark: SparkSession, delta_rows: DataFrame, state: str) -> None:
-    """Fold the partial sums of ``delta_rows`` into the split state stored at ``state``.
+    """Fold the partial sums of ``delta_rows`` (located sales) into the split state stored at ``state``.
 
     The state holds nullable weekday and weekend partial sums per split key,
-    partitioned into hash buckets of the key.  Only buckets the delta touches
-    are read, merged and written as the state's new version; every other
-    bucket keeps its files.  An empty delta changes nothing.
+    partitioned into hash buckets of the key, and no cost: that is the promotion's
+    own and may fall as well as rise.  Only buckets the delta touches are read,
+    merged and written as the state's new version; every other bucket keeps its
+    files.  An empty delta changes nothing.
     """
-    schema = state_schema(delta_rows)
-    delta = _bucket(split_partials(delta_rows))
-    touched = delta.select("state_bucket").distinct()
-    old = _state(spark, state).read(schema).join(touched, "state_bucket", "left_semi")
-    merged = _bucket(split_ops.merge_partials(old.drop("state_bucket").unionByName(delta.drop("state_bucket"))))
-    _state(spark, state).write(merged.select(*schema.fieldNames()), replace="partitions", cluster=True)
+    delta = _keep_sums(_bucket(split_ops.split_sums(delta_rows)))
+    touched = [r[0] for r in delta.select("state_bucket").distinct().collect()]
+    old = _state(spark, state).read(delta.schema).where(F.col("state_bucket").isin(touched))
+    merged = old.unionByName(delta).groupBy(*SPLIT_KEY).agg(
+        F.sum("weekday_sum").alias("weekday_sum"), F.sum("weekend_sum").alias("weekend_sum"))
+    _state(spark, state).write(_bucket(merged), replace=touched, cluster=True)
 
 
 def build_state(rows: DataFrame, state: str) -> None:
-    """Store the partial sums of ``rows`` as the split state's new, complete version."""
-    _state(rows.sparkSession, state).write(_bucket(split_partials(rows)), cluster=True)
+    """Store the partial sums of ``rows`` (located sales) as the split state's new, complete version."""
+    _state(rows.sparkSession, state).write(_bucket(split_ops.split_sums(rows)), cluster=True)
 
 
-def read_state_split(spark: SparkSession, state: str, schema) -> DataFrame:
-    """The published split from the stored partial sums."""
-    return published_split(finish_split(_state(spark, state).read(schema).drop("state_bucket")))
+def read_state_split(spark: SparkSession, state: str, promotion: DataFrame) -> DataFrame:
+    """The published split from the stored partial sums, with the promotions' present cost."""
+    sums = _state(spark, state).read().drop("state_bucket")
+    return published_split(finish_split(split_ops.attach_cost(sums, promotion)))
 
 
 def incremental_monthly_split(spark: SparkSession, source_dir: str, cutoff) -> DataFrame:
@@ -174,14 +181,11 @@ def incremental_monthly_split(spark: SparkSession, source_dir: str, cutoff) -> D
 
     The result equals the split over every stamped sale row whatever the cutoff.
     """
-    from promolake.operators.maintenance import timestamp_literal
-
-    root = job_dir(spark, "incremental_monthly_split")
-    rows = star(spark, source_dir)
-    mark = timestamp_literal(cutoff)
+    root, t = job_dir(spark, "incremental_monthly_split"), read_star(spark, source_dir)
+    rows, mark = located_sales(t["sales_fact_all"], t["store"], t["time_by_day"]), timestamp_literal(cutoff)
     build_state(rows.where(F.col("last_update") <= mark), f"{root}/state")
     fold_into_state(spark, rows.where(F.col("last_update") > mark), f"{root}/state")
-    return read_state_split(spark, f"{root}/state", state_schema(rows))
+    return read_state_split(spark, f"{root}/state", t["promotion"])
 
 
 # --- the split, step by step ---------------------------------------------------
@@ -226,6 +230,7 @@ def merge_partials(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --- reports ----------------------------------------------------------------
+# Each reads the published table at ``serving`` when that is given, and the sales otherwise.
 
 PROMOTION_TOTALS_SQL = "WITH " + PROMOTION_TOTALS_CTE + """
 SELECT CAST(region_id AS INT) AS region_id, CAST(promotion_id AS INT) AS promotion_id,
@@ -233,6 +238,14 @@ SELECT CAST(region_id AS INT) AS region_id, CAST(promotion_id AS INT) AS promoti
        CAST(total_weekend_sales AS DOUBLE) AS total_weekend_sales
 FROM totals"""
 
+PUBLISHED_REPORTS_SQL = "WITH " + PROMOTION_TOTALS_CTE + """,
+summed AS (SELECT *, total_weekday_sales + total_weekend_sales AS total FROM totals)
+SELECT region_id::INT AS region_id, promotion_id::INT AS promotion_id, cost::DOUBLE AS cost,
+       total_weekday_sales::DOUBLE AS total_weekday_sales, total_weekend_sales::DOUBLE AS total_weekend_sales,
+       total::DOUBLE AS total_sales,
+       region_id IS NOT NULL AND coalesce(total = max(total) OVER (PARTITION BY region_id), false) AS is_top
+FROM summed"""
+
 PLACED_MONTHS_CTE = MONTHLY_SPLIT_CTE + """,
 placed AS (
   SELECT *, weekday_sales + weekend_sales AS total,
@@ -320,51 +333,63 @@ SELECT 3, NULL, NULL, NULL, CAST(sum(weekday_sales) AS DOUBLE), CAST(sum(weekend
 FROM split"""
 
 
-def promotion_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def promotion_totals(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """Report 1: all-time weekday and weekend sales per region and promotion, with cost."""
-    return reports.promotion_totals_report(split(spark, source_dir))
+    return reports.promotion_totals_report(split(spark, source_dir, serving))
 
 
-def top_promotion_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_promotion_month(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """Report 2 as coded: each region's best single promotion-month(s)."""
-    return reports.top_promotion_month(split(spark, source_dir))
+    return reports.top_promotion_month(split(spark, source_dir, serving))
 
 
-def top_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_promotion(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """Report 2 as described: each region's best-selling promotion(s) over all months."""
-    return reports.top_promotion(split(spark, source_dir))
+    return reports.top_promotion(split(spark, source_dir, serving))
 
 
-def top_k_promotions_per_region(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_k_promotions_per_region(spark: SparkSession, source_dir: str, k: int = 5, serving: str | None = None) -> DataFrame:
     """The k best-selling promotions of each region, ties kept."""
-    return reports.top_k_promotions_per_region(split(spark, source_dir), k)
+    return reports.top_k_promotions_per_region(split(spark, source_dir, serving), k)
 
 
-def region_peak_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def region_peak_sales(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """The largest promotion-month total in each region."""
-    return reports.region_peak_sales(split(spark, source_dir))
+    return reports.region_peak_sales(split(spark, source_dir, serving))
 
 
-def promotion_peak_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def promotion_peak_sales(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """Each promotion's best month per region."""
-    return reports.promotion_peak_sales(split(spark, source_dir))
+    return reports.promotion_peak_sales(split(spark, source_dir, serving))
 
 
-def region_peak_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def region_peak_rows(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """The split rows that reach their region's maximum, with the maximum."""
-    return reports.region_peak_rows(split(spark, source_dir))
+    return reports.region_peak_rows(split(spark, source_dir, serving))
 
 
-def weekend_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekend_share(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """Each promotion's weekday and weekend sales and its weekend share."""
-    return reports.weekend_share(split(spark, source_dir))
+    return reports.weekend_share(split(spark, source_dir, serving))
 
 
-def promotion_sales_to_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+def promotion_sales_to_cost(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """Each promotion's total sales against its cost."""
-    return reports.promotion_sales_to_cost(split(spark, source_dir))
+    return reports.promotion_sales_to_cost(split(spark, source_dir, serving))
 
 
-def region_month_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def region_month_rollup(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
     """Weekday and weekend totals with region-year, region and grand subtotals."""
-    return reports.region_month_rollup(split(spark, source_dir))
+    return reports.region_month_rollup(split(spark, source_dir, serving))
+
+
+def published_reports(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
+    """Reports 1 and 2 in one table: each promotion's totals per region, and whether it sold best there.
+
+    Answered from the serving table alone; without one, the split is published first.
+    """
+    if not serving:
+        root = job_dir(spark, "published_reports")
+        serving = f"{root}/serving"
+        publish_split(spark, split(spark, source_dir), root, serving)
+    return reports.promotion_totals_with_top(split(spark, source_dir, serving))

@@ -42,7 +42,7 @@ def stream_monthly_sales_split(spark: SparkSession, source_dir: str, root: str |
     root = root or job_dir(spark, "stream_monthly_sales_split")
     jobs.stream_monthly_sales_split(sales_stream(spark, source_dir), *_dims(spark, source_dir),
                                     checkpoint=f"{root}/checkpoint", output=f"{root}/split")
-    return jobs.read_output(spark, f"{root}/split", "bucket").drop("bucket")
+    return spark.read.parquet(f"{root}/split")
 
 
 def stream_top_promotion(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_top_promotion(spark: SparkSession, source_dir: str, root: str | None
     root = root or job_dir(spark, "stream_top_promotion")
     jobs.stream_top_promotion(sales_stream(spark, source_dir), *_dims(spark, source_dir),
                               checkpoint=f"{root}/checkpoint", output=f"{root}/top")
-    return jobs.read_output(spark, f"{root}/top")
+    return spark.read.parquet(f"{root}/top")
 
 
 def stream_enrich_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -69,9 +69,8 @@ def stream_validate_sales(spark: SparkSession, source_dir: str, root: str | None
     jobs.stream_validate_sales(sales_stream(spark, source_dir), *_dims(spark, source_dir),
                                checkpoint=f"{root}/checkpoint", clean_output=f"{root}/clean",
                                quarantine_output=f"{root}/quarantine")
-    cols = [*SALES_COLUMNS, "reject_reasons"]
-    clean = jobs.read_output(spark, f"{root}/clean", "batch_id").select(*cols)
-    return clean.unionByName(jobs.read_output(spark, f"{root}/quarantine", "batch_id").select(*cols))
+    schema = read_table(spark, source_dir, "sales_fact_all").select(*SALES_COLUMNS).schema.add("reject_reasons", "array<string>")
+    return spark.read.schema(schema).parquet(f"{root}/clean", f"{root}/quarantine")
 
 
 def stream_hourly_change_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -79,7 +78,7 @@ def stream_hourly_change_counts(spark: SparkSession, source_dir: str, root: str
     root = root or job_dir(spark, "stream_hourly_change_counts")
     jobs.stream_hourly_change_counts(sales_stream(spark, source_dir), checkpoint=f"{root}/checkpoint",
                                      output=f"{root}/hourly")
-    return jobs.read_output(spark, f"{root}/hourly")
+    return spark.read.parquet(f"{root}/hourly")
 
 
 def stream_promotion_latest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -87,4 +86,4 @@ def stream_promotion_latest(spark: SparkSession, source_dir: str, root: str | No
     root = root or job_dir(spark, "stream_promotion_latest")
     jobs.stream_promotion_latest(sales_stream(spark, source_dir, "promotion_versions"),
                                  checkpoint=f"{root}/checkpoint", output=f"{root}/promotion")
-    return jobs.read_output(spark, f"{root}/promotion")
+    return spark.read.parquet(f"{root}/promotion")

@@ -7,12 +7,12 @@ watermark drops late rows: old sale days arrive with new change stamps, so
 every month stays open.  Aggregate state is bounded by the dimensions (one row
 per region, promotion and month, or per hour of change time).
 
-Published results are written by ``foreachBatch`` into versioned datasets.
-The monthly split runs in update mode and rewrites only the hash buckets of
-the keys a micro-batch changed; the other aggregates are small and publish
-their complete result as the output's new version; per-batch outputs replace
-the partition of their batch id.  Replaying a batch after a crash therefore
-replaces what the first attempt wrote instead of adding to it.
+Results are published at fixed paths, where each micro-batch replaces them: any
+reader of Parquet finds each row once.  Validated rows replace the folder of their
+micro-batch.  The monthly splits are published from partial sums kept beside them,
+which hold nothing of the promotion, so late and edited promotions count at the next
+publication.  The first micro-batch of a new checkpoint starts everything afresh, and
+replaying one after a crash replaces what the first attempt wrote.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ from promolake.functions.columns import add_or_null, is_known_day, is_weekday, i
 from promolake.operators import reports
 from promolake.operators.enrich import enrich_sales, located_sales
 from promolake.operators.quality import validate_sales
-from promolake.operators.split import finish_split, published_split, split_sums
-from promolake.operators.versions import version_order
+from promolake.operators.split import attach_cost, finish_split, published_split, split_sums
+from promolake.operators.versions import latest_version, version_order
+from promolake.plans.loading import compact_partials
 from promolake.schemas import SPLIT_KEY
-from promolake.session import run_id
+from promolake.sources.landing import COMMIT_DDL, LandingZone
 from promolake.sources.versioned import VersionedDataset
 
 
@@ -40,19 +41,9 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
-def batch_version(batch_id: int) -> str:
-    """Version name of a micro-batch's output: ordered by batch, unique per attempt."""
-    return f"b{batch_id:012d}-{run_id()}"
-
-
-def publish_version(df: DataFrame, output: str, batch_id: int) -> None:
-    """Make ``df`` the new complete content of the versioned dataset at ``output``."""
-    VersionedDataset(df.sparkSession, output).write(df, version=batch_version(batch_id))
-
-
-def read_output(spark: SparkSession, output: str, partition_column: str | None = None) -> DataFrame:
-    """The current content of a streaming job's published output."""
-    return VersionedDataset(spark, output, partition_column).read()
+def publish(df: DataFrame, output: str) -> None:
+    """Make ``df`` the whole content of the Parquet table at ``output``."""
+    df.write.mode("overwrite").parquet(output)
 
 
 def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True, interval: str | None = None):
@@ -74,6 +65,11 @@ def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True, inter
     return query
 
 
+def found_rows(query) -> bool:
+    """Whether a finished query read any rows in this run."""
+    return any(p.numInputRows for p in query.recentProgress)
+
+
 # --- monthly split -----------------------------------------------------------
 
 OUTPUT_BUCKETS = 16
@@ -96,29 +92,35 @@ def stream_monthly_sales_split(
 ):
     """Keep the published monthly split at ``output`` current as sales arrive.
 
-    State is the weekday and weekend partial sums per split key.  In update
-    mode each micro-batch hands over only the keys it changed, with their
-    full current sums; they replace their rows in the hash buckets they fall
-    into, and every other bucket of the published split keeps its files.  The
-    promotion is joined when publishing, so a sale whose promotion is not yet
-    known is kept in state and appears once the promotion does.
+    State is the weekday and weekend partial sums per split key.  In update mode each
+    micro-batch hands over only the keys it changed, with their full current sums; they
+    replace their rows in the hash buckets they fall into, at ``{output}_sums``.  The
+    split is published from all sums and ``promotion``; a run with ``once`` also
+    publishes when no sales arrived, as promotions may have.
     """
     sums = split_sums(located_sales(sales_stream, store, time_by_day))
-    costs = promotion.select("promotion_id", "cost")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with_cost = batch.join(costs, "promotion_id").select(*SPLIT_KEY, "cost", "weekday_sum", "weekend_sum")
-        # used three times below; keep it instead of re-running the micro-batch
-        fresh = _key_bucket(published_split(finish_split(with_cost))).persist()
-        table = VersionedDataset(spark, output, "bucket")
-        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        old = table.read(fresh.schema).where(F.col("bucket").isin(touched))
-        kept = old.join(fresh, null_safe_join_condition(old, fresh, SPLIT_KEY), "left_anti")
-        table.write(kept.unionByName(fresh), replace="partitions", version=batch_version(batch_id), cluster=True)
+    table = VersionedDataset(sales_stream.sparkSession, f"{output}_sums", "bucket")
+    schema = _key_bucket(sums).schema
+
+    def publish_split() -> None:
+        publish(published_split(finish_split(attach_cost(table.read(schema), promotion))), output)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fresh = _key_bucket(batch).persist()  # used three times below
+        if batch_id == 0:
+            table.write(fresh, cluster=True)
+        else:
+            touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+            old = table.read(schema).where(F.col("bucket").isin(touched))
+            kept = old.join(fresh, null_safe_join_condition(old, fresh, SPLIT_KEY), "left_anti")
+            table.write(kept.unionByName(fresh), replace="partitions", cluster=True)
         fresh.unpersist()
+        publish_split()
 
-    return run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, once, interval)
+    query = run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(update), checkpoint, once, interval)
+    if once and not found_rows(query):
+        publish_split()
+    return query
 
 
 # --- top promotion -----------------------------------------------------------
@@ -151,7 +153,7 @@ def stream_top_promotion(
     )
     costs = promotion.select("promotion_id", "cost")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish_top(batch: DataFrame, batch_id: int) -> None:
         none = F.col("weekday_sum").isNull() & F.col("weekend_sum").isNull()
         zero = F.lit(0).cast("decimal(22,4)")
         totals = batch.join(costs, "promotion_id").select(
@@ -160,12 +162,12 @@ def stream_top_promotion(
             F.when(none, None).otherwise(F.coalesce("weekend_sum", zero)).alias("total_weekend_sales"),
         ).withColumn("total_sales", add_or_null("total_weekday_sales", "total_weekend_sales"))
         top = reports.top_per_region(totals, "total_sales", 1)
-        publish_version(top.select(
+        publish(top.select(
             F.col("region_id").cast("int"), F.col("promotion_id").cast("int"),
             F.col("cost").cast("double"), F.col("total_sales").cast("double"),
-        ), output, batch_id)
+        ), output)
 
-    return run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once, interval)
+    return run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(publish_top), checkpoint, once, interval)
 
 
 # --- enrichment --------------------------------------------------------------
@@ -205,19 +207,17 @@ def stream_validate_sales(
 ):
     """Route each arriving sale row to the clean or the quarantine sink, with reasons.
 
-    Each sink is a versioned dataset partitioned by micro-batch id; a replay
-    of batch n after a crash replaces exactly partition n.
+    Each sink is a Parquet table partitioned by micro-batch id; a replay of batch n
+    after a crash replaces exactly partition n.
     """
     validated = validate_sales(sales_stream, store, time_by_day, promotion)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         clean = F.size("reject_reasons") == 0
-        tagged = batch.withColumn("batch_id", F.lit(batch_id))
-        version = batch_version(batch_id)
-        sink = lambda path: VersionedDataset(batch.sparkSession, path, "batch_id")
-        sink(clean_output).write(tagged.where(clean), replace=[batch_id], version=version)
-        sink(quarantine_output).write(tagged.where(~clean), replace=[batch_id], version=version)
+        for rows, sink in ((batch.where(clean), clean_output), (batch.where(~clean), quarantine_output)):
+            writer = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
+            writer.option("partitionOverwriteMode", "dynamic" if batch_id else "static").parquet(sink)
         batch.unpersist()
 
     return run_until_caught_up(validated.writeStream.foreachBatch(route), checkpoint, once, interval)
@@ -239,15 +239,15 @@ def stream_hourly_change_counts(
         .agg(F.count(F.lit(1)).alias("change_rows"), F.sum("store_sales").alias("total_sales"))
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(batch.select(
+    def publish_counts(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "change_rows",
             F.col("total_sales").cast("decimal(22,4)").alias("total_sales"),
-        ), output, batch_id)
+        ), output)
 
-    return run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once, interval)
+    return run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish_counts), checkpoint, once, interval)
 
 
 # --- current promotions ------------------------------------------------------
@@ -265,10 +265,10 @@ def stream_promotion_latest(
         F.max_by(F.struct(*payload), version_order()).alias("v")
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(batch.select("promotion_id", *[F.col(f"v.{c}").alias(c) for c in payload]), output, batch_id)
+    def publish_latest(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.select("promotion_id", *[F.col(f"v.{c}").alias(c) for c in payload]), output)
 
-    return run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once, interval)
+    return run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish_latest), checkpoint, once, interval)
 
 
 # --- split from the landing zone ----------------------------------------------
@@ -281,35 +281,39 @@ def stream_landed_split(
     The stream reads the commit records of the landed sales, never the data
     folders, so a batch is processed only once it is committed and an
     uncommitted attempt is never seen.  Each micro-batch reads the newly
-    committed batches, stores their partial sums per ``batch_id`` (a replay
-    replaces them) and republishes the split with the newest landed version of
-    each promotion.  Store and calendar come from the generation's landed
-    snapshots.
+    committed batches and stores their partial sums per ``batch_id``, apart for each
+    generation (a replay replaces them).  The split is published from the sums of the
+    current generation with the newest landed version of each promotion, also when a
+    run with ``once`` finds no new sales.  Store and calendar come from the
+    generation's landed snapshots.
     """
-    from promolake.operators.enrich import located_sales
-    from promolake.operators.split import attach_cost
-    from promolake.operators.versions import latest_version
-    from promolake.sources.landing import COMMIT_DDL, LandingZone
-
     zone = LandingZone(spark, root)
     generation = zone.require_generation()
     commits = spark.readStream.schema(COMMIT_DDL + ", batch_id INT").json(
         f"{zone.table_dir(generation, 'sales_fact_all')}/_commits"
     )
-    partials = VersionedDataset(spark, f"{output}_partials", "batch_id")
+    partials = VersionedDataset(spark, f"{output}_partials/generation={generation}", "batch_id")
+    store = zone.read(generation, "store").drop("batch_id")
+    days = zone.read(generation, "time_by_day").drop("batch_id")
+
+    def sums_of(sales: DataFrame) -> DataFrame:
+        return split_sums(located_sales(sales, store, days, keep=("batch_id",)), extra_keys=("batch_id",))
+
+    schema = sums_of(zone.read(generation, "sales_fact_all")).schema
+
+    def publish_split() -> None:
+        promotion = latest_version(LandingZone(spark, root).read(generation, "promotion")).drop("batch_id")
+        publish(published_split(finish_split(attach_cost(partials.read(schema).drop("batch_id"), promotion))), output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ids = sorted({int(r["batch_id"]) for r in batch.select("batch_id").distinct().collect()})
-        current = LandingZone(spark, root)
-        store = current.read(generation, "store").drop("batch_id")
-        days = current.read(generation, "time_by_day").drop("batch_id")
-        sums_of = lambda sales: split_sums(located_sales(sales, store, days, keep=("batch_id",)), extra_keys=("batch_id",))
-        schema = sums_of(current.read(generation, "sales_fact_all").limit(0)).schema
         if ids:
-            partials.write(sums_of(current.read(generation, "sales_fact_all", ids)), replace=ids,
-                           version=batch_version(batch_id))
-        promotion = latest_version(current.read(generation, "promotion")).drop("batch_id")
-        split = finish_split(attach_cost(partials.read(schema).drop("batch_id"), promotion))
-        publish_version(published_split(split), output, batch_id)
-
-    return run_until_caught_up(commits.writeStream.foreachBatch(process), checkpoint, once, interval)
+            compact_partials(partials, schema, upto=min(ids) - 1)
+            sums = sums_of(LandingZone(spark, root).read(generation, "sales_fact_all", ids))
+            partials.write(sums, replace=ids if batch_id else "all")
+        publish_split()
+
+    query = run_until_caught_up(commits.writeStream.foreachBatch(process), checkpoint, once, interval)
+    if once and not found_rows(query):
+        publish_split()
+    return query

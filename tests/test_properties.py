@@ -56,3 +56,21 @@ def test_reports_from_the_serving_table_equal_reports_from_sources(spark, sf001)
     assert bag(reports.top_promotion(from_serving)) == bag(reporting.top_promotion(spark, sf001))
     assert bag(reports.top_promotion_month(from_serving)) == bag(reporting.top_promotion_month(spark, sf001))
     assert bag(reports.promotion_totals_report(from_serving)) == bag(reporting.promotion_totals(spark, sf001))
+
+
+def test_stored_split_takes_a_lower_cost(spark, sf001, scratch):
+    from promolake.operators.enrich import located_sales
+
+    t = read_star(spark, sf001)
+    rows = located_sales(t["sales_fact_all"], t["store"], t["time_by_day"])
+    reporting.build_state(rows, scratch)
+    cheaper = t["promotion"].withColumn("cost", F.lit(1).cast("decimal(12,4)"))
+    reporting.fold_into_state(spark, rows.limit(0), scratch)
+    assert {r[0] for r in reporting.read_state_split(spark, scratch, cheaper).select("cost").distinct().collect()} == {1.0}
+
+
+def test_reports_accept_the_serving_table(spark, sf001, scratch):
+    reporting.publish_split(spark, reporting.split(spark, sf001), scratch, f"{scratch}/serving")
+    for report in (reporting.promotion_totals, reporting.top_promotion, reporting.region_month_rollup, reporting.weekend_share):
+        # there are no sales to read in the given source folder
+        assert bag(report(spark, "nowhere", serving=f"{scratch}/serving")) == bag(report(spark, sf001))

@@ -59,7 +59,7 @@ def test_split_survives_restart(spark, parts, scratch):
     arrive(spark, folders, inbox, 6)
     jobs.stream_monthly_sales_split(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck, out)
     expected = reporting.monthly_sales_split(spark, src)
-    assert bag(jobs.read_output(spark, out, "bucket").drop("bucket")) == bag(expected)
+    assert bag(spark.read.parquet(out)) == bag(expected)
 
 
 def test_enrich_appends_exactly_once(spark, parts, scratch):
@@ -84,8 +84,8 @@ def test_validation_routes_every_row_once(spark, parts, scratch):
     jobs.stream_validate_sales(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck,
                                f"{scratch}/clean", f"{scratch}/quarantine")
     cols = [*SALES_COLUMNS, "reject_reasons"]
-    clean = jobs.read_output(spark, f"{scratch}/clean", "batch_id").select(*cols)
-    quarantine = jobs.read_output(spark, f"{scratch}/quarantine", "batch_id").select(*cols)
+    clean = spark.read.parquet(f"{scratch}/clean").select(*cols)
+    quarantine = spark.read.parquet(f"{scratch}/quarantine").select(*cols)
     assert clean.where(F.size("reject_reasons") > 0).count() == 0
     assert quarantine.where(F.size("reject_reasons") == 0).count() == 0
     expected = quality.validate_sales_fact(spark, src)
@@ -103,7 +103,7 @@ def test_latest_promotion_ignores_older_late_versions(spark, data_root, scratch)
         part.coalesce(1).write.parquet(f"{inbox}/a{i}")
     jobs.stream_promotion_latest(jobs.file_stream(spark, f"{inbox}/*", versions.schema, 1), f"{scratch}/ck",
                                  f"{scratch}/out")
-    got = jobs.read_output(spark, f"{scratch}/out").select(*versions.columns)
+    got = spark.read.parquet(f"{scratch}/out").select(*versions.columns)
     assert bag(got) == bag(versioning.latest_version(spark, src).select(*versions.columns))
 
 
@@ -112,7 +112,7 @@ def test_hourly_counts_count_late_rows(spark, parts, scratch):
     inbox, ck, out = f"{scratch}/inbox", f"{scratch}/ck", f"{scratch}/out"
     arrive(spark, folders, inbox, 6)
     jobs.stream_hourly_change_counts(jobs.file_stream(spark, inbox, schema, 1), ck, out)
-    got = jobs.read_output(spark, out)
+    got = spark.read.parquet(out)
     sales = read_table(spark, src, "sales_fact_all")
     assert got.agg(F.sum("change_rows")).first()[0] == sales.where(F.col("last_update").isNotNull()).count()
 
@@ -124,7 +124,7 @@ def test_top_promotion_stream_matches_batch(spark, parts, scratch):
     jobs.stream_top_promotion(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck, out)
     arrive(spark, folders, inbox, 6)
     jobs.stream_top_promotion(jobs.file_stream(spark, inbox, schema, 1), *dims(spark, src), ck, out)
-    assert bag(jobs.read_output(spark, out)) == bag(reporting.top_promotion(spark, src))
+    assert bag(spark.read.parquet(out)) == bag(reporting.top_promotion(spark, src))
 
 
 def test_landed_split_stream_reads_only_committed_batches(spark, data_root, scratch):
@@ -152,7 +152,7 @@ def test_landed_split_stream_reads_only_committed_batches(spark, data_root, scra
     jobs.stream_landed_split(spark, landing, ck, out)
     loading.land_changes(spark, full, landing)
     jobs.stream_landed_split(spark, landing, ck, out)
-    assert bag(jobs.read_output(spark, out)) == bag(reporting.monthly_sales_split(spark, src))
+    assert bag(spark.read.parquet(out)) == bag(reporting.monthly_sales_split(spark, src))
 
 
 def test_continuous_run_on_a_trigger_interval(spark, parts, scratch):
@@ -164,11 +164,45 @@ def test_continuous_run_on_a_trigger_interval(spark, parts, scratch):
     )
     try:
         query.processAllAvailable()
-        first = jobs.read_output(spark, out).agg(F.sum("change_rows")).first()[0]
+        first = spark.read.parquet(out).agg(F.sum("change_rows")).first()[0]
         arrive(spark, folders, inbox, 6)
         query.processAllAvailable()
-        total = jobs.read_output(spark, out).agg(F.sum("change_rows")).first()[0]
+        total = spark.read.parquet(out).agg(F.sum("change_rows")).first()[0]
     finally:
         query.stop()
     sales = read_table(spark, src, "sales_fact_all")
     assert 0 < first < total == sales.where(F.col("last_update").isNotNull()).count()
+
+
+def test_promotion_counts_once_it_arrives_and_changes(spark, parts, scratch):
+    src, schema, folders = parts
+    inbox, ck, out = f"{scratch}/inbox", f"{scratch}/ck", f"{scratch}/out"
+    arrive(spark, folders, inbox, 6)
+    store, days, promotion = dims(spark, src)
+    run = lambda known, checkpoint=ck: jobs.stream_monthly_sales_split(
+        jobs.file_stream(spark, inbox, schema), store, days, known, checkpoint, out)
+    run(promotion.where("promotion_id % 2 = 0"))
+    assert spark.read.parquet(out).where("promotion_id % 2 != 0").count() == 0
+    run(promotion)  # no new sales
+    expected = bag(reporting.monthly_sales_split(spark, src))
+    assert bag(spark.read.parquet(out)) == expected
+    run(promotion.withColumn("cost", F.lit(1).cast("decimal(12,4)")))
+    assert {r[0] for r in spark.read.parquet(out).select("cost").distinct().collect()} == {1.0}
+    run(promotion, f"{scratch}/new_ck")  # a new checkpoint replaces the old output
+    assert bag(spark.read.parquet(out)) == expected
+
+
+def test_landed_split_stream_follows_a_new_initial_load(spark, data_root, scratch):
+    from promolake.plans import loading
+
+    sources = loading.read_sources(spark, f"{data_root}/sf0.001")
+    landing, ck, out = f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/split"
+    total = lambda: spark.read.parquet(out).selectExpr("sum(weekday_sales)").first()[0]
+    loading.land_snapshots(spark, sources, landing)
+    jobs.stream_landed_split(spark, landing, ck, out)
+    first = total()
+    loading.land_snapshots(spark, sources, landing)
+    jobs.stream_landed_split(spark, landing, ck, out)
+    assert total() == pytest.approx(first)
+    jobs.stream_landed_split(spark, landing, f"{scratch}/new_ck", out)
+    assert total() == pytest.approx(first)
