@@ -20,9 +20,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from promolake.plans import analysis, loading, maintenance, quality, reporting, streams, versioning
+from promolake.plans import analysis, corrections, loading, maintenance, quality, reporting, streams, versioning
 
-MODULES = (reporting, loading, analysis, quality, versioning, maintenance, streams)
+MODULES = (reporting, loading, corrections, analysis, quality, versioning, maintenance, streams)
 
 
 def jobs() -> dict:

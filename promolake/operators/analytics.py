@@ -321,3 +321,48 @@ def promotion_overlap_groups(promotion: DataFrame) -> DataFrame:
         F.min("promotion_id").over(g).alias("group_id"),
         F.count(F.lit(1)).over(g).cast("bigint").alias("group_size"),
     )
+
+
+def promotion_acquisition(sales: DataFrame, time_by_day: DataFrame, promotion: DataFrame) -> DataFrame:
+    """First-time customers each promotion won, how many came back, what they bought later and what each cost.
+
+    Sales are summed per customer and day, then per customer, so a customer with very
+    many rows is combined before each shuffle.
+    """
+    dated = sales.join(time_by_day.select("time_id", "the_date"), "time_id")
+    days = dated.groupBy("customer_id", "the_date").agg(
+        F.collect_set("promotion_id").alias("promotions"), F.coalesce(F.sum("store_sales"), F.lit(0)).alias("sales"))
+    customers = days.groupBy("customer_id").agg(
+        F.min_by("promotions", "the_date").alias("promotions"),
+        (F.count("*") > 1).cast("long").alias("returned"),
+        (F.sum("sales") - F.min_by("sales", "the_date")).alias("later_sales"))
+    won = customers.select(F.explode("promotions").alias("promotion_id"), "returned", "later_sales").where(F.col("promotion_id") != NO_PROMOTION)
+    totals = won.groupBy("promotion_id").agg(
+        F.count("*").alias("new_customers"), F.sum("returned").alias("returning_customers"),
+        F.sum("later_sales").cast("decimal(22,4)").alias("later_sales"))
+    return totals.join(promotion.select("promotion_id", "cost"), "promotion_id").select(
+        "promotion_id", "new_customers", "returning_customers", "later_sales",
+        (F.col("cost").cast("double") / F.col("new_customers")).alias("cost_per_customer"))
+
+
+def basket_items(sales: DataFrame) -> DataFrame:
+    """The distinct products of each basket: what one customer bought on one day."""
+    return sales.where("time_id is not null").select("customer_id", "time_id", "product_id").distinct()
+
+
+def basket_pairs(items: DataFrame, least_baskets: int = 2) -> DataFrame:
+    """Products found together in at least ``least_baskets`` baskets, with the lift over chance.
+
+    ``items`` (see :func:`basket_items`) is read several times, so pass a stored table.
+    A pair can't be in more baskets than either product, so rarer products are left
+    out before products meet their basket's others.
+    """
+    baskets = items.select("customer_id", "time_id").distinct().count()
+    counts = items.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= least_baskets)
+    common = items.join(counts, "product_id")
+    a, b = (common.select("customer_id", "time_id", F.col("product_id").alias(f"product_{x}"), F.col("baskets").alias(f"{x}_baskets")) for x in "ab")
+    together = a.join(b, ["customer_id", "time_id"]).where("product_a < product_b")
+    pairs = together.groupBy("product_a", "product_b").agg(
+        F.count("*").alias("pair_baskets"), F.first("a_baskets").alias("a_baskets"), F.first("b_baskets").alias("b_baskets"))
+    lift = F.col("pair_baskets") * F.lit(float(baskets)) / (F.col("a_baskets").cast("double") * F.col("b_baskets"))
+    return pairs.where(F.col("pair_baskets") >= least_baskets).withColumn("lift", lift)

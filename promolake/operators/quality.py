@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolake.functions.columns import utc_day_name, utc_month_name
-from promolake.schemas import SALES_COLUMNS
+from promolake.functions.columns import is_weekday, is_weekend, utc_day_name, utc_month_name
+from promolake.schemas import NO_PROMOTION, SALES_COLUMNS
 
 # Reject codes for a missing value, by column.
 NULL_CODES = (
@@ -120,3 +120,41 @@ def promotion_window_audit(promotion: DataFrame) -> DataFrame:
         .select("promotion_id", problems.alias("problems"))
         .where(F.size("problems") > 0)
     )
+
+
+#: What can become of a sale on its way into the monthly split, in the order in which it is decided.
+SALE_OUTCOMES = ("no_promotion", "unknown_store", "unknown_day", "unknown_promotion", "unusable_day_name", "weekday", "weekend")
+
+
+def sales_reconciliation(sales: DataFrame, store: DataFrame, time_by_day: DataFrame, promotion: DataFrame) -> DataFrame:
+    """Rows, rows without an amount and summed sales for each outcome; every sale has exactly one.
+
+    The sales are first summed per store, day and promotion, so the lookups join few rows.
+    """
+    keys = ("store_id", "time_id", "promotion_id")
+    sums = sales.groupBy(*keys).agg(
+        F.count("*").alias("rows"), F.count("store_sales").alias("priced"), F.sum("store_sales").alias("sales"))
+    found = (
+        sums.join(_known_keys(store, "store_id", "store_known"), "store_id", "left")
+        .join(time_by_day.select("time_id", "the_day", F.lit(True).alias("day_known")), "time_id", "left")
+        .join(_known_keys(promotion, "promotion_id", "promotion_known"), "promotion_id", "left")
+    )
+    conditions = (
+        F.coalesce(F.col("promotion_id") == NO_PROMOTION, F.lit(True)), F.col("store_known").isNull(), F.col("day_known").isNull(),
+        F.col("promotion_known").isNull(), ~F.coalesce(is_weekday() | is_weekend(), F.lit(False)), is_weekday(), is_weekend(),
+    )
+    outcome = F.coalesce(*(F.when(c, F.lit(name)) for name, c in zip(SALE_OUTCOMES, conditions)))
+    totals = found.groupBy(outcome.alias("outcome")).agg(
+        F.sum("rows").alias("rows"), F.sum(F.col("rows") - F.col("priced")).alias("unpriced"), F.sum("sales").alias("sales"))
+    every = sales.sparkSession.createDataFrame([(name,) for name in SALE_OUTCOMES], "outcome string")
+    zero = F.lit(0)
+    return every.join(totals, "outcome", "left").select(
+        "outcome", F.coalesce("rows", zero).cast("long").alias("sale_rows"), F.coalesce("unpriced", zero).cast("long").alias("unpriced_rows"),
+        F.coalesce("sales", zero).cast("decimal(22,4)").alias("total_sales"))
+
+
+def serving_differences(reconciled: DataFrame, split: DataFrame) -> DataFrame:
+    """The weekday and weekend totals of a reconciliation that the published ``split`` doesn't match."""
+    published = split.agg(*(F.coalesce(F.sum(f"{side}_sales"), F.lit(0)).alias(side) for side in ("weekday", "weekend")))
+    sides = published.unpivot([], ["weekday", "weekend"], "outcome", "published_sales")
+    return reconciled.join(sides, "outcome").where("total_sales != published_sales").select("outcome", "total_sales", "published_sales")

@@ -8,6 +8,7 @@ from promolake.operators import analytics, models
 from promolake.operators.versions import late_dimension_sales as late_dimension_operator
 from promolake.plans.reporting import star
 from promolake.plans.sql import PROMOTED_STAR_CTE
+from promolake.session import job_dir
 from promolake.sources.tables import read_table
 
 MONTH_OVER_MONTH_CHANGE_SQL = "WITH " + PROMOTED_STAR_CTE + """,
@@ -287,3 +288,38 @@ def promotion_lift_model(spark: SparkSession, source_dir: str) -> DataFrame:
         read_table(spark, source_dir, "time_by_day"),
         read_table(spark, source_dir, "promotion"),
     )
+
+
+PROMOTION_ACQUISITION_SQL = """
+WITH dated AS (SELECT s.customer_id, s.promotion_id, s.store_sales, t.the_date FROM sales_fact_all s JOIN time_by_day t USING (time_id)),
+firsts AS (SELECT customer_id, min(the_date) AS first_day, max(the_date) AS last_day FROM dated GROUP BY customer_id),
+won AS (SELECT DISTINCT promotion_id, customer_id, last_day > first_day AS returned
+        FROM dated JOIN firsts USING (customer_id) WHERE the_date = first_day AND promotion_id <> 0),
+later AS (SELECT customer_id, sum(store_sales) AS sales FROM dated JOIN firsts USING (customer_id)
+          WHERE the_date > first_day GROUP BY customer_id)
+SELECT promotion_id, count(*) AS new_customers, count(*) FILTER (returned) AS returning_customers,
+       coalesce(sum(sales), 0) AS later_sales, any_value(cost)::DOUBLE / count(*) AS cost_per_customer
+FROM won JOIN promotion USING (promotion_id) LEFT JOIN later USING (customer_id) GROUP BY promotion_id"""
+
+
+def promotion_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-time customers each promotion won, whether they came back, and the cost of each."""
+    return analytics.promotion_acquisition(*(read_table(spark, source_dir, t) for t in ("sales_fact_all", "time_by_day", "promotion")))
+
+
+BASKET_PAIRS_SQL = """
+WITH items AS (SELECT DISTINCT customer_id, time_id, product_id FROM sales_fact_all WHERE time_id IS NOT NULL),
+counts AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n
+          FROM items a JOIN items b ON a.customer_id = b.customer_id AND a.time_id = b.time_id AND a.product_id < b.product_id
+          GROUP BY ALL HAVING count(*) >= 2)
+SELECT product_a, product_b, p.n AS pair_baskets, a.n AS a_baskets, b.n AS b_baskets,
+       p.n * (SELECT count(*) FROM (SELECT DISTINCT customer_id, time_id FROM items))::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs p JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_id = product_b"""
+
+
+def basket_pairs(spark: SparkSession, source_dir: str, least_baskets: int = 2) -> DataFrame:
+    """Products that customers buy together more often than chance would have it."""
+    folder = job_dir(spark, "basket_pairs")
+    analytics.basket_items(read_table(spark, source_dir, "sales_fact_all")).write.parquet(folder)
+    return analytics.basket_pairs(spark.read.parquet(folder), least_baskets)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.operators import quality
+from promolake.plans import reporting
 from promolake.schemas import SALES_COLUMNS
 from promolake.session import job_dir
-from promolake.sources.tables import read_table
+from promolake.sources.tables import read_star, read_table
 from promolake.sources.versioned import VersionedDataset
 
 REJECT_REASONS_SQL_EXPR = """
@@ -125,3 +128,42 @@ def calendar_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def promotion_window_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promotions with missing or inconsistent fields."""
     return quality.promotion_window_audit(read_table(spark, source_dir, "promotion"))
+
+
+SALES_RECONCILIATION_SQL = """
+WITH outcomes AS (
+  SELECT unnest(['no_promotion', 'unknown_store', 'unknown_day', 'unknown_promotion', 'unusable_day_name',
+                 'weekday', 'weekend']) AS outcome
+), decided AS (
+  SELECT s.store_sales,
+         CASE WHEN s.promotion_id IS NULL OR s.promotion_id = 0 THEN 'no_promotion'
+              WHEN st.store_id IS NULL THEN 'unknown_store'
+              WHEN t.time_id IS NULL THEN 'unknown_day'
+              WHEN p.promotion_id IS NULL THEN 'unknown_promotion'
+              WHEN t.the_day IN ('Monday','Tuesday','Wednesday','Thursday','Friday') THEN 'weekday'
+              WHEN t.the_day IN ('Saturday','Sunday') THEN 'weekend'
+              ELSE 'unusable_day_name' END AS outcome
+  FROM sales_fact_all s LEFT JOIN store st ON s.store_id = st.store_id
+  LEFT JOIN time_by_day t ON s.time_id = t.time_id LEFT JOIN promotion p ON s.promotion_id = p.promotion_id
+)
+SELECT outcome, count(d.outcome) AS sale_rows, count(d.outcome) - count(d.store_sales) AS unpriced_rows,
+       coalesce(sum(d.store_sales), 0) AS total_sales
+FROM outcomes o LEFT JOIN decided d USING (outcome) GROUP BY outcome"""
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str, serving: str | None = None) -> DataFrame:
+    """What became of every sale on its way into the monthly split, compared with the serving table.
+
+    Logs a warning for each side of the week whose published total differs.  Without
+    ``serving``, the split is published first.
+    """
+    root = job_dir(spark, "sales_reconciliation")
+    if not serving:
+        serving = f"{root}/serving"
+        reporting.publish_split(spark, reporting.split(spark, source_dir), root, serving)
+    t = read_star(spark, source_dir)
+    quality.sales_reconciliation(t["sales_fact_all"], t["store"], t["time_by_day"], t["promotion"]).write.parquet(f"{root}/outcomes")
+    outcomes = spark.read.parquet(f"{root}/outcomes")
+    for side, total, published in quality.serving_differences(outcomes, reporting.split(spark, source_dir, serving)).collect():
+        logging.getLogger(__name__).warning("%s sales add up to %s, but %s are published", side, total, published)
+    return outcomes

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "sales_fact_all", "sales_fact_1997", "sales_fact_1998", "promotion",
-    "promotion_versions", "store", "time_by_day",
+    "promotion_versions", "sales_versions", "store", "time_by_day",
 )
 
 

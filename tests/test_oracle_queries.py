@@ -2,7 +2,7 @@
 
 import pytest
 
-from promolake.plans import analysis, loading, quality, reporting, streams, versioning
+from promolake.plans import analysis, corrections, loading, quality, reporting, streams, versioning
 from tests.oracle import assert_same
 
 CASES = [
@@ -47,6 +47,12 @@ CASES = [
     (versioning.promotion_upsert, versioning.PROMOTION_UPSERT_SQL),
     (versioning.promotion_change_diff, versioning.PROMOTION_CHANGE_DIFF_SQL),
     (versioning.sales_as_of_promotion, versioning.SALES_AS_OF_PROMOTION_SQL),
+    (reporting.published_reports, reporting.PUBLISHED_REPORTS_SQL),
+    (corrections.corrected_monthly_split, corrections.CORRECTED_MONTHLY_SPLIT_SQL),
+    (corrections.restated_months, corrections.RESTATED_MONTHS_SQL),
+    (quality.sales_reconciliation, quality.SALES_RECONCILIATION_SQL),
+    (analysis.promotion_acquisition, analysis.PROMOTION_ACQUISITION_SQL),
+    (analysis.basket_pairs, analysis.BASKET_PAIRS_SQL),
     (streams.stream_monthly_sales_split, reporting.MONTHLY_SALES_SPLIT_SQL),
     (streams.stream_top_promotion, reporting.TOP_PROMOTION_SQL),
     (streams.stream_enrich_sales, reporting.ENRICH_SALES_SQL),
