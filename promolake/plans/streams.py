@@ -8,6 +8,7 @@ checkpoint and only processes files that arrived since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StringType
 
 from promolake.schemas import SALES_COLUMNS
 from promolake.session import job_dir
@@ -69,7 +70,7 @@ def stream_validate_sales(spark: SparkSession, source_dir: str, root: str | None
     jobs.stream_validate_sales(sales_stream(spark, source_dir), *_dims(spark, source_dir),
                                checkpoint=f"{root}/checkpoint", clean_output=f"{root}/clean",
                                quarantine_output=f"{root}/quarantine")
-    schema = read_table(spark, source_dir, "sales_fact_all").select(*SALES_COLUMNS).schema.add("reject_reasons", "array<string>")
+    schema = read_table(spark, source_dir, "sales_fact_all").select(*SALES_COLUMNS).schema.add("reject_reasons", ArrayType(StringType()))
     return spark.read.schema(schema).parquet(f"{root}/clean", f"{root}/quarantine")
 
 
