@@ -71,7 +71,8 @@ def stream_validate_sales(spark: SparkSession, source_dir: str, root: str | None
                                checkpoint=f"{root}/checkpoint", clean_output=f"{root}/clean",
                                quarantine_output=f"{root}/quarantine")
     schema = read_table(spark, source_dir, "sales_fact_all").select(*SALES_COLUMNS).schema.add("reject_reasons", ArrayType(StringType()))
-    return spark.read.schema(schema).parquet(f"{root}/clean", f"{root}/quarantine")
+    clean, quarantine = (spark.read.schema(schema).parquet(f"{root}/{sink}").select(*schema.names) for sink in ("clean", "quarantine"))
+    return clean.unionByName(quarantine)
 
 
 def stream_hourly_change_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
