@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolake.functions.columns import is_known_day
+from promolake.functions.columns import is_known_day, is_weekday, is_weekend
 from promolake.operators.enrich import promoted_star
+from promolake.operators.split import rescaled, unscaled
 from promolake.operators.versions import latest_version, version_order
-from promolake.schemas import SALES_COLUMNS
+from promolake.schemas import SALES_COLUMNS, SPLIT_KEY
 
 
 def current_sales(versions: DataFrame) -> DataFrame:
@@ -45,3 +46,31 @@ def restated_months(versions: DataFrame, store: DataFrame, time_by_day: DataFram
     return months.where("current_sales != reported_sales").select(
         F.col("region_id").cast("int"), F.col("the_year").cast("int"), "the_month", "reported_sales", "current_sales",
         change.alias("change"), "from_new_sales", (change - F.col("from_new_sales")).alias("from_edits"))
+
+
+def split_changes(rows: DataFrame) -> DataFrame:
+    """What rows added (``sign`` 1) and taken back (-1) change in each split key's sums.
+
+    ``sales`` counts all rows, ``weekday_rows`` and ``weekend_rows`` those with an amount:
+    without them a group whose amounts cancel out would look like one without sales.
+    """
+    changes = [F.sum("sign").alias("sales")]
+    for part, days in (("weekday", is_weekday("the_day")), ("weekend", is_weekend("the_day"))):
+        counts = days & F.col("store_sales").isNotNull()
+        changes += [
+            rescaled(F.sum(F.when(counts, unscaled("store_sales") * F.col("sign")).otherwise(0))).alias(f"{part}_sum"),
+            F.sum(F.when(counts, F.col("sign")).otherwise(0)).alias(f"{part}_rows"),
+        ]
+    return rows.where(is_known_day("the_day")).groupBy(*SPLIT_KEY).agg(*changes)
+
+
+def add_changes(changes: DataFrame) -> DataFrame:
+    """Add up :func:`split_changes` that share a split key; keys left without sales disappear."""
+    sums = [F.sum(c).cast(t).alias(c) for c, t in changes.dtypes if c not in SPLIT_KEY]
+    return changes.groupBy(*SPLIT_KEY).agg(*sums).where("sales > 0")
+
+
+def sums_of_changes(changes: DataFrame) -> DataFrame:
+    """The nullable weekday and weekend sums of added-up changes."""
+    return changes.select(*SPLIT_KEY, *(
+        F.when(F.col(f"{part}_rows") > 0, F.col(f"{part}_sum")).alias(f"{part}_sum") for part in ("weekday", "weekend")))

@@ -21,11 +21,15 @@ WITH sales_fact_all AS (
 ), """ + MONTHLY_SPLIT_CTE + PUBLISHED_SPLIT_SELECT
 
 
+def split_of_versions(versions: DataFrame, store: DataFrame, time_by_day: DataFrame, promotion: DataFrame) -> DataFrame:
+    """The monthly split of the newest version of each sale."""
+    return monthly_split(promoted_star(corrections.current_sales(versions), store, time_by_day, promotion))
+
+
 def corrected_monthly_split(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Publish the monthly split with every edited sale counted once, at its newest landed version."""
-    sales = corrections.current_sales(read_table(spark, source_dir, "sales_versions"))
-    rows = promoted_star(sales, *(read_table(spark, source_dir, t) for t in DIMENSIONS))
-    return publish_split(spark, monthly_split(rows), root or job_dir(spark, "corrected_monthly_split"))
+    split = split_of_versions(*(read_table(spark, source_dir, t) for t in ("sales_versions", *DIMENSIONS)))
+    return publish_split(spark, split, root or job_dir(spark, "corrected_monthly_split"))
 
 
 REPORTED_BATCH = 20

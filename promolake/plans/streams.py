@@ -46,6 +46,14 @@ def stream_monthly_sales_split(spark: SparkSession, source_dir: str, root: str |
     return spark.read.parquet(f"{root}/split")
 
 
+def stream_corrected_split(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the log of landed sale versions into the published monthly split and return it."""
+    root = root or job_dir(spark, "stream_corrected_split")
+    jobs.stream_corrected_split(sales_stream(spark, source_dir, "sales_versions"), *_dims(spark, source_dir),
+                                checkpoint=f"{root}/checkpoint", output=f"{root}/split")
+    return spark.read.parquet(f"{root}/split")
+
+
 def stream_top_promotion(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream the sales table into each region's best-selling promotion and return it."""
     root = root or job_dir(spark, "stream_top_promotion")

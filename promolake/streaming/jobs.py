@@ -17,18 +17,20 @@ replaying one after a crash replaces what the first attempt wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promolake.functions.columns import add_or_null, is_known_day, is_weekday, is_weekend, null_safe_join_condition
 from promolake.operators import reports
+from promolake.operators.corrections import add_changes, split_changes, sums_of_changes
 from promolake.operators.enrich import enrich_sales, located_sales
 from promolake.operators.quality import validate_sales
 from promolake.operators.split import attach_cost, finish_split, published_split, split_sums
 from promolake.operators.versions import latest_version, version_order
 from promolake.plans.loading import compact_partials
-from promolake.schemas import SPLIT_KEY
+from promolake.schemas import SALES_COLUMNS, SPLIT_KEY
 from promolake.sources.landing import COMMIT_DDL, LandingZone
 from promolake.sources.versioned import VersionedDataset
 
@@ -46,6 +48,16 @@ def publish(df: DataFrame, output: str) -> None:
     df.write.mode("overwrite").parquet(output)
 
 
+def published(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """The table at ``output``; empty when nothing was published there yet."""
+    try:
+        return spark.read.parquet(output)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def run_until_caught_up(stream_writer, checkpoint: str, once: bool = True, interval: str | None = None):
     """Start the query with its checkpoint.
 
@@ -139,7 +151,9 @@ def stream_top_promotion(
 
     State is one row per (region, promotion): its weekday and weekend sums.
     A promotion's all-time weekday total is 0 when it has other sales and NULL
-    when it has no non-null sales at all, as in the monthly reports.
+    when it has no non-null sales at all, as in the monthly reports.  The sums are
+    kept at ``{output}_sums`` without the promotion; a run with ``once`` publishes also
+    when no sales arrived, as promotions may have.
     """
     rows = located_sales(sales_stream, store, time_by_day)
     sales = F.col("store_sales")
@@ -153,10 +167,11 @@ def stream_top_promotion(
     )
     costs = promotion.select("promotion_id", "cost")
 
-    def publish_top(batch: DataFrame, batch_id: int) -> None:
+    def publish_top() -> None:
+        sums = published(sales_stream.sparkSession, f"{output}_sums", state.schema)
         none = F.col("weekday_sum").isNull() & F.col("weekend_sum").isNull()
         zero = F.lit(0).cast("decimal(22,4)")
-        totals = batch.join(costs, "promotion_id").select(
+        totals = sums.join(costs, "promotion_id").select(
             "region_id", "promotion_id", "cost",
             F.when(none, None).otherwise(F.coalesce("weekday_sum", zero)).alias("total_weekday_sales"),
             F.when(none, None).otherwise(F.coalesce("weekend_sum", zero)).alias("total_weekend_sales"),
@@ -167,7 +182,67 @@ def stream_top_promotion(
             F.col("cost").cast("double"), F.col("total_sales").cast("double"),
         ), output)
 
-    return run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(publish_top), checkpoint, once, interval)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, f"{output}_sums")
+        publish_top()
+
+    query = run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(update), checkpoint, once, interval)
+    if once and not found_rows(query):
+        publish_top()
+    return query
+
+
+# --- split of corrected sales --------------------------------------------------
+
+COUNTED_COLUMNS = ("store_id", "time_id", "promotion_id", "store_sales")
+
+
+def sale_changes(versions_stream: DataFrame) -> DataFrame:
+    """What each micro-batch changes: the newest version of its sales with ``sign`` 1, the newest before it with -1.
+
+    State is the landed versions of each ``sale_id``, each with the time of its
+    micro-batch, which a replay keeps.  Only the columns that decide where and how much a
+    sale counts are stored; the other sales columns are null.
+    """
+    now = F.current_timestamp()  # one value for a whole micro-batch
+    version = F.struct(version_order().alias("order"), F.struct(*COUNTED_COLUMNS).alias("sale"), "arrival")
+    landed = versions_stream.withColumn("arrival", now).groupBy("sale_id").agg(F.collect_set(version).alias("versions"))
+    before = F.array_max(F.filter("versions", lambda v: v["arrival"] != F.col("now")))
+    signed = F.array(
+        F.struct(F.array_max("versions")["sale"].alias("sale"), F.lit(1).alias("sign")),
+        F.struct(before["sale"].alias("sale"), F.lit(-1).alias("sign")))
+    unused = [F.lit(None).alias(c) for c in SALES_COLUMNS if c not in COUNTED_COLUMNS]
+    return landed.withColumn("now", now).select(F.inline(signed)).where("sale is not null").select("sale.*", "sign", *unused)
+
+
+def stream_corrected_split(
+    versions_stream: DataFrame,
+    store: DataFrame,
+    time_by_day: DataFrame,
+    promotion: DataFrame,
+    checkpoint: str,
+    output: str,
+    once: bool = True,
+    interval: str | None = None,
+):
+    """Keep the monthly split at ``output`` current as new sales and edits of earlier ones arrive in any order.
+
+    Micro-batch n adds its changes to the sums that n - 1 left and writes them to the
+    other of two folders, ``{output}_sums/0`` and ``{output}_sums/1``.  A replay of n
+    after a crash so starts from the same sums again.  They hold one row per split key,
+    as the published split does.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = split_changes(located_sales(batch, store, time_by_day, keep=("sign",)))
+        if batch_id:
+            changes = changes.unionByName(spark.read.parquet(f"{output}_sums/{(batch_id - 1) % 2}"))
+        sums = f"{output}_sums/{batch_id % 2}"
+        publish(add_changes(changes), sums)
+        publish(published_split(finish_split(attach_cost(sums_of_changes(spark.read.parquet(sums)), promotion))), output)
+
+    return run_until_caught_up(sale_changes(versions_stream).writeStream.outputMode("update").foreachBatch(update), checkpoint, once, interval)
 
 
 # --- enrichment --------------------------------------------------------------

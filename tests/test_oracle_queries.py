@@ -55,6 +55,7 @@ CASES = [
     (analysis.basket_pairs, analysis.BASKET_PAIRS_SQL),
     (streams.stream_monthly_sales_split, reporting.MONTHLY_SALES_SPLIT_SQL),
     (streams.stream_top_promotion, reporting.TOP_PROMOTION_SQL),
+    (streams.stream_corrected_split, corrections.CORRECTED_MONTHLY_SPLIT_SQL),
     (streams.stream_enrich_sales, reporting.ENRICH_SALES_SQL),
     (streams.stream_validate_sales, quality.VALIDATE_SALES_FACT_SQL),
     (streams.stream_hourly_change_counts, streams.HOURLY_CHANGE_COUNTS_SQL),

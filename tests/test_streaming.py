@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolake.operators.enrich import ENRICHED_COLUMNS
-from promolake.plans import reporting, quality, versioning
+from promolake.operators.split import published_split
+from promolake.plans import corrections, reporting, quality, versioning
 from promolake.schemas import SALES_COLUMNS
 from promolake.sources.tables import read_table
 from promolake.streaming import jobs
@@ -206,3 +207,34 @@ def test_landed_split_stream_follows_a_new_initial_load(spark, data_root, scratc
     assert total() == pytest.approx(first)
     jobs.stream_landed_split(spark, landing, f"{scratch}/new_ck", out)
     assert total() == pytest.approx(first)
+
+
+def test_top_promotion_takes_promotions_that_arrive_after_their_sales(spark, parts, scratch):
+    src, schema, folders = parts
+    inbox, ck, out = f"{scratch}/inbox", f"{scratch}/ck", f"{scratch}/out"
+    os.makedirs(inbox)
+    store, days, promotion = dims(spark, src)
+    run = lambda known: jobs.stream_top_promotion(jobs.file_stream(spark, inbox, schema), store, days, known, ck, out)
+    run(promotion)  # no sales at all yet
+    assert spark.read.parquet(out).count() == 0
+    arrive(spark, folders, inbox, 6)
+    run(promotion.limit(0))
+    assert spark.read.parquet(out).count() == 0
+    run(promotion)  # no new sales
+    assert bag(spark.read.parquet(out)) == bag(reporting.top_promotion(spark, src))
+
+
+@pytest.mark.parametrize("source", ["sf0.001", "odd"])
+def test_corrected_split_after_each_run(spark, data_root, scratch, source):
+    src = f"{data_root}/{source}"
+    versions = read_table(spark, src, "sales_versions")
+    # later batches arrive first, and the first arrival comes again at the end
+    late = F.col("batch_id") > 15
+    arrivals = [versions.where(late), versions.where(~late & (F.col("sale_id") % 2 == 0)), versions.where(~late | late.isNull()), versions.where(late)]
+    inbox, seen = f"{scratch}/inbox", None
+    for i, rows in enumerate(arrivals):
+        rows.repartition(2).write.parquet(f"{inbox}/a{i}")
+        jobs.stream_corrected_split(jobs.file_stream(spark, f"{inbox}/*", versions.schema, 1), *dims(spark, src), f"{scratch}/ck", f"{scratch}/out")
+        seen = rows if seen is None else seen.unionByName(rows)
+        expected = published_split(corrections.split_of_versions(seen, *dims(spark, src)))
+        assert bag(spark.read.parquet(f"{scratch}/out")) == bag(expected)
