@@ -5,7 +5,8 @@ dimensions and keeps its state in the checkpoint folder, so a stopped job
 resumes where it left off without losing or double-counting rows.  No
 watermark drops late rows: old sale days arrive with new change stamps, so
 every month stays open.  Aggregate state is bounded by the dimensions (one row
-per region, promotion and month, or per hour of change time).
+per region, promotion and month, or per hour of change time), except for corrected
+sales, whose state holds the landed versions of each sale.
 
 Results are published at fixed paths, where each micro-batch replaces them: any
 reader of Parquet finds each row once.  Validated rows replace the folder of their
