@@ -1,10 +1,10 @@
-"""Remove runs of lines that many documents share.
+"""Remove runs of lines that occur before, in the same document or another.
 
-Each document is cut into chunks of lines.  A chunk begins wherever a hash that rolls
-over two lines at a time is lower than at the lines before and after, so a run of lines
-that moves to another place, or another document, is cut at the same lines, and no cuts
-are adjacent.  A chunk met in several places is
-kept at the first of them only.
+A run counts from two lines with text and ``LEAST_CHARS`` characters on.  Every such run
+is covered by its shortest parts that still count: those that cannot end earlier and
+those that cannot begin later.  What these parts are depends on their own lines only, so
+copies of a run have the same parts wherever they stand, and to find all repeated runs
+it is enough to group the parts of all documents by their hashes.
 """
 
 from __future__ import annotations
@@ -18,55 +18,71 @@ from promolake.llm.batches import other_columns
 
 LEAST_CHARS = 100
 
+#: A line feed before a line with text; blank lines stay with the line before them.
+NEXT_LINE = r"\n(?=[^\S\n]*+\S)"
+#: From a line with text to the end of the first line that makes the run long enough.
+SHORTEST_RUN = (
+    rf"(?dm)^(?=[^\S\n]*+\S)(?=((?:.{{{LEAST_CHARS - 1},}}+\n\s*+\S"
+    rf"|(?!.{{{LEAST_CHARS - 1}}})[\s\S]{{{LEAST_CHARS}}}(?:(?<=\S[^\S\n]{{0,{LEAST_CHARS}}})|\s*+\S)).*))")
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def line_chunks(text: Column) -> Column:
-    """The chunks of a text in order; joined by line feeds they are the text again."""
+def text_lines(text: Column) -> Column:
+    """The lines with text, each with the blank lines after it; joined by line feeds they are the text again."""
+    return F.split(text, NEXT_LINE)
+
+
+def shortest_runs(text: Column) -> Column:
+    """The shortest runs that count: numbers of their first and last line, and two hashes of what they hold."""
+
+    def runs(lines: Column, ends: Column, blank: Column) -> Column:
+        def run(first: Column, last: Column) -> Column:
+            held = F.array_join(F.slice(lines, first + 1, last - first), "\n"), F.substring_index(F.get(lines, last), "\n", 1)
+            return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(*held).alias("hash"), F.hash(*held).alias("check"))
+
+        # the lines before the next run's end are the ends of runs that cannot begin later
+        return F.flatten(F.transform(ends, lambda end, i: F.transform(
+            F.sequence(end, F.greatest(end, F.coalesce(F.get(ends, i + 1), F.size(lines)) - 1)), lambda last: run(i + blank, last))))
+
+    def ends(blank: Column) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(SHORTEST_RUN), F.lit(1)), lambda run, i: i + blank + F.regexp_count(run, F.lit(r"\n\s*+")))
 
-    def rolled(hashes: Column) -> Column:
-        return F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
+    # blank lines at the start of a text come as a line of their own
+    return let(text_lines(text), lambda lines: let(F.when(lines[0].rlike(r"\S"), 0).otherwise(1), lambda blank: let(
+        ends(blank), lambda e: runs(lines, e, blank))))
 
-    def cut(lines: Column, hashes: Column) -> Column:
-        begins = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | (
-            (F.get(hashes, i) < F.get(hashes, i - 1)) & (F.get(hashes, i) < F.get(hashes, i + 1))))
-        return let(begins, lambda b: F.transform(b, lambda start, i: F.array_join(
-            F.slice(lines, start + 1, F.coalesce(F.get(b, i + 1), F.size(lines)) - start), "\n")))
 
-    return let(F.split(text, "\n"), lambda lines: let(
-        let(F.transform(lines, lambda x: F.xxhash64(x)), rolled), lambda hashes: cut(lines, hashes)))
+def without(lines: Column, ranges: Column) -> Column:
+    """The text without these ranges of lines, and how many runs they form; neither firsts nor lasts decrease."""
+    begins = F.transform(F.filter(ranges, lambda r, i: (i == 0) | (r["first"] > F.get(ranges, i - 1)["last"] + 1)), lambda r: r["first"])
+    ends = F.transform(F.filter(ranges, lambda r, i: F.coalesce(F.get(ranges, i + 1)["first"] > r["last"] + 1, F.lit(True))), lambda r: r["last"] + 1)
 
+    def kept(begins: Column, ends: Column) -> Column:
+        between = F.transform(F.concat(F.array(F.lit(0)), ends), lambda start, i: F.slice(
+            lines, start + 1, F.coalesce(F.get(begins, i), F.size(lines)) - start))
+        return F.struct(F.array_join(F.flatten(between), "\n").alias("text"), F.size(begins).alias("removed_chunks"))
 
-def removable(chunk: Column) -> Column:
-    """Whether a chunk has several lines with text, and enough of it not to recur by chance."""
-    return (F.length(chunk) >= LEAST_CHARS) & chunk.rlike(r"\S\s*\n\s*\S")
+    return let(begins, lambda b: let(ends, lambda e: kept(b, e)))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Keep each multi-line chunk of ``text`` in one place only: the first one in the document of lowest ``doc_id``.
+    """Remove each line of ``text`` in a run of lines that also occurs before it: in a document of lower ``doc_id``, or further up.
 
-    Returns the remaining ``text``, ``removed_chunks`` and ``row``, a struct of the
-    columns other than ``text``.  Documents without a repeated chunk are unchanged, as
-    are those with a null ``doc_id``; a null text becomes an empty one.
+    Returns the remaining ``text``, ``removed_chunks``, the number of runs removed, and
+    ``row``, a struct of the columns other than ``text``.  The first place of every line
+    stays.  No two documents may share a ``doc_id``, except null: those are unchanged.  A
+    null text becomes an empty one.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), other_columns(docs).alias("row"))
-    chunks = docs.where("doc_id is not null").select("doc_id", F.explode(F.filter(line_chunks(F.col("text")), removable)).alias("chunk"))
-    repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
-    hashed = repeated.select(F.xxhash64("chunk").alias("hash"), "chunk", "first")
-    places = chunks.select("doc_id", F.xxhash64("chunk").alias("hash")).distinct()
-    known = places.join(hashed, "hash").groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("first") != F.col("doc_id"), F.col("chunk"))).alias("elsewhere"),
-        F.collect_list(F.when(F.col("first") == F.col("doc_id"), F.col("chunk"))).alias("here"))
-
-    def kept(all_chunks: Column) -> Column:
-        return F.filter(all_chunks, lambda c, i: ~F.array_contains("elsewhere", c) & (
-            ~F.array_contains("here", c) | (F.array_position(all_chunks, c) == i + 1)))
-
-    result = let(line_chunks(F.col("text")), lambda c: let(kept(c), lambda k: F.struct(
-        F.array_join(k, "\n").alias("text"), (F.size(c) - F.size(k)).alias("removed_chunks"))))
+    runs = docs.where("doc_id is not null").select("doc_id", F.explode(shortest_runs(F.col("text"))).alias("run")).select("doc_id", "run.*")
+    repeated = runs.groupBy("hash", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("home")).where("n > 1").drop("n")
+    again = runs.join(repeated, ["hash", "check"]).where("doc_id != home.doc_id or first > home.last")
+    ranges = again.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
+    result = let(text_lines(F.col("text")), lambda lines: let(F.col("ranges"), lambda r: without(lines, r)))
     same = F.struct("text", F.lit(0).alias("removed_chunks"))
-    return docs.join(known, "doc_id", "left").select(
-        "row", F.when(F.col("here").isNull(), same).otherwise(result).alias("result")).select("row", "result.*")
+    return docs.join(ranges, "doc_id", "left").select(
+        "row", F.when(F.col("ranges").isNull(), same).otherwise(result).alias("result")).select("row", "result.*")

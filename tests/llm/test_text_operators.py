@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -86,6 +87,42 @@ def test_repeated_lines_stay_in_one_place(docs, no_docs):
     assert line_chunks.remove_repeated_chunks(no_docs).count() == 0
 
 
+def without_repeated_lines(texts):
+    """Each text without the lines in a run that occurs before, by comparing every run of lines."""
+    split = [re.split(r"\n(?=[^\S\n]*\S)", t) for t in texts]
+    homes, gone = {}, [set() for _ in texts]
+    for d, lines in enumerate(split):
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines)):
+                run = "\n".join([*lines[a:b], lines[b].split("\n")[0]])
+                if lines[a].strip() and len(run) >= line_chunks.LEAST_CHARS:
+                    home, last = homes.setdefault(run, (d, b))
+                    if home < d or last < a:
+                        gone[d].update(range(a, b + 1))
+    return ["\n".join(x for i, x in enumerate(lines) if i not in gone[d]) for d, lines in enumerate(split)]
+
+
+def lines_left(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return [r.text for r in line_chunks.remove_repeated_chunks(rows).orderBy("row.doc_id").collect()]
+
+
+def test_short_passages_inside_other_documents_stay_in_one_place(spark):
+    own = [[f"{d} {i} {prose(9, 100 * d + i)}" for i in range(12)] for d in range(12)]
+    passages = [[f"shared {n} {i} " + "text " * 12 for i in range(n)] for n in range(2, 8)]
+    texts = ["\n".join(own[d][:6] + passages[d % 6] + own[d][6:]) for d in range(12)]
+    assert lines_left(spark, texts) == texts[:6] + ["\n".join(x) for x in own[6:]]
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    r = random.Random(8)
+    lines = ["", "", " ", "}", "  x ", "é" * 49, "y" * 50, *(f"{i} {'z' * r.randrange(130)}" for i in range(12))]
+    texts = ["\n".join(r.choices(lines, k=r.randrange(25))) for _ in range(150)]
+    texts += [a + "\n" + b for a, b in zip(texts[:40], texts[40:80])] + ["same\n" * 90, "q" * 98 + "\nr", "q" * 98 + "\nr", "q" * 97 + "\nr", "q" * 97 + "\nr"]
+    expected = without_repeated_lines(texts)
+    assert lines_left(spark, texts) == expected and sum(map(len, expected)) < sum(map(len, texts)) / 2
+
+
 def test_packing_keeps_every_token_once(docs, no_docs):
     from tokenizers import Tokenizer
 
