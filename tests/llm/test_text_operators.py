@@ -114,6 +114,13 @@ def test_short_passages_inside_other_documents_stay_in_one_place(spark):
     assert lines_left(spark, texts) == texts[:6] + ["\n".join(x) for x in own[6:]]
 
 
+def test_short_lines_and_paragraphs_count_as_one_passage(spark):
+    listed = "\n".join(f"item {i} " + "x" * (i % 9) for i in range(60))
+    paragraphs = "\n\n".join(prose(11, 500 + i) for i in range(20))
+    texts = [f"own start {d}\n{passage}\nown end {d}" for d, passage in enumerate([listed, paragraphs] * 2)]
+    assert lines_left(spark, texts) == texts[:2] + [f"own start {d}\nown end {d}" for d in (2, 3)]
+
+
 def test_repeated_lines_equal_brute_force(spark):
     r = random.Random(8)
     lines = ["", "", " ", "}", "  x ", "é" * 49, "y" * 50, *(f"{i} {'z' * r.randrange(130)}" for i in range(12))]
