@@ -53,14 +53,17 @@ def map_texts(df: DataFrame, text: str, make: Callable, fields: list[T.StructFie
 
     ``make()`` runs once in each task and returns a function from a list of texts
     (UTF-8 bytes, about a MB at a time) to one list or array for each of ``fields``.
+    These take the place of columns with their names, in any case.
     """
-    schema = T.StructType([f for f in df.schema.fields if f.name != text] + fields)
+    made_names = {f.name.lower() for f in fields}
+    at = df.columns.index(text)
+    keep = [i for i, c in enumerate(df.columns) if i != at and c.lower() not in made_names]
+    schema = T.StructType([df.schema.fields[i] for i in keep] + fields)
 
     def run(batches):
         function = make()
         for batch in batches:
-            at = batch.schema.get_field_index(text)
-            kept = [c for i, c in enumerate(batch.columns) if i != at]
+            kept = [batch.column(i) for i in keep]
             for lo, hi in text_blocks(batch.column(at)):
                 made = function(text_bytes(batch.column(at).slice(lo, hi - lo)))
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in made]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolake.llm import language_model, quality
+from promolake.llm import byte_pairs, language_model, quality
 from promolake.llm.line_chunks import remove_repeated_chunks
 from promolake.llm.near_duplicates import near_duplicates
 from promolake.llm.packing import pack_documents
@@ -51,6 +51,11 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return round_trip_digests(documents(spark, source_dir))
 
 
+def byte_encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document encoded into byte-level BPE ids and decoded again, as digests."""
+    return byte_pairs.round_trip_digests(documents(spark, source_dir))
+
+
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of each document by a model trained on all documents outside fold 1."""
     docs = documents(spark, source_dir)
