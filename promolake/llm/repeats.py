@@ -1,7 +1,7 @@
 """Remove every long byte string that occurs more than once in a corpus.
 
-A string of ``LENGTH`` bytes is assigned to its anchor, the first of its ``GRAM``-byte
-parts with the smallest hash.  Equal strings have equal anchors at the same place, so
+A string of a given length, 400 bytes by default, is assigned to its anchor, the first of
+its ``GRAM``-byte parts with the smallest hash.  Equal strings have equal anchors at the same place, so
 they can be found anchor by anchor.  Neighbouring strings mostly share an anchor and
 form one stretch of text.  A stretch that occurs again as a whole needs no further
 search.  All others with an anchor in common are cut into blocks, counted from the
@@ -27,8 +27,6 @@ from promolake.session import job_dir
 LENGTH = 400
 GRAM = 64
 BLOCK = 32
-#: Blocks that any string holds whole, wherever it starts.
-WHOLE_BLOCKS = (LENGTH - BLOCK + 1) // BLOCK
 #: Strings looked at together, and bytes of text in one suffix array.
 SLICE = 1 << 20
 SEARCH_BYTES = 1 << 20
@@ -64,18 +62,18 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def stretches(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Stretches of strings with one anchor: its hash and that of the stretch, first start, strings, place of the anchor."""
-    for at in range(0, len(text) - LENGTH + 1, SLICE):
-        data = np.frombuffer(text[at : at + SLICE + LENGTH - 1], np.uint8)
+    for at in range(0, len(text) - length + 1, SLICE):
+        data = np.frombuffer(text[at : at + SLICE + length - 1], np.uint8)
         hashes = Hashes(data)
         grams = hashes.of(np.arange(len(data) - GRAM + 1), GRAM)
         ranked = (grams >> U64(32) << U64(32)) | np.arange(len(grams), dtype=U64)
-        anchor = (smallest_in_window(ranked, LENGTH - GRAM + 1) & U64(0xFFFFFFFF)).astype(np.int64)
+        anchor = (smallest_in_window(ranked, length - GRAM + 1) & U64(0xFFFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         count = np.diff(np.append(first, len(anchor)))
         anchor = anchor[first]
-        yield grams[anchor], hashes.of(first, count + LENGTH - 1), at + first, count, anchor - first
+        yield grams[anchor], hashes.of(first, count + length - 1), at + first, count, anchor - first
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +89,7 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
 FOUND = "anchor long, stretch long, copies int, doc_id long, start long, strings int, lead int"
 
 
-def find_stretches(docs: DataFrame) -> DataFrame:
+def find_stretches(docs: DataFrame, length: int) -> DataFrame:
     """One row for each distinct stretch of each document; ``copies`` tells how often it occurs there.
 
     Ranges covered by stretches that recur within the document follow as rows without
@@ -102,9 +100,9 @@ def find_stretches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for doc_id, text in id_texts(batch):
-                if len(text) < LENGTH:
+                if len(text) < length:
                     continue
-                anchor, stretch, start, count, lead = (np.concatenate(c) for c in zip(*stretches(text), strict=True))
+                anchor, stretch, start, count, lead = (np.concatenate(c) for c in zip(*stretches(text, length), strict=True))
                 _, first, which, copies = np.unique(anchor ^ mix(stretch), return_index=True, return_inverse=True, return_counts=True)
                 again = copies[which] > 1
                 ids = np.full(len(first), doc_id)
@@ -121,8 +119,9 @@ def find_stretches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, FOUND)
 
 
-def search(stretches_: list[tuple]) -> Iterator[tuple[int, int, int]]:
+def search(stretches_: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
     """Ranges of strings that recur among stretches of (doc_id, start, strings, lead, known, text)."""
+    whole_blocks = (length - BLOCK + 1) // BLOCK  # that any string holds, wherever it starts
     texts = [s[5] for s in stretches_]
     joined = np.frombuffer(b"".join(texts), np.uint8)
     hashes = Hashes(joined)
@@ -140,7 +139,7 @@ def search(stretches_: list[tuple]) -> Iterator[tuple[int, int, int]]:
     repeated = times[symbol] > 1
     edge = np.flatnonzero(np.diff(repeated, prepend=False) | (np.diff(owner, prepend=-1) != 0))
     span = np.diff(np.append(edge, len(owner)))
-    keep = repeated[edge] & (span >= WHOLE_BLOCKS)
+    keep = repeated[edge] & (span >= whole_blocks)
     parts = [np.arange(e, e + n) for e, n in zip(edge[keep], span[keep], strict=True)]
     if not parts:
         return
@@ -148,9 +147,9 @@ def search(stretches_: list[tuple]) -> Iterator[tuple[int, int, int]]:
     sequence = np.concatenate([np.append(symbol[p], len(times) + i) for i, p in enumerate(parts)])
     at = np.concatenate([np.append(p, -1) for p in parts])
     order = np.array(suffix_array(sequence.tolist()))
-    padded = np.append(sequence, np.arange(-WHOLE_BLOCKS, 0))
+    padded = np.append(sequence, np.arange(-whole_blocks, 0))
     alike = np.ones(len(order) - 1, bool)
-    for j in range(WHOLE_BLOCKS):
+    for j in range(whole_blocks):
         alike &= padded[order[1:] + j] == padded[order[:-1] + j]
     group = np.append(0, np.cumsum(~alike))
     shared = np.append(alike, False) | np.append(False, alike)
@@ -160,7 +159,7 @@ def search(stretches_: list[tuple]) -> Iterator[tuple[int, int, int]]:
     own = owner[block][:, None]
     inside = (starts >= base[own]) & (starts < base[own] + strings[own])
     starts, own, group = starts[inside], np.broadcast_to(own, inside.shape)[inside], np.broadcast_to(group[:, None], inside.shape)[inside]
-    _, which, times = np.unique(hashes.of(starts, LENGTH) + mix(group.astype(U64)), return_inverse=True, return_counts=True)
+    _, which, times = np.unique(hashes.of(starts, length) + mix(group.astype(U64)), return_inverse=True, return_counts=True)
     known = np.array([s[4] for s in stretches_])
     hit = (times[which] > 1) & ~known[own]
     starts, own = starts[hit], own[hit]
@@ -175,7 +174,7 @@ def search(stretches_: list[tuple]) -> Iterator[tuple[int, int, int]]:
 RANGE = "doc_id long, start long, strings int"
 
 
-def search_stretches(texts: DataFrame) -> DataFrame:
+def search_stretches(texts: DataFrame, length: int) -> DataFrame:
     """Search each anchor's stretches together, several anchors in one suffix array."""
 
     def run(batches):
@@ -185,10 +184,10 @@ def search_stretches(texts: DataFrame) -> DataFrame:
             waiting += rows
             size += sum(len(r[5]) for r in rows)
             if size >= SEARCH_BYTES:
-                yield from as_ranges(search(waiting))
+                yield from as_ranges(search(waiting, length))
                 waiting, size = [], 0
         if waiting:
-            yield from as_ranges(search(waiting))
+            yield from as_ranges(search(waiting, length))
 
     return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, RANGE)
 
@@ -201,13 +200,13 @@ def as_ranges(rows):
             names=["doc_id", "start", "strings"])
 
 
-def search_strings(texts: DataFrame) -> DataFrame:
+def search_strings(texts: DataFrame, length: int) -> DataFrame:
     """Find repeated strings by grouping the hash of each one: the way for anchors with too many stretches for a task."""
 
     def run(batches):
         for batch in batches:
             for doc_id, start, strings, _, _, text in zip(*(batch.column(i).to_pylist() for i in range(1, 7)), strict=True):
-                hashes = Hashes(np.frombuffer(text, np.uint8)).of(np.arange(strings), LENGTH)
+                hashes = Hashes(np.frombuffer(text, np.uint8)).of(np.arange(strings), length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(strings, doc_id)), pa.array(start + np.arange(strings)), pa.array(hashes.view(np.int64))],
                     names=["doc_id", "start", "hash"])
@@ -217,10 +216,10 @@ def search_strings(texts: DataFrame) -> DataFrame:
     return each.join(repeated, "hash").select("doc_id", "start", F.lit(1).alias("strings"))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Ranges of starts of the strings that occur elsewhere: ``doc_id``, first ``start``, ``strings``."""
+def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
+    """Ranges of starts of the strings of ``length`` bytes that occur elsewhere: ``doc_id``, first ``start``, ``strings``."""
     spark, stored = docs.sparkSession, job_dir(docs.sparkSession, "repeats")
-    find_stretches(docs).write.parquet(f"{stored}/stretches")
+    find_stretches(docs, length).write.parquet(f"{stored}/stretches")
     found = spark.read.parquet(f"{stored}/stretches")
     within = found.where("anchor is null").select("doc_id", "start", "strings")
     found = found.where("anchor is not null")
@@ -233,24 +232,27 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     asked = candidates.where("variants > 1 and doc_id = first").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "strings", "lead", "known", "variants")).alias("asked"))
-    part = F.expr(f"substring(bytes, cast(one.start as int) + 1, one.strings + {LENGTH - 1})")
+    part = F.expr(f"substring(bytes, cast(one.start as int) + 1, one.strings + {length - 1})")
     texts = docs.join(asked, "doc_id").select("doc_id", F.col("text").cast("binary").alias("bytes"), F.explode("asked").alias("one")).select(
         "one.anchor", "doc_id", "one.start", "one.strings", "one.lead", "one.known", part.alias("text"), "one.variants")
-    few = search_stretches(texts.where(F.col("variants") <= MOST_STRETCHES).drop("variants"))
-    many = search_strings(texts.where(F.col("variants") > MOST_STRETCHES).drop("variants"))
+    few = search_stretches(texts.where(F.col("variants") <= MOST_STRETCHES).drop("variants"), length)
+    many = search_strings(texts.where(F.col("variants") > MOST_STRETCHES).drop("variants"), length)
     return within.unionByName(whole).unionByName(few).unionByName(many)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Remove every byte of ``text`` that lies in a string of ``LENGTH`` bytes which also starts anywhere else.
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Remove every byte of ``text`` that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Texts are taken as UTF-8 bytes, and all occurrences go, the first one too.  Returns
     ``n_bytes``, ``n_removed``, ``n_spans``, the number of removed runs, ``kept``, the
     remaining bytes, and ``row``, a struct of the columns other than ``text``.  A null
-    text is empty; a row without a ``doc_id`` is neither searched nor changed.
+    text is empty; a row without a ``doc_id`` is neither searched nor changed.  The least
+    ``length`` is that of two grams.
     """
+    if length < 2 * GRAM:
+        raise ValueError(f"strings of {length} bytes are too short to search; the least length is {2 * GRAM}")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), other_columns(docs).alias("row"))
-    ranges = repeated_ranges(docs.select("doc_id", "text").where("doc_id is not null")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("ranges"))
+    ranges = repeated_ranges(docs.select("doc_id", "text").where("doc_id is not null"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("ranges"))
 
     def run(batches):
         for batch, rows in ((b.slice(lo, hi - lo), []) for b in batches for lo, hi in text_blocks(b.column(1))):
@@ -258,7 +260,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 kept, removed, spans = text, 0, 0
                 if ranges_.is_valid:
                     start, strings = (ranges_.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                    a, b = runs(start, strings + LENGTH - 1)
+                    a, b = runs(start, strings + length - 1)
                     kept = b"".join(text[lo:hi] for lo, hi in zip(np.append(0, b), np.append(a, len(text)), strict=True))
                     removed, spans = len(text) - len(kept), len(a)
                 rows.append((len(text), removed, spans, kept))

@@ -61,8 +61,7 @@ def test_near_duplicates_equal_brute_force(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
-def repeated_bytes(texts):
-    n = repeats.LENGTH
+def repeated_bytes(texts, n=repeats.LENGTH):
     seen = Counter(t[i : i + n] for t in texts for i in range(len(t) - n + 1))
     for t in texts:
         covered = {j for i in range(len(t) - n + 1) if seen[t[i : i + n]] > 1 for j in range(i, i + n)}
@@ -78,6 +77,17 @@ def test_repeats_equal_brute_force(docs, no_docs, monkeypatch, most):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("length", [130, 240])
+def test_shorter_repeats_equal_brute_force(spark, length):
+    r = random.Random(length)
+    passages = [prose(n, 700 + n).encode()[: length + n - 30].decode(errors="ignore") for n in range(20, 40)]
+    texts = [prose(r.randrange(90), 800 + i) + r.choice(passages) + prose(r.randrange(90), 900 + i) for i in range(120)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    expected = dict(enumerate(repeated_bytes([t.encode() for t in texts], length)))
+    assert {r.row.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(rows, length).collect()} == expected
+    assert {x[0] > 0 for x in expected.values()} == {True, False}
+
+
 def test_repeated_lines_stay_in_one_place(docs, no_docs):
     got = {r.row.doc_id: r for r in line_chunks.remove_repeated_chunks(docs).collect()}
     assert all(got[i].text == (t or "") for i, t in enumerate(TEXTS) if not got[i].removed_chunks)
