@@ -19,6 +19,10 @@ from promolake.session import job_dir
 from promolake.sources.tables import read_table
 
 
+#: Bytes of the shortest passages of 51 words.
+PASSAGE_BYTES = 240
+
+
 def with_text(rows: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` from ``row`` with another text; a column ``n_chars`` follows the text."""
     new = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
@@ -46,12 +50,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove the strings of 400 bytes that still occur more than once.
+    """Remove the passages of about fifty words or more that still occur more than once.
 
     What is left of a character cut in two goes with them, as does any replacement character.
     """
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    return with_text(remove_repeats(docs), text, docs)
+    return with_text(remove_repeats(docs, PASSAGE_BYTES), text, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
