@@ -59,16 +59,16 @@ def main(argv=None) -> int:
     parser.add_argument("source_dir", help="folder holding one Parquet dataset per source table")
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows")
-    parser.add_argument("--output", help="write the result as a new version of this Parquet table")
+    parser.add_argument("--output", help="make the result the whole content of this Parquet table")
     args = parser.parse_args(argv)
 
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"promolake-{args.job}").getOrCreate()
     result = available[args.job](spark, args.source_dir, **{k: parse_value(v) for k, v in params.items()})
     if args.output:
-        from promolake.sources.versioned import VersionedDataset
+        from promolake.sources.outputs import replace_table
 
-        VersionedDataset(spark, args.output).write(result)
+        replace_table(result, args.output)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.output and not args.show:

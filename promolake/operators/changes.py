@@ -17,7 +17,7 @@ from promolake.operators.maintenance import timestamp_literal
 STAMP = "last_update"
 
 
-def _mark(value) -> Column | None:
+def mark_literal(value) -> Column | None:
     """A mark given as epoch microseconds (int), a datetime or a Column; None stays None."""
     if value is None:
         return None
@@ -29,7 +29,7 @@ def _mark(value) -> Column | None:
 def changed_between(table: DataFrame, low=None, high=None, stamp: str = STAMP) -> DataFrame:
     """Rows with low < stamp <= high; a missing bound is open; NULL stamps never qualify."""
     cond = F.col(stamp).isNotNull()
-    lo, hi = _mark(low), _mark(high)
+    lo, hi = mark_literal(low), mark_literal(high)
     if lo is not None:
         cond = cond & (F.col(stamp) > lo)
     if hi is not None:

@@ -15,19 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.functions.columns import from_epoch_micros
-from promolake.operators.changes import changed_between, high_water_mark
+from promolake.operators.changes import changed_between, high_water_mark, mark_literal
 from promolake.operators.enrich import enriched_rows, located_sales
-from promolake.operators.maintenance import timestamp_literal
 from promolake.operators.split import attach_cost, finish_split, split_sums
 from promolake.operators.versions import latest_version
 from promolake.plans.reporting import publish_split
-from promolake.schemas import SPLIT_KEY
 from promolake.session import job_dir
-from promolake.sources.jdbc import snapshot_scan
+from promolake.sources.jdbc import greatest_stamp, snapshot_scan
 from promolake.sources.landing import BatchCommit, LandingError, LandingZone
+from promolake.sources.outputs import fold_sums, replace_partitions
 from promolake.sources.serving import read_serving
 from promolake.sources.tables import read_table
-from promolake.sources.versioned import VersionedDataset
 
 SOURCE_TABLES = ("sales_fact_all", "promotion", "store", "time_by_day")
 CHANGING_TABLES = ("sales_fact_all", "promotion")
@@ -43,8 +41,17 @@ RANGE_KEYS = {"sales_fact_all": "time_id", "promotion": "promotion_id", "store":
 
 
 def read_database(spark: SparkSession, url: str, partitions: int, properties: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
-    """The source tables behind a JDBC connection, each read in ``partitions`` parallel ranges."""
-    return {t: snapshot_scan(spark, url, t, RANGE_KEYS[t], partitions, properties) for t in SOURCE_TABLES}
+    """The source tables behind a JDBC connection, each read in ``partitions`` parallel ranges.
+
+    The database first tells the greatest stamp of each changing table, where all its
+    ranges end, so no range shows a later row that another has missed.
+    """
+
+    def table(name: str) -> DataFrame:
+        last = greatest_stamp(spark, url, name, properties) if name in CHANGING_TABLES else None
+        return stamped_until(snapshot_scan(spark, url, name, RANGE_KEYS[name], partitions, properties), last)
+
+    return {t: table(t) for t in SOURCE_TABLES}
 
 
 def _result(spark: SparkSession, commits: list[BatchCommit]) -> DataFrame:
@@ -55,28 +62,25 @@ def _result(spark: SparkSession, commits: list[BatchCommit]) -> DataFrame:
 
 # --- initial load -----------------------------------------------------------
 
-def latest_stamp(table: DataFrame, mark: int | None = None) -> int | None:
-    """The greatest stamp after ``mark``, fixed before a load so that its parallel reads agree where to end."""
-    return changed_between(table, mark).agg(F.max(F.unix_micros("last_update"))).first()[0]
+def stamped_until(table: DataFrame, upto: datetime | int | None) -> DataFrame:
+    """Rows stamped up to ``upto`` (epoch microseconds or a time) or not at all; every row without ``upto``."""
+    if upto is None or "last_update" not in table.columns:
+        return table
+    return table.where(F.col("last_update").isNull() | (F.col("last_update") <= mark_literal(upto)))
 
 
 def land_snapshots(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, upto: datetime | None = None) -> DataFrame:
     """Start a new generation and land each source table whole as batch 0.
 
-    Rows stamped after ``upto`` are left to the next load; by default that is the
-    greatest stamp each table held when the load began.  The generation is marked complete only after all
-    tables landed, so a crash midway leaves the previous generation current.
+    Each table is read once.  Rows stamped after ``upto`` are left to the next load, so
+    that parallel reads of a growing table agree where to end; :func:`read_database`
+    bounds its tables itself.  The generation is marked complete only after all tables
+    landed, so a crash midway leaves the previous generation current.
     """
-
-    def until_now(table: str) -> DataFrame:
-        if table not in CHANGING_TABLES:
-            return sources[table]
-        last = from_epoch_micros(F.lit(latest_stamp(sources[table])).cast("long")) if upto is None else timestamp_literal(upto)
-        return sources[table].where(F.col("last_update").isNull() | (F.col("last_update") <= last))
-
     zone = LandingZone(spark, root)
     generation = zone.new_generation()
-    commits = _in_parallel([lambda t=t: zone.land(until_now(t), generation, t, 0, commit_empty=True) for t in SOURCE_TABLES])
+    commits = _in_parallel([
+        lambda t=t: zone.land(stamped_until(sources[t], upto), generation, t, 0, commit_empty=True) for t in SOURCE_TABLES])
     zone.complete_generation(generation)
     return _result(spark, commits)
 
@@ -106,12 +110,13 @@ def initial_load(spark: SparkSession, source_dir: str, root: str | None = None)
 
 # --- incremental load -------------------------------------------------------
 
-def land_changes(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+def land_changes(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, upto: datetime | None = None) -> DataFrame:
     """Land rows changed since each table's committed mark as the table's next batch.
 
     The delta is every row stamped strictly after the mark (every stamped row
-    when the mark is NULL) and up to the greatest stamp at the start of the load.  An empty delta commits nothing.  Data and new mark
-    are committed together, so a rerun after a crash lands the delta once.
+    when the mark is NULL), up to ``upto`` where a growing table needs an end (see
+    :func:`land_snapshots`).  Each table is read once.  An empty delta commits nothing.
+    Data and new mark are committed together, so a rerun after a crash lands the delta once.
     Fails with :class:`LandingError` before writing when no initial load exists.
     """
     zone = LandingZone(spark, root)
@@ -122,10 +127,8 @@ def land_changes(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
         last = zone.last_batch_id(generation, table)
         if last is None:
             raise LandingError(f"table {table!r} was not bootstrapped in generation {generation}")
-        upto = latest_stamp(sources[table], mark)
-        if upto is not None:
-            plans.append((table, changed_between(sources[table], mark, upto), last + 1))
-    commits = plans and _in_parallel([
+        plans.append((table, changed_between(sources[table], mark, upto), last + 1))
+    commits = _in_parallel([
         lambda p=p: zone.land(p[1], generation, p[0], p[2], commit_empty=False) for p in plans
     ])
     return _result(spark, [c for c in commits if c is not None])
@@ -180,65 +183,27 @@ def landed_promotions(zone: LandingZone, generation: str, mode: str = "latest")
 
 
 def update_published_data(
-    spark: SparkSession, zone: LandingZone, generation: str, done: dict, out: str, promotion_mode: str = "latest"
+    spark: SparkSession, zone: LandingZone, generation: str, done: dict, out: str, promotion_mode: str = "latest", turn: int = 0
 ) -> DataFrame:
-    """Bring the located sales and the per-batch partial sums up to date; return the split.
-
-    Sales batches not yet processed are joined to store and calendar and written once;
-    their partial sums come from the rows just written.  Both outputs are versioned
-    datasets partitioned by ``batch_id``, so processing a batch again after a crash
-    replaces it instead of adding it twice.  Neither holds anything of the promotion:
-    its cost is attached on reading, and an edited promotion rewrites no sales.
+    """Bring the located sales and the partial sums up to date; return the split.
+
+    Sales batches not yet processed are joined to store and calendar and written once, as
+    plain Parquet partitioned by ``batch_id``; their partial sums come from the rows just
+    written and are added to those of the publish before, ``turn - 1``.  Processing a
+    batch again after a crash replaces it instead of adding it twice.  Neither output
+    holds anything of the promotion: its cost is attached on reading, and an edited
+    promotion rewrites no sales.
     """
     store = zone.read(generation, "store").drop("batch_id")
     days = zone.read(generation, "time_by_day").drop("batch_id")
-    promotion = landed_promotions(zone, generation, promotion_mode)
     seen = done.get("sales_fact_all")
     fresh = [c.batch_id for c in zone.commits(generation, "sales_fact_all") if seen is None or c.batch_id > seen]
 
-    keep = ("batch_id",)
-    located = located_sales(zone.read(generation, "sales_fact_all", fresh or None), store, days, keep).select(*LOCATED_COLUMNS, *keep)
-    sales = VersionedDataset(spark, f"{out}/sales", "batch_id")
-    partials = VersionedDataset(spark, f"{out}/partials", "batch_id")
-    schema = split_sums(located, extra_keys=keep).schema
+    located = located_sales(zone.read(generation, "sales_fact_all", fresh or None), store, days, ("batch_id",)).select(*LOCATED_COLUMNS, "batch_id")
     if fresh:
-        sales.write(located, replace=fresh)
-        written = sales.read(located.schema).where(F.col("batch_id").isin(fresh))
-        partials.write(split_sums(written, extra_keys=keep), replace=fresh)
-    compact_partials(partials, schema, upto=seen)
-    return finish_split(attach_cost(partials.read(schema).drop("batch_id"), promotion))
-
-
-BASE_BATCH = -1
-COMPACT_AFTER = 32
-
-
-def compact_partials(partials: VersionedDataset, schema, upto: int | None, threshold: int | None = None) -> bool:
-    """Merge the partial sums of published batches into one base partition once there are many.
-
-    Only batches up to ``upto`` (the last published sales batch) are
-    absorbed, so a batch processed again after a crash is never also in the
-    base.  The new version maps the base partition (``batch_id = -1``) in
-    place of every batch it absorbed; later publishes read one partition per
-    batch since the last compaction.  Nothing is deleted; absorbed folders are
-    no longer read.  Returns whether it compacted.
-    """
-    if upto is None:
-        return False
-    eligible = [k for k in (partials.snapshot() or {}) if int(k) <= upto]
-    if len(eligible) <= (COMPACT_AFTER if threshold is None else threshold):
-        return False
-    absorbed = [int(k) for k in eligible]
-    merged = (
-        partials.read(schema)
-        .where(F.col("batch_id").isin(absorbed))
-        .groupBy(*SPLIT_KEY)
-        .agg(F.sum("weekday_sum").alias("weekday_sum"), F.sum("weekend_sum").alias("weekend_sum"))
-        .withColumn("batch_id", F.lit(BASE_BATCH).cast("bigint"))
-    )
-    typed = merged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    partials.write(typed, replace=absorbed)
-    return True
+        located = replace_partitions(located, f"{out}/sales", "batch_id")
+    sums = fold_sums(split_sums(located.where(F.col("batch_id").isin(fresh))), f"{out}/sums", turn)
+    return finish_split(attach_cost(sums, landed_promotions(zone, generation, promotion_mode)))
 
 
 def refresh_from(
@@ -267,12 +232,14 @@ def refresh_from(
         land_changes(spark, sources, root)
     generation = zone.require_generation()
     batches = zone.landed_batches(generation, SOURCE_TABLES)
-    last = zone.last_publish()
+    published = zone.publishes()
+    last = published[-1] if published else None
     if last == (generation, LandingZone.batches_text(batches)):
         return read_serving(spark, serving)
     done = _parse_batches(last[1]) if last and last[0] == generation else {}
     out = f"{root}/published/generation={generation}"
-    split_df = update_published_data(spark, zone, generation, done, out, promotion_mode)
+    turn = sum(g == generation for g, _ in published)
+    split_df = update_published_data(spark, zone, generation, done, out, promotion_mode, turn)
     publish_split(spark, split_df, root, table_path=serving)
     zone.record_publish(generation, batches)
     return read_serving(spark, serving)
@@ -282,7 +249,7 @@ def read_published_enriched(spark: SparkSession, root: str, promotion_mode: str
     """The enriched fact of the current generation: the sales :func:`refresh_from` keeps, with their promotion as landed now."""
     zone = LandingZone(spark, root)
     generation = zone.require_generation()
-    sales = VersionedDataset(spark, f"{root}/published/generation={generation}/sales", "batch_id").read()
+    sales = spark.read.parquet(f"{root}/published/generation={generation}/sales")
     return enriched_rows(sales.join(landed_promotions(zone, generation, promotion_mode), "promotion_id").select(sales["*"], "cost"))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from promolake.operators import maintenance
 from promolake.schemas import SALES_COLUMNS
 from promolake.session import job_dir
+from promolake.sources.outputs import replace_table
 from promolake.sources.tables import read_table
-from promolake.sources.versioned import VersionedDataset
 
 
 def consolidate_sales_facts(spark: SparkSession, source_dir: str, now=None, output: str | None = None) -> DataFrame:
@@ -17,9 +17,7 @@ def consolidate_sales_facts(spark: SparkSession, source_dir: str, now=None, outp
         [read_table(spark, source_dir, "sales_fact_1997"), read_table(spark, source_dir, "sales_fact_1998")], now
     )
     path = output or f"{job_dir(spark, 'consolidate_sales_facts')}/sales_fact_all"
-    table = VersionedDataset(spark, path)
-    table.write(merged)
-    return table.read().select(*SALES_COLUMNS)
+    return replace_table(merged.select(*SALES_COLUMNS), path)
 
 
 def add_change_stamp(spark: SparkSession, source_dir: str, now=None, table: str = "sales_fact_1998") -> DataFrame:

@@ -11,8 +11,8 @@ from promolake.operators import quality
 from promolake.plans import reporting
 from promolake.schemas import SALES_COLUMNS
 from promolake.session import job_dir
+from promolake.sources.outputs import replace_table
 from promolake.sources.tables import read_star, read_table
-from promolake.sources.versioned import VersionedDataset
 
 REJECT_REASONS_SQL_EXPR = """
 list_sort(list_filter([
@@ -97,12 +97,10 @@ def write_routed(validated: DataFrame, path: str) -> DataFrame:
     """Write clean and rejected rows below ``path`` as two partitions in one pass.
 
     ``route=clean`` is the validated table and ``route=quarantine`` the
-    quarantine table; both are replaced together by one new version.
+    quarantine table; both are replaced together.
     """
     route = F.when(F.size("reject_reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-    routed = VersionedDataset(validated.sparkSession, path, "route")
-    routed.write(validated.withColumn("route", route))
-    return routed.read()
+    return replace_table(validated.withColumn("route", route), path, partition_by="route")
 
 
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:

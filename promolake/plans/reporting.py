@@ -16,9 +16,9 @@ from promolake.plans.sql import MONTHLY_SPLIT_CTE, PROMOTED_STAR_CTE, PROMOTION_
 from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL, SPLIT_KEY
 from promolake.session import job_dir
 from promolake.sources.csv_files import export_csv, load_csv
+from promolake.sources.outputs import fold_sums, replace_table
 from promolake.sources.serving import publish_csv_to_table, read_serving
 from promolake.sources.tables import read_star
-from promolake.sources.versioned import VersionedDataset
 
 
 def star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,9 +95,8 @@ def csv_bulk_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def backfill_year(spark: SparkSession, source_dir: str, year: int, stored: str) -> DataFrame:
     """Recompute the split of one sale year and replace only that year's partition.
 
-    ``stored`` is a versioned Parquet dataset of the published split
-    partitioned by ``the_year``; the new version takes fresh files for
-    ``the_year = year`` and keeps every other year's files as they are.  The
+    ``stored`` is the published split as Parquet partitioned by ``the_year``; every
+    other year's files stay as they are, and a year without sales becomes empty.  The
     sources are pruned to the year through the calendar join, so only that
     year's sales are aggregated.
     """
@@ -107,85 +106,31 @@ def backfill_year(spark: SparkSession, source_dir: str, year: int, stored: str)
     sales = t["sales_fact_all"].where(F.col("time_id").between(F.lit(first), F.lit(last)))
     rows = promoted_star(sales, t["store"], days, t["promotion"])
     fresh = published_split(monthly_split(rows))
-    VersionedDataset(spark, stored, "the_year").write(fresh, replace=[year])
+    replace_table(fresh.drop("the_year"), f"{stored}/the_year={year}")
     return read_stored_split(spark, stored)
 
 
 def write_stored_split(split_df: DataFrame, stored: str) -> None:
     """Store the published split partitioned by sale year."""
-    VersionedDataset(split_df.sparkSession, stored, "the_year").write(published_split(split_df))
+    replace_table(published_split(split_df), stored, partition_by="the_year")
 
 
 def read_stored_split(spark: SparkSession, stored: str) -> DataFrame:
-    return VersionedDataset(spark, stored, "the_year").read(SALES_AGG_DDL).select(*SALES_AGG_COLUMNS)
+    return spark.read.schema(SALES_AGG_DDL).parquet(stored).select(*SALES_AGG_COLUMNS)
 
 
 # --- incremental folding ----------------------------------------------------
 
-# Hash buckets of the split key in the stored state, and the state's sum type.
-STATE_BUCKETS = 16
-STATE_SUM_TYPE = "decimal(38,4)"
-
-
-def _bucket(df: DataFrame) -> DataFrame:
-    """Fix the state's sum type (folding must not widen it) and add the hash bucket."""
-    key = F.xxhash64("region_id", "promotion_id", "the_year", "the_month")
-    return df.withColumns({
-        "weekday_sum": F.col("weekday_sum").cast(STATE_SUM_TYPE),
-        "weekend_sum": F.col("weekend_sum").cast(STATE_SUM_TYPE),
-        "state_bucket": F.pmod(key, F.lit(STATE_BUCKETS)).cast("int"),
-    })
-
-
-def _state(spark: SparkSession, state: str) -> VersionedDataset:
-    return VersionedDataset(spark, state, "state_bucket")
-
-
-def _keep_sums(sums: DataFrame) -> DataFrame:
-    """Write small partial sums once, so that finding their buckets and merging them doesn't compute them twice."""
-    folder = job_dir(sums.sparkSession, "split_delta")
-    sums.write.parquet(folder)
-    return sums.sparkSession.read.schema(sums.schema).parquet(folder)
-
-
-def fold_into_state(spark: SparkSession, delta_rows: DataFrame, state: str) -> None:
-    """Fold the partial sums of ``delta_rows`` (located sales) into the split state stored at ``state``.
-
-    The state holds nullable weekday and weekend partial sums per split key,
-    partitioned into hash buckets of the key, and no cost: that is the promotion's
-    own and may fall as well as rise.  Only buckets the delta touches are read,
-    merged and written as the state's new version; every other bucket keeps its
-    files.  An empty delta changes nothing.
-    """
-    delta = _keep_sums(_bucket(split_ops.split_sums(delta_rows)))
-    touched = [r[0] for r in delta.select("state_bucket").distinct().collect()]
-    old = _state(spark, state).read(delta.schema).where(F.col("state_bucket").isin(touched))
-    merged = old.unionByName(delta).groupBy(*SPLIT_KEY).agg(
-        F.sum("weekday_sum").alias("weekday_sum"), F.sum("weekend_sum").alias("weekend_sum"))
-    _state(spark, state).write(_bucket(merged), replace=touched, cluster=True)
-
-
-def build_state(rows: DataFrame, state: str) -> None:
-    """Store the partial sums of ``rows`` (located sales) as the split state's new, complete version."""
-    _state(rows.sparkSession, state).write(_bucket(split_ops.split_sums(rows)), cluster=True)
-
-
-def read_state_split(spark: SparkSession, state: str, promotion: DataFrame) -> DataFrame:
-    """The published split from the stored partial sums, with the promotions' present cost."""
-    sums = _state(spark, state).read().drop("state_bucket")
-    return published_split(finish_split(split_ops.attach_cost(sums, promotion)))
-
-
 def incremental_monthly_split(spark: SparkSession, source_dir: str, cutoff) -> DataFrame:
-    """Build the split state from rows stamped up to ``cutoff``, then fold in the rest.
+    """Store the sums of rows stamped up to ``cutoff``, then fold in the rest without reading those again.
 
     The result equals the split over every stamped sale row whatever the cutoff.
     """
     root, t = job_dir(spark, "incremental_monthly_split"), read_star(spark, source_dir)
     rows, mark = located_sales(t["sales_fact_all"], t["store"], t["time_by_day"]), timestamp_literal(cutoff)
-    build_state(rows.where(F.col("last_update") <= mark), f"{root}/state")
-    fold_into_state(spark, rows.where(F.col("last_update") > mark), f"{root}/state")
-    return read_state_split(spark, f"{root}/state", t["promotion"])
+    fold_sums(split_ops.split_sums(rows.where(F.col("last_update") <= mark)), f"{root}/sums", 0)
+    sums = fold_sums(split_ops.split_sums(rows.where(F.col("last_update") > mark)), f"{root}/sums", 1)
+    return published_split(finish_split(split_ops.attach_cost(sums, t["promotion"])))
 
 
 # --- the split, step by step ---------------------------------------------------

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from promolake.operators import versions
 from promolake.schemas import PROMOTION_COLUMNS
 from promolake.session import job_dir
+from promolake.sources.outputs import replace_table
 from promolake.sources.tables import read_table
-from promolake.sources.versioned import VersionedDataset
 
 # Newest landed version per promotion: greatest stamp (stamped rows first), then greatest batch.
 LATEST_VERSION_SQL = """
@@ -113,9 +113,7 @@ def promotion_upsert(spark: SparkSession, source_dir: str, output: str | None =
     target = versions.latest_version(_versions(spark, source_dir)).drop("batch_id")
     merged = versions.promotion_upsert(target, read_table(spark, source_dir, "promotion"))
     path = output or f"{job_dir(spark, 'promotion_upsert')}/promotion"
-    table = VersionedDataset(spark, path)
-    table.write(merged)
-    return table.read().select(*PROMOTION_COLUMNS, "change")
+    return replace_table(merged.select(*PROMOTION_COLUMNS, "change"), path)
 
 
 def promotion_change_diff(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Spark opens one connection per predicate.  The predicates cover every row
 exactly once: the first range also takes NULL keys and keys below the lower
 bound, the last one keys at or above the upper bound.  Several connections
 do not share one database snapshot, so an extract that must be consistent
-bounds the change stamp first (see :func:`promolake.plans.loading`).
+ends at one change stamp, fixed before (see :func:`promolake.plans.loading.read_database`).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def range_predicates(column: str, lower: int, upper: int, partitions: int) -> list[str]:
@@ -106,6 +107,12 @@ def key_bounds(spark: SparkSession, url: str, table: str, column: str, propertie
     return (int(lo), int(hi) + 1) if lo is not None else (0, 0)
 
 
+def greatest_stamp(spark: SparkSession, url: str, table: str, properties=None, column: str = "last_update") -> int | None:
+    """The greatest change stamp in epoch microseconds, computed by the database (one small query)."""
+    query = f"(SELECT max({column}) AS last FROM {table}) stamps"
+    return spark.read.jdbc(url, query, properties=dict(properties or {})).select(F.unix_micros("last")).first()[0]
+
+
 def snapshot_scan(
     spark: SparkSession, url: str, table: str, column: str, partitions: int, properties=None
 ) -> DataFrame:

@@ -232,12 +232,10 @@ class LandingZone:
         text = ",".join(f"{t}:{batches[t]}" for t in sorted(batches))
         _write_record(self.spark, f"{self.root}/_published/run={run_id()}", PUBLISH_DDL, (generation, text))
 
-    def last_publish(self) -> tuple[str, str] | None:
+    def publishes(self) -> list[tuple[str, str]]:
+        """Generation and landed batches of every publish, oldest first."""
         rows = _read_records(self.spark, f"{self.root}/_published", "run STRING, " + PUBLISH_DDL)
-        if not rows:
-            return None
-        newest = max(rows, key=lambda r: r["run"])
-        return newest["generation"], newest["batches"]
+        return [(r["generation"], r["batches"]) for r in sorted(rows, key=lambda r: r["run"])]
 
     def landed_batches(self, generation: str, tables) -> dict[str, int | None]:
         return {t: self.last_batch_id(generation, t) for t in tables}

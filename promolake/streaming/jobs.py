@@ -30,10 +30,9 @@ from promolake.operators.enrich import enrich_sales, located_sales
 from promolake.operators.quality import validate_sales
 from promolake.operators.split import attach_cost, finish_split, published_split, split_sums
 from promolake.operators.versions import latest_version, version_order
-from promolake.plans.loading import compact_partials
 from promolake.schemas import SALES_COLUMNS, SPLIT_KEY
 from promolake.sources.landing import COMMIT_DDL, LandingZone
-from promolake.sources.versioned import VersionedDataset
+from promolake.sources.outputs import fold_sums, newest_state, state_before, typed_sums, write_turn
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -85,14 +84,6 @@ def found_rows(query) -> bool:
 
 # --- monthly split -----------------------------------------------------------
 
-OUTPUT_BUCKETS = 16
-
-
-def _key_bucket(df: DataFrame, buckets: int = OUTPUT_BUCKETS) -> DataFrame:
-    key = F.xxhash64(*SPLIT_KEY)
-    return df.withColumn("bucket", F.pmod(key, F.lit(buckets)).cast("int"))
-
-
 def stream_monthly_sales_split(
     sales_stream: DataFrame,
     store: DataFrame,
@@ -106,33 +97,24 @@ def stream_monthly_sales_split(
     """Keep the published monthly split at ``output`` current as sales arrive.
 
     State is the weekday and weekend partial sums per split key.  In update mode each
-    micro-batch hands over only the keys it changed, with their full current sums; they
-    replace their rows in the hash buckets they fall into, at ``{output}_sums``.  The
-    split is published from all sums and ``promotion``; a run with ``once`` also
-    publishes when no sales arrived, as promotions may have.
+    micro-batch hands over only the keys it changed, with their full current sums.
+    These take the place of the older ones below ``{output}_sums``.  The split is
+    published from all sums and ``promotion``; a run with ``once`` also publishes when no
+    sales arrived, as promotions may have.
     """
-    sums = split_sums(located_sales(sales_stream, store, time_by_day))
-    table = VersionedDataset(sales_stream.sparkSession, f"{output}_sums", "bucket")
-    schema = _key_bucket(sums).schema
+    sums = typed_sums(split_sums(located_sales(sales_stream, store, time_by_day)))
 
-    def publish_split() -> None:
-        publish(published_split(finish_split(attach_cost(table.read(schema), promotion))), output)
+    def publish_split(stored: DataFrame) -> None:
+        publish(published_split(finish_split(attach_cost(stored, promotion))), output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = _key_bucket(batch).persist()  # used three times below
-        if batch_id == 0:
-            table.write(fresh, cluster=True)
-        else:
-            touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-            old = table.read(schema).where(F.col("bucket").isin(touched))
-            kept = old.join(fresh, null_safe_join_condition(old, fresh, SPLIT_KEY), "left_anti")
-            table.write(kept.unionByName(fresh), replace="partitions", cluster=True)
-        fresh.unpersist()
-        publish_split()
+        old = state_before(batch.sparkSession, f"{output}_sums", batch_id, sums.schema)
+        kept = old.join(batch, null_safe_join_condition(old, batch, SPLIT_KEY), "left_anti")
+        publish_split(write_turn(batch.unionByName(kept), f"{output}_sums", batch_id))
 
     query = run_until_caught_up(sums.writeStream.outputMode("update").foreachBatch(update), checkpoint, once, interval)
     if once and not found_rows(query):
-        publish_split()
+        publish_split(newest_state(sales_stream.sparkSession, f"{output}_sums", sums.schema))
     return query
 
 
@@ -357,8 +339,8 @@ def stream_landed_split(
     The stream reads the commit records of the landed sales, never the data
     folders, so a batch is processed only once it is committed and an
     uncommitted attempt is never seen.  Each micro-batch reads the newly
-    committed batches and stores their partial sums per ``batch_id``, apart for each
-    generation (a replay replaces them).  The split is published from the sums of the
+    committed batches and adds their partial sums to those of the generation below
+    ``{output}_sums``.  The split is published from the sums of the
     current generation with the newest landed version of each promotion, also when a
     run with ``once`` finds no new sales.  Store and calendar come from the
     generation's landed snapshots.
@@ -368,28 +350,25 @@ def stream_landed_split(
     commits = spark.readStream.schema(COMMIT_DDL + ", batch_id INT").json(
         f"{zone.table_dir(generation, 'sales_fact_all')}/_commits"
     )
-    partials = VersionedDataset(spark, f"{output}_partials/generation={generation}", "batch_id")
+    stored = f"{output}_sums/generation={generation}"
     store = zone.read(generation, "store").drop("batch_id")
     days = zone.read(generation, "time_by_day").drop("batch_id")
 
     def sums_of(sales: DataFrame) -> DataFrame:
-        return split_sums(located_sales(sales, store, days, keep=("batch_id",)), extra_keys=("batch_id",))
+        return typed_sums(split_sums(located_sales(sales, store, days)))
 
     schema = sums_of(zone.read(generation, "sales_fact_all")).schema
 
-    def publish_split() -> None:
+    def publish_split(sums: DataFrame) -> None:
         promotion = latest_version(LandingZone(spark, root).read(generation, "promotion")).drop("batch_id")
-        publish(published_split(finish_split(attach_cost(partials.read(schema).drop("batch_id"), promotion))), output)
+        publish(published_split(finish_split(attach_cost(sums, promotion))), output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ids = sorted({int(r["batch_id"]) for r in batch.select("batch_id").distinct().collect()})
-        if ids:
-            compact_partials(partials, schema, upto=min(ids) - 1)
-            sums = sums_of(LandingZone(spark, root).read(generation, "sales_fact_all", ids))
-            partials.write(sums, replace=ids if batch_id else "all")
-        publish_split()
+        sums = sums_of(LandingZone(spark, root).read(generation, "sales_fact_all", ids)) if ids else spark.createDataFrame([], schema)
+        publish_split(fold_sums(sums, stored, batch_id))
 
     query = run_until_caught_up(commits.writeStream.foreachBatch(process), checkpoint, once, interval)
     if once and not found_rows(query):
-        publish_split()
+        publish_split(newest_state(spark, stored, schema))
     return query

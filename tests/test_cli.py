@@ -3,7 +3,6 @@
 from promolake.__main__ import jobs, main
 from promolake.plans import reporting
 from promolake.sources.serving import read_serving
-from promolake.sources.versioned import VersionedDataset
 
 
 def test_every_job_is_listed():
@@ -12,8 +11,9 @@ def test_every_job_is_listed():
 
 
 def test_runs_a_report_into_an_output_table(spark, sf001, scratch):
-    assert main(["promotion_totals", sf001, "--output", f"{scratch}/out"]) == 0
-    got = VersionedDataset(spark, f"{scratch}/out").read()
+    for _ in range(2):  # the second run replaces what the first wrote
+        assert main(["promotion_totals", sf001, "--output", f"{scratch}/out"]) == 0
+    got = spark.read.parquet(f"{scratch}/out")
     assert got.exceptAll(reporting.promotion_totals(spark, sf001)).count() == 0
     assert got.count() == reporting.promotion_totals(spark, sf001).count()
 

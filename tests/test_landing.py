@@ -4,11 +4,13 @@ All tables here are small made-up stand-ins for the source tables.
 """
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from promolake.operators.enrich import located_sales
 from promolake.plans import loading
 from promolake.sources.landing import AVRO_FORMAT, LandingError, LandingZone
 
@@ -119,9 +121,9 @@ def test_refresh_bootstraps_skips_and_applies_probe_sale(spark, base, scratch):
     root, serving = f"{scratch}/landing", f"{scratch}/serving"
     first = totals(loading.refresh_from(spark, base, root, serving))
     assert first[(1, 1042)] == (60.0, 40.0)
-    publishes = LandingZone(spark, root).last_publish()
+    publishes = LandingZone(spark, root).publishes()
     loading.refresh_from(spark, base, root, serving)
-    assert LandingZone(spark, root).last_publish() == publishes
+    assert LandingZone(spark, root).publishes() == publishes
     probe = sale(spark, [(1, 855, 1042, 14, "8000", T0 + dt.timedelta(seconds=1))])
     src = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(probe))
     assert totals(loading.refresh_from(spark, src, root, serving))[(1, 1042)] == (8060.0, 40.0)
@@ -168,7 +170,7 @@ def test_crash_after_partials_does_not_double_count(spark, base, scratch):
     gen = zone.current_generation()
     done = {"sales_fact_all": 0, "promotion": 0}
     # a run that processed the new batch and then died before publishing
-    loading.update_published_data(spark, zone, gen, done, f"{root}/published/generation={gen}")
+    loading.update_published_data(spark, zone, gen, done, f"{root}/published/generation={gen}", turn=1)
     assert totals(loading.refresh_from(spark, src, root, serving))[(1, 1042)] == (8060.0, 40.0)
 
 
@@ -187,21 +189,20 @@ def test_maintained_enriched_fact_follows_promotion_edits(spark, base, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_compacted_partials_give_the_same_split(spark, base, scratch, monkeypatch):
+def test_many_refreshes_keep_two_sets_of_sums_and_plain_sales(spark, base, scratch):
     root, serving = f"{scratch}/landing", f"{scratch}/serving"
-    monkeypatch.setattr(loading, "COMPACT_AFTER", 1)
     src = dict(base)
     loading.refresh_from(spark, src, root, serving)
     for i in range(1, 5):
         more = sale(spark, [(10 + i, 855, 1042, 14, str(i), T0 + dt.timedelta(seconds=i))])
         src = dict(src, sales_fact_all=src["sales_fact_all"].unionByName(more))
         loading.refresh_from(spark, src, root, serving)
-    gen = LandingZone(spark, root).current_generation()
-    from promolake.sources.versioned import VersionedDataset
-
-    partitions = VersionedDataset(spark, f"{root}/published/generation={gen}/partials", "batch_id").snapshot()
-    assert "-1" in partitions and len(partitions) <= 3
+    out = f"{root}/published/generation={LandingZone(spark, root).current_generation()}"
+    assert sorted(os.listdir(f"{out}/sums")) == ["0", "1"]
     assert totals(read_serving_table(spark, serving))[(1, 1042)] == (70.0, 40.0)
+    # any reader of Parquet finds each promoted sale once
+    located = located_sales(src["sales_fact_all"], src["store"], src["time_by_day"])
+    assert spark.read.parquet(f"{out}/sales").count() == located.count()
 
 
 def read_serving_table(spark, path):
@@ -266,17 +267,30 @@ def test_landing_batches_again_adds_nothing(spark, base, scratch):
     assert zone.read("g", "promotion").count() == log.count()
 
 
-def test_row_added_during_a_load_lands_once(spark, base, scratch, monkeypatch):
+def test_row_added_during_a_load_lands_once(spark, base, scratch):
     loading.land_snapshots(spark, base, scratch)
-    before = loading.latest_stamp
     first = sale(spark, [(5, 855, 2, 14, "7", T0 + dt.timedelta(seconds=1))])
     late = sale(spark, [(6, 855, 2, 14, "8", T0 + dt.timedelta(seconds=2))])
     grown = dict(base, sales_fact_all=base["sales_fact_all"].unionByName(first).unionByName(late))
     # the second row arrives after the load has fixed where to end
-    monkeypatch.setattr(loading, "latest_stamp", lambda table, mark=None: before(table.where("coalesce(product_id, 0) <> 6") if "product_id" in table.columns else table, mark))
-    loading.land_changes(spark, grown, scratch)
-    monkeypatch.undo()
+    loading.land_changes(spark, grown, scratch, upto=T0 + dt.timedelta(seconds=1))
     loading.land_changes(spark, grown, scratch)
     zone = LandingZone(spark, scratch)
     landed = zone.read(zone.require_generation(), "sales_fact_all")
     assert landed.where("product_id = 5").count() == landed.where("product_id = 6").count() == 1 + base["sales_fact_all"].where("product_id = 5").count()
+
+
+def test_each_load_reads_a_table_once(spark, base, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        reads.add(1)
+        return True
+
+    rows = base["sales_fact_all"].count()
+    counted = dict(base, sales_fact_all=base["sales_fact_all"].where(seen("product_id")))
+    loading.land_snapshots(spark, counted, scratch)
+    assert reads.value == rows
+    loading.land_changes(spark, counted, scratch)
+    assert reads.value <= 2 * rows
