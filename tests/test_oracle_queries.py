@@ -2,7 +2,7 @@
 
 import pytest
 
-from promolake.plans import analysis, corrections, loading, quality, reporting, streams, versioning
+from promolake.plans import analysis, corrections, customers, loading, maintenance, quality, reporting, streams, versioning
 from tests.oracle import assert_same
 
 CASES = [
@@ -53,6 +53,8 @@ CASES = [
     (quality.sales_reconciliation, quality.SALES_RECONCILIATION_SQL),
     (analysis.promotion_acquisition, analysis.PROMOTION_ACQUISITION_SQL),
     (analysis.basket_pairs, analysis.BASKET_PAIRS_SQL),
+    (customers.shopping_spells, customers.SHOPPING_SPELLS_SQL),
+    (maintenance.clustered_sales, maintenance.CLUSTERED_SALES_SQL),
     (streams.stream_monthly_sales_split, reporting.MONTHLY_SALES_SPLIT_SQL),
     (streams.stream_top_promotion, reporting.TOP_PROMOTION_SQL),
     (streams.stream_corrected_split, corrections.CORRECTED_MONTHLY_SPLIT_SQL),
