@@ -24,6 +24,7 @@ BINS = 512
 BITS = 4
 WIDTH = 5
 PROBE_STEP = numbers(1, 3)
+BIN_CODES = numbers(BINS, 5)
 
 
 def densify(bins: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -47,7 +48,8 @@ def fingerprint_texts(texts: list[bytes]) -> np.ndarray:
     slot = np.repeat(np.arange(len(texts)) * BINS, counts) + (hashes % U64(BINS)).astype(np.int64)
     np.minimum.at(bins, slot, hashes // U64(BINS))
     bins = bins.reshape(-1, BINS)
-    low = (mix(densify(bins, bins != ~U64(0))) & U64((1 << BITS) - 1)).astype(np.uint8)
+    # with the bin's number, or one shingle in many bins would agree everywhere or nowhere
+    low = (mix(densify(bins, bins != ~U64(0)) + BIN_CODES) & U64((1 << BITS) - 1)).astype(np.uint8)
     low[counts == 0] = 0
     return low
 
@@ -69,9 +71,11 @@ def fingerprint_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace text columns by their fingerprints; ``columns`` maps text to fingerprint names.
 
     Equal texts have equal fingerprints, and so have texts that differ only in case or
-    punctuation.  Texts without words, null ones included, share one fingerprint.
+    punctuation.  Texts without words, null ones included, share one fingerprint.  Rows are
+    independent, so repeated ones stay; other columns with a fingerprint's name are replaced.
     """
-    kept = [f for f in df.schema.fields if f.name not in columns]
+    taken = {c.lower() for pair in columns.items() for c in pair}
+    kept = [f for f in df.schema.fields if f.name.lower() not in taken]
     schema = T.StructType(kept + [T.StructField(name, T.StringType()) for name in columns.values()])
 
     def run(batches):

@@ -227,3 +227,13 @@ def test_fingerprints_estimate_similarity(docs):
     for r in pairs.select("a.doc_id", F.col("b.doc_id").alias("other"), fingerprints.similarity("a.print", "b.print").alias("near")).collect():
         a, b = sets[r.doc_id], sets[r.other]
         assert abs(r.near - len(a & b) / len(a | b)) < 0.12
+
+
+def test_short_unrelated_texts_are_unlike(spark):
+    r = random.Random(9)
+    rows = [(" ".join(r.choices(WORDS[:200], k=r.randrange(1, 6))), " ".join(r.choices(WORDS[200:], k=r.randrange(1, 6)))) for _ in range(2000)]
+    table = spark.createDataFrame(rows, "a string, b string").withColumn("print_a", F.lit("x"))
+    prints = fingerprints.fingerprint_columns(table, {"a": "print_a", "b": "print_b"})
+    near = [r.near for r in prints.select(fingerprints.similarity("print_a", "print_b").alias("near")).collect()]
+    assert len(near) == 2000 and max(near) < 0.1
+    assert fingerprints.fingerprint_columns(table.limit(0), {"a": "print_a"}).count() == 0
