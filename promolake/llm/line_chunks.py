@@ -1,10 +1,14 @@
 """Remove runs of lines that occur before, in the same document or another.
 
-A run counts from two lines with text and ``LEAST_CHARS`` characters on.  Every such run
-is covered by its shortest parts that still count: those that cannot end earlier and
-those that cannot begin later.  What these parts are depends on their own lines only, so
-copies of a run have the same parts wherever they stand, and to find all repeated runs
-it is enough to group the parts of all documents by their hashes.
+A run counts from two lines with text and ``LEAST_CHARS`` characters on.  Most repeats are
+found by chunks: a document is cut wherever a hash that rolls over its line hashes is lower
+than at the lines before and after.  A passage is so cut at the same lines wherever it
+stands, and chunks that recur anywhere are told by comparing their text.
+
+What is left are the ends of long passages, and short ones without a whole chunk.  Every
+run is covered by its shortest parts that still count: those that cannot end earlier and
+those that cannot begin later.  Copies of a run have the same parts, too, so the parts
+outside repeated chunks are grouped by their hashes.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolake.llm.batches import other_columns
+from promolake.session import job_dir
 
 LEAST_CHARS = 100
 
@@ -36,24 +41,77 @@ def text_lines(text: Column) -> Column:
     return F.split(text, NEXT_LINE)
 
 
-def shortest_runs(text: Column) -> Column:
-    """The shortest runs that count: numbers of their first and last line, and two hashes of what they hold."""
+def chunk_starts(lines: Column, blank: Column) -> Column:
+    """The lines at which chunks begin: the first one with text, and each where the rolling hash has a minimum."""
 
-    def runs(lines: Column, ends: Column, blank: Column) -> Column:
+    def rolled(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
+
+    def lowest(hashes: Column) -> Column:
+        cuts = F.transform(hashes, lambda h, i: F.when(
+            (i == blank) | ((i > blank) & (h < F.get(hashes, i - 1)) & (h < F.get(hashes, i + 1))), i))
+        return F.array_compact(cuts)
+
+    return let(let(F.transform(lines, lambda x: F.xxhash64(x)), rolled), lowest)
+
+
+def line_parts(text: Column) -> Column:
+    """The chunks and the shortest runs that count, each with the numbers of its first and last line.
+
+    Runs have two hashes of what they hold, and the first line of the chunk around them, if
+    one holds them whole.  Chunks have a hash and their text.
+    """
+
+    def held(lines: Column, first: Column, last: Column) -> tuple[Column, Column]:
+        return F.array_join(F.slice(lines, first + 1, last - first), "\n"), F.substring_index(F.get(lines, last), "\n", 1)
+
+    def part(first, last, digest, check=None, around=None, chunk=None) -> Column:
+        none = F.lit(None)
+        return F.struct(first.alias("first"), last.alias("last"), digest.alias("hash"), (none if check is None else check).cast("int").alias("check"),
+                        (none if around is None else around).cast("int").alias("around"), (none if chunk is None else chunk).cast("string").alias("chunk"))
+
+    def runs(lines: Column, ends: Column, blank: Column, around: Column) -> Column:
         def run(first: Column, last: Column) -> Column:
-            held = F.array_join(F.slice(lines, first + 1, last - first), "\n"), F.substring_index(F.get(lines, last), "\n", 1)
-            return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(*held).alias("hash"), F.hash(*held).alias("check"))
+            own, text_ = F.get(around, first - blank), held(lines, first, last)
+            return part(first, last, F.xxhash64(*text_), F.hash(*text_), F.when(own == F.get(around, last - blank), own))
 
         # the lines before the next run's end are the ends of runs that cannot begin later
         return F.flatten(F.transform(ends, lambda end, i: F.transform(
             F.sequence(end, F.greatest(end, F.coalesce(F.get(ends, i + 1), F.size(lines)) - 1)), lambda last: run(i + blank, last))))
 
+    def chunks(lines: Column, starts: Column) -> Column:
+        def chunk(first: Column, last: Column) -> Column:
+            return let(F.concat_ws("\n", *held(lines, first, last)), lambda c: part(first, last, F.xxhash64(c), chunk=c))
+
+        every = F.transform(starts, lambda first, i: chunk(first, F.coalesce(F.get(starts, i + 1), F.size(lines)) - 1))
+        return F.filter(every, lambda c: (c["last"] > c["first"]) & (F.length(c["chunk"]) >= LEAST_CHARS))
+
     def ends(blank: Column) -> Column:
         return F.transform(F.regexp_extract_all(text, F.lit(SHORTEST_RUN), F.lit(1)), lambda run, i: i + blank + F.regexp_count(run, F.lit(r"\n\s*+")))
 
+    def both(lines: Column, blank: Column, starts: Column) -> Column:
+        around = F.flatten(F.transform(starts, lambda first, i: F.array_repeat(first, F.coalesce(F.get(starts, i + 1), F.size(lines)) - first)))
+        return F.concat(chunks(lines, starts), let(around, lambda a: let(ends(blank), lambda e: runs(lines, e, blank, a))))
+
     # blank lines at the start of a text come as a line of their own
     return let(text_lines(text), lambda lines: let(F.when(lines[0].rlike(r"\S"), 0).otherwise(1), lambda blank: let(
-        ends(blank), lambda e: runs(lines, e, blank))))
+        chunk_starts(lines, blank), lambda starts: both(lines, blank, starts))))
+
+
+def repeated_chunks(chunks: DataFrame) -> DataFrame:
+    """Chunks that occur before, by ``doc_id``, ``first`` and ``last``: all places of equal text but the first."""
+    texts = chunks.groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("home"))
+    # a hash of different texts tells nothing; their lines are left to the shortest runs
+    homes = texts.groupBy("hash").agg(F.count("*").alias("texts"), F.sum("n").alias("n"), F.min("home").alias("home")).where("texts = 1 and n > 1")
+    places = chunks.groupBy("hash", "doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("places"))
+    again = F.when(F.col("doc_id") == F.col("home"), F.slice("places", 2, F.size("places"))).otherwise(F.col("places"))
+    return places.join(homes, "hash").select("doc_id", F.inline(again))
+
+
+def repeated_runs(runs: DataFrame) -> DataFrame:
+    """Runs that occur before, by ``doc_id``, ``first`` and ``last``."""
+    repeated = runs.groupBy("hash", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("home")).where("n > 1").drop("n")
+    return runs.join(repeated, ["hash", "check"]).where("doc_id != home.doc_id or first > home.last").select("doc_id", "first", "last")
 
 
 def without(lines: Column, ranges: Column) -> Column:
@@ -78,9 +136,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     null text becomes an empty one.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), other_columns(docs).alias("row"))
-    runs = docs.where("doc_id is not null").select("doc_id", F.explode(shortest_runs(F.col("text"))).alias("run")).select("doc_id", "run.*")
-    repeated = runs.groupBy("hash", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("home")).where("n > 1").drop("n")
-    again = runs.join(repeated, ["hash", "check"]).where("doc_id != home.doc_id or first > home.last")
+    stored = job_dir(docs.sparkSession, "line_chunks")
+    docs.where("doc_id is not null").select("doc_id", F.explode(line_parts(F.col("text"))).alias("part")).select("doc_id", "part.*").write.parquet(f"{stored}/parts")
+    parts = docs.sparkSession.read.parquet(f"{stored}/parts")
+    repeated_chunks(parts.where("chunk is not null")).write.parquet(f"{stored}/chunks")
+    chunks = docs.sparkSession.read.parquet(f"{stored}/chunks")
+    # copies inside a repeated chunk go with it, and its first place still has them
+    left = parts.where("chunk is null").drop("chunk").join(chunks.select("doc_id", F.col("first").alias("around")), ["doc_id", "around"], "left_anti")
+    again = chunks.unionByName(repeated_runs(left))
     ranges = again.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
     result = let(text_lines(F.col("text")), lambda lines: let(F.col("ranges"), lambda r: without(lines, r)))
     same = F.struct("text", F.lit(0).alias("removed_chunks"))
