@@ -18,6 +18,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promolake.llm.batches import map_texts, sorted_groups, text_blocks, text_bytes
@@ -28,6 +29,11 @@ from promolake.session import job_dir
 WORD_BITS, SHARD_BITS = 48, 20
 END = U64((1 << WORD_BITS) - 1)
 COUNT_BYTES = 24 << 20
+#: Bits of a pair's first word in the choice of its shard; the others are the second word's, so a
+#: frequent word's pairs are spread over an eighth of all shards.
+FIRST_BITS = 3
+#: Bytes of text for each shard.
+SHARD_BYTES = 32 << 20
 
 
 def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,9 +48,14 @@ def shard_of(words: np.ndarray, shards: int) -> np.ndarray:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A number for each pair of words that sorts by the first word's shard."""
-    high = first >> U64(WORD_BITS - SHARD_BITS) << U64(64 - SHARD_BITS)
-    return high | (mix(first * U64(0x9E3779B97F4A7C15) + second) >> U64(SHARD_BITS))
+    """A number for each pair of words; its highest bits choose the shard."""
+    place = (first >> U64(WORD_BITS - FIRST_BITS) << U64(SHARD_BITS - FIRST_BITS)) | (mix(second) >> U64(64 - SHARD_BITS + FIRST_BITS))
+    return place << U64(64 - SHARD_BITS) | (mix(first * U64(0x9E3779B97F4A7C15) + second) >> U64(SHARD_BITS))
+
+
+def shard_of_pair(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each pair's number; it rises with the number."""
+    return ((keys >> U64(64 - SHARD_BITS)) * U64(shards) >> U64(SHARD_BITS)).astype(np.int64)
 
 
 def summed(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -82,7 +93,7 @@ STATS = 5
 
 
 def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
-    """Counts of neighbouring tokens in ``text``, sorted by the first token and packed by its shard."""
+    """Counts of neighbouring tokens in ``text``, packed by the pair's shard and sorted by the first token."""
 
     def packed(texts):
         tokens, _ = text_tokens(texts)
@@ -92,7 +103,10 @@ def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
         new = np.flatnonzero((np.diff(before, prepend=~before[:1]) != 0) | (np.diff(tokens, prepend=~tokens[:1]) != 0))
         counts = np.diff(np.append(new, len(tokens))).astype(np.uint32)
         before, tokens = before[new], tokens[new]
-        edges = np.searchsorted(shard_of(before, shards), np.arange(shards + 1))
+        shard = shard_of_pair(pair_keys(before, tokens), shards)
+        order = np.argsort(shard, kind="stable")
+        before, tokens, counts = before[order], tokens[order], counts[order]
+        edges = np.searchsorted(shard[order], np.arange(shards + 1))
         for shard, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False)):
             if lo < hi:
                 firsts, each = np.unique(before[lo:hi], return_counts=True)
@@ -225,8 +239,7 @@ class Model:
         lower = np.maximum(after - off[np.minimum(after, 3).astype(int)], 0) / max(pairs, 1) + self.spare_share() / (distinct + 1)
         before = np.concatenate([np.searchsorted(words, [END]), word[:-1]])
         keys, key = np.unique(pair_keys(words[before], tokens), return_inverse=True)
-        shards = ((keys >> U64(64 - SHARD_BITS)) * U64(self.shards) >> U64(SHARD_BITS)).astype(np.int64)
-        seen = self.look_up("pair", "counts", keys, shards, 1)[:, 0][key]
+        seen = self.look_up("pair", "counts", keys, shard_of_pair(keys, self.shards), 1)[:, 0][key]
 
         off = self.pair_discounts
         begins = np.maximum(count, 1)
@@ -256,7 +269,8 @@ def train(docs: DataFrame, folder: str | None = None) -> Model:
     if place.scheme not in ("", "file"):
         raise ValueError(f"a model is mapped into memory and needs a mounted folder, not {place.geturl()}")
     os.makedirs(place.path, exist_ok=True)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES), 1 << SHARD_BITS)
     summary = write_words(write_pairs(count_pairs(docs, shards), place.path, shards), place.path, shards)
     totals = summary.groupBy().sum().first()
     return Model(place.path, shards, dict(zip(SUMMARY, (x or 0 for x in totals), strict=True)))
@@ -266,7 +280,8 @@ def score_texts(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Replace the text by its numbers of tokens and known tokens, the size of the training text and the scores.
 
     ``base_score`` is the log10 probability by single words, ``score`` that by the
-    model.  An empty or null text is scored by its end alone.
+    model.  An empty or null text is scored by its end alone.  Rows are independent, so
+    repeated ones stay; other columns with a result's name are replaced.
     """
 
     def make():

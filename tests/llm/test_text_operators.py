@@ -237,3 +237,42 @@ def test_short_unrelated_texts_are_unlike(spark):
     near = [r.near for r in prints.select(fingerprints.similarity("print_a", "print_b").alias("near")).collect()]
     assert len(near) == 2000 and max(near) < 0.1
     assert fingerprints.fingerprint_columns(table.limit(0), {"a": "print_a"}).count() == 0
+
+
+def plain_kneser_ney(train, texts):
+    """Interpolated modified Kneser-Ney bigrams by dictionaries: log10 probability of each text."""
+    pairs, words = Counter(), Counter()
+    for t in train:
+        tokens = [*t.lower().split(), None]
+        words.update(tokens)
+        pairs.update(zip([None, *tokens], tokens))
+    before = Counter(b for _, b in pairs)
+
+    def discounts(counts):
+        n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        d = [1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]]
+        return [0, *(min(max(x, 0.05), k - 0.05) for k, x in enumerate(d, 1))]
+
+    high, low = discounts(pairs.values()), discounts(before.values())
+    spare = sum(low[min(c, 3)] for c in before.values()) / len(pairs)
+
+    def chance(a, b):
+        below = max(before[b] - low[min(before[b], 3)], 0) / len(pairs) + spare / (len(words) + 1)
+        if not words[a]:
+            return below
+        left = sum(high[min(c, 3)] for (x, _), c in pairs.items() if x == a) / words[a]
+        return max(pairs[a, b] - high[min(pairs[a, b], 3)], 0) / words[a] + left * below
+
+    return [sum(np.log10(chance(a, b)) for a, b in zip([None, *t.lower().split()], [*t.lower().split(), None])) for t in texts]
+
+
+def test_language_model_equals_a_plain_one(spark):
+    r = random.Random(4)
+    corpus = [" ".join(r.choices(WORDS, [1 / (i + 1) for i in range(400)], k=r.randrange(60))) for _ in range(300)]
+    texts = ["", WORDS[0], "never seen before", *corpus[:20], *(" ".join(r.choices(WORDS, k=20)) for _ in range(20))]
+    table = spark.createDataFrame([(t,) for t in corpus], "text string").repartition(3)
+    model = language_model.train(table)
+    asked = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "id long, text string, score string")
+    got = {row.id: row.score for row in language_model.score_texts(asked, model).collect()}
+    assert np.allclose([got[i] for i in range(len(texts))], plain_kneser_ney(corpus, texts), rtol=1e-9)
