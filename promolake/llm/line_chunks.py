@@ -55,25 +55,25 @@ def chunk_starts(lines: Column, blank: Column) -> Column:
     return let(let(F.transform(lines, lambda x: F.xxhash64(x)), rolled), lowest)
 
 
+def held(lines: Column, first: Column, last: Column) -> Column:
+    """The text from one line to another, without the blank lines after it."""
+    return F.concat_ws("\n", F.array_join(F.slice(lines, first + 1, last - first), "\n"), F.substring_index(F.get(lines, last), "\n", 1))
+
+
 def line_parts(text: Column) -> Column:
-    """The chunks and the shortest runs that count, each with the numbers of its first and last line.
+    """The chunks and the shortest runs that count, each with the numbers of its first and last line and a hash.
 
-    Runs have two hashes of what they hold, and the first line of the chunk around them, if
-    one holds them whole.  Chunks have a hash and their text.
+    Runs have a second hash, ``check``, and ``around``, the first line of the chunk that
+    holds them whole, if there is one.
     """
 
-    def held(lines: Column, first: Column, last: Column) -> tuple[Column, Column]:
-        return F.array_join(F.slice(lines, first + 1, last - first), "\n"), F.substring_index(F.get(lines, last), "\n", 1)
-
-    def part(first, last, digest, check=None, around=None, chunk=None) -> Column:
-        none = F.lit(None)
-        return F.struct(first.alias("first"), last.alias("last"), digest.alias("hash"), (none if check is None else check).cast("int").alias("check"),
-                        (none if around is None else around).cast("int").alias("around"), (none if chunk is None else chunk).cast("string").alias("chunk"))
+    def part(first: Column, last: Column, digest: Column, check: Column, around: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), digest.alias("hash"), check.cast("int").alias("check"), around.cast("int").alias("around"))
 
     def runs(lines: Column, ends: Column, blank: Column, around: Column) -> Column:
         def run(first: Column, last: Column) -> Column:
-            own, text_ = F.get(around, first - blank), held(lines, first, last)
-            return part(first, last, F.xxhash64(*text_), F.hash(*text_), F.when(own == F.get(around, last - blank), own))
+            own = F.get(around, first - blank)
+            return let(held(lines, first, last), lambda t: part(first, last, F.xxhash64(t), F.hash(t), F.when(own == F.get(around, last - blank), own)))
 
         # the lines before the next run's end are the ends of runs that cannot begin later
         return F.flatten(F.transform(ends, lambda end, i: F.transform(
@@ -81,10 +81,11 @@ def line_parts(text: Column) -> Column:
 
     def chunks(lines: Column, starts: Column) -> Column:
         def chunk(first: Column, last: Column) -> Column:
-            return let(F.concat_ws("\n", *held(lines, first, last)), lambda c: part(first, last, F.xxhash64(c), chunk=c))
+            none = F.lit(None)
+            return let(held(lines, first, last), lambda t: F.when(
+                (last > first) & (F.length(t) >= LEAST_CHARS), part(first, last, F.xxhash64(t), none, none)))
 
-        every = F.transform(starts, lambda first, i: chunk(first, F.coalesce(F.get(starts, i + 1), F.size(lines)) - 1))
-        return F.filter(every, lambda c: (c["last"] > c["first"]) & (F.length(c["chunk"]) >= LEAST_CHARS))
+        return F.array_compact(F.transform(starts, lambda first, i: chunk(first, F.coalesce(F.get(starts, i + 1), F.size(lines)) - 1)))
 
     def ends(blank: Column) -> Column:
         return F.transform(F.regexp_extract_all(text, F.lit(SHORTEST_RUN), F.lit(1)), lambda run, i: i + blank + F.regexp_count(run, F.lit(r"\n\s*+")))
@@ -98,12 +99,17 @@ def line_parts(text: Column) -> Column:
         chunk_starts(lines, blank), lambda starts: both(lines, blank, starts))))
 
 
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
+def repeated_chunks(chunks: DataFrame, docs: DataFrame) -> DataFrame:
     """Chunks that occur before, by ``doc_id``, ``first`` and ``last``: all places of equal text but the first."""
-    texts = chunks.groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("home"))
+    several = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    met = chunks.join(several, "hash", "left_semi")
+    asked = met.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "hash")).alias("asked"))
+    texts = docs.join(asked, "doc_id").select("doc_id", F.explode(let(text_lines(F.col("text")), lambda lines: F.transform(
+        "asked", lambda c: F.struct(c["hash"].alias("hash"), held(lines, c["first"], c["last"]).alias("chunk"))))).alias("one")).select("doc_id", "one.*")
+    same = texts.groupBy("hash", "chunk").agg(F.min("doc_id").alias("home"))
     # a hash of different texts tells nothing; their lines are left to the shortest runs
-    homes = texts.groupBy("hash").agg(F.count("*").alias("texts"), F.sum("n").alias("n"), F.min("home").alias("home")).where("texts = 1 and n > 1")
-    places = chunks.groupBy("hash", "doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("places"))
+    homes = same.groupBy("hash").agg(F.count("*").alias("texts"), F.min("home").alias("home")).where("texts = 1")
+    places = met.groupBy("hash", "doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("places"))
     again = F.when(F.col("doc_id") == F.col("home"), F.slice("places", 2, F.size("places"))).otherwise(F.col("places"))
     return places.join(homes, "hash").select("doc_id", F.inline(again))
 
@@ -137,12 +143,13 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), other_columns(docs).alias("row"))
     stored = job_dir(docs.sparkSession, "line_chunks")
-    docs.where("doc_id is not null").select("doc_id", F.explode(line_parts(F.col("text"))).alias("part")).select("doc_id", "part.*").write.parquet(f"{stored}/parts")
+    known = docs.where("doc_id is not null")
+    known.select("doc_id", F.explode(line_parts(F.col("text"))).alias("part")).select("doc_id", "part.*").write.parquet(f"{stored}/parts")
     parts = docs.sparkSession.read.parquet(f"{stored}/parts")
-    repeated_chunks(parts.where("chunk is not null")).write.parquet(f"{stored}/chunks")
+    repeated_chunks(parts.where("check is null"), known.select("doc_id", "text")).write.parquet(f"{stored}/chunks")
     chunks = docs.sparkSession.read.parquet(f"{stored}/chunks")
     # copies inside a repeated chunk go with it, and its first place still has them
-    left = parts.where("chunk is null").drop("chunk").join(chunks.select("doc_id", F.col("first").alias("around")), ["doc_id", "around"], "left_anti")
+    left = parts.where("check is not null").join(chunks.select("doc_id", F.col("first").alias("around")), ["doc_id", "around"], "left_anti")
     again = chunks.unionByName(repeated_runs(left))
     ranges = again.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
     result = let(text_lines(F.col("text")), lambda lines: let(F.col("ranges"), lambda r: without(lines, r)))
