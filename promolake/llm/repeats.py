@@ -223,6 +223,10 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     found = spark.read.parquet(f"{stored}/stretches")
     within = found.where("anchor is null").select("doc_id", "start", "strings")
     found = found.where("anchor is not null")
+    # most anchors occur once, so nothing else of their stretches is shuffled
+    again = found.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
+    found.join(again, "anchor", "left_semi").write.parquet(f"{stored}/met")
+    found = spark.read.parquet(f"{stored}/met")
     distinct = found.groupBy("anchor", "stretch").agg(F.sum("copies").alias("copies"), F.min("doc_id").alias("first"))
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.max("copies").alias("most")).where("variants > 1 or most > 1")
     told = distinct.join(anchors, "anchor").select("anchor", "stretch", "first", "variants", (F.col("copies") > 1).alias("known"))
