@@ -16,6 +16,8 @@ from promolake.sources.tables import read_table
 
 #: Documents scoring less are rejected as low quality.
 LEAST_QUALITY = 0.3
+#: Bytes of the shortest passages of 51 words.
+PASSAGE_BYTES = 240
 
 
 def fold(doc_id: str = "doc_id") -> Column:
@@ -84,5 +86,10 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What removing strings of 400 repeated bytes leaves of each document, as a digest."""
-    return remove_repeats(documents(spark, source_dir)).select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What removing strings of 400 repeated bytes leaves of each document, as a digest.
+
+    ``n_passages`` counts the bytes of all passages of about fifty words or more that recur,
+    the shorter ones that stay included.
+    """
+    rest = remove_repeats(documents(spark, source_dir), also_count=PASSAGE_BYTES)
+    return rest.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.col("n_also").alias("n_passages"))

@@ -12,6 +12,7 @@ same blocks follow.  Among these, hashes of the whole strings decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -171,54 +172,55 @@ def search(stretches_: list[tuple], length: int) -> Iterator[tuple[int, int, int
         yield s[0], int(s[1] + starts[lo] - base[own[lo]]), int(hi - lo)
 
 
-RANGE = "doc_id long, start long, strings int"
+RANGE = "length int, doc_id long, start long, strings int"
 
 
-def search_stretches(texts: DataFrame, length: int) -> DataFrame:
+def search_stretches(texts: DataFrame) -> DataFrame:
     """Search each anchor's stretches together, several anchors in one suffix array."""
 
     def run(batches):
-        waiting, size = [], 0
-        for group in sorted_groups(batches, 1):
-            rows = list(zip(*(group.column(i).to_pylist() for i in range(1, 7)), strict=True))
+        waiting, size, length = [], 0, 0
+        for group in sorted_groups(batches, 2):
+            own = group.column(0)[0].as_py()
+            if waiting and (own != length or size >= SEARCH_BYTES):
+                yield from as_ranges(search(waiting, length), length)
+                waiting, size = [], 0
+            length = own
+            rows = list(zip(*(group.column(i).to_pylist() for i in range(2, 8)), strict=True))
             waiting += rows
             size += sum(len(r[5]) for r in rows)
-            if size >= SEARCH_BYTES:
-                yield from as_ranges(search(waiting, length))
-                waiting, size = [], 0
         if waiting:
-            yield from as_ranges(search(waiting, length))
+            yield from as_ranges(search(waiting, length), length)
 
-    return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, RANGE)
+    return texts.repartition("length", "anchor").sortWithinPartitions("length", "anchor").mapInArrow(run, RANGE)
 
 
-def as_ranges(rows):
+def as_ranges(rows, length: int):
     """Ranges as a record batch."""
     if rows := list(rows):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32()), strict=True)],
-            names=["doc_id", "start", "strings"])
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32()), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), length, np.int32)), *columns], names=["length", "doc_id", "start", "strings"])
 
 
-def search_strings(texts: DataFrame, length: int) -> DataFrame:
+def search_strings(texts: DataFrame) -> DataFrame:
     """Find repeated strings by grouping the hash of each one: the way for anchors with too many stretches for a task."""
 
     def run(batches):
         for batch in batches:
-            for doc_id, start, strings, _, _, text in zip(*(batch.column(i).to_pylist() for i in range(1, 7)), strict=True):
+            for length, _, doc_id, start, strings, _, _, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 hashes = Hashes(np.frombuffer(text, np.uint8)).of(np.arange(strings), length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(strings, doc_id)), pa.array(start + np.arange(strings)), pa.array(hashes.view(np.int64))],
-                    names=["doc_id", "start", "hash"])
+                    [pa.array(np.full(strings, length, np.int32)), pa.array(np.full(strings, doc_id)), pa.array(start + np.arange(strings)), pa.array(hashes.view(np.int64))],
+                    names=["length", "doc_id", "start", "hash"])
 
-    each = texts.mapInArrow(run, "doc_id long, start long, hash long")
-    repeated = each.groupBy("hash").count().where("count > 1").select("hash")
-    return each.join(repeated, "hash").select("doc_id", "start", F.lit(1).alias("strings"))
+    each = texts.mapInArrow(run, "length int, doc_id long, start long, hash long")
+    repeated = each.groupBy("length", "hash").count().where("count > 1").select("length", "hash")
+    return each.join(repeated, ["length", "hash"]).select("length", "doc_id", "start", F.lit(1).alias("strings"))
 
 
-def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """Ranges of starts of the strings of ``length`` bytes that occur elsewhere: ``doc_id``, first ``start``, ``strings``."""
-    spark, stored = docs.sparkSession, job_dir(docs.sparkSession, "repeats")
+def met_stretches(docs: DataFrame, length: int, stored: str) -> tuple[DataFrame, DataFrame]:
+    """Ranges found to recur by whole stretches, and the stretches of each document still to be searched."""
+    spark = docs.sparkSession
     find_stretches(docs, length).write.parquet(f"{stored}/stretches")
     found = spark.read.parquet(f"{stored}/stretches")
     within = found.where("anchor is null").select("doc_id", "start", "strings")
@@ -232,44 +234,51 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     told = distinct.join(anchors, "anchor").select("anchor", "stretch", "first", "variants", (F.col("copies") > 1).alias("known"))
     found.drop("copies").join(told, ["anchor", "stretch"]).where("known or variants > 1").write.parquet(f"{stored}/candidates")
     candidates = spark.read.parquet(f"{stored}/candidates")
-    whole = candidates.where("known").select("doc_id", "start", "strings")
+    whole = within.unionByName(candidates.where("known").select("doc_id", "start", "strings"))
+    one = F.struct(F.lit(length).alias("length"), "anchor", "start", "strings", "lead", "known", "variants")
+    return whole.withColumn("length", F.lit(length)), candidates.where("variants > 1 and doc_id = first").select("doc_id", one.alias("one"))
+
 
-    asked = candidates.where("variants > 1 and doc_id = first").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "strings", "lead", "known", "variants")).alias("asked"))
-    part = F.expr(f"substring(bytes, cast(one.start as int) + 1, one.strings + {length - 1})")
+def repeated_ranges(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """Ranges of starts of the strings of each length that occur elsewhere: ``length``, ``doc_id``, first ``start``, ``strings``."""
+    stored = job_dir(docs.sparkSession, "repeats")
+    whole, asked = zip(*(met_stretches(docs, length, f"{stored}/{length}") for length in lengths), strict=True)
+    asked = reduce(DataFrame.unionByName, asked).groupBy("doc_id").agg(F.collect_list("one").alias("asked"))
+    part = F.expr("substring(bytes, cast(one.start as int) + 1, one.strings + one.length - 1)")
     texts = docs.join(asked, "doc_id").select("doc_id", F.col("text").cast("binary").alias("bytes"), F.explode("asked").alias("one")).select(
-        "one.anchor", "doc_id", "one.start", "one.strings", "one.lead", "one.known", part.alias("text"), "one.variants")
-    few = search_stretches(texts.where(F.col("variants") <= MOST_STRETCHES).drop("variants"), length)
-    many = search_strings(texts.where(F.col("variants") > MOST_STRETCHES).drop("variants"), length)
-    return within.unionByName(whole).unionByName(few).unionByName(many)
+        "one.length", "one.anchor", "doc_id", "one.start", "one.strings", "one.lead", "one.known", part.alias("text"), "one.variants")
+    few = search_stretches(texts.where(F.col("variants") <= MOST_STRETCHES).drop("variants"))
+    many = search_strings(texts.where(F.col("variants") > MOST_STRETCHES).drop("variants"))
+    return reduce(DataFrame.unionByName, [*whole, few, many])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, also_count: int | None = None) -> DataFrame:
     """Remove every byte of ``text`` that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Texts are taken as UTF-8 bytes, and all occurrences go, the first one too.  Returns
     ``n_bytes``, ``n_removed``, ``n_spans``, the number of removed runs, ``kept``, the
     remaining bytes, and ``row``, a struct of the columns other than ``text``.  A null
     text is empty; a row without a ``doc_id`` is neither searched nor changed.  The least
-    ``length`` is that of two grams.
+    ``length`` is that of two grams.  With ``also_count``, another length, ``n_also`` tells
+    how many bytes lie in recurring strings of that length; these stay.
     """
-    if length < 2 * GRAM:
-        raise ValueError(f"strings of {length} bytes are too short to search; the least length is {2 * GRAM}")
+    lengths = [length, *([also_count] if also_count else [])]
+    if min(lengths) < 2 * GRAM:
+        raise ValueError(f"strings of {min(lengths)} bytes are too short to search; the least length is {2 * GRAM}")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), other_columns(docs).alias("row"))
-    ranges = repeated_ranges(docs.select("doc_id", "text").where("doc_id is not null"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("ranges"))
+    found = repeated_ranges(docs.select("doc_id", "text").where("doc_id is not null"), lengths)
+    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("length", "start", "strings")).alias("ranges"))
 
     def run(batches):
         for batch, rows in ((b.slice(lo, hi - lo), []) for b in batches for lo, hi in text_blocks(b.column(1))):
             for text, ranges_ in zip(text_bytes(batch.column(1)), batch.column(2), strict=True):
-                kept, removed, spans = text, 0, 0
-                if ranges_.is_valid:
-                    start, strings = (ranges_.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                    a, b = runs(start, strings + length - 1)
-                    kept = b"".join(text[lo:hi] for lo, hi in zip(np.append(0, b), np.append(a, len(text)), strict=True))
-                    removed, spans = len(text) - len(kept), len(a)
-                rows.append((len(text), removed, spans, kept))
+                of, start, strings = (ranges_.values.field(i).to_numpy().astype(np.int64) if ranges_.is_valid else np.zeros(0, np.int64) for i in range(3))
+                covered = [runs(start[of == n], (strings + n - 1)[of == n]) for n in lengths]
+                a, b = covered[0]
+                kept = b"".join(text[lo:hi] for lo, hi in zip(np.append(0, b), np.append(a, len(text)), strict=True)) if len(a) else text
+                rows.append((len(text), len(text) - len(kept), len(a), *(int((hi - lo).sum()) for lo, hi in covered[1:]), kept))
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in zip(*rows, strict=True))], names=schema.names)
 
-    schema = T.StructType([docs.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
+    schema = T.StructType([docs.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans", "n_also")[: 2 + len(lengths)]), T.StructField("kept", T.BinaryType())])
     return docs.join(ranges, "doc_id", "left").select("row", "text", "ranges").mapInArrow(run, schema)

@@ -86,6 +86,10 @@ def test_shorter_repeats_equal_brute_force(spark, length):
     expected = dict(enumerate(repeated_bytes([t.encode() for t in texts], length)))
     assert {r.row.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(rows, length).collect()} == expected
     assert {x[0] > 0 for x in expected.values()} == {True, False}
+    shorter = dict(enumerate(repeated_bytes([t.encode() for t in texts], 128)))
+    got = repeats.remove_repeats(rows, length, also_count=128).collect()
+    assert {r.row.doc_id: r.n_also for r in got} == {i: x[0] for i, x in shorter.items()}
+    assert {r.row.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
 def test_repeated_lines_stay_in_one_place(docs, no_docs):
