@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.llm import quality
-from promolake.llm.jobs import LEAST_QUALITY, quality_model
+from promolake.llm.jobs import LEAST_QUALITY, PASSAGE_BYTES, quality_model
 from promolake.llm.line_chunks import remove_repeated_chunks
 from promolake.llm.near_duplicates import near_duplicates
 from promolake.llm.packing import pack_documents
@@ -19,10 +19,6 @@ from promolake.session import job_dir
 from promolake.sources.tables import read_table
 
 
-#: Bytes of the shortest passages of 51 words.
-PASSAGE_BYTES = 240
-
-
 def with_text(rows: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` from ``row`` with another text; a column ``n_chars`` follows the text."""
     new = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
