@@ -95,8 +95,7 @@ STATS = 5
 def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
     """Counts of neighbouring tokens in ``text``, packed by the pair's shard and sorted by the first token."""
 
-    def packed(texts):
-        tokens, _ = text_tokens(texts)
+    def packed(tokens):
         before = np.concatenate([[END], tokens[:-1]])
         order = np.lexsort((tokens, before))
         before, tokens = before[order], tokens[order]
@@ -116,13 +115,14 @@ def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
         waiting, size = [], 0
         for batch in batches:
             for lo, hi in text_blocks(batch.column(0)):
-                waiting += text_bytes(batch.column(0).slice(lo, hi - lo))
-                size += sum(map(len, waiting[lo - hi :]))
+                texts = text_bytes(batch.column(0).slice(lo, hi - lo))
+                waiting.append(text_tokens(texts)[0])
+                size += sum(map(len, texts))
                 if size >= COUNT_BYTES:
-                    yield from as_batch(packed(waiting), PAIRS)
+                    yield from as_batch(packed(np.concatenate(waiting)), PAIRS)
                     waiting, size = [], 0
         if waiting:
-            yield from as_batch(packed(waiting), PAIRS)
+            yield from as_batch(packed(np.concatenate(waiting)), PAIRS)
 
     return docs.select("text").mapInArrow(run, PAIRS)
 
