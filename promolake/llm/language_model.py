@@ -168,7 +168,7 @@ def write_pairs(counted: DataFrame, folder: str, shards: int) -> DataFrame:
                     seen = [0] * 4
             yield from as_batch(rows, WORDS)
 
-    return counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(run, WORDS)
+    return counted.repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(run, WORDS)
 
 
 SUMMARY = [f"pairs_seen_{n}" for n in (1, 2, 3, 4)] + [f"words_after_{n}" for n in (1, 2, 3, 4)] + ["tokens", "words", "pairs"]
@@ -188,7 +188,7 @@ def write_words(partial: DataFrame, folder: str, shards: int) -> DataFrame:
             row = [*map(sum, seen), *after, int(stats[0].sum()), int((stats[0] > 0).sum()), int(stats[4].sum())]
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in row], names=SUMMARY)
 
-    return partial.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(run, ", ".join(f"{c} long" for c in SUMMARY))
+    return partial.repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(run, ", ".join(f"{c} long" for c in SUMMARY))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
