@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from promolake.llm import chat, fingerprints, language_model, line_chunks, near_duplicates, packing, pieces, quality, repeats, vector_search
+from promolake.llm import chat, fingerprints, language_model, line_chunks, near_duplicates, packing, pieces, quality, repeats
 from promolake.llm.suffix_array import suffix_array
 from promolake.llm.words import text_shingles
 
@@ -210,20 +210,6 @@ def test_language_model_is_a_distribution(spark):
     assert language_model.train(train.limit(0)).score([b"x"])[2][0] == 0
 
 
-def test_top_k_equals_brute_force(spark):
-    rng = np.random.default_rng(3)
-    x = rng.integers(-9, 9, (3000, 6)).astype(float)
-    x[100:400] = x[100]  # many ties
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(9001, None), (9002, [1.0, None]), (9003, [float("nan")] * 6)]
-    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
-    queries = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
-    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_k(vectors, queries).collect()}
-    for q in range(0, 3000, 100):
-        scores = x @ x[q]
-        best = sorted((-s, i) for i, s in enumerate(scores) if i != q)[:5]
-        assert [got[q, k + 1] for k in range(5)] == [(i, -s) for s, i in best]
-
-
 def test_fingerprints_estimate_similarity(docs):
     prints = fingerprints.fingerprint_columns(docs.select("doc_id", "text"), {"text": "print"})
     pairs = prints.alias("a").join(prints.alias("b"), F.expr("a.doc_id <= b.doc_id and a.doc_id >= 10 and b.doc_id < a.doc_id + 25"))

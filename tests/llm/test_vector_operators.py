@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from promolake.llm import byte_pairs, hard_negatives, whitening
+from promolake.llm import byte_pairs, hard_negatives, vector_search, whitening
 
 NOT_USED = [(9001, 1, None), (9002, 2, [1.0, None]), (9003, 1, [float("nan")] * 6), (9004, None, [50.0] * 6), (None, 1, [50.0] * 6), (9005, 1, [])]
 
@@ -41,6 +41,60 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, low):
     assert hard_negatives.mine_hard_negatives(table, anchors.limit(0)).count() == 0
 
 
+def nearest(x, q, k=5):
+    return sorted((-s, i) for i, s in enumerate(x @ x[q]) if i != q)[:k]
+
+
+@pytest.mark.parametrize("shard, low", [(1 << 17, -9), (200, -9), (200, 0)])
+def test_top_k_equals_brute_force(spark, monkeypatch, shard, low):
+    monkeypatch.setattr(vector_search, "SHARD", shard)
+    monkeypatch.setattr(vector_search, "LEAF", 20)
+    rng = np.random.default_rng(3)
+    x = rng.integers(low, 9, (3000, 6)).astype(float)
+    x[100:1100] = x[100]  # many ties, and more equal vectors than a shard holds
+    x[:, 5] = 0
+    rows = [(i, v.tolist()[: 5 + i % 2]) for i, v in enumerate(x)]
+    odd = [(9001, None), (9002, [1.0, None]), (9003, [float("nan")] * 6), (None, [50.0] * 6)]
+    vectors = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>").withColumn("rank", F.lit("x"))
+    queries = vectors.where("vec_id % 100 = 0 or vec_id > 9000 or vec_id is null").withColumnRenamed("vec_id", "query_id")
+    got = {(r.query_id, r.rank): (-r.score, r.vec_id) for r in vector_search.top_k(vectors, queries.union(queries)).collect()}
+    assert got == {(q, n): best for q in range(0, 3000, 100) for n, best in enumerate(nearest(x, q), 1)}
+
+
+def test_top_k_of_few_vectors(spark):
+    vectors = spark.createDataFrame([(1, [1.0]), (2, [2.0]), (3, [])], "vec_id long, vector array<double>")
+    queries = vectors.withColumnRenamed("vec_id", "query_id")
+    got = {(r.query_id, r.rank, r.vec_id, r.score) for r in vector_search.top_k(vectors, queries).collect()}
+    assert got == {(1, 1, 2, 2.0), (1, 2, 3, 0.0), (2, 1, 1, 2.0), (2, 2, 3, 0.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)}
+    assert vector_search.top_k(vectors.limit(0), queries).count() == 0
+    assert vector_search.top_k(vectors, queries.limit(0)).count() == 0
+
+
+def test_a_known_score_saves_comparisons():
+    class Counted(vector_search.Tree):
+        compared = 0
+
+        def scores(self, leaf, queries):
+            ids, scores = super().scores(leaf, queries)
+            self.compared += scores.size
+            return ids, scores
+
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(40, 8)) * 10, 500, axis=0) + rng.normal(size=(20_000, 8))
+    ids, asked, nothing = np.arange(20_000), np.arange(0, 10_000, 100), np.full(100, -np.inf)
+    near, far, far_again = Counted(ids[:10_000], x[:10_000]), Counted(ids[10_000:], x[10_000:]), Counted(ids[10_000:], x[10_000:])
+    first = near.search(asked, x[asked], nothing, 5)
+    assert first[1].tolist() == [i for q in asked for _, i in nearest(x[:10_000], q)]
+    alone = far.search(asked, x[asked], nothing, 5)
+    told = far_again.search(asked, x[asked], first[2][4::5], 5)
+    for found in (alone, told):  # the better of both shards are the best of all
+        row, vec, score = (np.concatenate(c) for c in zip(first, found))
+        order = np.lexsort((vec, -score, row))
+        best = [vec[order][row[order] == r][:5].tolist() for r in range(100)]
+        assert best == [[i for _, i in nearest(x, q)] for q in asked]
+    assert 100 * 10_000 / 2 > far.compared > 1.5 * far_again.compared
+
+
 def test_whitening_equals_an_eigendecomposition(spark):
     rng = np.random.default_rng(4)
     x = np.floor(rng.normal(size=(900, 8)) @ rng.normal(size=(8, 8)) * 40).astype(int) + 1_000_000
