@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from promolake.operators import recommendations
 from promolake.operators.customers import purchase_sequences, reach_between, shopping_spells
 from promolake.operators.enrich import promoted_star
 from promolake.operators.levels import level_starts
@@ -57,6 +58,30 @@ def test_spells_keep_pauses_of_the_gap(spark, days):
     assert got == [(1, 1, 2, 10.0, True), (1, 62, 1, 1.0, True), (1, 100, 1, 2.0, False), (2, 90, 1, 0.0, False)]
 
 
+@pytest.mark.parametrize("size", [1 << 20, 40])
+def test_recommendations_equal_brute_force(spark, monkeypatch, size):
+    for limit in ("LIKENESSES", "PURCHASES", "TERMS"):
+        monkeypatch.setattr(recommendations, limit, size)  # small ones make many parts
+    rng = np.random.default_rng(6)
+    rows = [(int(c), int(p)) for c, p in zip(rng.integers(0, 30, 150) ** 2 // 30, rng.integers(0, 14, 150))]
+    rows += [(99, p) for p in range(14)] + [(98, 77), (None, 1), (1, None)] + rows[:20]  # one has everything, one what nobody else has
+    owned = recommendations.owned_products(spark.createDataFrame(rows, "customer_id long, product_id long").withColumn("score", F.lit("x")))
+    got = {(r.customer_id, r.rank): (r.product_id, r.score) for r in
+           recommendations.recommend_products(owned, recommendations.product_likeness(owned), k=3).collect()}
+    own, buyers = defaultdict(set), defaultdict(set)
+    for c, p in rows:
+        if c is not None and p is not None:
+            own[c].add(p)
+            buyers[p].add(c)
+    expected = {}
+    for c, has in own.items():
+        scores = {p: round(sum(len(buyers[p] & buyers[q]) / (len(buyers[p]) * len(buyers[q])) ** 0.5 for q in has), 6) for p in set(buyers) - has}
+        best = sorted((-s, p) for p, s in scores.items() if s > 0)[:3]
+        expected |= {(c, n): (p, -s) for n, (s, p) in enumerate(best, 1)}
+    assert got == expected and len(got) > 50
+    assert recommendations.recommend_products(owned.limit(0), recommendations.product_likeness(owned.limit(0))).count() == 0
+
+
 def test_levels_are_the_cheapest_cut():
     rng = np.random.default_rng(6)
 

@@ -54,6 +54,7 @@ CASES = [
     (analysis.promotion_acquisition, analysis.PROMOTION_ACQUISITION_SQL),
     (analysis.basket_pairs, analysis.BASKET_PAIRS_SQL),
     (customers.shopping_spells, customers.SHOPPING_SPELLS_SQL),
+    (customers.product_recommendations, customers.PRODUCT_RECOMMENDATIONS_SQL),
     (maintenance.clustered_sales, maintenance.CLUSTERED_SALES_SQL),
     (streams.stream_monthly_sales_split, reporting.MONTHLY_SALES_SPLIT_SQL),
     (streams.stream_top_promotion, reporting.TOP_PROMOTION_SQL),
