@@ -82,14 +82,14 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the split as headerless CSV and return the files parsed back by position."""
     root = job_dir(spark, "csv_export")
     folder = export_csv(published_split(split(spark, source_dir)), f"{root}/csv")
-    return load_csv(spark, folder, f"{root}/parsed")
+    return load_csv(spark, folder, f"{root}/parsed", line_end="\n")
 
 
 def csv_bulk_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bulk-load headerless CSV made from the split into a typed table, failing on bad lines."""
     root = job_dir(spark, "csv_bulk_load")
     folder = export_csv(published_split(split(spark, source_dir)), f"{root}/csv")
-    return load_csv(spark, folder, f"{root}/table", SALES_AGG_DDL)
+    return load_csv(spark, folder, f"{root}/table", line_end="\n")
 
 
 def backfill_year(spark: SparkSession, source_dir: str, year: int, stored: str) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql.types import DoubleType, FloatType
 from promolake.schemas import SALES_AGG_COLUMNS, SALES_AGG_DDL
 from promolake.session import job_dir
 
+#: Files whose fields may hold line feeds are read whole, so exports keep them short.
+FILE_ROWS = 1_000_000
 CSV_OPTIONS = {
-    "header": "false", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "header": "false", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxRecordsPerFile": FILE_ROWS,
 }
 
 
@@ -32,35 +34,42 @@ def _as_text(df: DataFrame, columns) -> DataFrame:
 def export_csv(df: DataFrame, path: str, columns=SALES_AGG_COLUMNS, files: int | None = None, sep: str = ",") -> str:
     """Replace the CSV export at ``path``, one line per row, no header; return the folder.
 
-    Fields follow ``columns``; NULL is an empty field and numbers are plain
-    decimals.  By default the file count follows the data's
+    Fields follow ``columns``; NULL is an empty field, an empty text a quoted one, and
+    numbers are plain decimals.  By default the file count follows the data's
     partitions, so the export scales and a warehouse bulk load reads the whole
     folder; ``files`` merges the output into at most that many files (one, for
     a loader that takes a single file), without a shuffle.
     """
     text = _as_text(df, columns)
-    (text.coalesce(files) if files else text).write.options(**CSV_OPTIONS, sep=sep).mode("overwrite").csv(path)
+    options = CSV_OPTIONS | ({"maxRecordsPerFile": 0} if files else {})
+    (text.coalesce(files) if files else text).write.options(**options, sep=sep).mode("overwrite").csv(path)
     return path
 
 
-def read_csv_strict(spark: SparkSession, path: str, ddl: str = SALES_AGG_DDL, sep: str = ",") -> DataFrame:
+def read_csv_strict(spark: SparkSession, path: str, ddl: str = SALES_AGG_DDL, sep: str = ",", line_end: str | None = None) -> DataFrame:
     """Headerless CSV bound to ``ddl`` by position; a malformed line fails the read.
 
+    Files whose lines end in ``line_end`` (a line feed for :func:`export_csv`) may have any
+    line breaks in quoted fields.  Each is then read by one task.  Without it lines may
+    end in any usual way, fields hold no breaks, and large files are read in pieces.
+
     Lines with the wrong number of fields or unparsable values raise when the
     rows are materialised.  Column pruning skips parsing, so callers that must
     validate every line materialise all columns (see :func:`load_csv`).
     """
+    breaks = {"multiLine": "true", "lineSep": line_end} if line_end else {}
     return (
         spark.read.schema(ddl)
         .option("header", "false")
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .option("nullValue", "\0")  # what an empty field stands for; a quoted one is an empty text
         .option("sep", sep)
+        .options(**breaks)
         .csv(path)
     )
 
 
-def load_csv(spark: SparkSession, path: str, table: str, ddl: str = SALES_AGG_DDL, sep: str = ",") -> DataFrame:
+def load_csv(spark: SparkSession, path: str, table: str, ddl: str = SALES_AGG_DDL, sep: str = ",", line_end: str | None = None) -> DataFrame:
     """Parse the whole CSV folder at ``path`` into the Parquet table at ``table``.
 
     Writing every column forces every field of every line through the parser.
@@ -69,6 +78,6 @@ def load_csv(spark: SparkSession, path: str, table: str, ddl: str = SALES_AGG_DD
     the table.
     """
     staged = job_dir(spark, "csv_staging")
-    read_csv_strict(spark, path, ddl, sep).write.parquet(staged)
+    read_csv_strict(spark, path, ddl, sep, line_end).write.parquet(staged)
     spark.read.schema(ddl).parquet(staged).write.mode("overwrite").parquet(table)
     return spark.read.schema(ddl).parquet(table)

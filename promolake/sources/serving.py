@@ -26,5 +26,5 @@ def publish_csv_to_table(spark: SparkSession, published: DataFrame, csv_path: st
     line parsed; a malformed line fails the publish and leaves the table as it was.
     """
     folder = export_csv(published, csv_path)
-    load_csv(spark, folder, table_path)
+    load_csv(spark, folder, table_path, line_end="\n")
     return read_serving(spark, table_path)

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 
 import pytest
 
@@ -56,11 +57,12 @@ def test_replacing_leaves_each_row_once_for_any_reader(spark, sf001, scratch):
     assert spark.read.csv(f"{scratch}/a").count() == 5
 
 
-def test_outer_spaces_survive(spark, scratch):
-    row = spark.createDataFrame([(1, 2, 1998, m, 1.0, 2.0, 3.0) for m in ("May ", " May", "May")],
+def test_odd_month_names_survive(spark, scratch):
+    names = ["May ", " May", "May", "", None, "a\nb", "\r\n", "a,b", 'a "b"', '"', "\\", "a\\", "\\n", " ", "#1", "NULL"]
+    row = spark.createDataFrame([(1, 2, 1998, m, 1.0, 2.0, 3.0) for m in names],
                                 "region_id int, promotion_id int, the_year int, the_month string, cost double, weekday_sales double, weekend_sales double")
     table = publish_csv_to_table(spark, published_split(row), f"{scratch}/csv", f"{scratch}/t")
-    assert sorted(r["the_month"] for r in table.collect()) == [" May", "May", "May "]
+    assert Counter(r["the_month"] for r in table.collect()) == Counter(names)
 
 
 def test_single_file_export(spark, sf001, scratch):
