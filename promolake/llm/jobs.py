@@ -61,7 +61,7 @@ def byte_encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of each document by a model trained on all documents outside fold 1."""
     docs = documents(spark, source_dir)
-    model = language_model.train(docs.where(fold() != 1))
+    model = language_model.train(docs.where(fold() != 1), order=3)
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

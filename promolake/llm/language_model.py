@@ -1,9 +1,10 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model.
+"""Score texts with an interpolated modified Kneser-Ney model of two or three tokens.
 
-Spark counts the pairs of neighbouring tokens, each pair once for a task's share of the
-text before anything is shuffled.  Shards of the counts are written as sorted arrays of
-hashes to a shared folder, where the scoring tasks map them into memory and look up all
-tokens of a MB of text at a time.
+Spark counts the pairs or triples of neighbouring tokens, each once for a task's share of
+the text before anything is shuffled.  Shards of the counts are written as sorted arrays
+of hashes to a shared folder, where the scoring tasks map them into memory and look up all
+tokens of a MB of text at a time.  A triple lies in the shard of its last two tokens, which
+can so tell how many different tokens stand before them.
 
 Tokens are the words between ASCII white space, A to Z in lower case, and one end after
 each text.  The end also stands before the first word.
@@ -58,6 +59,30 @@ def shard_of_pair(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> U64(64 - SHARD_BITS)) * U64(shards) >> U64(SHARD_BITS)).astype(np.int64)
 
 
+def triple_keys(earlier: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """A number for each triple, from its first word and the number of the pair after it, in the shard of that pair."""
+    place = U64(64 - SHARD_BITS)
+    return pairs >> place << place | mix(mix(earlier + U64(1)) + pairs) >> U64(SHARD_BITS)
+
+
+def context_numbers(earlier: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A number like a word's for the two words before a token."""
+    return mix(mix(earlier + U64(1)) + first) >> U64(64 - WORD_BITS)
+
+
+def words_before(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two tokens before each one; an end stands for all that is before a text."""
+    first = np.concatenate([[END], tokens[:-1]])
+    return np.where(first == END, END, np.concatenate([[END], first[:-1]])), first
+
+
+def distinct(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row for each distinct key in order, the sum of its counts and its number of rows."""
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
+    return order[new], np.add.reduceat(counts[order], new, dtype=np.int64), np.diff(np.append(new, len(keys)))
+
+
 def summed(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """Distinct keys in order, with the sums of the columns."""
     order = np.argsort(keys, kind="stable")
@@ -86,30 +111,36 @@ def save(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(part, f"{folder}/{name}.npy")
 
 
-PAIRS = "shard int, firsts binary, seconds_each binary, seconds binary, counts binary"
-WORDS = "shard int, words binary, stats binary, pairs_seen_1 long, pairs_seen_2 long, pairs_seen_3 long, pairs_seen_4 long"
-#: Of each word: its count, the distinct pairs it begins that occur once, twice and more often, the distinct words before it.
-STATS = 5
+PAIRS = "shard int, firsts binary, seconds_each binary, seconds binary, earlier binary, counts binary"
+SEEN = [f"{what}_seen_{n}" for what in ("pairs", "triples") for n in (1, 2, 3, 4)]
+WORDS = ", ".join(["shard int, words binary, stats binary", *(f"{c} long" for c in SEEN)])
+#: Of each word: its count, the distinct pairs it begins with a weight of one, two and more, the distinct words before it and
+#: the weight of all pairs it begins.  A pair's weight is its count or, below triples, the number of distinct words before it.
+#: Two words before a token have the same of the triples they begin, without the first and the fifth.
+STATS = 6
 
 
-def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
-    """Counts of neighbouring tokens in ``text``, packed by the pair's shard and sorted by the first token."""
+def count_pairs(docs: DataFrame, shards: int, order: int) -> DataFrame:
+    """Counts of ``order`` neighbouring tokens in ``text``, packed by the shard of the last two and sorted by the first of these."""
 
     def packed(tokens):
-        before = np.concatenate([[END], tokens[:-1]])
-        order = np.lexsort((tokens, before))
-        before, tokens = before[order], tokens[order]
-        new = np.flatnonzero((np.diff(before, prepend=~before[:1]) != 0) | (np.diff(tokens, prepend=~tokens[:1]) != 0))
+        earlier, before = words_before(tokens)
+        columns = (before, tokens, earlier)[:order]
+        rows = np.lexsort(columns[::-1])
+        columns = [c[rows] for c in columns]
+        new = np.flatnonzero(np.any([np.diff(c, prepend=~c[:1]) != 0 for c in columns], axis=0))
         counts = np.diff(np.append(new, len(tokens))).astype(np.uint32)
-        before, tokens = before[new], tokens[new]
-        shard = shard_of_pair(pair_keys(before, tokens), shards)
-        order = np.argsort(shard, kind="stable")
-        before, tokens, counts = before[order], tokens[order], counts[order]
-        edges = np.searchsorted(shard[order], np.arange(shards + 1))
+        columns = [c[new] for c in columns]
+        shard = shard_of_pair(pair_keys(*columns[:2]), shards)
+        rows = np.argsort(shard, kind="stable")
+        before, tokens, *earlier = (c[rows] for c in columns)
+        counts = counts[rows]
+        edges = np.searchsorted(shard[rows], np.arange(shards + 1))
         for shard, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False)):
             if lo < hi:
                 firsts, each = np.unique(before[lo:hi], return_counts=True)
-                yield shard, to_bytes(firsts), each.astype(np.uint32).tobytes(), to_bytes(tokens[lo:hi]), counts[lo:hi].tobytes()
+                others = b"".join(to_bytes(e[lo:hi]) for e in earlier)
+                yield shard, to_bytes(firsts), each.astype(np.uint32).tobytes(), to_bytes(tokens[lo:hi]), others, counts[lo:hi].tobytes()
 
     def run(batches):
         waiting, size = [], 0
@@ -135,60 +166,77 @@ def as_batch(rows, schema: str):
         yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names=names)
 
 
-def write_pairs(counted: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Write each shard's pair counts and return what they tell about single words."""
+def begun(weights: np.ndarray) -> np.ndarray:
+    """The statistics that pairs or triples of these weights add to what they begin with."""
+    stats = np.zeros((STATS, len(weights)), np.int64)
+    stats[1:4] = np.minimum(weights, 3) == np.array([[1], [2], [3]])
+    stats[5] = weights
+    return stats
+
+
+def write_pairs(counted: DataFrame, folder: str, shards: int, order: int) -> DataFrame:
+    """Write each shard's counts and return what they tell about single words and, in shards of their own, about two words before a token."""
+
+    def by_shard(words, stats, shift):
+        words, *stats = summed(words, *stats)
+        edges = np.searchsorted(shard_of(words, shards), np.arange(shards + 1))
+        for to, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False)):
+            if lo < hi:  # sums over one shard's text are small
+                yield to + shift, to_bytes(words[lo:hi]), np.array([x[lo:hi] for x in stats], np.uint32).tobytes()
 
     def run(batches):
         for group in sorted_groups(batches, 1):
             shard, *columns = (c.to_pylist() for c in group.columns)
-            firsts, each, seconds, counts = (b"".join(c) for c in columns)
-            first = np.repeat(from_bytes(firsts), np.frombuffer(each, np.uint32))
-            second = from_bytes(seconds)
-            keys = pair_keys(first, second)
-            order = np.argsort(keys, kind="stable")
-            new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
-            counts = np.add.reduceat(np.frombuffer(counts, np.uint32)[order], new, dtype=np.int64)
-            first, second = first[order[new]], second[order[new]]
-            save(folder, f"pair-keys-{shard[0]}", keys[order[new]])
-            save(folder, f"pair-counts-{shard[0]}", counts.astype(np.float32))
-
-            stats = np.zeros((STATS, 2 * len(new)), np.int64)
-            half = len(new)
-            stats[0, :half] = counts
-            for n in (1, 2, 3):
-                stats[n, :half] = np.minimum(counts, 3) == n
-            stats[4, half:] = 1
-            words, *stats = summed(np.concatenate([first, second]), *stats)
-            edges = np.searchsorted(shard_of(words, shards), np.arange(shards + 1))
-            seen = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
-            rows = []
-            for to, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False)):
-                if lo < hi:
-                    rows.append((to, to_bytes(words[lo:hi]), np.array([s[lo:hi] for s in stats]).tobytes(), *seen))
-                    seen = [0] * 4
-            yield from as_batch(rows, WORDS)
+            firsts, each, seconds, earlier, counts = (b"".join(c) for c in columns)
+            first, second = np.repeat(from_bytes(firsts), np.frombuffer(each, np.uint32)), from_bytes(seconds)
+            keys, counts, seen = pair_keys(first, second), np.frombuffer(counts, np.uint32), []
+            if order == 3:
+                earlier = from_bytes(earlier)
+                triples = triple_keys(earlier, keys)
+                rows, counts, _ = distinct(triples, counts)
+                save(folder, f"triple-keys-{shard[0]}", triples[rows])
+                save(folder, f"triple-counts-{shard[0]}", counts.astype(np.float32))
+                first, second, keys = first[rows], second[rows], keys[rows]
+                seen = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
+                for row in by_shard(context_numbers(earlier[rows], first), begun(counts), shards):
+                    yield from as_batch([(*row, *[0] * 8)], WORDS)
+            rows, counts, before = distinct(keys, counts)
+            first, second, weights = first[rows], second[rows], before if order == 3 else counts
+            save(folder, f"pair-keys-{shard[0]}", keys[rows])
+            save(folder, f"pair-counts-{shard[0]}", weights.astype(np.float32))
+
+            of_first, of_second = begun(weights), np.zeros((STATS, len(rows)), np.int64)
+            of_first[0], of_second[4] = counts, 1
+            seen = [int((weights == n).sum()) for n in (1, 2, 3, 4)] + (seen or [0] * 4)
+            for row in by_shard(np.concatenate([first, second]), np.concatenate([of_first, of_second], axis=1), 0):
+                yield from as_batch([(*row, *seen)], WORDS)
+                seen = [0] * 8
 
     return counted.repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(run, WORDS)
 
 
-SUMMARY = [f"pairs_seen_{n}" for n in (1, 2, 3, 4)] + [f"words_after_{n}" for n in (1, 2, 3, 4)] + ["tokens", "words", "pairs"]
+SUMMARY = [*SEEN, *(f"words_after_{n}" for n in (1, 2, 3, 4)), "tokens", "words", "pairs"]
 
 
-def write_words(partial: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Write each shard's word statistics and return their totals."""
+def write_words(partial: DataFrame, folder: str, shards: int, order: int) -> DataFrame:
+    """Write each shard's statistics and return the totals of those of words."""
 
     def run(batches):
         for group in sorted_groups(batches, 1):
-            shard, words, stats, *seen = (c.to_pylist() for c in group.columns)
-            stats = np.concatenate([np.frombuffer(s, np.int64).reshape(STATS, -1) for s in stats], axis=1)
+            (shard, *_), words, stats, *seen = (c.to_pylist() for c in group.columns)
+            stats = np.concatenate([np.frombuffer(x, np.uint32).reshape(STATS, -1) for x in stats], axis=1).astype(np.int64)
             words, *stats = summed(from_bytes(b"".join(words)), *stats)
-            save(folder, f"word-keys-{shard[0]}", words)
-            save(folder, f"word-stats-{shard[0]}", np.array(stats, np.float64).T)
+            if shard >= shards:
+                save(folder, f"context-keys-{shard - shards}", words)
+                save(folder, f"context-stats-{shard - shards}", np.array([*stats[1:4], stats[5]], np.float32).T)
+                continue
+            save(folder, f"word-keys-{shard}", words)
+            save(folder, f"word-stats-{shard}", np.array(stats, np.float64).T)
             after = [int((stats[4] == n).sum()) for n in (1, 2, 3, 4)]
             row = [*map(sum, seen), *after, int(stats[0].sum()), int((stats[0] > 0).sum()), int(stats[4].sum())]
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in row], names=SUMMARY)
 
-    return partial.repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(run, ", ".join(f"{c} long" for c in SUMMARY))
+    return partial.repartitionById(shards * (order - 1), "shard").sortWithinPartitions("shard").mapInArrow(run, ", ".join(f"{c} long" for c in SUMMARY))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -200,13 +248,19 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.clip(d, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
 
+def interpolate(seen: np.ndarray, begins: np.ndarray, off: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of what the words before begin, which leave the rest to the ``lower`` chances."""
+    total = np.maximum(begins[:, 3], 1)
+    rest = np.where(begins[:, 3] > 0, begins[:, :3] @ off[1:] / total, 1.0)
+    return np.maximum(seen - off[np.minimum(seen, 3).astype(int)], 0) / total + rest * lower
+
+
 class Model:
     """A model's files, opened where and when they are first needed."""
 
-    def __init__(self, folder: str, shards: int, totals: dict[str, int]):
-        self.folder, self.shards, self.totals = folder, shards, totals
-        self.pair_discounts = discounts(*(totals[c] for c in SUMMARY[:4]))
-        self.word_discounts = discounts(*(totals[c] for c in SUMMARY[4:8]))
+    def __init__(self, folder: str, shards: int, order: int, totals: dict[str, int]):
+        self.folder, self.shards, self.order, self.totals = folder, shards, order, totals
+        self.pair_discounts, self.triple_discounts, self.word_discounts = (discounts(*(totals[c] for c in SUMMARY[i : i + 4])) for i in (0, 4, 8))
         self.files: dict[str, np.ndarray | None] = {}
 
     def open(self, name: str) -> np.ndarray | None:
@@ -227,25 +281,30 @@ class Model:
                 out[wanted] = np.where((known[at] == keys[wanted])[:, None], found, 0)
         return out
 
+    def find(self, kind: str, keys: np.ndarray) -> np.ndarray:
+        """The counts of pairs or triples."""
+        keys, key = np.unique(keys, return_inverse=True)
+        return self.look_up(kind, "counts", keys, shard_of_pair(keys, self.shards), 1)[:, 0][key]
+
     def score(self, texts: list[bytes]) -> tuple:
         """Tokens, known tokens, log10 probability by single words and by this model, of each text."""
         tokens, sizes = text_tokens(texts)
         words, word = np.unique(tokens, return_inverse=True)
         stats = self.look_up("word", "stats", words, shard_of(words, self.shards), STATS)
         count, after = stats[:, 0], stats[:, 4]
-        total, distinct, pairs = (self.totals[c] for c in SUMMARY[8:])
+        total, vocabulary, pairs = (self.totals[c] for c in SUMMARY[12:])
 
         off = self.word_discounts
-        lower = np.maximum(after - off[np.minimum(after, 3).astype(int)], 0) / max(pairs, 1) + self.spare_share() / (distinct + 1)
+        lower = np.maximum(after - off[np.minimum(after, 3).astype(int)], 0) / max(pairs, 1) + self.spare_share() / (vocabulary + 1)
+        earlier, first = words_before(tokens)
         before = np.concatenate([np.searchsorted(words, [END]), word[:-1]])
-        keys, key = np.unique(pair_keys(words[before], tokens), return_inverse=True)
-        seen = self.look_up("pair", "counts", keys, shard_of_pair(keys, self.shards), 1)[:, 0][key]
-
-        off = self.pair_discounts
-        begins = np.maximum(count, 1)
-        back_off = np.where(count > 0, stats[:, 1:4] @ off[1:] / begins, 1.0)
-        chance = np.maximum(seen - off[np.minimum(seen, 3).astype(int)], 0) / begins[before] + back_off[before] * lower[word]
-        base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
+        pair = pair_keys(first, tokens)
+        chance = interpolate(self.find("pair", pair), stats[before][:, [1, 2, 3, 5]], self.pair_discounts, lower[word])
+        if self.order == 3:
+            contexts, context = np.unique(context_numbers(earlier, first), return_inverse=True)
+            begins = self.look_up("context", "stats", contexts, shard_of(contexts, self.shards), 4)[context]
+            chance = interpolate(self.find("triple", triple_keys(earlier, pair)), begins, self.triple_discounts, chance)
+        base = np.log10((count + 0.5) / (total + 0.5 * (vocabulary + 1)))
         starts = np.cumsum(sizes) - sizes
         return (sizes, np.add.reduceat((count > 0)[word].astype(np.int64), starts), np.full(len(texts), total),
                 np.add.reduceat(base[word], starts), np.add.reduceat(np.log10(chance), starts))
@@ -259,11 +318,14 @@ class Model:
         return float(self.word_discounts[1:] @ [once, twice, more]) / self.totals["pairs"]
 
 
-def train(docs: DataFrame, folder: str | None = None) -> Model:
+def train(docs: DataFrame, folder: str | None = None, order: int = 2) -> Model:
     """Count the texts and write the model below ``folder``, which every worker must have mounted at the same path.
 
-    The default is a new folder below the session's shared one.
+    The default is a new folder below the session's shared one.  A token's chance depends
+    on the ``order`` - 1 tokens before it, one or two.
     """
+    if order not in (2, 3):
+        raise ValueError(f"the order is 2 or 3, not {order}")
     spark = docs.sparkSession
     place = urlparse(folder or job_dir(spark, "language_model"))
     if place.scheme not in ("", "file"):
@@ -271,9 +333,9 @@ def train(docs: DataFrame, folder: str | None = None) -> Model:
     os.makedirs(place.path, exist_ok=True)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES), 1 << SHARD_BITS)
-    summary = write_words(write_pairs(count_pairs(docs, shards), place.path, shards), place.path, shards)
+    summary = write_words(write_pairs(count_pairs(docs, shards, order), place.path, shards, order), place.path, shards, order)
     totals = summary.groupBy().sum().first()
-    return Model(place.path, shards, dict(zip(SUMMARY, (x or 0 for x in totals), strict=True)))
+    return Model(place.path, shards, order, dict(zip(SUMMARY, (x or 0 for x in totals), strict=True)))
 
 
 def score_texts(df: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against brute force and exact round trips, on small made-up texts."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -195,6 +196,41 @@ def test_quality_is_learned(spark):
     assert len({r.score for r in quality.score_texts(empty, model).collect()}) == 1
 
 
+def plain_log10_chance(train, order, text):
+    """Interpolated modified Kneser-Ney by the book, with dictionaries; unknown words share one place."""
+
+    def grams(t, n):
+        tokens = ["</s>"] * (n - 1) + t.lower().split() + ["</s>"]
+        return [tuple(tokens[i : i + n]) for i in range(len(tokens) - n + 1)]
+
+    levels = {order: Counter(g for t in train for g in grams(t, order))}
+    for n in range(order - 1, 0, -1):
+        levels[n] = Counter(g[1:] for g in levels[n + 1])
+    off = {n: language_model.discounts(*(sum(c == i for c in level.values()) for i in (1, 2, 3, 4))) for n, level in levels.items()}
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        level, d = levels[len(gram)], off[len(gram)]
+        begun = [c for g, c in level.items() if g[:-1] == gram[:-1]]
+        if not begun:
+            return chance(gram[1:])
+        return (max(level[gram] - d[min(level[gram], 3)], 0) + sum(d[min(c, 3)] for c in begun) * chance(gram[1:])) / sum(begun)
+
+    return sum(math.log10(chance(g)) for g in grams(text, order))
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_each_order_of_language_model_equals_a_plain_one(spark, order):
+    r = random.Random(order)
+    texts = [" ".join(r.choices("a b c d E f gh i j".split(), range(1, 10), k=r.randrange(30))) for _ in range(60)]
+    train = spark.createDataFrame([(t,) for t in texts + texts[:9]], "text string").repartition(5)
+    model = language_model.train(train, order=order)
+    for t in [*texts[:12], "", "a a a a a", "unknown a b unknown", "b c d e f gh i j"]:
+        assert model.score([t.encode()])[4][0] == pytest.approx(plain_log10_chance(texts + texts[:9], order, t), abs=1e-6)
+    assert language_model.train(train.limit(0), order=order).score([b"x"])[2][0] == 0
+
+
 def test_language_model_is_a_distribution(spark):
     train = spark.createDataFrame([("a b a b c",), ("a b d",), ("c a b",), (None,)], "text string")
     model = language_model.train(train)
