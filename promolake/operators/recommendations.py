@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -9,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Likenesses and purchases that one task holds, and terms that it adds up at a time.
-LIKENESSES, PURCHASES, TERMS = 1 << 21, 1 << 20, 1 << 21
+#: Likenesses and purchases that one task holds, and terms and scores that it adds up at a time.
+LIKENESSES, PURCHASES, TERMS, SCORES = 1 << 22, 1 << 21, 1 << 21, 1 << 17
+#: A table of all pairs is filled if at least one in so many of its places is used.
+SPARSE = 4
 #: Scores are kept in whole millionths, so that equal ones are ties.
 STEPS = 1_000_000
 
@@ -20,14 +23,70 @@ def owned_products(sales: DataFrame) -> DataFrame:
     return sales.where("customer_id is not null and product_id is not null").select("customer_id", "product_id").distinct()
 
 
+def customer_groups(owned: DataFrame, parts: int = 1) -> int:
+    """Into how many groups customers are dealt, so that a task holds few enough purchases and each core has work."""
+    return max(1, ceil(owned.count() / PURCHASES), ceil(owned.sparkSession.sparkContext.defaultParallelism / parts))
+
+
+def group_of_customer(groups: int) -> F.Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int").alias("group")
+
+
+def by_customer(owned: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Customers and products in order, and where each customer's rows start and end."""
+    customer, product = owned["customer_id"].to_numpy(), owned["product_id"].to_numpy()
+    order = np.lexsort((product, customer))
+    customer, product = customer[order], product[order]
+    starts = np.flatnonzero(np.append(True, customer[1:] != customer[:-1])[:len(customer)])
+    return customer, product, starts, np.append(starts[1:], len(customer))[:len(starts)]
+
+
+def slices(weights: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut a row of weights into slices of up to ``most`` together, but of one at least."""
+    total, done = np.cumsum(weights), 0
+    while done < len(total):
+        upto = max(done + 1, int(np.searchsorted(total, (total[done - 1] if done else 0) + most, side="right")))
+        yield slice(done, upto)
+        done = upto
+
+
+def spread(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``n`` numbers that count up from each ``first``."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def common_customers(owned: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each two products ``a < b``, how many of these customers have both; a pair may come in several rows."""
+    _, product, starts, ends = by_customer(owned)
+    products, product = np.unique(product, return_inverse=True)
+    later = np.repeat(ends, ends - starts) - np.arange(len(product)) - 1  # a customer's products after this one
+
+    def rows(pairs: np.ndarray, both: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(x) for x in (*(products[i] for i in divmod(pairs, len(products))), both)], names=["a", "b", "both"])
+
+    every = np.zeros(len(products) ** 2 if len(products) ** 2 <= SPARSE * min(TERMS, later.sum()) else 0, np.int64)
+    for part in slices(later, TERMS):
+        pairs = np.repeat(product[part] * len(products), later[part]) + product[spread(np.arange(part.start, part.stop) + 1, later[part])]
+        if len(every):
+            every += np.bincount(pairs, minlength=len(every))
+        else:
+            yield rows(*np.unique(pairs, return_counts=True))
+    pairs = np.flatnonzero(every)
+    yield rows(pairs, every[pairs])
+
+
 def product_likeness(owned: DataFrame) -> DataFrame:
     """How alike two products' customers are: those who have both, over the geometric mean of those who have either.
 
     Each pair with a common customer stands in both directions, as ``product_id`` and ``other_id``.
+    A task counts the pairs of many customers before it passes them on.
     """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return common_customers(pa.Table.from_batches(batches))
+
     buyers = owned.groupBy("product_id").agg(F.count("*").cast("double").alias("buyers"))
-    a, b = (owned.select("customer_id", F.col("product_id").alias(x)) for x in "ab")
-    both = a.join(b, "customer_id").where("a < b").groupBy("a", "b").agg(F.count("*").alias("both"))
+    rows = owned.select(group_of_customer(customer_groups(owned)), F.col("customer_id").cast("long"), F.col("product_id").cast("long"))
+    both = rows.groupBy("group").applyInArrow(counted, "a long, b long, both long").groupBy("a", "b").agg(F.sum("both").alias("both"))
     of_a, of_b = (buyers.select(F.col("product_id").alias(x), F.col("buyers").alias(f"{x}_buyers")) for x in "ab")
     pairs = both.join(of_a, "a").join(of_b, "b").withColumn("likeness", F.col("both") / F.sqrt(F.col("a_buyers") * F.col("b_buyers")))
     directions = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_id")), F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_id")))
@@ -36,36 +95,54 @@ def product_likeness(owned: DataFrame) -> DataFrame:
 
 def best_of_part(owned: pa.Table, alike: pa.Table, k: int) -> pa.Table:
     """The ``k`` best other products of each customer among those that ``alike`` leads to."""
-    has, other, likeness = (alike[c].to_numpy() for c in ("product_id", "other_id", "likeness"))
-    order = np.lexsort((other, has))
-    has, likeness = has[order], likeness[order]
-    others, other = np.unique(other[order], return_inverse=True)
-    customer, product = owned["customer_id"].to_numpy(), owned["product_id"].to_numpy()
-    order = np.lexsort((product, customer))
-    customer, product = customer[order], product[order]
+    lists = alike["others"].combine_chunks()
+    other, likeness = (lists.flatten().field(i).to_numpy() for i in range(2))
+    has = np.repeat(alike["product_id"].to_numpy(), lists.value_lengths().to_numpy())
+    others, other = np.unique(other, return_inverse=True)
+    # a product is infinitely unlike itself, so no customer is offered their own
+    has, other = np.append(has, others), np.append(other, np.arange(len(others)))
+    likeness = np.append(likeness, np.full(len(others), -np.inf))
+    order = np.argsort(has, kind="stable")
+    has, other, likeness = has[order], other[order], likeness[order]
+    customer, product, starts, ends = by_customer(owned)
     first = np.searchsorted(has, product)
     terms = np.searchsorted(has, product, side="right") - first
-    starts = np.flatnonzero(np.diff(customer, prepend=customer[:1] - 1))
-    ends = np.append(starts[1:], len(customer))
-    # as many customers at a time as have few enough terms and scores, but one at least
-    weight = np.cumsum(np.maximum(np.add.reduceat(terms, starts), len(others))) if len(starts) else starts
-    found, done = [], 0
-    while done < len(starts) and len(others):
-        upto = max(done + 1, int(np.searchsorted(weight, (weight[done - 1] if done else 0) + TERMS, side="right")))
-        rows = slice(starts[done], ends[upto - 1])
-        who = np.repeat(np.arange(upto - done), ends[done:upto] - starts[done:upto])
-        n = terms[rows]
-        term = np.repeat(first[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        scores = np.bincount(np.repeat(who, n) * len(others) + other[term], likeness[term], (upto - done) * len(others)).reshape(-1, len(others))
-        steps = np.floor(scores * STEPS + 0.5).astype(np.int64)
-        at = np.minimum(np.searchsorted(others, product[rows]), len(others) - 1)
-        own = others[at] == product[rows]
-        steps[who[own], at[own]] = 0
-        best = np.argsort(-steps, axis=1, kind="stable")[:, :k]
-        steps = np.take_along_axis(steps, best, axis=1)
-        r, c = np.nonzero(steps)
-        found.append((customer[starts[done:upto]][r], others[best[r, c]], steps[r, c]))
-        done = upto
+    order = np.argsort(ends - starts, kind="stable")  # customers with equally many products together
+    work = np.add.reduceat(terms, starts)[order] if len(starts) else starts
+    starts, sizes = starts[order], (ends - starts)[order]
+    known = np.unique(has)
+    full = len(known) * len(others) <= SPARSE * len(has)
+    if full:
+        table = np.zeros((len(known) + 1, len(others)))  # the last line is for products like none of these
+        table[np.searchsorted(known, has), other] = likeness
+        line = np.where(terms > 0, np.searchsorted(known, product), len(known))
+        weights, most = np.full(len(starts), len(others)), SCORES
+    else:
+        weights, most = np.maximum(work, len(others)), TERMS
+    found = []
+    for part in slices(weights, most) if len(others) else ():
+        start, size = starts[part], sizes[part]
+        if full:
+            scores = np.zeros((len(start), len(others)))
+            for i in range(size[-1]):
+                more = np.searchsorted(size, i, side="right")
+                scores[more:] += table[line[start[more:] + i]]
+        else:
+            rows = spread(start, size)
+            n = terms[rows]
+            term = spread(first[rows], n)
+            who = np.repeat(np.repeat(np.arange(len(start)), size), n)
+            scores = np.bincount(who * len(others) + other[term], likeness[term], len(start) * len(others)).reshape(-1, len(others))
+        steps = np.floor(scores * STEPS + 0.5)
+        each = np.arange(len(start))
+        for _ in range(min(k, len(others))):
+            best = steps.argmax(axis=1)  # the smallest of equal ones
+            value = steps[each, best]
+            some = value > 0
+            if not some.any():
+                break
+            found.append((customer[start[some]], others[best[some]], value[some].astype(np.int64)))
+            steps[each, best] = 0
     columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
     return pa.table([pa.array(c) for c in columns], names=["customer_id", "product_id", "steps"])
 
@@ -80,15 +157,16 @@ def recommend_products(owned: DataFrame, alike: DataFrame, k: int = 5) -> DataFr
     matrices and passes on the ``k`` best.
     """
     parts = max(1, ceil(alike.count() / LIKENESSES))
-    groups = max(1, ceil(owned.count() / PURCHASES), ceil(owned.sparkSession.sparkContext.defaultParallelism / parts))
+    groups = customer_groups(owned, parts)
 
     def every(n: int) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    rows = owned.select(F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int").alias("group"), every(parts).alias("part"),
-                        F.col("customer_id").cast("long"), F.col("product_id").cast("long"))
-    columns = alike.select(every(groups).alias("group"), F.pmod(F.xxhash64("other_id"), F.lit(parts)).cast("int").alias("part"),
-                           F.col("product_id").cast("long"), F.col("other_id").cast("long"), "likeness")
+    rows = owned.select(group_of_customer(groups), every(parts).alias("part"), F.col("customer_id").cast("long"), F.col("product_id").cast("long"))
+    # one row for each product, since every group of customers takes a copy
+    lines = alike.groupBy(F.pmod(F.xxhash64("other_id"), F.lit(parts)).cast("int").alias("part"), F.col("product_id").cast("long").alias("product_id")).agg(
+        F.collect_list(F.struct(F.col("other_id").cast("long"), "likeness")).alias("others"))
+    columns = lines.select(every(groups).alias("group"), "part", "product_id", "others")
     best = rows.groupBy("group", "part").cogroup(columns.groupBy("group", "part")).applyInArrow(
         lambda own, like: best_of_part(own, like, k), "customer_id long, product_id long, steps long")
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("steps"), "product_id")))

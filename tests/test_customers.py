@@ -4,6 +4,7 @@ import itertools
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -58,10 +59,11 @@ def test_spells_keep_pauses_of_the_gap(spark, days):
     assert got == [(1, 1, 2, 10.0, True), (1, 62, 1, 1.0, True), (1, 100, 1, 2.0, False), (2, 90, 1, 0.0, False)]
 
 
-@pytest.mark.parametrize("size", [1 << 20, 40])
-def test_recommendations_equal_brute_force(spark, monkeypatch, size):
-    for limit in ("LIKENESSES", "PURCHASES", "TERMS"):
+@pytest.mark.parametrize("size, sparse", [(1 << 20, 4), (40, 4), (1 << 20, 0), (40, 0)])
+def test_recommendations_equal_brute_force(spark, monkeypatch, size, sparse):
+    for limit in ("LIKENESSES", "PURCHASES", "TERMS", "SCORES"):
         monkeypatch.setattr(recommendations, limit, size)  # small ones make many parts
+    monkeypatch.setattr(recommendations, "SPARSE", sparse)  # with 0, no table of all pairs is filled
     rng = np.random.default_rng(6)
     rows = [(int(c), int(p)) for c, p in zip(rng.integers(0, 30, 150) ** 2 // 30, rng.integers(0, 14, 150))]
     rows += [(99, p) for p in range(14)] + [(98, 77), (None, 1), (1, None)] + rows[:20]  # one has everything, one what nobody else has
@@ -82,6 +84,14 @@ def test_recommendations_equal_brute_force(spark, monkeypatch, size):
     assert recommendations.recommend_products(owned.limit(0), recommendations.product_likeness(owned.limit(0))).count() == 0
 
 
+def test_common_customers_are_counted_before_they_are_passed_on():
+    customers_of_all = 3000
+    owned = pa.table({"customer_id": np.repeat(np.arange(customers_of_all), 12), "product_id": np.tile(np.arange(12) * 5, customers_of_all)})
+    batches = list(recommendations.common_customers(owned))
+    assert sum(len(b) for b in batches) == 12 * 11 // 2  # one row for each pair, not for each customer's
+    assert {n for b in batches for n in b["both"].to_pylist()} == {customers_of_all}
+
+
 def test_levels_are_the_cheapest_cut():
     rng = np.random.default_rng(6)
 
