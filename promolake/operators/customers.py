@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
+#: Sales that one task adds up by customer and day.
+SALES = 1 << 19
 
 
 def reach_summaries(star: DataFrame) -> DataFrame:
@@ -46,16 +50,19 @@ def shopping_spells(sales: DataFrame, time_by_day: DataFrame, gap_days: int = 30
     """Each customer's spells of shopping days that follow one another within ``gap_days``.
 
     Sales are added up by day first, so a customer with very many of them is no more
-    than their days.  A spell has ``ended`` if the last day with any sale is more than
-    ``gap_days`` after it.
+    than their days.  Few customers buy twice a day, so sales are dealt out before they
+    are added up, to more tasks the more there are: each task's memory stays the same.
+    A spell has ``ended`` if the last day with any sale is more than ``gap_days`` after it.
     """
-    days = sales.join(time_by_day.select("time_id", "the_date"), "time_id").groupBy("customer_id", "the_date").agg(F.sum("store_sales").alias("sales"))
+    parts = max(sales.sparkSession.sparkContext.defaultParallelism, ceil(sales.count() / SALES))
+    dated = sales.join(time_by_day.select("time_id", "the_date"), "time_id").select("customer_id", "the_date", "store_sales")
+    days = dated.repartition(parts, "customer_id", "the_date").groupBy("customer_id", "the_date").agg(F.sum("store_sales").alias("sales"))
     # days lie whole days apart, so a second more keeps a pause of exactly gap_days within the spell
     spell = F.session_window("the_date", f"{gap_days * DAY_SECONDS + 1} seconds")
-    spells = days.groupBy("customer_id", spell).agg(
+    spells = days.repartition(parts, "customer_id").groupBy("customer_id", spell).agg(
         F.min("the_date").alias("first_day"), F.max("the_date").alias("last_day"), F.count("*").alias("shopping_days"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(22,4)").alias("total_sales"))
-    newest = days.agg(F.max("the_date").alias("newest"))  # one row
+    newest = dated.agg(F.max("the_date").alias("newest"))  # one row
     ended = F.col("newest") > F.col("last_day") + F.make_dt_interval(F.lit(gap_days))
     return spells.join(F.broadcast(newest)).select("customer_id", "first_day", "last_day", "shopping_days", "total_sales", ended.alias("ended"))
 

@@ -59,6 +59,13 @@ def test_spells_keep_pauses_of_the_gap(spark, days):
     assert got == [(1, 1, 2, 10.0, True), (1, 62, 1, 1.0, True), (1, 100, 1, 2.0, False), (2, 90, 1, 0.0, False)]
 
 
+def test_more_sales_are_dealt_to_more_tasks(spark, days, monkeypatch):
+    monkeypatch.setattr("promolake.operators.customers.SALES", 50)
+    sales = spark.range(3000).selectExpr("id % 600 as customer_id", "id % 97 + 1 as time_id", "1 as store_sales")
+    tasks = [r["count"] for r in shopping_spells(sales, days).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) > 40 and max(tasks) < 150
+
+
 @pytest.mark.parametrize("size, sparse", [(1 << 20, 4), (40, 4), (1 << 20, 0), (40, 0)])
 def test_recommendations_equal_brute_force(spark, monkeypatch, size, sparse):
     for limit in ("LIKENESSES", "PURCHASES", "TERMS", "SCORES"):
