@@ -60,13 +60,15 @@ def test_reports_from_the_serving_table_equal_reports_from_sources(spark, sf001)
 
 def test_stored_split_takes_a_lower_cost(spark, sf001, scratch):
     from promolake.operators.enrich import located_sales
+    from promolake.operators.split import attach_cost, finish_split, published_split, split_sums
+    from promolake.sources.outputs import fold_sums
 
     t = read_star(spark, sf001)
     rows = located_sales(t["sales_fact_all"], t["store"], t["time_by_day"])
-    reporting.build_state(rows, scratch)
+    fold_sums(split_sums(rows), scratch, 0)
     cheaper = t["promotion"].withColumn("cost", F.lit(1).cast("decimal(12,4)"))
-    reporting.fold_into_state(spark, rows.limit(0), scratch)
-    assert {r[0] for r in reporting.read_state_split(spark, scratch, cheaper).select("cost").distinct().collect()} == {1.0}
+    sums = fold_sums(split_sums(rows.limit(0)), scratch, 1)
+    assert {r[0] for r in published_split(finish_split(attach_cost(sums, cheaper))).select("cost").distinct().collect()} == {1.0}
 
 
 def test_reports_accept_the_serving_table(spark, sf001, scratch):
