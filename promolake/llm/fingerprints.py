fingerprinted_documents: look up where empty fingerprint bins take their value

Symptom: Fingerprinting documents took 769 seconds of Python CPU for each GB of input, against 56 in the JVM.
Evidence: A profile of the steps showed nine tenths of the time in filling empty bins: every probe went over all 512 bins of each text that had any gap left, and few words mean many probes.
Fix: The probes are the same for every text, so their order is worked out once per worker, and each text looks up the first filled bin for all its gaps at once. Fingerprints stay the same.
Effect: at 0.6 GB of input CPU 984 -> 486 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 72 -> 27 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6948 -> 2055 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 100 -> 26 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 541 -> 301 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -9,6 +9,7 @@ densification).  The lowest ``BITS`` bits of each bin are stored.
 from __future__ import annotations
 
 import base64
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -27,17 +28,29 @@ PROBE_STEP = numbers(1, 3)
 BIN_CODES = numbers(BINS, 5)
 
 
+@cache
+def probe_order(n: int) -> np.ndarray:
+    """When an empty bin (column) first probes each of the ``n`` bins (line), as the probe's number times ``n`` plus the line.
+
+    So the smallest entry among the lines of filled bins tells which of them the column
+    takes its value from.  A bin comes first in its own column.
+    """
+    never, places = np.iinfo(np.int32).max, np.arange(n)
+    order = np.full((n, n), never, np.int32)
+    probes = np.arange(n)[:, None]
+    while (order == never).any():
+        to = (mix(places.astype(U64) + PROBE_STEP * probes.astype(U64)) % U64(n)).astype(np.int64)
+        np.minimum.at(order, (to, places), ((probes + 1) * n + to).astype(np.int32))
+        probes = probes + n
+    order[places, places] = places
+    return order
+
+
 def densify(bins: np.ndarray, filled: np.ndarray) -> np.ndarray:
     """Give each empty bin the value of the first filled bin in its own probe sequence."""
-    out, empty = bins.copy(), ~filled
-    rows, probe = np.flatnonzero(filled.any(1) & empty.any(1)), 0
-    places = np.arange(bins.shape[1], dtype=U64)
-    while len(rows):
-        to = (mix(places + PROBE_STEP * U64(probe)) % U64(bins.shape[1])).astype(np.int64)
-        hit = empty[rows] & filled[rows][:, to]
-        out[rows] = np.where(hit, bins[rows][:, to], out[rows])
-        empty[rows] &= ~hit
-        rows, probe = rows[empty[rows].any(1)], probe + 1
+    out, n = bins.copy(), bins.shape[1]
+    for i in np.flatnonzero(filled.any(1) & ~filled.all(1)):
+        out[i] = bins[i, probe_order(n)[filled[i]].min(0) % n]
     return out
 
 

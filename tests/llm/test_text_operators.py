@@ -1,6 +1,7 @@
 """Corpus operators against brute force and exact round trips, on small made-up texts."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -255,6 +256,21 @@ def test_fingerprints_estimate_similarity(docs):
         assert abs(r.near - len(a & b) / len(a | b)) < 0.12
 
 
+def test_empty_bins_take_the_first_filled_one_they_probe(monkeypatch):
+    rng = np.random.default_rng(8)
+    bins = rng.integers(0, 1 << 60, (80, 64)).astype(np.uint64)
+    filled = rng.random((80, 64)) < rng.random((80, 1)) ** 3
+    filled[:3] = [[False], [True], [False]]
+    filled[2, 5] = True
+    expected = bins.copy()
+    for row, place in zip(*np.nonzero(~filled & filled.any(1, keepdims=True))):
+        probes = (int(fingerprints.mix(np.uint64([place]) + fingerprints.PROBE_STEP * np.uint64(i))[0]) % 64 for i in itertools.count())
+        expected[row, place] = bins[row, next(to for to in probes if filled[row, to])]
+    assert (fingerprints.densify(bins, filled) == expected).all()
+    monkeypatch.setattr(fingerprints, "mix", None)  # the probes are the same for every text, so they are not worked out again
+    assert (fingerprints.densify(bins[::-1], filled[::-1]) == expected[::-1]).all()
+
+
 def test_short_unrelated_texts_are_unlike(spark):
     r = random.Random(9)
     rows = [(" ".join(r.choices(WORDS[:200], k=r.randrange(1, 6))), " ".join(r.choices(WORDS[200:], k=r.randrange(1, 6)))) for _ in range(2000)]
