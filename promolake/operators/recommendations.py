product_recommendations: send each pair of products once to a group of customers

Symptom: Recommending products over 67 MB of tables wrote and read 481 MB of shuffle.
Evidence: The event log showed 263 MB of it in copies of the table of likenesses, one for each group of customers; each copy had every pair in both directions, as lists of structs.
Fix: A pair whose products belong to the same part is sent in one direction and mirrored by the task that uses it; other products and likenesses travel as two plain lists. Scores stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 708 -> 702 s, shuffle 2.25 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.39 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 671 -> 571 MB; at 6 GB of input CPU 3104 -> 2632 s, shuffle 13.00 -> 7.44 GB, spill 0.07 -> 0.00 GB, read 3.91 -> 2.27 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 1074 -> 873 MB; with hot keys, at 1 GB of input CPU 822 -> 703 s, shuffle 1.97 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.36 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -94,16 +94,23 @@ def product_likeness(owned: DataFrame) -> DataFrame:
 
 
 def best_of_part(owned: pa.Table, alike: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best other products of each customer among those that ``alike`` leads to."""
-    lists = alike["others"].combine_chunks()
-    other, likeness = (lists.flatten().field(i).to_numpy() for i in range(2))
-    has = np.repeat(alike["product_id"].to_numpy(), lists.value_lengths().to_numpy())
-    others, other = np.unique(other, return_inverse=True)
+    """The ``k`` best other products of each customer among those that ``alike`` leads to.
+
+    Where ``mirrored`` is set, the other products lead back to the line's own as well.
+    """
+    lists = [alike[name].combine_chunks() for name in ("other_id", "likeness")]
+    other, likeness = (x.flatten().to_numpy() for x in lists)
+    has, back = (np.repeat(alike[name].to_numpy(), lists[0].value_lengths().to_numpy()) for name in ("product_id", "mirrored"))
+    has, other, likeness = np.append(has, other[back]), np.append(other, has[back]), np.append(likeness, likeness[back])
+    others = np.unique(other)
+    other = np.searchsorted(others, other)
     # a product is infinitely unlike itself, so no customer is offered their own
     has, other = np.append(has, others), np.append(other, np.arange(len(others)))
     likeness = np.append(likeness, np.full(len(others), -np.inf))
     order = np.argsort(has, kind="stable")
-    has, other, likeness = has[order], other[order], likeness[order]
+    has = has[order]  # one after another, so that only one is held twice
+    other = other[order]
+    likeness = likeness[order]
     customer, product, starts, ends = by_customer(owned)
     first = np.searchsorted(has, product)
     terms = np.searchsorted(has, product, side="right") - first
@@ -162,11 +169,16 @@ def recommend_products(owned: DataFrame, alike: DataFrame, k: int = 5) -> DataFr
     def every(n: int) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
+    def part_of(product: str) -> F.Column:
+        return F.pmod(F.xxhash64(product), F.lit(parts)).cast("int")
+
     rows = owned.select(group_of_customer(groups), every(parts).alias("part"), F.col("customer_id").cast("long"), F.col("product_id").cast("long"))
-    # one row for each product, since every group of customers takes a copy
-    lines = alike.groupBy(F.pmod(F.xxhash64("other_id"), F.lit(parts)).cast("int").alias("part"), F.col("product_id").cast("long").alias("product_id")).agg(
-        F.collect_list(F.struct(F.col("other_id").cast("long"), "likeness")).alias("others"))
-    columns = lines.select(every(groups).alias("group"), "part", "product_id", "others")
+    # every group of customers takes a copy, so products have few rows, and a pair within one part is sent in one direction only
+    mirrored = part_of("product_id") == part_of("other_id")
+    lines = alike.where(~mirrored | (F.col("product_id") < F.col("other_id"))).groupBy(
+        part_of("other_id").alias("part"), F.col("product_id").cast("long").alias("product_id"), mirrored.alias("mirrored")).agg(
+        F.collect_list(F.struct(F.col("other_id").cast("long").alias("other_id"), "likeness")).alias("others"))
+    columns = lines.select(every(groups).alias("group"), "part", "product_id", "mirrored", "others.other_id", "others.likeness")
     best = rows.groupBy("group", "part").cogroup(columns.groupBy("group", "part")).applyInArrow(
         lambda own, like: best_of_part(own, like, k), "customer_id long, product_id long, steps long")
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("steps"), "product_id")))

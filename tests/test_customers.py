@@ -91,6 +91,19 @@ def test_recommendations_equal_brute_force(spark, monkeypatch, size, sparse):
     assert recommendations.recommend_products(owned.limit(0), recommendations.product_likeness(owned.limit(0))).count() == 0
 
 
+def test_each_group_of_customers_gets_a_pair_of_products_once(spark, monkeypatch):
+    def received(own, alike, k):
+        customers = own["customer_id"].to_pylist()[:1]
+        return pa.table({"customer_id": customers, "product_id": customers, "steps": [sum(map(len, alike["likeness"]))] * len(customers)})
+
+    owned = spark.range(200 * 12).selectExpr("id div 12 as customer_id", "id % 12 as product_id")
+    single = owned.where("customer_id % 12 = product_id")  # no two products have a customer in common
+    assert recommendations.recommend_products(single, recommendations.product_likeness(single)).count() == 0
+    monkeypatch.setattr(recommendations, "best_of_part", received)
+    got = recommendations.recommend_products(owned, recommendations.product_likeness(owned)).collect()
+    assert len(got) > 1 and {round(r.score * recommendations.STEPS) for r in got} == {12 * 11 // 2}
+
+
 def test_common_customers_are_counted_before_they_are_passed_on():
     customers_of_all = 3000
     owned = pa.table({"customer_id": np.repeat(np.arange(customers_of_all), 12), "product_id": np.tile(np.arange(12) * 5, customers_of_all)})
