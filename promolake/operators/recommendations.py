product_recommendations: keep a customer's products together

Symptom: After the copies of likenesses, the customers' products were the largest part of the shuffle: 131 of 273 MB over 67 MB of tables.
Evidence: In the event log each of the three shuffles of customers and products took some 10 to 13 bytes a row, since a customer's rows were scattered and so compressed badly.
Fix: Collect each customer's distinct products before they are stored, so that they follow one another in every later copy. The rows are the same as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 708 -> 702 s, shuffle 2.25 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.39 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 671 -> 571 MB; at 6 GB of input CPU 3104 -> 2632 s, shuffle 13.00 -> 7.44 GB, spill 0.07 -> 0.00 GB, read 3.91 -> 2.27 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 1074 -> 873 MB; with hot keys, at 1 GB of input CPU 822 -> 703 s, shuffle 1.97 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.36 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -19,8 +19,12 @@ STEPS = 1_000_000
 
 
 def owned_products(sales: DataFrame) -> DataFrame:
-    """Each product that a customer ever bought, once."""
-    return sales.where("customer_id is not null and product_id is not null").select("customer_id", "product_id").distinct()
+    """Each product that a customer ever bought, once.
+
+    A customer's products follow one another, which keeps stored and shuffled copies small.
+    """
+    known = sales.where("customer_id is not null and product_id is not null")
+    return known.groupBy("customer_id").agg(F.collect_set("product_id").alias("products")).select("customer_id", F.explode("products").alias("product_id"))
 
 
 def customer_groups(owned: DataFrame, parts: int = 1) -> int:

@@ -66,6 +66,13 @@ def test_more_sales_are_dealt_to_more_tasks(spark, days, monkeypatch):
     assert len(tasks) > 40 and max(tasks) < 150
 
 
+def test_products_of_a_customer_lie_together(spark):
+    rows = [(c, p * 3) for p in range(9) for c in range(40)] * 2 + [(None, 1), (1, None), (77, None), (None, None)]
+    owned = [tuple(r) for r in recommendations.owned_products(spark.createDataFrame(rows, "customer_id long, product_id long").repartition(5)).collect()]
+    assert sorted(owned) == sorted({r for r in rows if None not in r})
+    assert len(list(itertools.groupby(c for c, _ in owned))) == 40
+
+
 @pytest.mark.parametrize("size, sparse", [(1 << 20, 4), (40, 4), (1 << 20, 0), (40, 0)])
 def test_recommendations_equal_brute_force(spark, monkeypatch, size, sparse):
     for limit in ("LIKENESSES", "PURCHASES", "TERMS", "SCORES"):
